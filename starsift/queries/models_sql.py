@@ -20,7 +20,7 @@ _PAIRED_TEXTS = "(SELECT left_text AS text FROM text_pairs UNION SELECT right_te
 
 TEXT_PAIR_SIMILARITY = f"""
 WITH vectors AS MATERIALIZED {sql.with_vector(_PAIRED_TEXTS, "text")}
-SELECT pair_id, {sql.rounded("array_cosine_similarity(a.vec, b.vec)")} AS similarity
-FROM text_pairs
-LEFT JOIN vectors a ON a.text = left_text
-LEFT JOIN vectors b ON b.text = right_text"""
+SELECT pair_id, similarity FROM text_pairs LEFT JOIN (
+  SELECT pair_id, {sql.rounded("array_cosine_similarity(a.vec, b.vec)")} AS similarity
+  FROM text_pairs JOIN vectors a ON a.text = left_text JOIN vectors b ON b.text = right_text
+) USING (pair_id)"""
