@@ -1,5 +1,8 @@
 """Text encoders that need no neural runtime. Any job that takes an encoder accepts all of them."""
 
+import hashlib
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -7,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift import settings
-from starsift.functions.text import text_hash, tokens, words
+from starsift.functions.text import tokens, words
 from starsift.operators.arrays import segment_sums
-from starsift.operators.encoding import Encoder, StoredVectors
+from starsift.operators.encoding import Encoder
 
 
 class TokenAverageEncoder(Encoder):
@@ -71,62 +74,71 @@ class HashingEncoder(Encoder):
         self.dimensions = dimensions
 
     def prepare(self, source: Column) -> Column:
-        """One code per token: twice its bucket, plus 1 if its sign is negative."""
-        hashes = F.transform(tokens(F.lower(source)), text_hash)
-        return F.transform(
-            hashes, lambda h: (h % self.dimensions * 2 + F.shiftright(h, 31)).cast("int")
-        )
+        return tokens(F.lower(source))
 
     def encode(self, prepared: pa.Array) -> np.ndarray:
-        buckets, negative = np.divmod(prepared.flatten().to_numpy(), 2)
+        rows, buckets, sums = self._entries(prepared)
         matrix = np.zeros((len(prepared), self.dimensions))
-        np.add.at(matrix, (pc.list_parent_indices(prepared).to_numpy(), buckets), 1 - 2 * negative)
+        matrix[rows, buckets] = sums
         matrix[prepared.is_null().to_numpy(zero_copy_only=False)] = np.nan
         return matrix
 
-    def with_sparse_vector(self, rows: DataFrame, column: str) -> DataFrame:
-        """Add the ascending ``buckets`` whose sum is not zero, and those ``sums``.
+    def sparse_vector(self, source: Column) -> Column:
+        """A struct of the ascending ``buckets`` whose sum is not zero, and those ``sums``."""
 
-        Sorting a text's codes turns each bucket into a run, so this takes no shuffle, no Python
-        and time proportional to the text rather than to the number of buckets.
-        """
-        codes, starts = F.col("_codes"), F.col("_starts")
+        @F.arrow_udf("buckets array<int>, sums array<int>")
+        def sparse(prepared: pa.Array) -> pa.Array:
+            rows, *fields = self._entries(prepared)
+            offsets = np.searchsorted(rows, np.arange(len(prepared) + 1)).astype(np.int32)
+            lists = [pa.ListArray.from_arrays(offsets, field.astype(np.int32)) for field in fields]
+            return pa.StructArray.from_arrays(lists, ["buckets", "sums"])
 
-        def bucket(index: Column) -> Column:
-            return F.shiftright(F.get(codes, index), 1)
+        return sparse(self.prepare(source))
 
-        def run_start(_code: Column, index: Column) -> Column:
-            return F.when(~bucket(index).eqNullSafe(bucket(index - 1)), index)
-
-        def run_entry(start: Column, run: Column) -> Column:
-            end = F.coalesce(F.get(starts, run + 1), F.array_size(codes))
-            signed_sum = F.aggregate(
-                F.slice(codes, start + 1, end - start), F.lit(0), lambda n, c: n + 1 - c % 2 * 2
-            )
-            return F.struct(bucket(start).alias("bucket"), signed_sum.alias("sum"))
-
-        entries = F.filter(F.transform(starts, run_entry), lambda entry: entry["sum"] != 0)
-        return (
-            rows.withColumn("_codes", F.sort_array(self.prepare(F.col(column))))
-            .withColumn("_starts", F.array_compact(F.transform(codes, run_start)))
-            .withColumn("_entries", entries)
-            .withColumns({"buckets": F.col("_entries.bucket"), "sums": F.col("_entries.sum")})
-            .drop("_codes", "_starts", "_entries")
-        )
+    def _entries(self, prepared: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The row, bucket and sum of every non-zero cell. Each distinct token is hashed once."""
+        coded = pc.dictionary_encode(prepared.flatten())
+        distinct = coded.dictionary.cast(pa.binary()).to_pylist()
+        hashes = _leading_bits(_md5(token).digest() for token in distinct)[coded.indices.to_numpy()]
+        cells = pc.list_parent_indices(prepared).to_numpy() * self.dimensions
+        cells, cell_of = np.unique(cells + hashes % self.dimensions, return_inverse=True)
+        sums = np.bincount(cell_of, np.where(hashes < 2**31, 1, -1))
+        return *np.divmod(cells[sums != 0], self.dimensions), sums[sums != 0]
 
 
-class KeyedEncoder(StoredVectors):
+class KeyedEncoder(Encoder):
     """Gives each distinct text a random-looking vector that depends on nothing but the text.
 
-    Different texts come out nearly orthogonal, as in an untrained Word2Vec model, yet nothing has
-    to hold the vocabulary and every run gives the same vectors.
+    Component ``i`` is the hash of ``text:i``, scaled to lie between -0.5 and 0.5. Different texts
+    come out nearly orthogonal, as in an untrained Word2Vec model, yet nothing has to hold the
+    vocabulary and every run gives the same vectors.
     """
 
+    is_costly = True
+
     def __init__(self, dimensions: int = 100):
-        super().__init__(dimensions)
+        self.dimensions = dimensions
 
-    def prepare(self, source: Column) -> Column:
-        return F.transform(
-            F.sequence(F.lit(0), F.lit(self.dimensions - 1)),
-            lambda i: text_hash(F.concat(source, F.lit(":"), i.cast("string"))) / 2.0**32 - 0.5,
-        )
+    def encode(self, prepared: pa.Array) -> np.ndarray:
+        hashes = _leading_bits(self._digests(prepared.drop_null().cast(pa.binary()).to_pylist()))
+        matrix = np.full((len(prepared), self.dimensions), np.nan)
+        present = prepared.is_valid().to_numpy(zero_copy_only=False)
+        matrix[present] = hashes.reshape(-1, self.dimensions) / 2**32 - 0.5
+        return matrix
+
+    def _digests(self, texts: list[bytes]) -> Iterator[bytes]:
+        suffixes = [b":%d" % component for component in range(self.dimensions)]
+        for start in map(_md5, texts):
+            for suffix in suffixes:
+                state = start.copy()
+                state.update(suffix)
+                yield state.digest()
+
+
+def _md5(data: bytes):
+    return hashlib.md5(data, usedforsecurity=False)
+
+
+def _leading_bits(digests: Iterable[bytes]) -> np.ndarray:
+    """The first 32 bits of each MD5 digest, unsigned: a hash that any other tool can repeat."""
+    return np.frombuffer(b"".join(digests), dtype=">u4")[::4].astype(np.int64)

@@ -21,6 +21,8 @@ class ModelEncoder(Encoder):
     ``load_model`` is called once in each task, so the model itself need not be picklable.
     """
 
+    is_costly = True
+
     def __init__(self, load_model: Callable[[], TextModel], dimensions: int):
         self.dimensions = dimensions
         self._load_model = load_model

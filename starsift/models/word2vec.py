@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from starsift import settings
 from starsift.functions.text import words
-from starsift.models.encoders import KeyedEncoder, TokenAverageEncoder
+from starsift.models.encoders import TokenAverageEncoder
 from starsift.operators import histograms
-from starsift.operators.centrality import add_sums, centre, vector_sums, with_anchors
+from starsift.operators.centrality import add_sums, centre, vector_sums
 from starsift.operators.encoding import Vectors
-from starsift.operators.skew import HotGroups
+from starsift.operators.skew import HotGroups, salted_join
 from starsift.sources.scratch import materialize
 
 # Each training task learns from its own share of the text and the results are averaged, so a
@@ -75,12 +75,14 @@ def average_word_vectors(texts: DataFrame, column: str, word_vectors: DataFrame)
     bags = texts.withColumn("_words", F.sort_array(words(column)))
     bags = materialize(bags.withColumn("_bag", F.unhex(F.md5(F.array_join("_words", " ")))))
     uses = bags.dropDuplicates(["_bag"]).select("_bag", F.explode("_words").alias("word"))
-    found = with_anchors(uses, word_vectors.select("word", "vector"), HotGroups.find(uses, ["word"]))
+    found = salted_join(uses, materialize(word_vectors.select("word", "vector")), ["word"])
     terms = found.select(
         "_bag", F.lit(1).cast("bigint").alias("total_weight"), F.col("vector").alias("vector_sum")
     )
     means = add_sums(terms, ["_bag"]).select("_bag", centre().cast("array<float>").alias("vector"))
-    return with_anchors(bags.drop("_words"), means, HotGroups.find(bags, ["_bag"])).drop("_bag")
+    # Spark sizes an array as if it had one element, and might broadcast far too large a table.
+    embedded = HotGroups.find(bags, ["_bag"]).join(bags, means, hint="merge")
+    return embedded.drop("_bag", "_words")
 
 
 def _usage(counts: DataFrame, max_tokens: int) -> Row:
@@ -99,8 +101,11 @@ def _usage(counts: DataFrame, max_tokens: int) -> Row:
 
 def _with_untrained_vector(counts: DataFrame, dimensions: int) -> DataFrame:
     """Word2Vec's starting point: uniform noise within half of 1 / dimensions of zero."""
-    noise = KeyedEncoder(dimensions).prepare(F.col("token"))
-    return counts.withColumn("vector", F.transform(noise, lambda x: (x / dimensions).cast("float")))
+    noise = F.transform(
+        F.sequence(F.lit(1), F.lit(dimensions)),
+        lambda i: (F.xxhash64("token", i) / (2.0**64 * dimensions)).cast("float"),
+    )
+    return counts.withColumn("vector", noise)
 
 
 def _context_directions(documents: DataFrame, trained: DataFrame, window: int) -> DataFrame:

@@ -21,8 +21,11 @@ from starsift.operators.encoding import (
     VectorBatch,
     Vectors,
     cluster,
+    encode_once,
     extend,
     map_vectors,
+    map_whole_groups,
+    map_with_anchors,
     run_lengths,
     schema_of,
 )
@@ -53,21 +56,20 @@ def mean_distances(
     large = HotGroups.find(items, keys, settings.IN_MEMORY_ROWS)
     schema = schema_of(items, columns, "total_weight bigint, mean_distance double")
     small_items = cluster(large.outside(items), keys)
-    scored = map_vectors(small_items, vectors, columns, score_whole_groups, schema, keys)
+    scored = map_whole_groups(small_items, keys, vectors, keep, score_whole_groups, schema)
     if not large:
         return scored
-    centres = _sum_hot_groups(items, vectors, large).select(*keys, "total_weight", centre())
-    anchored = with_anchors(large.inside(items), centres, large)
-    return scored.unionByName(
-        distances_to(anchored, vectors, [*columns, "total_weight"], {"mean_distance": "centre"})
-    )
+    members, source = encode_once(large.inside(items), vectors, columns)
+    centres = _sum_in_shards(members, source, large).select(*keys, "total_weight", centre())
+    kept, targets = [*columns, "total_weight"], {"mean_distance": "centre"}
+    return scored.unionByName(distances_to(members, centres, large, source, kept, targets))
 
 
 def vector_sums(items: DataFrame, keys: Sequence[str], vectors: Vectors) -> DataFrame:
     """Per group, the ``total_weight`` and the weighted sum of unit vectors, ``vector_sum``."""
     hot = HotGroups.find(items, keys)
     sums = _sum_partitions(cluster(hot.outside(items), keys), keys, vectors)
-    return sums.unionByName(_sum_hot_groups(items, vectors, hot)) if hot else sums
+    return sums.unionByName(_sum_in_shards(hot.inside(items), vectors, hot)) if hot else sums
 
 
 def add_sums(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -83,19 +85,18 @@ def centre() -> Column:
     return F.transform("vector_sum", lambda x: x / F.col("total_weight")).alias("centre")
 
 
-def with_anchors(items: DataFrame, anchors: DataFrame, hot: HotGroups, how="inner") -> DataFrame:
-    """Join each item to the one row of ``anchors`` that holds its group's centres or medoids."""
-    # Spark sizes an array as if it had one element, and would broadcast far too large a table.
-    return hot.join(items, anchors, how, hint="merge")
-
-
 def distances_to(
-    anchored: DataFrame, vectors: Vectors, keep: Sequence[str], targets: Mapping[str, str]
+    items: DataFrame,
+    anchors: DataFrame,
+    hot: HotGroups,
+    vectors: Vectors,
+    keep: Sequence[str],
+    targets: Mapping[str, str],
 ) -> DataFrame:
-    """Compute ``1 - unit . anchor`` for each result name and anchor column in ``targets``.
+    """Compute ``1 - unit . anchor`` for each result name and column of ``anchors`` in ``targets``.
 
     If the anchor is a unit vector, this is the cosine distance to it. If it is a centre, it is
-    the mean distance to that centre's group. A null anchor gives null.
+    the mean distance to that centre's group. A null or missing anchor gives null.
     """
     keep, width = list(keep), vectors.dimensions
 
@@ -107,12 +108,13 @@ def distances_to(
             }
             yield extend(batch.rows.select(keep), **distances)
 
-    schema = schema_of(anchored, keep, *(f"{name} double" for name in targets))
-    return map_vectors(anchored, vectors, [*keep, *targets.values()], measure, schema)
+    both = items.unionByName(anchors, allowMissingColumns=True)
+    schema = schema_of(both, keep, *(f"{name} double" for name in targets))
+    return map_with_anchors(items, anchors, hot, vectors, [*keep, *targets.values()], measure, schema)
 
 
-def _sum_hot_groups(items: DataFrame, vectors: Vectors, hot: HotGroups) -> DataFrame:
-    shards = cluster(hot.shard(hot.inside(items), by=[vectors.column]), hot.keys, split_by=[SHARD])
+def _sum_in_shards(items: DataFrame, vectors: Vectors, hot: HotGroups) -> DataFrame:
+    shards = cluster(hot.shard(items, by=[vectors.column]), hot.keys, split_by=[SHARD])
     return add_sums(_sum_partitions(shards, hot.keys, vectors), hot.keys)
 
 

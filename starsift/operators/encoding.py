@@ -15,8 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.arrays import row_dots, to_lists, to_matrix, unit_rows
+from starsift.operators.skew import SHARD, HotGroups, spread
+from starsift.sources.scratch import materialize
 
 _PREPARED = "_prepared"
+_WEIGHT = "_weight"
 
 # Rows encoded at a time. At 512 dimensions their vectors take 4 MB.
 _BATCH_ROWS = 1_024
@@ -27,6 +30,9 @@ class Encoder(ABC):
 
     dimensions: int
 
+    # Whether storing a vector is cheaper than computing it a second time.
+    is_costly = False
+
     def prepare(self, source: Column) -> Column:
         """The part of the work that Spark does natively, such as splitting text into words."""
         return source
@@ -93,7 +99,7 @@ class VectorBatch:
     weights: np.ndarray
 
     def __len__(self) -> int:
-        return self.rows.num_rows
+        return len(self.units)
 
     def __getitem__(self, span: slice) -> "VectorBatch":
         return VectorBatch(self.rows[span], self.units[span], self.weights[span])
@@ -114,38 +120,59 @@ Kernel = Callable[[Iterator[VectorBatch]], Iterable[pa.RecordBatch]]
 
 
 def map_vectors(
-    items: DataFrame,
+    items: DataFrame, vectors: Vectors, keep: Sequence[str], kernel: Kernel, schema: str
+) -> DataFrame:
+    """Run ``kernel`` over each partition's unit vectors and their ``keep`` columns.
+
+    Rows whose vector is missing, zero or not finite are left out.
+    """
+    return _prepare(items, vectors, keep).mapInArrow(
+        lambda batches: kernel(_encode(_in_slices(batches), vectors.encoder)), schema
+    )
+
+
+def map_whole_groups(
+    clustered: DataFrame,
+    keys: Sequence[str],
     vectors: Vectors,
     keep: Sequence[str],
     kernel: Kernel,
     schema: str,
-    whole_groups: Sequence[str] = (),
 ) -> DataFrame:
-    """Run ``kernel`` over each partition's unit vectors and their ``keep`` columns.
+    """Like :func:`map_vectors`, but the keys are kept too and no group is cut between batches.
 
-    Rows whose vector is missing, zero or not finite are left out. If ``items`` is clustered by
-    the ``whole_groups`` keys, no group is cut between batches; the caller must then have made
-    sure that every group fits in memory.
+    The rows must be clustered by ``keys``, and every group must be known to fit in memory.
     """
-    keep = list(keep)
-    encoder, weight = vectors.encoder, vectors.weight
-
-    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[VectorBatch]:
-        batches = (b.slice(i, _BATCH_ROWS) for b in batches for i in range(0, len(b), _BATCH_ROWS))
-        for batch in _regroup(batches, whole_groups) if whole_groups else batches:
-            units = unit_rows(encoder.encode(batch[_PREPARED]))
-            usable = ~np.isnan(units[:, 0])
-            if usable.any():
-                rows = batch.drop_columns(_PREPARED).filter(usable)
-                weights = rows["_weight"].to_numpy()
-                yield VectorBatch(rows.select(keep), units if usable.all() else units[usable], weights)
-
-    prepared = items.select(
-        *keep,
-        (F.col(weight) if weight else F.lit(1)).cast("bigint").alias("_weight"),
-        encoder.prepare(F.col(vectors.column)).alias(_PREPARED),
+    return _prepare(clustered, vectors, [*keys, *keep]).mapInArrow(
+        lambda batches: kernel(_encode(_regroup(_in_slices(batches), keys), vectors.encoder)), schema
     )
-    return prepared.mapInArrow(lambda batches: kernel(encoded(batches)), schema)
+
+
+def map_with_anchors(
+    items: DataFrame,
+    anchors: DataFrame,
+    hot: HotGroups,
+    vectors: Vectors,
+    keep: Sequence[str],
+    kernel: Kernel,
+    schema: str,
+) -> DataFrame:
+    """Like :func:`map_vectors` after a left join with ``anchors``, which has one row per group.
+
+    ``keep`` may name columns of either table. A real join would send a group's centre to Python
+    once for every row. Here it is sorted ahead of the group's rows and sent once per shard.
+    """
+    keys, keep = list(hot.keys), list(keep)
+    lent = [name for name in keep if name in anchors.columns and name not in keys]
+    rows = hot.shard(items, by=[vectors.column]).withColumn("_is_item", F.lit(True))
+    leaders = hot.replicate(anchors.select(*keys, *lent)).withColumn("_is_item", F.lit(False))
+    merged = cluster(rows.unionByName(leaders, allowMissingColumns=True), keys, [SHARD], ["_is_item"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        joined = _lend_columns(_in_slices(batches), keys, lent)
+        return kernel(_encode((b.select([*keep, _WEIGHT, _PREPARED]) for b in joined), vectors.encoder))
+
+    return _prepare(merged, vectors, [*dict.fromkeys(keys + keep), "_is_item"]).mapInArrow(run, schema)
 
 
 def unit_vectors(items: DataFrame, vectors: Vectors, keep: Sequence[str]) -> DataFrame:
@@ -157,6 +184,17 @@ def unit_vectors(items: DataFrame, vectors: Vectors, keep: Sequence[str]) -> Dat
     return map_vectors(items, vectors, keep, kernel, schema_of(items, keep, "unit array<double>"))
 
 
+def encode_once(
+    items: DataFrame, vectors: Vectors, keep: Sequence[str]
+) -> tuple[DataFrame, Vectors]:
+    """Prepare for several passes: store a costly encoder's vectors, and leave a cheap one be."""
+    if not vectors.encoder.is_costly:
+        return items, vectors
+    columns = list(dict.fromkeys([*keep, vectors.weight] if vectors.weight else keep))
+    stored = materialize(unit_vectors(spread(items), vectors, columns))
+    return stored, Vectors("unit", StoredVectors(vectors.dimensions), vectors.weight)
+
+
 def cluster(
     rows: DataFrame, keys: Sequence[str], split_by: Sequence[str] = (), order: Sequence[str] = ()
 ) -> DataFrame:
@@ -187,6 +225,45 @@ def run_lengths(rows: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
     return np.diff(np.flatnonzero(changes) + 1, prepend=0, append=rows.num_rows)
 
 
+def _prepare(items: DataFrame, vectors: Vectors, keep: Sequence[str]) -> DataFrame:
+    weight = F.col(vectors.weight) if vectors.weight else F.lit(1)
+    prepared = vectors.encoder.prepare(F.col(vectors.column))
+    return items.select(*keep, weight.cast("bigint").alias(_WEIGHT), prepared.alias(_PREPARED))
+
+
+def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, _BATCH_ROWS):
+            yield batch.slice(start, _BATCH_ROWS)
+
+
+def _encode(batches: Iterator[pa.RecordBatch], encoder: Encoder) -> Iterator[VectorBatch]:
+    for batch in batches:
+        units = unit_rows(encoder.encode(batch[_PREPARED]))
+        usable = ~np.isnan(units[:, 0])
+        rows = batch.drop_columns(_PREPARED)
+        if not usable.all():
+            rows, units = rows.filter(usable), units[usable]
+        if usable.any():
+            yield VectorBatch(rows.drop_columns(_WEIGHT), units, rows[_WEIGHT].to_numpy())
+
+
+def _lend_columns(
+    batches: Iterator[pa.RecordBatch], keys: Sequence[str], columns: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
+    """The item rows, with ``columns`` taken from their group's first row: its anchor, if any."""
+    anchor = None
+    for batch in batches:
+        if anchor is not None:
+            batch = pa.concat_batches([anchor, batch])
+        is_item = batch["_is_item"].to_numpy(zero_copy_only=False)
+        sizes = run_lengths(batch, keys)
+        firsts = np.repeat(np.cumsum(sizes) - sizes, sizes)
+        borrowed = {name: batch[name].take(firsts[is_item]) for name in columns}
+        yield extend(batch.drop_columns(columns).filter(is_item), **borrowed)
+        anchor = None if is_item[firsts[-1]] else batch.slice(firsts[-1], 1)
+
+
 def _regroup(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
     """Hold back each batch's last group, which the next batch may continue."""
     held = None

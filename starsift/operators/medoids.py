@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 
 from starsift import settings
 from starsift.functions.vectors import SCORE_DECIMALS, rounded
-from starsift.operators.centrality import distances_to, mean_distances, with_anchors
+from starsift.operators.centrality import distances_to, mean_distances
 from starsift.operators.encoding import (
     VectorBatch,
     Vectors,
     cluster,
     extend,
-    map_vectors,
+    map_whole_groups,
     schema_of,
     unit_vectors,
 )
@@ -58,8 +58,9 @@ def k_medoids(
     large = HotGroups.find(items, keys, settings.IN_MEMORY_ROWS)
     small_items = cluster(large.outside(items), keys, order=[id_column])
     added = f"medoid_id {dict(items.dtypes)[id_column]}, distance double"
-    solved = map_vectors(
-        small_items, vectors, columns, solve_whole_groups, schema_of(items, columns, added), keys
+    schema = schema_of(items, columns, added)
+    solved = map_whole_groups(
+        small_items, keys, vectors, [id_column, *keep], solve_whole_groups, schema
     )
     if not large:
         return solved
@@ -136,7 +137,9 @@ class _DistributedSearch:
         )
         columns = [*keys, id_column, *keep]
         measured = distances_to(
-            with_anchors(self.members, anchors, self.groups),
+            self.members,
+            anchors,
+            self.groups,
             self.vectors,
             [*columns, "_ids"],
             {f"_to_{i}": f"_unit_{i}" for i in slots},

@@ -21,13 +21,7 @@ from pyspark.sql import functions as F
 
 from starsift import settings
 from starsift.operators.arrays import to_lists, to_matrix
-from starsift.operators.centrality import (
-    SUM_FIELDS,
-    add_sums,
-    distances_to,
-    mean_distances,
-    with_anchors,
-)
+from starsift.operators.centrality import SUM_FIELDS, add_sums, distances_to, mean_distances
 from starsift.operators.encoding import (
     VectorBatch,
     Vectors,
@@ -60,12 +54,8 @@ def stationary_scores(
     )
     hot = HotGroups.find(rows, keys, settings.IN_MEMORY_ROWS)
     solutions = _solve(_gram_matrices(rows, vectors, hot), keys, damping)
-    measured = distances_to(
-        with_anchors(rows, solutions, hot),
-        vectors,
-        [*keys, *columns, "share", "offset"],
-        {"distance": "direction"},
-    )
+    keep = [*keys, *columns, "share", "offset"]
+    measured = distances_to(rows, solutions, hot, vectors, keep, {"distance": "direction"})
     score = F.col("share") * (F.col("offset") + 1 - F.col("distance"))
     return measured.select(*keys, *columns, score.alias("score"))
 

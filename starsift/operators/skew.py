@@ -13,8 +13,14 @@ from starsift.sources.scratch import materialize
 SHARD = "_shard"
 _KEY_HASH = "_key_hash"
 _N_SHARDS = "_n_shards"
+
+# Shards are hashed to tasks, so it takes many small ones to load the tasks evenly.
+_SHARDS_AT_LIMIT = 32
 _SHARDS_PER_PARTITION = 4
-_SMALL_BYTES_PER_CORE = 16 << 20
+_FEW_SHARDS = 256
+
+# Spark does not cut files into smaller splits than this.
+_MIN_SPLIT_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -40,14 +46,15 @@ class HotGroups:
     ) -> "HotGroups":
         """Count rows per key, now, and keep the groups above ``limit``.
 
-        A group gets one shard per ``limit`` rows, up to a few per shuffle partition. With
-        ``bound_shard_size`` it gets as many as it takes, for callers that hold a shard in memory.
+        A group's shards grow in number with its rows, up to a few per shuffle partition. With
+        ``bound_shard_size`` there is one per ``limit`` rows, for callers that hold one in memory.
         """
         spark = rows.sparkSession
         max_rows = limit.of(spark)
         n_shards = F.ceil(F.col("count") / max_rows)
         if not bound_shard_size:
-            n_shards = F.least(n_shards, F.lit(_SHARDS_PER_PARTITION * shuffle_partitions(rows)))
+            enough = max(_FEW_SHARDS, _SHARDS_PER_PARTITION * shuffle_partitions(rows))
+            n_shards = F.least(n_shards * _SHARDS_AT_LIMIT, F.lit(enough))
         hot = (
             rows.groupBy(F.xxhash64(*keys).alias(_KEY_HASH))
             .count()
@@ -137,7 +144,7 @@ def spread(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     inputs = [] if rows.isStreaming else rows.inputFiles()
-    if 0 < len(inputs) < cores and files.total_size(spark, inputs) < cores * _SMALL_BYTES_PER_CORE:
+    if 0 < len(inputs) < cores and files.total_size(spark, inputs) < cores * _MIN_SPLIT_BYTES:
         return rows.repartition(cores)
     return rows
 

@@ -13,7 +13,7 @@ from starsift.operators.encoding import (
     Vectors,
     cluster,
     extend,
-    map_vectors,
+    map_whole_groups,
     run_lengths,
     schema_of,
 )
@@ -59,7 +59,7 @@ def map_tiles(
                 if 0 < n_left < len(both):
                     yield from kernel(both[:n_left], both[n_left:])
 
-    return map_vectors(tiles, vectors, [*tile, "_is_right", *keep], compare, schema, tile)
+    return map_whole_groups(tiles, tile, vectors, ["_is_right", *keep], compare, schema)
 
 
 def pairwise_distances(
@@ -101,7 +101,7 @@ def pairwise_distances(
     schema = schema_of(items, keys, *side_fields, "distance double")
     large = HotGroups.find(items, keys, settings.TILE_ROWS)
     small_items = cluster(large.outside(items), keys)
-    pairs = map_vectors(small_items, vectors, [*keys, *keep], within_groups, schema, keys)
+    pairs = map_whole_groups(small_items, keys, vectors, keep, within_groups, schema)
     if not large:
         return pairs
     members = large.inside(items)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.ratings import POLARITIES, POSITIVE
 from starsift.functions.vectors import dot, rounded
-from starsift.operators.centrality import centre, distances_to, vector_sums, with_anchors
+from starsift.operators.centrality import centre, distances_to, vector_sums
 from starsift.operators.encoding import StoredVectors, Vectors
 from starsift.operators.kmeans import spherical_k_means
 from starsift.operators.medoids import k_medoids
@@ -136,9 +136,9 @@ def distances_to_classes(
     reviews: DataFrame, centres: DataFrame, vectors: Vectors, keep: list[str]
 ) -> DataFrame:
     """Each review's unrounded ``positive_distance`` and ``negative_distance`` to its product."""
-    anchored = with_anchors(reviews, centres, HotGroups.find(reviews, ["product_id"]), "left")
+    hot = HotGroups.find(reviews, ["product_id"])
     targets = {f"{polarity}_distance": f"{polarity}_centre" for polarity in POLARITIES}
-    return distances_to(anchored, vectors, keep, targets)
+    return distances_to(reviews, centres, hot, vectors, keep, targets)
 
 
 def rating_mismatches(encoded: DataFrame, vectors: Vectors = EMBEDDING) -> DataFrame:

@@ -30,4 +30,4 @@ TILE_ROWS = Limit("spark.starsift.tileRows", 1_000)
 BROADCAST_KEYS = Limit("spark.starsift.broadcastKeys", 1_000_000)
 
 # The most tokens in a model that every task holds in memory.
-MODEL_TOKENS = Limit("spark.starsift.modelTokens", 200_000)
+MODEL_TOKENS = Limit("spark.starsift.modelTokens", 100_000)
