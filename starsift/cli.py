@@ -32,16 +32,17 @@ _OPTIONS = {
     "columns": {"nargs": "+", "help": "the dump's fields, if its files lack a header"},
     "delivery": {"help": "a name for the delivery, which is merged only once"},
     "encoder": {"help": "'hashing', 'keyed', a table of word vectors or an ONNX model's folder"},
+    "history": {"help": "the reviews that define the classes"},
     "interval": {"help": "keep running and look for files this often, such as '5 minutes'"},
     "k": {"type": int, "help": "entries per ranking"},
     "min_matches": {"type": int, "help": "wanted tags that an owner must have used"},
     "min_reviews": {"type": int, "help": "reviews that a product must have"},
     "min_sentences": {"type": int, "help": "sentences that a review must have"},
+    "model": {"help": "the folder of a saved polarity model"},
     "partitions": {"type": int, "help": "number of index files"},
     "sql": {"help": "the query to answer"},
     "tags": {"nargs": "+", "help": "the wanted tags"},
     "through": {"type": date.fromisoformat, "help": "last day of delivery to take in"},
-    "history": {"help": "the reviews that define the classes"},
     "vectors": {"help": "the table of review vectors"},
 }
 
@@ -91,8 +92,10 @@ COMMANDS = {
     "compare-pairs": Command(models.compare_pairs, required=["encoder"]),
     "train-word-vectors": Command(models.train_word_vectors),
     "train-polarity": Command(models.train_polarity),
+    "classify": Command(models.classify_reviews, required=["model"]),
     "load-photos": Command(photos.load_photos),
     "tag-index": Command(photos.build_tag_index, ["partitions"]),
+    "import-tag-index": Command(incremental.import_tag_index, required=["delivery"]),
     "merge-tag-index": Command(incremental.merge_tag_index, required=["delivery"]),
     "search-tag-index": Command(incremental.search_tag_index, ["min_matches"], ["tags"]),
     "stream-statistics": _stream(ReviewStatisticsStream),

@@ -17,6 +17,7 @@ from starsift.plans.selection import CLASS_KEYS, class_members
 from starsift.sources.commits import UpsertTable
 from starsift.sources.dumps import read_reviews
 from starsift.sources.lines import read_lines
+from starsift.sources.reports import read_tag_index
 from starsift.sources.scratch import materialize, store
 
 
@@ -28,11 +29,11 @@ class TagIndexStore:
 
     def merge(self, lines: DataFrame, delivery: str) -> None:
         """Add the uses in a delivery's photo lines. Deliveries may come in any order."""
-        self.table.merge(
-            tag_index.count_postings(photos.tag_uses(lines)),
-            delivery,
-            lambda rows: rows.groupBy(*self.table.keys).agg(F.sum("n_uses").alias("n_uses")),
-        )
+        self.table.merge(tag_index.count_postings(photos.tag_uses(lines)), delivery, self._add_up)
+
+    def merge_index(self, index: DataFrame, delivery: str) -> None:
+        """Add the uses in existing index lines, whose photo files need no longer exist."""
+        self.table.merge(self._add_up(tag_index.parse_index_lines(index)), delivery, self._add_up)
 
     def changes_since(self, delivery: str) -> DataFrame:
         """The index, with each count as it was before ``delivery`` and a ``status``."""
@@ -47,6 +48,9 @@ class TagIndexStore:
             "tag", "owner", before.alias("n_before"), "n_uses", status.alias("status")
         )
 
+    def _add_up(self, postings: DataFrame) -> DataFrame:
+        return postings.groupBy(*self.table.keys).agg(F.sum("n_uses").alias("n_uses"))
+
 
 class MedoidStore:
     """The medoid of every class: its ``review_id``, ``mean_distance`` and day of refresh."""
@@ -93,6 +97,13 @@ class MedoidStore:
         return compared.withColumn("status", status).drop("existed", "refreshed_on")
 
 
+def import_tag_index(spark: SparkSession, source: str, output: str, delivery: str) -> DataFrame:
+    """Merge index text files into the tag index stored at the output path."""
+    index = TagIndexStore(spark, output)
+    index.merge_index(read_tag_index(spark, source), delivery)
+    return index.table.read()
+
+
 def merge_tag_index(spark: SparkSession, source: str, output: str, delivery: str) -> DataFrame:
     """Merge one named delivery of photo files into the tag index stored at the output path."""
     index = TagIndexStore(spark, output)

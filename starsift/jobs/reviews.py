@@ -74,7 +74,8 @@ def audit_cleaning(
     Writes the ``dropped`` rows with their outcome and a ``summary`` per outcome.
     """
     audited = cleaning.with_outcome(read_reviews(spark, source), min_reviews, min_sentences)
-    audited.where(F.col("outcome") != cleaning.KEPT).write.parquet(f"{output}/dropped")
+    dropped = audited.where(F.col("outcome") != cleaning.KEPT).drop("n_sentences")
+    dropped.write.parquet(f"{output}/dropped")
     return store(cleaning.outcome_summary(audited), f"{output}/summary")
 
 

@@ -25,7 +25,7 @@ class PolarityModel:
     def train(
         cls,
         examples: DataFrame,
-        n_features: int = 1 << 18,
+        n_features: int = 1 << 16,
         regularization: float = 1e-4,
         max_iterations: int = 15,
     ) -> "PolarityModel":

@@ -33,6 +33,11 @@ def value_sum() -> Column:
     return F.sum(F.col("value") * F.col("frequency"))
 
 
+def percentile(percent: int) -> Column:
+    """The least value that ``percent`` per cent of the values do not exceed."""
+    return F.min(F.when(F.col("cumulative") * 100 >= F.col("total") * percent, F.col("value")))
+
+
 def median() -> Column:
     """The middle value, or the mean of the two middle ones."""
     return (_value_at(F.expr("(total - 1) div 2")) + _value_at(F.expr("total div 2"))) / 2

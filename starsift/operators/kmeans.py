@@ -14,11 +14,18 @@ from pyspark.sql import functions as F
 
 from starsift.operators.arrays import row_dots, segment_sums, to_lists, to_matrix, unit_rows
 from starsift.operators.centrality import SUM_FIELDS, add_sums
-from starsift.operators.encoding import VectorBatch, Vectors, extend, map_vectors, schema_of
+from starsift.operators.encoding import (
+    VectorBatch,
+    Vectors,
+    extend,
+    map_vectors,
+    schema_of,
+    unit_vectors,
+)
 
 # Similarities are compared at this precision, so that equal vectors always choose alike.
 _DECIMALS = 12
-_MIN_SEED_SAMPLE = 1_024
+_SEED_ROWS_PER_CLUSTER = 100
 _WARM_UP_ITERATIONS = 10
 
 
@@ -34,7 +41,7 @@ class Clustering:
 
         def label(batches: Iterator[VectorBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                nearest = nearest_centre(batch.units, self.pivots)
+                nearest = _nearest(batch.units, self.pivots)
                 distance = 1 - row_dots(batch.units, self.centres[nearest])
                 yield extend(batch.rows, cluster=nearest.astype(np.int32), distance=distance)
 
@@ -42,14 +49,6 @@ class Clustering:
         return map_vectors(items, vectors, keep, label, schema)
 
 
-@dataclass(frozen=True)
-class Iteration:
-    """The centres of the clusters that got rows, and the share of rows that changed cluster."""
-
-    centres: np.ndarray
-    moved: float
-
-
 def spherical_k_means(
     items: DataFrame,
     vectors: Vectors,
@@ -62,28 +61,25 @@ def spherical_k_means(
 
     There are ``k`` clusters unless the rows have fewer distinct directions.
     """
-    centres = seed_centres(items, vectors, k, items.count(), seed)
-    pivots = None
+    pivots, centres = None, _seed_centres(items, vectors, k, seed)
     for _ in range(max_iterations):
         while len(centres) < k and (outlier := _worst_served(items, vectors, centres)) is not None:
             pivots, centres = None, np.vstack([centres, outlier])
         if len(centres) == 0:
             return Clustering(centres, centres)
-        step = iterate(items, vectors, centres, pivots)
-        if pivots is not None and step.moved <= tolerance:
+        means, moved = _iterate(items, vectors, centres, pivots)
+        if pivots is not None and moved <= tolerance:
             return Clustering(pivots, centres)
-        pivots = centres if len(step.centres) == len(centres) else None
-        centres = step.centres
+        pivots, centres = (centres if len(means) == len(centres) else None), means
     raise RuntimeError(f"k-means did not settle in {max_iterations} iterations")
 
 
-def seed_centres(items: DataFrame, vectors: Vectors, k: int, n_rows: int, seed: int) -> np.ndarray:
-    """Up to ``k`` starting centres, by k-means++ on a sample whose size depends only on ``k``."""
-    size = max(_MIN_SEED_SAMPLE, 2 * k)
-    drawn = items.sample(min(1.0, size / max(n_rows, 1)), seed).limit(2 * size)
-    prepared = drawn.select(vectors.encoder.prepare(F.col(vectors.column))).toArrow()
-    sample = unit_rows(vectors.encoder.encode(prepared[0].combine_chunks()))
-    sample = sample[~np.isnan(sample[:, 0])]
+def _seed_centres(items: DataFrame, vectors: Vectors, k: int, seed: int) -> np.ndarray:
+    """Up to ``k`` starting centres, by k-means++ on a sample of bounded size."""
+    size = _SEED_ROWS_PER_CLUSTER * k
+    drawn = items.sample(min(1.0, size / max(items.count(), 1)), seed).limit(2 * size)
+    units = unit_vectors(drawn, vectors, []).toArrow()["unit"].combine_chunks()
+    sample = to_matrix(units, vectors.dimensions)
     if len(sample) == 0:
         return sample
 
@@ -94,29 +90,27 @@ def seed_centres(items: DataFrame, vectors: Vectors, k: int, n_rows: int, seed:
         gaps = np.minimum(gaps, np.abs(np.round(1 - sample @ sample[picked[-1]], _DECIMALS)))
     centres = sample[picked]
     for _ in range(_WARM_UP_ITERATIONS):
-        sizes, sums = _cluster_sums(sample, nearest_centre(sample, centres), len(centres))
+        sizes, sums = _cluster_sums(sample, _nearest(sample, centres), len(centres))
         centres = _directions(sums, centres)[sizes > 0]
     return centres
 
 
-def iterate(
-    items: DataFrame, vectors: Vectors, centres: np.ndarray, previous: np.ndarray | None = None
-) -> Iteration:
-    """Assign every row to its nearest centre and average each cluster, in one pass."""
-    model = items.sparkSession.sparkContext.broadcast((centres, previous))
+def _iterate(
+    items: DataFrame, vectors: Vectors, centres: np.ndarray, previous: np.ndarray | None
+) -> tuple[np.ndarray, float]:
+    """One pass: the new centres of the clusters that get rows, and the share of rows that moved."""
     k, width = centres.shape
 
     def sum_partition(batches: Iterator[VectorBatch]) -> Iterator[pa.RecordBatch]:
-        current, before = model.value
         # The last component of each sum counts the rows that came over from another cluster.
         sizes, sums = np.zeros(k, dtype=np.int64), np.zeros((k, width + 1))
         for batch in batches:
-            nearest = nearest_centre(batch.units, current)
+            nearest = _nearest(batch.units, centres)
             batch_sizes, batch_sums = _cluster_sums(batch.units, nearest, k)
             sizes += batch_sizes
             sums[:, :width] += batch_sums
-            if before is not None:
-                moved = nearest != nearest_centre(batch.units, before)
+            if previous is not None:
+                moved = nearest != _nearest(batch.units, previous)
                 sums[:, width] += np.bincount(nearest[moved], minlength=k)
         used = np.flatnonzero(sizes)
         yield pa.record_batch(
@@ -125,18 +119,13 @@ def iterate(
 
     partial = map_vectors(items, vectors, [], sum_partition, f"cluster bigint, {SUM_FIELDS}")
     totals = add_sums(partial, ["cluster"]).toArrow().sort_by("cluster")
-    model.unpersist()
     sums = to_matrix(totals["vector_sum"].combine_chunks(), width + 1)
-    return Iteration(
-        centres=_directions(sums[:, :width], centres[totals["cluster"].to_numpy()]),
-        moved=sums[:, width].sum() / max(1, totals["total_weight"].to_numpy().sum()),
-    )
+    moved = sums[:, width].sum() / totals["total_weight"].to_numpy().sum()
+    return _directions(sums[:, :width], centres[totals["cluster"].to_numpy()]), moved
 
 
-def nearest_centre(units: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """The index of each unit vector's most similar centre."""
-    blocks = np.array_split(units, len(units) // _MIN_SEED_SAMPLE + 1)
-    return np.hstack([np.round(block @ centres.T, _DECIMALS).argmax(axis=1) for block in blocks])
+def _nearest(units: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return np.round(units @ centres.T, _DECIMALS).argmax(axis=1)
 
 
 def _cluster_sums(units: np.ndarray, labels: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:

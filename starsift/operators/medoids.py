@@ -116,7 +116,8 @@ class _DistributedSearch:
         for _ in range(max_iterations):
             with cached(self.assign(medoids, [self.vectors.column])) as assigned:
                 updated = self._most_central(assigned, [*keys, "medoid_id"])
-            if updated.count() == medoids.count() and updated.subtract(medoids).isEmpty():
+            in_either = updated.unionByName(medoids).groupBy(id_column).count()
+            if in_either.where(F.col("count") == 1).isEmpty():
                 break
             medoids = updated
         return medoids

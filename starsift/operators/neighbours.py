@@ -1,39 +1,33 @@
-"""Approximate nearest neighbours of every row, through an inverted-file index.
+"""Approximate nearest neighbours of every row, by recursive cluster pruning.
 
-k-means cuts the space into cells. A row is stored in its nearest cell and searches the few cells
-nearest to it (Jegou, Douze and Schmid, 2011). How many is not a guess: the exact neighbours of a
-fixed-size sample are found in one pass, and every row then searches as many cells as that sample
-needed to reach the wanted recall. Data without structure simply ends up searching all of them.
+A random share of the rows become *leaders*. Each row is filed under its nearest leader and
+searches the rows filed under its few nearest ones (Chierichetti et al., 2007). Finding those
+leaders is the same problem on a far smaller table, so the search recurses until a table is small
+enough to broadcast. The work grows as n log n, and nothing that is broadcast grows at all.
+
+How many leaders to visit is measured, not guessed. The exact neighbours of a fixed-size sample are
+found in one pass, and every row visits as many leaders as that sample needed for the wanted recall.
 """
 
-import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift import settings
 from starsift.functions.vectors import SCORE_DECIMALS
-from starsift.operators import kmeans
-from starsift.operators.arrays import to_lists, to_matrix
-from starsift.operators.encoding import (
-    VectorBatch,
-    Vectors,
-    extend,
-    map_vectors,
-    schema_of,
-    unit_vectors,
-)
+from starsift.operators.arrays import to_matrix
+from starsift.operators.encoding import VectorBatch, Vectors, map_vectors, schema_of, unit_vectors
 from starsift.operators.ranking import top_k_per_group
+from starsift.operators.skew import spread
 from starsift.operators.tiles import map_tiles
-from starsift.sources.scratch import cached, materialize
+from starsift.sources.scratch import materialize
 
-_MAX_CELLS = 8_192
-_TRAINING_ROWS_PER_CELL = 64
-_TRAINING_ITERATIONS = 2
-_CALIBRATION_ROWS = 256
+_SAMPLE_ROWS = 256
+_FIRST_DEPTH = 8
 
 
 def nearest_neighbours(
@@ -42,109 +36,112 @@ def nearest_neighbours(
     id_column: str,
     k: int = 10,
     recall: float = 0.92,
-    rows_per_cell: int = 256,
-    seed: int = 0,
+    rows_per_leader: int = 128,
 ) -> DataFrame:
-    """For each unique id, up to ``k`` other rows: ``rank``, ``neighbour_id`` and true ``distance``."""
-    items = items.select(F.col(id_column).alias("id"), vectors.column)
-    n_rows = items.count()
-    n_cells = min(math.ceil(n_rows / rows_per_cell), _MAX_CELLS)
-    centres = items.sparkSession.sparkContext.broadcast(
-        _train_cells(items, vectors, n_cells, n_rows, seed)
-    )
-    n_probes = _probes_needed(items, vectors, centres, k, recall, n_rows, seed)
-    placed = materialize(_with_nearest_cells(items, vectors, centres, n_probes))
+    """Up to ``k`` other rows for each unique id: ``rank``, ``neighbour_id`` and true ``distance``."""
+    rows = spread(items.select(F.col(id_column).alias("id"), vectors.column))
+    usable = materialize(_fingerprints(rows, vectors))
+    sample = usable.select("id").orderBy(F.xxhash64("id"), "id").limit(_SAMPLE_ROWS)
+    sampled = unit_vectors(rows.join(F.broadcast(sample), "id"), vectors, ["id"]).toArrow()
 
     # Ties go to the smallest id, so only the first k + 1 copies of a vector can be neighbours.
-    findable = top_k_per_group(placed, ["fingerprint"], ["id"], k + 1)
-    stored = findable.select(*items.columns, F.col("cells")[0].alias("cell"))
-    searching = placed.select(*items.columns, F.explode("cells").alias("cell"))
-
-    def search(queries: VectorBatch, cell: VectorBatch) -> Iterator[pa.RecordBatch]:
-        query, found, distance = _closest(queries.column("id"), queries.units, cell, k)
-        ids = queries.rows.select(["id"]).take(query)
-        yield extend(ids, neighbour_id=cell.rows["id"].take(found), distance=distance)
-
-    id_type = dict(items.dtypes)["id"]
-    schema = f"id {id_type}, neighbour_id {id_type}, distance double"
-    candidates = map_tiles(searching, stored, ["cell"], vectors, ["id"], search, schema)
-    return top_k_per_group(candidates, ["id"], ["distance", "neighbour_id"], k).select(
-        F.col("id").alias(id_column), "rank", "neighbour_id", "distance"
+    first_copies = top_k_per_group(usable, ["fingerprint"], ["id"], k + 1).select("id")
+    search = _Search(rows, vectors, sampled, recall, rows_per_leader)
+    others = search.nearest(materialize(first_copies), k + 1).where(F.col("id") != F.col("found"))
+    return _best(others, k).select(
+        F.col("id").alias(id_column), "rank", F.col("found").alias("neighbour_id"), "distance"
     )
 
 
-def _train_cells(
-    items: DataFrame, vectors: Vectors, n_cells: int, n_rows: int, seed: int
-) -> np.ndarray:
-    centres = kmeans.seed_centres(items, vectors, n_cells, n_rows, seed)
-    if len(centres) > 1:
-        fraction = min(1.0, _TRAINING_ROWS_PER_CELL * n_cells / n_rows)
-        with cached(items.sample(fraction, seed + 1)) as training:
-            for _ in range(_TRAINING_ITERATIONS):
-                refined = kmeans.iterate(training, vectors, centres).centres
-                centres = refined if len(refined) else centres
-    return centres if len(centres) else np.eye(1, vectors.dimensions)
-
-
-def _probes_needed(
-    items: DataFrame,
-    vectors: Vectors,
-    centres: Broadcast,
-    k: int,
-    recall: float,
-    n_rows: int,
-    seed: int,
-) -> int:
-    """How many cells a sample of rows must search to meet a ``recall`` share of its neighbours."""
-    n_cells = len(centres.value)
-    if n_cells == 1:
-        return 1
-    drawn = items.sample(min(1.0, _CALIBRATION_ROWS / n_rows), seed + 2)
-    sample = unit_vectors(drawn.limit(2 * _CALIBRATION_ROWS), vectors, ["id"]).toArrow()
-    ids = sample["id"].to_numpy()
-    queries = to_matrix(sample["unit"].combine_chunks(), vectors.dimensions)
-
-    def exact_search(batches: Iterator[VectorBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            query, found, distance = _closest(ids, queries, batch, k)
-            cell = kmeans.nearest_centre(batch.units, centres.value)[found]
-            yield extend(batch.rows.take(found), query=query, distance=distance, cell=cell)
-
-    schema = schema_of(items, ["id"], "query bigint, distance double, cell bigint")
-    candidates = map_vectors(items, vectors, ["id"], exact_search, schema)
-    truth = top_k_per_group(candidates, ["query"], ["distance", "id"], k).toArrow()
-    if truth.num_rows == 0:
-        return n_cells
-    visit_order = np.argsort(np.argsort(-queries @ centres.value.T, axis=1), axis=1)
-    needed = visit_order[truth["query"].to_numpy(), truth["cell"].to_numpy()] + 1
-    return int(np.quantile(needed, recall, method="higher"))
-
-
-def _with_nearest_cells(
-    items: DataFrame, vectors: Vectors, centres: Broadcast, n_probes: int
-) -> DataFrame:
-    def place(batches: Iterator[VectorBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            remoteness = -batch.units @ centres.value.T
-            near = np.argpartition(remoteness, [0, n_probes - 1], axis=1)[:, :n_probes]
-            yield extend(batch.rows, cells=to_lists(near.astype(np.int32)))
-
-    schema = schema_of(items, items.columns, "cells array<int>")
-    placed = map_vectors(items, vectors, items.columns, place, schema)
-    return placed.withColumn("fingerprint", F.xxhash64(vectors.column))
+@dataclass(frozen=True)
+class _Search:
+    """Searches subsets of ``rows``, given by their ids, on behalf of all ``rows``."""
+
+    rows: DataFrame
+    vectors: Vectors
+    sample: pa.Table
+    recall: float
+    rows_per_leader: int
+
+    def nearest(self, ids: DataFrame, k: int) -> DataFrame:
+        """Each row's ``k`` nearest among ``ids``: ``id``, ``found``, ``distance`` and ``rank``."""
+        n_targets, first_id = ids.agg(F.count("*"), F.min("id")).first()
+        targets = self.rows.join(ids, "id", "left_semi")
+        if n_targets <= settings.TILE_ROWS.of(ids.sparkSession):
+            few = unit_vectors(targets, self.vectors, ["id"]).toArrow()
+            return self._exact(self.rows, few, k, few_are_searching=False)
+
+        drawn = F.pmod(F.xxhash64("id", F.lit(n_targets)), F.lit(self.rows_per_leader)) == 0
+        leaders = ids.where(drawn | (F.col("id") == first_id))
+        visits = self._visits(leaders, self._exact(targets, self.sample, k, few_are_searching=True))
+        searching = self.rows.join(visits.drop("rank"), "id")
+        filed = targets.join(visits.where(F.col("rank") == 1).drop("rank"), "id")
+
+        def compare(left: VectorBatch, right: VectorBatch) -> Iterator[pa.RecordBatch]:
+            yield _closest(left.rows["id"], left.units, right.rows["id"], right.units, k)
+
+        tiles = map_tiles(searching, filed, ["leader"], self.vectors, ["id"], compare, self._schema)
+        return _best(tiles, k)
+
+    def _visits(self, leaders: DataFrame, truth: DataFrame) -> DataFrame:
+        """Each row's nearest leaders, as many as it takes to meet enough of ``truth``."""
+        truth, n_leaders, depth = materialize(truth.select("id", "found")), leaders.count(), _FIRST_DEPTH
+        while True:
+            near = self.nearest(leaders, depth)
+            visits = materialize(near.select("id", F.col("found").alias("leader"), "rank"))
+            homes = visits.where(F.col("rank") == 1).select(F.col("id").alias("found"), "leader")
+            met = truth.join(homes, "found").join(visits, ["id", "leader"], "left")
+            needed = F.percentile_approx(F.coalesce("rank", F.lit(depth + 1)), self.recall)
+            n_visits = met.agg(needed).first()[0]
+            if n_visits <= depth or depth >= n_leaders:
+                return visits.where(F.col("rank") <= n_visits)
+            depth *= 4
+
+    def _exact(self, many: DataFrame, few: pa.Table, k: int, few_are_searching: bool) -> DataFrame:
+        """Compare every row of a table with a bounded set of unit vectors, in either direction."""
+        units = to_matrix(few["unit"].combine_chunks(), self.vectors.dimensions)
+        shipped = many.sparkSession.sparkContext.broadcast((few["id"].combine_chunks(), units))
+
+        def compare(batches: Iterator[VectorBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                sides = [shipped.value, (batch.rows["id"], batch.units)]
+                searching, searched = sides if few_are_searching else reversed(sides)
+                yield _closest(*searching, *searched, k)
+
+        return _best(map_vectors(many, self.vectors, ["id"], compare, self._schema), k)
+
+    @property
+    def _schema(self) -> str:
+        id_type = dict(self.rows.dtypes)["id"]
+        return f"id {id_type}, found {id_type}, distance double"
+
+
+def _best(candidates: DataFrame, k: int) -> DataFrame:
+    return top_k_per_group(candidates, ["id"], ["distance", "found"], k)
+
+
+def _fingerprints(rows: DataFrame, vectors: Vectors) -> DataFrame:
+    """The ``id`` of every row that has a direction, and a ``fingerprint`` that copies share."""
+    keep = ["id", "fingerprint"]
+    marked = rows.withColumn("fingerprint", F.xxhash64(vectors.column))
+    schema = schema_of(marked, keep)
+    return map_vectors(marked, vectors, keep, lambda batches: (b.rows for b in batches), schema)
 
 
 def _closest(
-    ids: np.ndarray, queries: np.ndarray, candidates: VectorBatch, k: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each query's ``k`` nearest other candidates: both positions and the rounded distance."""
-    by_id = np.argsort(candidates.column("id"), kind="stable")
-    n, scale, never = len(candidates), 10**SCORE_DECIMALS, np.iinfo(np.int64).max
-    # One integer per pair that sorts by distance, then by id.
-    order = np.rint((1 - queries @ candidates.units[by_id].T) * scale).astype(np.int64)
-    order = order * n + np.arange(n)
-    order[ids[:, None] == candidates.column("id")[by_id]] = never
-    best = np.partition(order, min(k, n) - 1, axis=1)[:, :k]
-    query, slot = np.nonzero(best != never)
-    distance, position = np.divmod(best[query, slot], n)
-    return query, by_id[position], distance / scale
+    ids: pa.Array, units: np.ndarray, target_ids: pa.Array, target_units: np.ndarray, k: int
+) -> pa.RecordBatch:
+    """Each row's ``k`` nearest targets, by rounded distance and then by id."""
+    by_id = np.argsort(target_ids.to_numpy(zero_copy_only=False))
+    n, scale = len(by_id), 10**SCORE_DECIMALS
+    k = min(k, n)
+    # One integer per pair, which sorts in that order.
+    order = np.rint((1 - units @ target_units[by_id].T) * scale).astype(np.int64) * n + np.arange(n)
+    distance, position = np.divmod(np.partition(order, k - 1, axis=1)[:, :k].ravel(), n)
+    return pa.record_batch(
+        {
+            "id": ids.take(np.repeat(np.arange(len(ids)), k)),
+            "found": target_ids.take(by_id[position]),
+            "distance": distance / scale,
+        }
+    )

@@ -180,6 +180,15 @@ def similar_reviews(encoded: DataFrame, k: int = 10, vectors: Vectors = EMBEDDIN
     return nearest_neighbours(encoded, vectors, "vector_id", k)
 
 
+def similar_products(reviews: DataFrame, k: int = 5, vectors: Vectors = EMBEDDING) -> DataFrame:
+    """About the ``k`` products whose reviews, taken together, point most nearly the same way."""
+    known = reviews.where(F.col("product_id").isNotNull())
+    sums = materialize(vector_sums(known, ["product_id"], vectors))
+    directions = Vectors("vector_sum", StoredVectors(vectors.dimensions))
+    similar = nearest_neighbours(sums, directions, "product_id", k)
+    return similar.withColumnRenamed("neighbour_id", "similar_product_id")
+
+
 def _mean_distance_between(first_centre: str, second_centre: str) -> Column:
     """The mean distance over all pairs of two groups, which their centres alone determine."""
     return rounded(1 - dot(first_centre, second_centre))

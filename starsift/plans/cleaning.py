@@ -26,6 +26,13 @@ def long_reviews(reviews: DataFrame, min_sentences: int = 2) -> DataFrame:
     return counted.where(F.col("n_sentences") >= min_sentences)
 
 
+def with_group_size(
+    reviews: DataFrame, key: str = "product_id", name: str = "n_reviews", how: str = "inner"
+) -> DataFrame:
+    """Add how many rows share each row's ``key``. A left join keeps the rows that have none."""
+    return salted_join(reviews, reviews_per_key(reviews, key).toDF(key, name), [key], how)
+
+
 def clean_reviews(reviews: DataFrame, min_reviews: int = 2, min_sentences: int = 2) -> DataFrame:
     """Keep long enough reviews of products with enough reviews, counted before any filter.
 
@@ -78,25 +85,23 @@ def clean_until_stable(
 
 
 def with_outcome(reviews: DataFrame, min_reviews: int = 2, min_sentences: int = 2) -> DataFrame:
-    """Add the ``outcome`` of :func:`clean_reviews`: the first rule a row breaks, or 'kept'."""
-    counts = reviews_per_key(reviews, "product_id").toDF("product_id", "_n_reviews")
+    """Add ``n_sentences`` and the ``outcome`` of cleaning: the first rule broken, or 'kept'."""
     outcome = (
         F.when(F.col("product_id").isNull(), "no_product")
-        .when(F.col("_n_reviews").isNotNull(), "rare_product")
-        .when(F.col("review_body").isNull(), "no_body")
-        .when(sentence_count("review_body") < min_sentences, "short_body")
+        .when(F.col("_n_reviews") < min_reviews, "rare_product")
+        .when(F.col("n_sentences").isNull(), "no_body")
+        .when(F.col("n_sentences") < min_sentences, "short_body")
         .otherwise(KEPT)
     )
-    rare = counts.where(F.col("_n_reviews") < min_reviews)
-    marked = salted_join(reviews, rare, ["product_id"], "left")
-    return marked.withColumn("outcome", outcome).drop("_n_reviews")
+    measured = reviews.withColumn("n_sentences", sentence_count("review_body"))
+    counted = with_group_size(measured, name="_n_reviews", how="left")
+    return counted.withColumn("outcome", outcome).drop("_n_reviews")
 
 
 def outcome_summary(audited: DataFrame) -> DataFrame:
     """Per outcome: the rows, their distinct customers and products, and their sentences."""
-    measured = audited.withColumn("n_sentences", sentence_count("review_body"))
     # Wrapping a key in a struct makes null count as one value.
-    return measured.groupBy("outcome").agg(
+    return audited.groupBy("outcome").agg(
         F.count("*").alias("n_reviews"),
         F.count_distinct(F.struct("customer_id")).alias("n_customers"),
         F.count_distinct(F.struct("product_id")).alias("n_products"),

@@ -1,12 +1,10 @@
 """Estimates from fixed-size sketches, which merge across tasks however skewed the data is."""
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.functions.text import sentence_count
 from starsift.plans.selection import with_polarity
 from starsift.plans.statistics import DIMENSIONS
 from starsift.plans.texts import explode_sentences
@@ -14,6 +12,9 @@ from starsift.plans.texts import explode_sentences
 # 2^14 registers give distinct counts a standard error of 0.8%. Small sets take far less room.
 _HLL_PRECISION = 14
 
+# Sketches of a megabyte are merged in two steps, so that no task receives one from every other.
+_MERGE_BRANCHES = 512
+
 
 def delivery_sketches(reviews: DataFrame) -> DataFrame:
     """Per ``delivered_on``: the row count and HyperLogLog sketches of customers and products."""
@@ -36,27 +37,6 @@ def distinct_key_estimates(sketches: DataFrame) -> DataFrame:
     )
 
 
-def length_quantiles(
-    reviews: DataFrame, percents: Sequence[int] = (10, 25, 50, 75, 90, 99), accuracy: int = 10_000
-) -> DataFrame:
-    """Per polarity, quantiles of the body's length in sentences and in characters."""
-    fractions = [percent / 100 for percent in percents]
-    measures = {"sentences": sentence_count("review_body"), "characters": F.length("review_body")}
-    quantiles = (
-        F.percentile_approx(length.cast("bigint"), fractions, accuracy).alias(name)
-        for name, length in measures.items()
-    )
-    steps = F.arrays_zip(F.lit(list(percents)).alias("percent"), "approx_value")
-    return (
-        with_polarity(reviews.where(F.col("review_body").isNotNull()))
-        .groupBy("polarity")
-        .agg(F.count("*").alias("n_reviews"), *quantiles)
-        .unpivot(["polarity", "n_reviews"], list(measures), "measure", "approx_value")
-        .select("polarity", "measure", "n_reviews", F.inline(steps))
-        .select("polarity", "measure", "percent", "n_reviews", "approx_value")
-    )
-
-
 def frequent_sentences(reviews: DataFrame, min_share: float = 0.001) -> DataFrame:
     """Per polarity, the sentences that make up ``min_share`` of all, with estimated weights.
 
@@ -64,12 +44,16 @@ def frequent_sentences(reviews: DataFrame, min_share: float = 0.001) -> DataFram
     no estimate is off by a quarter of ``min_share``; a sentence with under half that share is
     therefore never listed.
     """
-    listed, tracked = math.ceil(2 / min_share), math.ceil(16 / min_share)
-    sketch = F.call_function("approx_top_k", F.col("sentence"), F.lit(listed), F.lit(tracked))
+    listed, tracked = F.lit(math.ceil(2 / min_share)), F.lit(math.ceil(16 / min_share))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("sentence"), tracked)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
     return (
         explode_sentences(with_polarity(reviews), ["polarity"])
+        .groupBy("polarity", F.spark_partition_id() % _MERGE_BRANCHES)
+        .agg(sketch.alias("sketch"), F.count("*").alias("n_total"))
         .groupBy("polarity")
-        .agg(sketch.alias("leaders"), F.count("*").alias("n_total"))
+        .agg(merged.alias("sketch"), F.sum("n_total").alias("n_total"))
+        .withColumn("leaders", F.call_function("approx_top_k_estimate", F.col("sketch"), listed))
         .select("polarity", F.inline("leaders").alias("sentence", "approx_weight"), "n_total")
         .where(F.col("approx_weight") >= 0.75 * min_share * F.col("n_total"))
     )

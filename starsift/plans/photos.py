@@ -18,13 +18,14 @@ INDEXED = "indexed"
 
 def valid_photos(lines: DataFrame) -> DataFrame:
     """The lines with exactly six fields, with those fields added as string columns."""
-    fields = {name: F.get(_fields(), index) for index, name in enumerate(PHOTO_COLUMNS)}
-    return lines.where(_is_well_formed()).withColumns(fields)
+    fields = {name: F.get("_fields", index) for index, name in enumerate(PHOTO_COLUMNS)}
+    well_formed = _with_fields(lines).where(F.array_size("_fields") == len(PHOTO_COLUMNS))
+    return well_formed.withColumns(fields).drop("_fields")
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """The lines that :func:`valid_photos` leaves out."""
-    return lines.where(~_is_well_formed())
+    return _with_fields(lines).where(F.array_size("_fields") != len(PHOTO_COLUMNS)).drop("_fields")
 
 
 def tagged_photos(lines: DataFrame) -> DataFrame:
@@ -54,12 +55,9 @@ def with_line_outcome(lines: DataFrame) -> DataFrame:
         .when(is_blank("tags"), "no_tags")
         .otherwise(INDEXED)
     )
-    return lines.withColumn("_fields", _fields()).withColumn("outcome", outcome).drop("_fields")
+    return _with_fields(lines).withColumn("outcome", outcome).drop("_fields")
 
 
-def _fields() -> Column:
-    return F.split(strip_text("line"), "\t", -1)
-
-
-def _is_well_formed() -> Column:
-    return F.array_size(_fields()) == len(PHOTO_COLUMNS)
+def _with_fields(lines: DataFrame) -> DataFrame:
+    # Exploding a one-element array stops Spark from repeating the split in every later filter.
+    return lines.withColumn("_fields", F.explode(F.array(F.split(strip_text("line"), "\t", -1))))

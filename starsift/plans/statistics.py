@@ -98,7 +98,7 @@ def size_summary_with_leader(sizes: DataFrame) -> DataFrame:
     )
 
 
-def approx_size_medians(sizes: DataFrame, accuracy: int = 100_000) -> DataFrame:
+def approx_size_medians(sizes: DataFrame, accuracy: int = 20_000) -> DataFrame:
     """Per dimension, a group size whose rank is within ``n_keys / accuracy`` of the middle."""
     medians = sizes.groupBy("dimension").agg(
         F.count("*").alias("n_keys"),

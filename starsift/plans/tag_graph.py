@@ -22,6 +22,21 @@ def cooccurrence(lines: DataFrame, min_lines: int = 2) -> DataFrame:
     return _with_jaccard(pairs.where(F.col("n_lines") >= min_lines), _lines_per_tag(tag_sets))
 
 
+def related_tags(pairs: DataFrame, k: int = 5, min_owners: int = 2) -> DataFrame:
+    """From :func:`cooccurrence`: each tag's ``k`` best suggestions, by Jaccard index.
+
+    A pair needs ``min_owners`` owners, since one owner's habit says little about the tags.
+    """
+    both_ways = F.array(
+        F.struct(F.col("tag_a").alias("tag"), F.col("tag_b").alias("related_tag")),
+        F.struct(F.col("tag_b").alias("tag"), F.col("tag_a").alias("related_tag")),
+    )
+    shared = pairs.where(F.col("n_owners") >= min_owners).select(F.inline(both_ways), "*")
+    return top_k_per_group(shared, ["tag"], [F.desc("jaccard"), "related_tag"], k).select(
+        "tag", "rank", "related_tag", "n_owners", "jaccard"
+    )
+
+
 def tag_groups(lines: DataFrame, min_lines: int = 2, min_jaccard: float = 0.2) -> DataFrame:
     """Families of tags linked by chains of strong co-occurrence, named by their smallest tag."""
     tag_sets = _tag_sets(lines).drop("owner")

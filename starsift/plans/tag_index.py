@@ -47,6 +47,16 @@ def index_lines(postings: DataFrame) -> DataFrame:
     return entries.groupBy("tag").agg(line.alias("index_line"))
 
 
+def parse_index_lines(index: DataFrame) -> DataFrame:
+    """The postings in :func:`index_lines`. Owners may be in any order and may contain ``=``."""
+    entries = F.split(F.substring_index("index_line", "\t", -1), r"(?<==[0-9]{1,19},) ")
+    return index.select("tag", F.explode(entries).alias("entry")).select(
+        "tag",
+        F.regexp_replace("entry", r"=[0-9]+,\z", "").alias("owner"),
+        F.regexp_extract("entry", r"=([0-9]+),\z", 1).cast("bigint").alias("n_uses"),
+    )
+
+
 def posting_pages(postings: DataFrame, page_size: int = 100) -> DataFrame:
     """Each tag's owners in order, cut into pages that map ``page_size`` owners to their uses."""
     uses_by_owner = F.map_from_entries(F.sort_array(F.collect_list(F.struct("owner", "n_uses"))))

@@ -6,11 +6,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.ratings import NEGATIVE, POLARITIES, POSITIVE, rating_class
-from starsift.functions.text import raw_sentences, strip_text, trimmed_sentences, words
+from starsift.functions.text import (
+    raw_sentences,
+    sentence_count,
+    strip_text,
+    trimmed_sentences,
+    words,
+)
 from starsift.functions.vectors import rounded
+from starsift.operators import histograms
 from starsift.operators.ranking import number_rows
 from starsift.operators.skew import spread
-from starsift.plans.selection import CLASS_KEYS, class_members
+from starsift.plans.selection import CLASS_KEYS, class_members, with_polarity
 from starsift.plans.statistics import class_counts
 from starsift.sources.scratch import materialize
 
@@ -43,6 +50,32 @@ def distinct_bodies(reviews: DataFrame) -> DataFrame:
     )
 
 
+def length_quantiles(
+    reviews: DataFrame, percents: Sequence[int] = (10, 25, 50, 75, 90, 99)
+) -> DataFrame:
+    """Per polarity, each ``percent``'s ``value`` of body length in sentences and in characters.
+
+    Lengths are small integers, so their histogram is cheaper than a quantile sketch, and exact.
+    """
+    keys = ["polarity", "measure"]
+    lengths = with_polarity(reviews.where(F.col("review_body").isNotNull())).select(
+        "polarity",
+        sentence_count("review_body").cast("bigint").alias("sentences"),
+        F.length("review_body").alias("characters"),
+    )
+    quantiles = (
+        F.struct(F.lit(percent).alias("percent"), histograms.percentile(percent).alias("value"))
+        for percent in percents
+    )
+    return (
+        histograms.cumulative_histogram(lengths.unpivot("polarity", None, "measure", "n"), keys, "n")
+        .groupBy(*keys)
+        .agg(F.sum("frequency").alias("n_reviews"), F.array(*quantiles).alias("quantiles"))
+        .select(*keys, "n_reviews", F.inline("quantiles"))
+        .select(*keys, "percent", "n_reviews", "value")
+    )
+
+
 def explode_sentences(
     reviews: DataFrame, keep: Sequence[str], split: Splitter = raw_sentences
 ) -> DataFrame:
@@ -130,3 +163,13 @@ def labelled_texts(reviews: DataFrame) -> DataFrame:
         .withColumn("label", F.when(positive > negative, POSITIVE).when(positive < negative, NEGATIVE))
         .withColumn("held_out", F.substring(F.md5("text"), 1, 1).isin("0", "1", "2"))
     )
+
+
+def undecided_texts(reviews: DataFrame) -> DataFrame:
+    """The neutral and unrated reviews that have a ``text``, with their ``rating_class``."""
+    return (
+        with_text(reviews)
+        .withColumn("rating_class", rating_class("star_rating"))
+        .where(~F.col("rating_class").isin(*POLARITIES) & (F.col("text") != ""))
+        .select("review_id", "product_id", "rating_class", "text")
+    )

@@ -66,3 +66,8 @@ def review_themes(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_similar_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """About the ten most similar reviews in the whole catalog for every encoded review."""
     return classes.similar_reviews(inputs.encoded_reviews(spark, data_dir))
+
+
+def approx_similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About the five products that are written about most like each encoded product."""
+    return classes.similar_products(inputs.encoded_reviews(spark, data_dir))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.jobs import reviews as jobs
-from starsift.plans import estimates, statistics
+from starsift.plans import statistics, texts
 from starsift.queries import inputs
 from starsift.sources.scratch import scratch_path
 
@@ -54,5 +54,6 @@ def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_review_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated quantiles of review length per polarity, for choosing cleaning thresholds."""
-    return estimates.length_quantiles(inputs.reviews(spark, data_dir))
+    """Quantiles of review length per polarity, for choosing cleaning thresholds."""
+    quantiles = texts.length_quantiles(inputs.reviews(spark, data_dir))
+    return quantiles.withColumnRenamed("value", "approx_value")

@@ -75,6 +75,11 @@ def tag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     return tag_graph.cooccurrence(inputs.photo_lines(spark, data_dir))
 
 
+def related_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five tags to suggest for each tag, from pairs that several owners have used."""
+    return tag_graph.related_tags(tag_cooccurrence(spark, data_dir))
+
+
 def tag_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tag's family: the tags that chains of strong co-occurrence link it to."""
     return tag_graph.tag_groups(inputs.photo_lines(spark, data_dir))

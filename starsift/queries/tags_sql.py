@@ -83,6 +83,14 @@ FROM {sql.ranked("counts", "place_id, year_taken", "n_owners DESC, n_uses DESC,
 TAG_COOCCURRENCE = f"""{_WITH_PAIRS}
 SELECT tag_a, tag_b, n_lines, n_owners, n_lines / n_either AS jaccard FROM pairs"""
 
+RELATED_TAGS = f"""{_WITH_PAIRS},
+suggestions AS (
+  SELECT unnest([tag_a, tag_b]) AS tag, unnest([tag_b, tag_a]) AS related_tag, n_owners,
+         n_lines / n_either AS jaccard
+  FROM pairs WHERE n_owners >= 2)
+SELECT tag, rank, related_tag, n_owners, jaccard
+FROM {sql.ranked("suggestions", "tag", "jaccard DESC, related_tag", 5)}"""
+
 TAG_GROUPS = f"""{_WITH_PAIRS},
 links AS MATERIALIZED (
   SELECT unnest([tag_a, tag_b]) AS source, unnest([tag_b, tag_a]) AS target

@@ -62,9 +62,17 @@ class AppendTable:
 class UpsertTable(AppendTable):
     """A table with one row per key: the one from the latest commit that holds the key."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_commits: int = 32):
         super().__init__(spark, path)
         self.keys = list(keys)
+        self.max_commits = max_commits
+
+    def commit(self, rows: DataFrame, label: str) -> bool:
+        """Upsert one row per key, and compact once a read would merge over ``max_commits``."""
+        added = super().commit(rows, label)
+        if len(_from_last_snapshot(self._commits())) > self.max_commits:
+            self.compact()
+        return added
 
     def read(self) -> DataFrame:
         """The table as it is now."""
@@ -99,12 +107,12 @@ class UpsertTable(AppendTable):
         super()._publish(rows.sortWithinPartitions(*self.keys), label)
 
     def _latest(self, commits: Sequence[str], matching: DataFrame | None = None) -> DataFrame:
-        start = max((i for i, commit in enumerate(commits) if _is_snapshot(commit)), default=0)
-        versions = self._scan(commits[start:])
+        commits = _from_last_snapshot(commits)
+        versions = self._scan(commits)
         columns = versions.drop("commit").columns
         if matching is not None:
             versions = versions.join(matching, self.keys, "left_semi")
-        if len(commits[start:]) > 1:
+        if len(commits) > 1:
             age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("commit")))
             versions = versions.withColumn("_age", age).where(F.col("_age") == 1)
         return versions.select(*columns)
@@ -116,3 +124,8 @@ def _label(commit: str) -> str:
 
 def _is_snapshot(commit: str) -> bool:
     return _label(commit).startswith(_SNAPSHOT)
+
+
+def _from_last_snapshot(commits: Sequence[str]) -> Sequence[str]:
+    start = max((at for at, commit in enumerate(commits) if _is_snapshot(commit)), default=0)
+    return commits[start:]

@@ -52,7 +52,7 @@ class Dump:
         schema = ", ".join(f"`{name}` string" for name in self.columns)
         record = F.from_csv("line", schema, {"sep": "\t"})
         return (
-            self.lines.where(~F.col("line").isin("", "\t".join(self.columns)))
+            self.lines.where((F.col("line") != "") & ~self._is_header())
             .withColumns({"record": record, **extra})
             .select("record.*", *extra)
         )
@@ -61,6 +61,18 @@ class Dump:
         """Whether a ``line`` has more fields than the header, counting empty ones."""
         return F.regexp_count(F.concat(F.lit("\t"), "line"), F.lit(_FIELD)) > len(self.columns)
 
+    def _is_header(self) -> Column:
+        """Fails on a header in another order, whose file would otherwise be silently misread."""
+        header = "\t".join(self.columns)
+        same_names = F.sort_array(F.split("line", "\t")) == F.lit(sorted(self.columns))
+        problem = F.concat(F.lit("dump files differ in the order of their columns: "), "line")
+        return (
+            F.when(F.octet_length("line") != len(header.encode()), False)
+            .when(F.col("line") == header, True)
+            .when(same_names, F.raise_error(problem))
+            .otherwise(False)
+        )
+
 
 def read_reviews(spark: SparkSession, path: str) -> DataFrame:
     """Read reviews from a Parquet table or from dump files, whichever lies at ``path``.

@@ -17,6 +17,10 @@ def spark() -> SparkSession:
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # On tables this small, compiling and call-site tracking take most of the time.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -48,19 +52,25 @@ def empty_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def set_limit(spark) -> Iterator[Callable[[settings.Limit, int], None]]:
-    """Lowers a size limit for one test."""
+def set_conf(spark) -> Iterator[Callable[[str, str], None]]:
+    """Changes a Spark setting for one test."""
     changed = []
 
-    def apply(limit: settings.Limit, value: int) -> None:
-        changed.append(limit.key)
-        spark.conf.set(limit.key, str(value))
+    def apply(key: str, value: str) -> None:
+        changed.append(key)
+        spark.conf.set(key, value)
 
     yield apply
     for key in changed:
         spark.conf.unset(key)
 
 
+@pytest.fixture
+def set_limit(set_conf) -> Callable[[settings.Limit, int], None]:
+    """Changes a size limit for one test."""
+    return lambda limit, value: set_conf(limit.key, str(value))
+
+
 @pytest.fixture
 def tight_limits(set_limit) -> None:
     """Sends the larger groups of a small table down the routes meant for huge groups."""

@@ -107,6 +107,21 @@ def test_similar_reviews_have_true_distances_and_high_recall(spark, data_dir):
     assert hits >= 0.85 * 10 * len(rows)
 
 
+def test_similar_products_are_those_with_the_nearest_centres(spark, data_dir):
+    rows = classes.approx_similar_products(spark, data_dir).collect()
+    products = brute.group_by(brute.usable_vectors(data_dir), lambda row: row["product_id"])
+    sums = {p: brute.units([row["embedding"] for row in r]).sum(axis=0) for p, r in products.items()}
+    names = [product for product, total in sums.items() if product is not None and total.any()]
+    distances = brute.distance_matrix([sums[name] for name in names])
+    np.fill_diagonal(distances, np.inf)
+    hits = 0
+    for row in rows:
+        to_others = distances[names.index(row.product_id)]
+        assert abs(row.distance - to_others[names.index(row.similar_product_id)]) < 1e-9
+        hits += row.distance <= np.sort(to_others)[4] + 1e-9
+    assert 0.85 * 5 * len(names) <= hits <= len(rows) <= 5 * len(names)
+
+
 def test_similar_owners_have_true_similarities_and_high_recall(spark, data_dir):
     found = brute.group_by(tags.approx_similar_owners(spark, data_dir).collect(), lambda r: r[0])
     uses = brute.tag_uses(data_dir)

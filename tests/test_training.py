@@ -112,7 +112,8 @@ def test_sentences_are_ranked_by_the_vectors_they_carry(spark, data_dir):
 
 def test_polarity_model_generalises_and_can_be_loaded(spark, data_root, tmp_path):
     data_dir = str(data_root / "sf0.01")
-    scores = jobs.train_polarity(spark, table_path(data_dir, "reviews"), str(tmp_path))
+    source = table_path(data_dir, "reviews")
+    scores = jobs.train_polarity(spark, source, str(tmp_path))
     expected = []
     by_text = brute.group_by(brute.table(data_dir, "reviews"), lambda r: (r["review_body"] or "").strip())
     for text, reviews in by_text.items():
@@ -129,7 +130,17 @@ def test_polarity_model_generalises_and_can_be_loaded(spark, data_root, tmp_path
     assert area >= 0.8 and report["area_under_roc"] == pytest.approx(area, abs=1e-3)
 
     again = PolarityModel.load(str(tmp_path / "model")).score(scores.select("text"))
-    assert_rows(again, scores.select("text", "p_positive").collect())
+    p_positive = dict(scores.select("text", "p_positive").collect())
+    assert_rows(again, p_positive.items())
+
+    classified = jobs.classify_reviews(spark, source, str(tmp_path / "out"), str(tmp_path / "model"))
+    undecided = [
+        (review["review_id"], p_positive[text], "positive" if p_positive[text] >= 0.5 else "negative")
+        for text, reviews in by_text.items()
+        for review in reviews
+        if text and brute.polarity(review) is None
+    ]
+    assert_rows(classified.select("review_id", "p_positive", "polarity"), undecided)
 
 
 def test_held_out_labels_do_not_reach_the_model(spark, tmp_path):
