@@ -72,9 +72,10 @@ class MedoidStore:
         if last is not None:
             touched = members.where(is_new).select(*CLASS_KEYS).distinct()
             members = salted_join(members, touched, CLASS_KEYS, "left_semi")
-        members = materialize(members.select(*CLASS_KEYS, "review_id", "review_body", "delivered_on"))
+        keep = ["review_id", "delivered_on"]
+        members = materialize(members.select(*CLASS_KEYS, *keep, "review_body"))
 
-        scored = centrality(members, CLASS_KEYS, self.vectors, ["review_id", "delivered_on"])
+        scored = centrality(members, CLASS_KEYS, self.vectors, keep)
         precedence = F.struct("mean_distance", F.col("review_id").isNull(), "review_id")
         medoids = (
             scored.groupBy(*CLASS_KEYS)

@@ -36,7 +36,8 @@ def report_sentences(
     else:
         sentences = texts.class_sentences(reviews)
         vectors = representatives.encoded_sentences(encoder)
-    return _write_report(representatives.central_sentences(sentences, vectors, k), "sentence", output)
+    ranked = representatives.central_sentences(sentences, vectors, k)
+    return _write_report(ranked, "sentence", output)
 
 
 def report_catalog(
@@ -44,7 +45,8 @@ def report_catalog(
 ) -> DataFrame:
     """Write the representative-review report of every product in a table of review vectors."""
     central = classes.central_members(spark.read.parquet(vectors), k)
-    reports.write_catalog_report(classes.catalog_report(central, read_reviews(spark, source)), output)
+    lines = classes.catalog_report(central, read_reviews(spark, source))
+    reports.write_catalog_report(lines, output)
     return reports.read_catalog_report(spark, output)
 
 

@@ -55,7 +55,8 @@ def clean(
     the thresholds.
     """
     reviews = read_reviews(spark, source)
-    statistics.approx_size_medians(statistics.group_sizes(reviews)).write.parquet(f"{output}/medians")
+    medians = statistics.approx_size_medians(statistics.group_sizes(reviews))
+    medians.write.parquet(f"{output}/medians")
     return store(cleaning.clean_reviews(reviews, min_reviews, min_sentences), f"{output}/reviews")
 
 

@@ -19,7 +19,7 @@ class TokenAverageEncoder(Encoder):
     """Encodes an array of tokens as the mean vector of the known ones, repeats counted."""
 
     def __init__(self, model: DataFrame):
-        """Broadcast a table with a unique ``token`` and its ``weights``, after checking its size."""
+        """Check the size of a table of unique ``token`` and ``weights``, then broadcast it."""
         max_tokens = settings.MODEL_TOKENS.of(model.sparkSession)
         table = model.select("token", "weights").limit(max_tokens + 1).toArrow()
         if table.num_rows > max_tokens:

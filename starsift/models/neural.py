@@ -39,7 +39,7 @@ class ModelEncoder(Encoder):
         if texts := prepared.drop_null().to_pylist():
             vectors = np.asarray(self._model(texts))
             if vectors.shape != (len(texts), self.dimensions):
-                raise ValueError(f"expected {self.dimensions} numbers per text, got {vectors.shape}")
+                raise ValueError(f"expected {self.dimensions} numbers each, got {vectors.shape}")
             matrix[prepared.is_valid().to_numpy(zero_copy_only=False)] = vectors
         return matrix
 

@@ -111,11 +111,12 @@ def _with_untrained_vector(counts: DataFrame, dimensions: int) -> DataFrame:
 def _context_directions(documents: DataFrame, trained: DataFrame, window: int) -> DataFrame:
     """For each untrained ``token``, the ``centre`` of the trained tokens around its occurrences."""
     first = F.greatest(F.col("at") - window, F.lit(0))
+    near = F.slice("tokens", first + 1, F.col("at") + window + 1 - first)
     occurrences = (
         documents.where(F.array_size("tokens") > 1)
         .select("tokens", F.posexplode("tokens").alias("at", "token"))
         .join(F.broadcast(trained.select("token")), "token", "left_anti")
-        .select("token", F.slice("tokens", first + 1, F.col("at") + window + 1 - first).alias("near"))
+        .select("token", near.alias("near"))
     )
     encoder = TokenAverageEncoder(trained.withColumnRenamed("vector", "weights"))
     return vector_sums(occurrences, ["token"], Vectors("near", encoder)).select("token", centre())

@@ -110,7 +110,8 @@ def distances_to(
 
     both = items.unionByName(anchors, allowMissingColumns=True)
     schema = schema_of(both, keep, *(f"{name} double" for name in targets))
-    return map_with_anchors(items, anchors, hot, vectors, [*keep, *targets.values()], measure, schema)
+    needed = [*keep, *targets.values()]
+    return map_with_anchors(items, anchors, hot, vectors, needed, measure, schema)
 
 
 def _sum_in_shards(items: DataFrame, vectors: Vectors, hot: HotGroups) -> DataFrame:

@@ -20,6 +20,7 @@ from starsift.sources.scratch import materialize
 
 _PREPARED = "_prepared"
 _WEIGHT = "_weight"
+_IS_ITEM = "_is_item"
 
 # Rows encoded at a time. At 512 dimensions their vectors take 4 MB.
 _BATCH_ROWS = 1_024
@@ -126,9 +127,11 @@ def map_vectors(
 
     Rows whose vector is missing, zero or not finite are left out.
     """
-    return _prepare(items, vectors, keep).mapInArrow(
-        lambda batches: kernel(_encode(_in_slices(batches), vectors.encoder)), schema
-    )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        return kernel(_encode(_in_slices(batches), vectors, keep))
+
+    return _prepare(items, vectors, keep).mapInArrow(run, schema)
 
 
 def map_whole_groups(
@@ -143,9 +146,12 @@ def map_whole_groups(
 
     The rows must be clustered by ``keys``, and every group must be known to fit in memory.
     """
-    return _prepare(clustered, vectors, [*keys, *keep]).mapInArrow(
-        lambda batches: kernel(_encode(_regroup(_in_slices(batches), keys), vectors.encoder)), schema
-    )
+    columns = [*keys, *keep]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        return kernel(_encode(_regroup(_in_slices(batches), keys), vectors, columns))
+
+    return _prepare(clustered, vectors, columns).mapInArrow(run, schema)
 
 
 def map_with_anchors(
@@ -162,17 +168,17 @@ def map_with_anchors(
     ``keep`` may name columns of either table. A real join would send a group's centre to Python
     once for every row. Here it is sorted ahead of the group's rows and sent once per shard.
     """
-    keys, keep = list(hot.keys), list(keep)
-    lent = [name for name in keep if name in anchors.columns and name not in keys]
-    rows = hot.shard(items, by=[vectors.column]).withColumn("_is_item", F.lit(True))
-    leaders = hot.replicate(anchors.select(*keys, *lent)).withColumn("_is_item", F.lit(False))
-    merged = cluster(rows.unionByName(leaders, allowMissingColumns=True), keys, [SHARD], ["_is_item"])
+    keys = hot.keys
+    others = [name for name in keep if name not in keys]
+    lent = [name for name in others if name in anchors.columns]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
-        joined = _lend_columns(_in_slices(batches), keys, lent)
-        return kernel(_encode((b.select([*keep, _WEIGHT, _PREPARED]) for b in joined), vectors.encoder))
+        return kernel(_encode(_lend_columns(_in_slices(batches), keys, lent), vectors, keep))
 
-    return _prepare(merged, vectors, [*dict.fromkeys(keys + keep), "_is_item"]).mapInArrow(run, schema)
+    rows = hot.shard(items, by=[vectors.column]).withColumn(_IS_ITEM, F.lit(True))
+    heads = hot.replicate(anchors.select(*keys, *lent)).withColumn(_IS_ITEM, F.lit(False))
+    merged = cluster(rows.unionByName(heads, allowMissingColumns=True), keys, [SHARD], [_IS_ITEM])
+    return _prepare(merged, vectors, [*keys, *others, _IS_ITEM]).mapInArrow(run, schema)
 
 
 def unit_vectors(items: DataFrame, vectors: Vectors, keep: Sequence[str]) -> DataFrame:
@@ -237,11 +243,13 @@ def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, _BATCH_ROWS)
 
 
-def _encode(batches: Iterator[pa.RecordBatch], encoder: Encoder) -> Iterator[VectorBatch]:
+def _encode(
+    batches: Iterator[pa.RecordBatch], vectors: Vectors, keep: Sequence[str]
+) -> Iterator[VectorBatch]:
     for batch in batches:
-        units = unit_rows(encoder.encode(batch[_PREPARED]))
+        units = unit_rows(vectors.encoder.encode(batch[_PREPARED]))
         usable = ~np.isnan(units[:, 0])
-        rows = batch.drop_columns(_PREPARED)
+        rows = batch.select([*keep, _WEIGHT])
         if not usable.all():
             rows, units = rows.filter(usable), units[usable]
         if usable.any():
@@ -256,7 +264,7 @@ def _lend_columns(
     for batch in batches:
         if anchor is not None:
             batch = pa.concat_batches([anchor, batch])
-        is_item = batch["_is_item"].to_numpy(zero_copy_only=False)
+        is_item = batch[_IS_ITEM].to_numpy(zero_copy_only=False)
         sizes = run_lengths(batch, keys)
         firsts = np.repeat(np.cumsum(sizes) - sizes, sizes)
         borrowed = {name: batch[name].take(firsts[is_item]) for name in columns}

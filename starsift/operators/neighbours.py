@@ -38,7 +38,7 @@ def nearest_neighbours(
     recall: float = 0.92,
     rows_per_leader: int = 128,
 ) -> DataFrame:
-    """Up to ``k`` other rows for each unique id: ``rank``, ``neighbour_id`` and true ``distance``."""
+    """Up to ``k`` other rows per unique id: ``rank``, ``neighbour_id`` and true ``distance``."""
     rows = spread(items.select(F.col(id_column).alias("id"), vectors.column))
     usable = materialize(_fingerprints(rows, vectors))
     sample = usable.select("id").orderBy(F.xxhash64("id"), "id").limit(_SAMPLE_ROWS)
@@ -85,7 +85,8 @@ class _Search:
 
     def _visits(self, leaders: DataFrame, truth: DataFrame) -> DataFrame:
         """Each row's nearest leaders, as many as it takes to meet enough of ``truth``."""
-        truth, n_leaders, depth = materialize(truth.select("id", "found")), leaders.count(), _FIRST_DEPTH
+        truth = materialize(truth.select("id", "found"))
+        n_leaders, depth = leaders.count(), _FIRST_DEPTH
         while True:
             near = self.nearest(leaders, depth)
             visits = materialize(near.select("id", F.col("found").alias("leader"), "rank"))

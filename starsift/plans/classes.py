@@ -56,7 +56,8 @@ def central_members(
 def catalog_report(central: DataFrame, reviews: DataFrame) -> DataFrame:
     """The report lines of every class, from :func:`central_members` and the reviews' texts."""
     entries = materialize(central.select(*CLASS_KEYS, "rank", "review_id"))
-    quoted = salted_join(reviews, entries.select("review_id").distinct(), ["review_id"], "left_semi")
+    ids = entries.select("review_id").distinct()
+    quoted = salted_join(reviews, ids, ["review_id"], "left_semi")
     texts = with_text(quoted).groupBy("review_id").agg(F.max("text").alias("text"))
     resolved = salted_join(entries, texts, ["review_id"], "left").fillna("", ["text"])
     return report_lines(resolved, CLASS_KEYS, "text")
@@ -114,9 +115,10 @@ def product_centres(reviews: DataFrame, vectors: Vectors = EMBEDDING) -> DataFra
         .withColumn("centre", centre())
         .groupBy("product_id")
         .agg(
-            *(F.coalesce(of_class(p, "total_weight"), F.lit(0)).alias(f"n_{p}") for p in POLARITIES),
+            *(of_class(p, "total_weight").alias(f"n_{p}") for p in POLARITIES),
             *(of_class(p, "centre").alias(f"{p}_centre") for p in POLARITIES),
         )
+        .fillna(0, [f"n_{polarity}" for polarity in POLARITIES])
     )
 
 
@@ -150,7 +152,8 @@ def rating_mismatches(encoded: DataFrame, vectors: Vectors = EMBEDDING) -> DataF
     )
 
     def by_polarity(if_positive: str, if_negative: str) -> Column:
-        return F.when(F.col("polarity") == POSITIVE, F.col(if_positive)).otherwise(F.col(if_negative))
+        is_positive = F.col("polarity") == POSITIVE
+        return F.when(is_positive, F.col(if_positive)).otherwise(F.col(if_negative))
 
     # A member is at distance 0 from itself, so leaving it out only changes the divisor.
     size = by_polarity("n_positive", "n_negative")

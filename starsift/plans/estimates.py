@@ -26,15 +26,10 @@ def distinct_key_estimates(sketches: DataFrame) -> DataFrame:
     """Distinct customers and products in each delivery and up to it, from the sketches alone."""
     to_date = Window.orderBy("delivered_on")  # Over one row per day of delivery.
     names = [f"{dimension}s" for dimension in DIMENSIONS]
-    return sketches.select(
-        "delivered_on",
-        "n_reviews",
-        *(F.hll_sketch_estimate(name).alias(f"approx_{name}") for name in names),
-        *(
-            F.hll_sketch_estimate(F.hll_union_agg(name).over(to_date)).alias(f"approx_{name}_to_date")
-            for name in names
-        ),
-    )
+    combined = {name: F.col(name) for name in names}
+    combined |= {f"{name}_to_date": F.hll_union_agg(name).over(to_date) for name in names}
+    counts = (F.hll_sketch_estimate(s).alias(f"approx_{name}") for name, s in combined.items())
+    return sketches.select("delivered_on", "n_reviews", *counts)
 
 
 def frequent_sentences(reviews: DataFrame, min_share: float = 0.001) -> DataFrame:

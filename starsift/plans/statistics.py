@@ -46,7 +46,8 @@ def by_dimension(reviews: DataFrame, *columns: str) -> DataFrame:
 
 def group_sizes(reviews: DataFrame) -> DataFrame:
     """``dimension``, ``key_value`` and ``n_reviews`` of every customer and every product."""
-    return by_dimension(reviews).groupBy("dimension", "key_value").agg(F.count("*").alias("n_reviews"))
+    groups = by_dimension(reviews).groupBy("dimension", "key_value")
+    return groups.agg(F.count("*").alias("n_reviews"))
 
 
 def largest_first(key: str) -> list[Column]:
@@ -126,7 +127,8 @@ def query_counts(reviews: DataFrame, sql: str = SIZE_DISTRIBUTION_QUERY) -> Data
 def top_reviews_by_popularity(reviews: DataFrame, k: int = 10, min_reviews: int = 2) -> DataFrame:
     """The first ``k`` reviews in order of their product's review count."""
     # They can only belong to the first k products, so no other count needs to be joined.
-    products = top_keys(reviews.where(F.col("product_id").isNotNull()), "product_id", k).drop("rank")
+    known = reviews.where(F.col("product_id").isNotNull())
+    products = top_keys(known, "product_id", k).drop("rank")
     candidates = reviews.select("product_id", "review_id", "review_body").join(
         F.broadcast(products.where(F.col("n_reviews") >= min_reviews)), "product_id"
     )

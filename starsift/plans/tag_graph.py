@@ -5,21 +5,26 @@ from pyspark.sql import functions as F
 
 from starsift import settings
 from starsift.operators.graphs import connected_components, mutual_reinforcement
+from starsift.operators.ranking import top_k_per_group
 from starsift.operators.skew import HotGroups, salted_join, shuffle_partitions
 from starsift.operators.sparse_neighbours import similar_items
 from starsift.plans.photos import tagged_photos
 from starsift.sources.scratch import materialize
 
+# Lists with more tags than this give enough pairs to be worth pruning and spreading first.
+_SHORT_LIST = 24
+
 
 def cooccurrence(lines: DataFrame, min_lines: int = 2) -> DataFrame:
     """Pairs of tags that share ``min_lines`` photos, with their owners and Jaccard index."""
-    tag_sets = _tag_sets(lines)
+    lists = _tag_lists(lines, "owner")
+    tags = _lines_per_tag(lists)
     pairs = (
-        _pairs_on_photos(tag_sets)
+        _pairs_on_photos(lists, tags.where(F.col("n_lines") >= min_lines))
         .groupBy("tag_a", "tag_b")
         .agg(F.sum("copies").alias("n_lines"), F.count_distinct("owner").alias("n_owners"))
     )
-    return _with_jaccard(pairs.where(F.col("n_lines") >= min_lines), _lines_per_tag(tag_sets))
+    return _with_jaccard(pairs.where(F.col("n_lines") >= min_lines), tags)
 
 
 def related_tags(pairs: DataFrame, k: int = 5, min_owners: int = 2) -> DataFrame:
@@ -39,9 +44,13 @@ def related_tags(pairs: DataFrame, k: int = 5, min_owners: int = 2) -> DataFrame
 
 def tag_groups(lines: DataFrame, min_lines: int = 2, min_jaccard: float = 0.2) -> DataFrame:
     """Families of tags linked by chains of strong co-occurrence, named by their smallest tag."""
-    tag_sets = _tag_sets(lines).drop("owner")
-    tags = _lines_per_tag(tag_sets)
-    pairs = _pairs_on_photos(tag_sets).groupBy("tag_a", "tag_b").agg(F.sum("copies").alias("n_lines"))
+    lists = _tag_lists(lines)
+    tags = _lines_per_tag(lists)
+    pairs = (
+        _pairs_on_photos(lists, tags.where(F.col("n_lines") >= min_lines))
+        .groupBy("tag_a", "tag_b")
+        .agg(F.sum("copies").alias("n_lines"))
+    )
     scored = _with_jaccard(pairs.where(F.col("n_lines") >= min_lines), tags)
     links = scored.where(F.col("jaccard") >= min_jaccard).select("tag_a", "tag_b").toDF("a", "b")
 
@@ -70,38 +79,57 @@ def similar_owners(postings: DataFrame, k: int = 5, min_similarity: float = 0.3)
     return matches.withColumnsRenamed({"item": "owner", "other": "similar_owner"})
 
 
-def _tag_sets(lines: DataFrame) -> DataFrame:
-    return tagged_photos(lines).select("owner", F.sort_array(F.array_distinct("tags")).alias("tags"))
+def _tag_lists(lines: DataFrame, *keep: str) -> DataFrame:
+    """Each distinct sorted list of ``tags``, and the number of lines that have it, ``copies``."""
+    tags = F.sort_array(F.array_distinct("tags")).alias("tags")
+    return materialize(tagged_photos(lines).groupBy(*keep, tags).agg(F.count("*").alias("copies")))
+
+
+def _lines_per_tag(lists: DataFrame) -> DataFrame:
+    uses = lists.select(F.explode("tags").alias("tag"), "copies")
+    return materialize(uses.groupBy("tag").agg(F.sum("copies").alias("n_lines")))
+
 
+def _pairs_on_photos(lists: DataFrame, frequent_tags: DataFrame) -> DataFrame:
+    """The pairs within each photo's own list. Photos are never joined, so no tag can skew this."""
+    carried = lists.drop("tags").columns
+    is_short = F.array_size("tags") <= _SHORT_LIST
+    whole = lists.where(is_short).select(*carried, "tags", "tags").toDF(*carried, "left", "right")
+    blocks = _block_pairs(_only_frequent(lists.where(~is_short), frequent_tags))
+    return (
+        whole.unionByName(blocks)
+        .select(*carried, "right", F.explode("left").alias("tag_a"))
+        .select(*carried, "tag_a", F.explode("right").alias("tag_b"))
+        .where(F.col("tag_a") < F.col("tag_b"))
+    )
 
-def _lines_per_tag(tag_sets: DataFrame) -> DataFrame:
-    return materialize(tag_sets.select(F.explode("tags").alias("tag")).groupBy("tag").count())
 
+def _only_frequent(lists: DataFrame, frequent_tags: DataFrame) -> DataFrame:
+    """Remove the tags that are on too few lines to be in any pair that counts."""
+    carried = lists.drop("tags").columns
+    named = lists.withColumn("list_id", F.md5(F.array_join("tags", " ")))
+    uses = named.select(*carried, "list_id", F.explode("tags").alias("tag"))
+    return (
+        salted_join(uses, frequent_tags.select("tag"), ["tag"], "left_semi")
+        .groupBy(*carried, "list_id")
+        .agg(F.sort_array(F.collect_list("tag")).alias("tags"))
+        .drop("list_id")
+    )
 
-def _pairs_on_photos(tag_sets: DataFrame) -> DataFrame:
-    """The pairs within each photo's own tags, weighted by the ``copies`` of that list.
 
-    Pairs come from one row at a time, so a popular tag joins nothing. A very long list is cut into
-    blocks that are paired in separate tasks, and identical lists are paired only once.
-    """
-    size = settings.TILE_ROWS.of(tag_sets.sparkSession)
-    others = [name for name in tag_sets.columns if name != "tags"]
+def _block_pairs(lists: DataFrame) -> DataFrame:
+    """Cut lists into blocks, and spread each ``left`` block's meetings with a ``right`` one."""
+    size = settings.TILE_ROWS.of(lists.sparkSession)
 
     def block_starts(first: Column) -> Column:
         return F.explode(F.sequence(first, F.array_size("tags"), F.lit(size)))
 
-    tile = [*others, "left", "right"]
     return (
-        tag_sets.where(F.array_size("tags") > 1)
-        .withColumn("left", block_starts(F.lit(1)))
+        lists.withColumn("left", block_starts(F.lit(1)))
         .withColumn("right", block_starts(F.col("left")))
-        .select(*others, *(F.slice("tags", side, size).alias(side) for side in ("left", "right")))
-        .groupBy(*tile)
-        .agg(F.count("*").alias("copies"))
-        .repartition(shuffle_partitions(tag_sets), *tile)
-        .select(*others, "copies", "right", F.explode("left").alias("tag_a"))
-        .select(*others, "copies", "tag_a", F.explode("right").alias("tag_b"))
-        .where(F.col("tag_a") < F.col("tag_b"))
+        .withColumns({side: F.slice("tags", side, size) for side in ("left", "right")})
+        .drop("tags")
+        .repartition(shuffle_partitions(lists))
     )
 
 

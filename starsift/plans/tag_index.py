@@ -33,7 +33,8 @@ def index_lines(postings: DataFrame) -> DataFrame:
     """
     entry = F.concat("owner", F.lit("="), F.col("n_uses").cast("string"), F.lit(","))
     entries = materialize(postings).select("tag", "owner", entry.alias("text"))
-    in_owner_order = F.array_join(F.sort_array(F.collect_list(F.struct("owner", "text")))["text"], " ")
+    by_owner = F.sort_array(F.collect_list(F.struct("owner", "text")))
+    in_owner_order = F.array_join(by_owner["text"], " ")
     hot = HotGroups.find(entries, ["tag"], settings.IN_MEMORY_ROWS)
     if hot:
         pieces = (

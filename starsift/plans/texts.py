@@ -63,12 +63,13 @@ def length_quantiles(
         sentence_count("review_body").cast("bigint").alias("sentences"),
         F.length("review_body").alias("characters"),
     )
+    measured = lengths.unpivot("polarity", None, "measure", "length")
     quantiles = (
         F.struct(F.lit(percent).alias("percent"), histograms.percentile(percent).alias("value"))
         for percent in percents
     )
     return (
-        histograms.cumulative_histogram(lengths.unpivot("polarity", None, "measure", "n"), keys, "n")
+        histograms.cumulative_histogram(measured, keys, "length")
         .groupBy(*keys)
         .agg(F.sum("frequency").alias("n_reviews"), F.array(*quantiles).alias("quantiles"))
         .select(*keys, "n_reviews", F.inline("quantiles"))
@@ -154,13 +155,14 @@ def labelled_texts(reviews: DataFrame) -> DataFrame:
     copies of a text never land on both sides and it does not change as the table grows.
     """
     positive, negative = F.col("n_positive"), F.col("n_negative")
+    label = F.when(positive > negative, POSITIVE).when(positive < negative, NEGATIVE)
     return (
         with_text(spread(reviews))
         .where(F.col("text") != "")
         .withColumn("rating_class", rating_class("star_rating"))
         .groupBy("text")
         .agg(*class_counts(POLARITIES))
-        .withColumn("label", F.when(positive > negative, POSITIVE).when(positive < negative, NEGATIVE))
+        .withColumn("label", label)
         .withColumn("held_out", F.substring(F.md5("text"), 1, 1).isin("0", "1", "2"))
     )
 

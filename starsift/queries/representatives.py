@@ -16,8 +16,8 @@ from starsift.sources.scratch import scratch_path
 
 def representative_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The medoid and ten most central reviews of each class of the most-reviewed product."""
-    encoder = inputs.encoder(spark, data_dir)
-    return reports.report_reviews(spark, inputs.reviews_path(data_dir), scratch_path(spark), encoder)
+    source, encoder = inputs.reviews_path(data_dir), inputs.encoder(spark, data_dir)
+    return reports.report_reviews(spark, source, scratch_path(spark), encoder)
 
 
 def representative_reviews_all_products(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ _SENTENCE_DETAILS = "review_id, sentence, weight, mean_distance"
 
 
 def _central_reviews(table: str) -> str:
-    texts = f"(SELECT {_CLASS}, review_id, {sql.strip('review_body')} AS text FROM {sql.members(table)})"
+    text = sql.strip("review_body")
+    texts = f"(SELECT {_CLASS}, review_id, {text} AS text FROM {sql.members(table)})"
     scored = sql.with_mean_distance(sql.with_vector(texts, "text"))
     return sql.ranked(scored, _CLASS, "mean_distance, review_id NULLS LAST, text")
 
@@ -30,7 +31,8 @@ GROUP BY ALL)"""
 
 
 def _medoids(table: str) -> str:
-    return sql.ranked(sql.with_mean_distance(table), _CLASS, "mean_distance, review_id NULLS LAST", 1)
+    scored = sql.with_mean_distance(table)
+    return sql.ranked(scored, _CLASS, "mean_distance, review_id NULLS LAST", 1)
 
 
 REPRESENTATIVE_REVIEWS = f"""

@@ -5,7 +5,7 @@ is defined over all pairs. It is meant for checking results on small tables, nev
 """
 
 # White space: Unicode's, plus U+001C to U+001F.
-SPACE = r"\t-\r\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
+SPACE = r"\t-\r\x{1c}-\x{1f}\x{85}\pZ"
 
 RATING = r"""
 CASE WHEN regexp_full_match(star_rating, ' *[+-]?[0-9]+(\.[0-9]+)? *')

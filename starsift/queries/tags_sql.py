@@ -56,7 +56,8 @@ TAG_INDEX_MERGE = f"""{_WITH_POSTINGS}
 SELECT tag, owner,
        {sql.count_where("delivered_on < (SELECT max(delivered_on) FROM photo_lines)")} AS n_before,
        count(*) AS n_uses,
-       CASE n_before WHEN 0 THEN 'inserted' WHEN n_uses THEN 'unchanged' ELSE 'updated' END AS status
+       CASE n_before WHEN 0 THEN 'inserted' WHEN n_uses THEN 'unchanged' ELSE 'updated' END
+         AS status
 FROM uses GROUP BY tag, owner"""
 
 OWNER_SIGNATURE_TAGS = f"""{_WITH_POSTINGS},

@@ -96,7 +96,8 @@ class UpsertTable(AppendTable):
         ``combine`` gets both sets of rows in one table and must return one row per key.
         """
         stored = self.read_before(label, matching=changes)
-        return self.commit(changes if stored is None else combine(stored.unionByName(changes)), label)
+        merged = changes if stored is None else combine(stored.unionByName(changes))
+        return self.commit(merged, label)
 
     def compact(self) -> None:
         """Commit a snapshot of the whole table, so that reads skip all earlier commits."""

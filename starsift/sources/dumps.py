@@ -27,13 +27,23 @@ _FIELD = r'\t(?:"[^"]*+"?)?[^\t]*+'
 
 @dataclass(frozen=True)
 class Dump:
-    """The lines of one or more dump files that share a header."""
+    """The lines of one or more dump files that share a header.
+
+    Unless the dump is ``quoted``, a double quote is an ordinary character wherever it stands.
+    """
 
     lines: DataFrame
     columns: Sequence[str]
+    quoted: bool = True
 
     @classmethod
-    def open(cls, spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> "Dump":
+    def open(
+        cls,
+        spark: SparkSession,
+        path: str,
+        columns: Sequence[str] | None = None,
+        quoted: bool = True,
+    ) -> "Dump":
         """Open dump files. Unless ``columns`` are given, the first line names them."""
         lines = read_lines(spark, path)
         if columns is None:
@@ -41,7 +51,7 @@ class Dump:
             if header is None:
                 raise ValueError(f"no header line in {path}")
             columns = header.line.split("\t")
-        return cls(lines, columns)
+        return cls(lines, columns, quoted)
 
     def rows(self, **extra: Column) -> DataFrame:
         """One row of strings per record, followed by any ``extra`` expressions over ``line``.
@@ -50,7 +60,7 @@ class Dump:
         Headers are recognised by content, so files may have been concatenated or cut into pieces.
         """
         schema = ", ".join(f"`{name}` string" for name in self.columns)
-        record = F.from_csv("line", schema, {"sep": "\t"})
+        record = F.from_csv("line", schema, {"sep": "\t", "quote": '"' if self.quoted else ""})
         return (
             self.lines.where((F.col("line") != "") & ~self._is_header())
             .withColumns({"record": record, **extra})
@@ -59,7 +69,8 @@ class Dump:
 
     def is_overlong(self) -> Column:
         """Whether a ``line`` has more fields than the header, counting empty ones."""
-        return F.regexp_count(F.concat(F.lit("\t"), "line"), F.lit(_FIELD)) > len(self.columns)
+        field = F.lit(_FIELD if self.quoted else "\t")
+        return F.regexp_count(F.concat(F.lit("\t"), "line"), field) > len(self.columns)
 
     def _is_header(self) -> Column:
         """Fails on a header in another order, whose file would otherwise be silently misread."""

@@ -66,7 +66,8 @@ def read_catalog_report(spark: SparkSession, path: str, product_id: str | None =
     lines = stored.fillna("", ["product_id", "line"])
     if product_id is not None:
         wanted = F.lit(product_id)
-        lines = lines.where((F.col("folder") == _catalog_folder(wanted)) & (lines.product_id == wanted))
+        in_folder = lines.where(F.col("folder") == _catalog_folder(wanted))
+        lines = in_folder.where(F.col("product_id") == wanted)
     return lines.drop("folder")
 
 

@@ -80,7 +80,8 @@ class CleanReviewsStream(StreamJob):
     def store(self, batch: DataFrame, label: str) -> None:
         too_few = F.col("n_reviews") < self.min_reviews
         with cached(batch.where(F.col("product_id").isNotNull())) as reviews:
-            self.counts.merge(statistics.reviews_per_key(reviews, "product_id"), label, _total_counts)
+            arrived = statistics.reviews_per_key(reviews, "product_id")
+            self.counts.merge(arrived, label, _total_counts)
             counts = self.counts.read_commit(label)
 
             eligible = cleaning.long_reviews(reviews, self.min_sentences)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from starsift.sources.tables import SCHEMAS, table_path
 
-# Scores have nine decimals, and two correct computations may round a last digit differently.
+# Scores have nine decimals, and two correct computations may differ in the last one.
 TOLERANCE = 1.5e-9
 
 SPARK_TYPES = {

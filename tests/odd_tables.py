@@ -170,7 +170,8 @@ def _photo_lines(chance: random.Random) -> list[tuple]:
         lines.append("\t".join(fields))
     tail = "2008-05-01 10:00:00\tp1"
     chain = [f"9\tcy\tlink{i} link{i + 1}\t{tail}\t0" for i in range(30)] * 2
-    many = [f"8\tcy\t{' '.join(f'm{i}' for i in range(30))}\t{tail}\t0"] * 2
+    long_list = " ".join(f"m{i}" for i in range(30))
+    many = [f"8\tcy\t{long_list} {last}\t{tail}\t0" for last in ("once", "only", "sea", "sea")]
     ragged = [
         "",
         f" {WIDE_SPACE}\t",

@@ -35,7 +35,8 @@ def test_themes_are_settled_and_each_has_one_medoid(spark, data_dir):
     own = distances[np.arange(len(rows)), theme]
     assert np.abs(own - [row.distance for row in found]).max() < 1e-9
     assert (own <= distances.min(axis=1) + 1e-12).mean() >= 0.98
-    assert len({(u.tobytes(), t) for u, t in zip(units, theme)}) == len({u.tobytes() for u in units})
+    directions = [unit.tobytes() for unit in units]
+    assert len(set(zip(directions, theme))) == len(set(directions))
     for members in brute.group_by(found, lambda row: row.theme).values():
         nearest = min(members, key=lambda row: (row.distance, row.vector_id))
         assert [row for row in members if row.is_medoid] == [nearest]

@@ -28,7 +28,8 @@ def test_every_review_gets_the_mean_of_its_known_words(spark, data_dir):
 
     model, expected = brute.text_model(data_dir), []
     for review in brute.table(data_dir, "reviews"):
-        words, vector = brute.words(review["review_body"]), brute.encode(review["review_body"], model)
+        body = review["review_body"]
+        words, vector = brute.words(body), brute.encode(body, model)
         expected.append((review["review_id"], len(words), sum(w in model for w in words), vector))
     found = [tuple(row) for row in encode_reviews(spark, data_dir).collect()]
     for row, wanted in zip(sorted(found, key=order), sorted(expected, key=order), strict=True):
@@ -69,7 +70,8 @@ def test_a_caller_can_supply_any_model(spark, tight_limits):
     )
     medoid = representatives.central_reviews(reviews, encoder, k=1)
     assert_rows(medoid, [("P", "positive", 1, "R20", "ab", 20 * (1 - 0.5**0.5) / 21)])
-    pairs = spark.createDataFrame([("a", "aa"), ("a", "b"), ("a", None)], ["left_text", "right_text"])
+    texts = [("a", "aa"), ("a", "b"), ("a", None)]
+    pairs = spark.createDataFrame(texts, ["left_text", "right_text"])
     scores = embeddings.with_similarity(pairs, encoder).select("similarity")
     assert_rows(scores, [(1.0,), (0.0,), (None,)])
 
@@ -82,7 +84,7 @@ def test_a_model_with_the_wrong_width_is_reported():
 def test_a_network_sees_whole_texts_in_bounded_windows():
     tokenizer = Tokenizer(models.WordLevel({"[UNK]": 0, "[CLS]": 1, "a": 2, "b": 3}, "[UNK]"))
     tokenizer.pre_tokenizer = pre_tokenizers.Whitespace()
-    tokenizer.post_processor = processors.TemplateProcessing("[CLS] $A", special_tokens=[("[CLS]", 1)])
+    tokenizer.post_processor = processors.TemplateProcessing("[CLS] $A", None, [("[CLS]", 1)])
     tokenizer.enable_truncation(2)
 
     def one_hot_tokens(ids, mask):

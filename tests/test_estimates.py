@@ -72,7 +72,7 @@ def test_frequent_sentences_are_complete_and_closely_counted(spark, data_dir):
 def test_frequent_sentences_at_the_threshold_among_many_unique_ones(spark):
     n = F.col("id")
     body = F.when(n % 1000 == 0, "just in").when(n % 2100 == 1, "out").otherwise(n.cast("string"))
-    reviews = spark.range(400_000).select(F.lit("5").alias("star_rating"), body.alias("review_body"))
+    reviews = spark.range(400_000).withColumns({"star_rating": F.lit("5"), "review_body": body})
     (row,) = estimates.frequent_sentences(reviews).collect()
     assert row.sentence == "just in" and abs(row.approx_weight - 400) <= 200
 
@@ -89,7 +89,8 @@ def test_tag_reach(spark, data_dir):
 
 
 def test_similar_reviews_have_true_distances_and_high_recall(spark, data_dir):
-    found = brute.group_by(classes.approx_similar_reviews(spark, data_dir).collect(), lambda r: r[0])
+    neighbours = classes.approx_similar_reviews(spark, data_dir).collect()
+    found = brute.group_by(neighbours, lambda row: row.vector_id)
     rows = brute.usable_vectors(data_dir)
     at = {row["vector_id"]: i for i, row in enumerate(rows)}
     distances = brute.distance_matrix([row["embedding"] for row in rows])
@@ -110,7 +111,10 @@ def test_similar_reviews_have_true_distances_and_high_recall(spark, data_dir):
 def test_similar_products_are_those_with_the_nearest_centres(spark, data_dir):
     rows = classes.approx_similar_products(spark, data_dir).collect()
     products = brute.group_by(brute.usable_vectors(data_dir), lambda row: row["product_id"])
-    sums = {p: brute.units([row["embedding"] for row in r]).sum(axis=0) for p, r in products.items()}
+    sums = {
+        product: brute.units([member["embedding"] for member in members]).sum(axis=0)
+        for product, members in products.items()
+    }
     names = [product for product, total in sums.items() if product is not None and total.any()]
     distances = brute.distance_matrix([sums[name] for name in names])
     np.fill_diagonal(distances, np.inf)

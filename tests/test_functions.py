@@ -53,7 +53,8 @@ def test_ratings_are_classified_by_whole_stars(spark):
 
 def test_only_real_days_in_the_exact_format_are_dates(spark):
     rejected = [None, "", "2013-02-29", "2013-2-3", "2013-02-03 ", "0000-01-01", "02/03/2013"]
-    _check(spark, parsing.calendar_day, {"2012-02-29": date(2012, 2, 29), **dict.fromkeys(rejected)})
+    examples = {"2012-02-29": date(2012, 2, 29), **dict.fromkeys(rejected)}
+    _check(spark, parsing.calendar_day, examples)
     rejected = ["2009-03-08", "2009-03-08 24:00:00", "2009-03-08T02:30:00", "2009-03-08 02:30:60"]
     examples = {"2009-03-08 02:30:00": date(2009, 3, 8), **dict.fromkeys(rejected)}
     _check(spark, parsing.timestamp_day, examples)
@@ -61,6 +62,6 @@ def test_only_real_days_in_the_exact_format_are_dates(spark):
 
 def test_cosine_ignores_length_and_is_null_without_a_direction(spark):
     others = [[6.0, 8.0], [-4.0, 3.0], [-3.0, -4.0], [0.0, 0.0], [1.0], None]
-    pairs = spark.createDataFrame([([3.0, 4.0], b) for b in others], "a array<float>, b array<float>")
+    pairs = spark.createDataFrame([([3.0, 4.0], other) for other in others], ["a", "b"])
     scores = pairs.select(vectors.cosine_similarity("a", "b"), vectors.cosine_distance("a", "b"))
     assert_rows(scores, [(1.0, 0.0), (0.0, 1.0), (-1.0, 2.0), *[(None, None)] * 3])

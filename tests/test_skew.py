@@ -46,7 +46,8 @@ def test_a_table_without_hot_groups_is_left_alone(rows):
 def test_row_numbers_of_hot_groups_span_partitions(spark, rows, tight_limits, set_conf):
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
     order, group = [F.desc("value")], Window.partitionBy("key")
-    expected = rows.select("*", F.row_number().over(group.orderBy(*order)) - 1, F.count("*").over(group))
+    position = F.row_number().over(group.orderBy(*order)) - 1
+    expected = rows.select("*", position, F.count("*").over(group))
     assert_rows(number_rows(rows, ["key"], order), expected.collect())
 
 

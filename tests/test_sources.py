@@ -39,6 +39,11 @@ def test_dump_fields_follow_the_quoting_rules(spark):
     assert_rows(dump.rows(overlong=dump.is_overlong()), expected)
 
 
+def test_quotes_can_be_ordinary_characters(spark):
+    dump = Dump(spark.createDataFrame([('"1	2"	3',)], ["line"]), ["a", "b"], quoted=False)
+    assert_rows(dump.rows(overlong=dump.is_overlong()), [('"1', '2"', True)])
+
+
 def test_reviews_are_read_by_name_from_dumps_and_typed_tables(spark, tmp_path):
     dump = tmp_path / "a dump"
     dump.mkdir()
@@ -62,7 +67,7 @@ def test_dump_files_with_another_column_order_are_refused(spark, tmp_path):
 def test_catalog_report_round_trips_and_is_found_by_product(spark, tmp_path):
     texts = ["", " a ", 'tab\t"quote" \\', "two\r\nlines\n", "# \N{CAMERA}", '"', "nul\0", "\r"]
     rows = [(p, "positive", n, text) for p in ("#1", "", "a/b") for n, text in enumerate(texts)]
-    lines = spark.createDataFrame(rows, "product_id string, polarity string, line_no int, line string")
+    lines = spark.createDataFrame(rows, ["product_id", "polarity", "line_no", "line"])
     reports.write_catalog_report(lines, f"{tmp_path}/report")
     assert_rows(reports.read_catalog_report(spark, f"{tmp_path}/report"), rows)
     one = reports.read_catalog_report(spark, f"{tmp_path}/report", "a/b")
@@ -95,9 +100,9 @@ def test_upserts_keep_the_latest_row_and_their_history_through_compaction(spark,
 
 
 def test_scratch_tables_go_to_the_shared_folder(spark, tmp_path):
-    def session(settings: dict) -> SimpleNamespace:
+    def session(conf: dict) -> SimpleNamespace:
         context = SimpleNamespace(getCheckpointDir=lambda: None)
-        return SimpleNamespace(conf=settings, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc)
+        return SimpleNamespace(conf=conf, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc)
 
     cluster = {"spark.master": "yarn"}
     path = scratch.scratch_path(session({**cluster, "spark.checkpoint.dir": str(tmp_path)}))

@@ -40,6 +40,7 @@ def test_representative_sentences_are_led_by_frequent_ones(spark, data_dir):
     rows = representatives.representative_sentences(spark, data_dir).collect()
     reviews = brute.top_product_reviews(data_dir)
     weights = brute.sentence_weights(reviews, brute.raw_sentences)
+    sentences_of = [brute.sentence_weights([row], brute.raw_sentences) for row in reviews]
     assert {row.polarity for row in rows} == {polarity for polarity, _ in weights}
     for polarity, entries in brute.group_by(sorted(rows), lambda row: row.polarity).items():
         counts = np.array([n for key, n in weights.items() if key[0] == polarity])
@@ -48,9 +49,10 @@ def test_representative_sentences_are_led_by_frequent_ones(spark, data_dir):
         assert [e.mean_distance for e in entries] == sorted(e.mean_distance for e in entries)
         for entry in entries:
             key = (polarity, entry.sentence)
-            holders = [r for r in reviews if key in brute.sentence_weights([r], brute.raw_sentences)]
+            holders = [r for r, held in zip(reviews, sentences_of) if key in held]
             assert entry.weight == weights[key]
-            assert entry.review_id == max(filter(None, (r["review_id"] for r in holders)), default=None)
+            ids = [row["review_id"] for row in holders if row["review_id"] is not None]
+            assert entry.review_id == max(ids, default=None)
             noise = np.sqrt((counts**2).sum() - entry.weight**2) / counts.sum()
             assert abs(entry.mean_distance - 1 + entry.weight / counts.sum()) <= 0.7 * noise + 1e-6
 
@@ -89,8 +91,9 @@ def test_tokens_beyond_the_model_are_placed_by_their_context(spark, set_limit):
 
 
 def test_word_vectors_are_averaged_by_a_join(spark, tight_limits):
-    words = spark.createDataFrame([("a", [1.0, 0.0]), ("b", [0.0, 4.0])], "word string, vector array<float>")
-    texts = spark.createDataFrame([("B a, A a",), ("a zzz",), ("42",), (None,), *[("b",)] * 20], ["t"])
+    vectors = [("a", [1.0, 0.0]), ("b", [0.0, 4.0])]
+    words = spark.createDataFrame(vectors, "word string, vector array<float>")
+    texts = spark.createDataFrame(["B a, A a", "a zzz", "42", None, *"b" * 20], "string").toDF("t")
     expected = [("B a, A a", [0.75, 1.0]), ("a zzz", [1.0, 0.0]), *[("b", [0.0, 4.0])] * 20]
     assert_rows(average_word_vectors(texts, "t", words), expected)
 
@@ -115,7 +118,8 @@ def test_polarity_model_generalises_and_can_be_loaded(spark, data_root, tmp_path
     source = table_path(data_dir, "reviews")
     scores = jobs.train_polarity(spark, source, str(tmp_path))
     expected = []
-    by_text = brute.group_by(brute.table(data_dir, "reviews"), lambda r: (r["review_body"] or "").strip())
+    table = brute.table(data_dir, "reviews")
+    by_text = brute.group_by(table, lambda row: (row["review_body"] or "").strip())
     for text, reviews in by_text.items():
         votes = Counter(map(brute.polarity, reviews))
         up, down = votes["positive"], votes["negative"]
@@ -124,7 +128,8 @@ def test_polarity_model_generalises_and_can_be_loaded(spark, data_root, tmp_path
     assert_rows(scores.drop("p_positive"), [row for row in expected if row[0]])
 
     held_out = brute.group_by(scores.where("held_out").collect(), lambda row: row.label)
-    good, bad = (np.array([r.p_positive for r in held_out[side]]) for side in ("positive", "negative"))
+    good = np.array([row.p_positive for row in held_out["positive"]])
+    bad = np.array([row.p_positive for row in held_out["negative"]])
     area = (np.sign(good[:, None] - bad).mean() + 1) / 2
     (report,) = [json.loads(file.read_text()) for file in tmp_path.glob("quality/*.json")]
     assert area >= 0.8 and report["area_under_roc"] == pytest.approx(area, abs=1e-3)
@@ -133,12 +138,12 @@ def test_polarity_model_generalises_and_can_be_loaded(spark, data_root, tmp_path
     p_positive = dict(scores.select("text", "p_positive").collect())
     assert_rows(again, p_positive.items())
 
-    classified = jobs.classify_reviews(spark, source, str(tmp_path / "out"), str(tmp_path / "model"))
+    classified = jobs.classify_reviews(spark, source, f"{tmp_path}/out", f"{tmp_path}/model")
     undecided = [
-        (review["review_id"], p_positive[text], "positive" if p_positive[text] >= 0.5 else "negative")
+        (row["review_id"], p_positive[text], "positive" if p_positive[text] >= 0.5 else "negative")
         for text, reviews in by_text.items()
-        for review in reviews
-        if text and brute.polarity(review) is None
+        for row in reviews
+        if text and brute.polarity(row) is None
     ]
     assert_rows(classified.select("review_id", "p_positive", "polarity"), undecided)
 
@@ -146,7 +151,8 @@ def test_polarity_model_generalises_and_can_be_loaded(spark, data_root, tmp_path
 def test_held_out_labels_do_not_reach_the_model(spark, tmp_path):
     texts = [f"secret {i}" for i in range(200)]
     held_out = [text for text in texts if hashlib.md5(text.encode()).hexdigest()[0] in "012"]
-    reviews = spark.createDataFrame([(text, "1") for text in held_out], ["review_body", "star_rating"])
+    rows = [(text, "1") for text in held_out]
+    reviews = spark.createDataFrame(rows, ["review_body", "star_rating"])
     reviews.write.parquet(str(tmp_path / "in"))
     scores = jobs.train_polarity(spark, str(tmp_path / "in"), str(tmp_path / "out"))
     assert_rows(scores.select("p_positive"), [(0.5,)] * len(held_out))
