@@ -1,4 +1,6 @@
-"""Conversions between Arrow list arrays and numpy matrices, for use inside tasks."""
+"""Arrow and numpy helpers for use inside tasks."""
+
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,23 @@ def to_lists(matrix: np.ndarray, null: np.ndarray | None = None) -> pa.ListArray
     return pa.ListArray.from_arrays(offsets, matrix.ravel(), mask=mask)
 
 
+def extend(rows: pa.RecordBatch, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
+    """Append columns to a batch. NaN in a numpy column becomes null."""
+    for name, values in columns.items():
+        array = pa.array(values, from_pandas=True) if isinstance(values, np.ndarray) else values
+        rows = rows.append_column(name, array)
+    return rows
+
+
+def run_lengths(rows: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
+    """The lengths of the runs of equal keys in a non-empty batch; null equals null."""
+    changes = np.zeros(rows.num_rows - 1, dtype=bool)
+    for key in keys:
+        codes = pc.dictionary_encode(rows[key], null_encoding="encode").indices.to_numpy()
+        changes |= codes[1:] != codes[:-1]
+    return np.diff(np.flatnonzero(changes) + 1, prepend=0, append=rows.num_rows)
+
+
 def row_dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The dot product of each row of ``left`` with the same row of ``right``."""
     return np.einsum("ij,ij->i", left, right)

@@ -16,20 +16,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift import settings
-from starsift.operators.arrays import row_dots, segment_sums, to_lists, to_matrix
-from starsift.operators.encoding import (
+from starsift.operators.arrays import (
+    extend,
+    row_dots,
+    run_lengths,
+    segment_sums,
+    to_lists,
+    to_matrix,
+)
+from starsift.operators.batches import (
     VectorBatch,
-    Vectors,
     cluster,
+    cluster_in_shards,
     encode_once,
-    extend,
     map_vectors,
     map_whole_groups,
     map_with_anchors,
-    run_lengths,
     schema_of,
 )
-from starsift.operators.skew import SHARD, HotGroups
+from starsift.operators.encoding import Vectors
+from starsift.operators.skew import HotGroups
 
 SUM_FIELDS = "total_weight bigint, vector_sum array<double>"
 
@@ -41,7 +47,7 @@ def mean_distances(
 
     Returns the keys, the ``keep`` columns, the group's ``total_weight`` and the unrounded
     ``mean_distance``. Groups that fit in memory are scored in a single pass. Larger ones are
-    summed in shards, and then measured against their centre wherever their rows lie.
+    summed in shards, and then measured against their centre in a second pass.
     """
     columns = [*keys, *keep]
 
@@ -115,7 +121,7 @@ def distances_to(
 
 
 def _sum_in_shards(items: DataFrame, vectors: Vectors, hot: HotGroups) -> DataFrame:
-    shards = cluster(hot.shard(items, by=[vectors.column]), hot.keys, split_by=[SHARD])
+    shards = cluster_in_shards(items.select(vectors.along_with(hot.keys)), hot)
     return add_sums(_sum_partitions(shards, hot.keys, vectors), hot.keys)
 
 

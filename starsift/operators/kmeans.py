@@ -12,16 +12,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.operators.arrays import row_dots, segment_sums, to_lists, to_matrix, unit_rows
+from starsift.operators.arrays import extend, row_dots, segment_sums, to_lists, to_matrix, unit_rows
+from starsift.operators.batches import VectorBatch, map_vectors, schema_of, unit_vectors
 from starsift.operators.centrality import SUM_FIELDS, add_sums
-from starsift.operators.encoding import (
-    VectorBatch,
-    Vectors,
-    extend,
-    map_vectors,
-    schema_of,
-    unit_vectors,
-)
+from starsift.operators.encoding import Vectors
 
 # Similarities are compared at this precision, so that equal vectors always choose alike.
 _DECIMALS = 12

@@ -16,16 +16,16 @@ from pyspark.sql import functions as F
 
 from starsift import settings
 from starsift.functions.vectors import SCORE_DECIMALS, rounded
-from starsift.operators.centrality import distances_to, mean_distances
-from starsift.operators.encoding import (
+from starsift.operators.arrays import extend
+from starsift.operators.batches import (
     VectorBatch,
-    Vectors,
     cluster,
-    extend,
     map_whole_groups,
     schema_of,
     unit_vectors,
 )
+from starsift.operators.centrality import distances_to, mean_distances
+from starsift.operators.encoding import Vectors
 from starsift.operators.ranking import first_per_group
 from starsift.operators.skew import HotGroups
 from starsift.sources.scratch import cached, materialize
@@ -64,7 +64,7 @@ def k_medoids(
     )
     if not large:
         return solved
-    members = materialize(large.inside(items).select(*dict.fromkeys([*columns, vectors.column])))
+    members = materialize(large.inside(items).select(vectors.along_with(columns)))
     search = _DistributedSearch(members, large, vectors, id_column, k)
     return solved.unionByName(search.assign(search.medoids(max_iterations), keep))
 

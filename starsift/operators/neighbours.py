@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from starsift import settings
 from starsift.functions.vectors import SCORE_DECIMALS
 from starsift.operators.arrays import to_matrix
-from starsift.operators.encoding import VectorBatch, Vectors, map_vectors, schema_of, unit_vectors
+from starsift.operators.batches import VectorBatch, map_vectors, schema_of, unit_vectors
+from starsift.operators.encoding import Vectors
 from starsift.operators.ranking import top_k_per_group
 from starsift.operators.skew import spread
 from starsift.operators.tiles import map_tiles

@@ -20,17 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift import settings
-from starsift.operators.arrays import to_lists, to_matrix
+from starsift.operators.arrays import extend, to_lists, to_matrix
+from starsift.operators.batches import VectorBatch, cluster_in_shards, map_vectors, schema_of
 from starsift.operators.centrality import SUM_FIELDS, add_sums, distances_to, mean_distances
-from starsift.operators.encoding import (
-    VectorBatch,
-    Vectors,
-    cluster,
-    extend,
-    map_vectors,
-    schema_of,
-)
-from starsift.operators.skew import SHARD, HotGroups
+from starsift.operators.encoding import Vectors
+from starsift.operators.skew import HotGroups
 from starsift.sources.scratch import materialize
 
 
@@ -77,7 +71,7 @@ def _gram_matrices(rows: DataFrame, vectors: Vectors, hot: HotGroups) -> DataFra
                 key.take(zeros), line=np.arange(size), total_weight=zeros, vector_sum=to_lists(gram)
             )
 
-    shards = cluster(hot.shard(rows, by=[vectors.column]), keys, split_by=[SHARD])
+    shards = cluster_in_shards(rows, hot)
     schema = schema_of(rows, keys, "line bigint", SUM_FIELDS)
     partial = map_vectors(shards, vectors, [*keys, "share", "degree"], accumulate, schema)
     return add_sums(partial, [*keys, "line"])

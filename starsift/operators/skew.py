@@ -78,17 +78,21 @@ class HotGroups:
         """The rows of all other groups."""
         return self._match(rows, "left_anti") if self else rows
 
-    def shard(self, rows: DataFrame, by: Sequence[str] = (), name: str = SHARD) -> DataFrame:
-        """Add a shard number: 0 for ordinary groups, spread evenly within hot ones.
+    def shard(self, rows: DataFrame, name: str = SHARD, *, row_by_row: bool = False) -> DataFrame:
+        """Add a shard number: 0 for ordinary groups, and one of many within hot ones.
 
-        The number depends on the input partition, which separates even identical rows, and on
-        the ``by`` columns. Unlike a random salt, it is the same when a lost task is run again.
+        By default the number follows the input partition, which costs nothing. ``row_by_row``
+        deals out each partition's rows in turn, even identical ones, after sorting them by a hash
+        of all columns. Unlike a random salt, both give the same shards when a task is run again.
         """
         if not self:
             return rows.withColumn(name, F.lit(0))
-        salt = F.spark_partition_id().cast("bigint") + (F.hash(*by) if by else 0)
+        matched, salt = self._match(rows, "left"), F.spark_partition_id()
+        if row_by_row:
+            matched = matched.sortWithinPartitions(F.xxhash64(*rows.columns))
+            salt = salt + F.monotonically_increasing_id()
         number = F.coalesce(F.pmod(salt, _N_SHARDS).cast("int"), F.lit(0))
-        return self._match(rows, "left").withColumn(name, number).drop(_N_SHARDS)
+        return matched.withColumn(name, number).drop(_N_SHARDS)
 
     def replicate(self, rows: DataFrame, name: str = SHARD) -> DataFrame:
         """Repeat each row once for every shard of its group."""

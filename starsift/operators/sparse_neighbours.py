@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 
 from starsift.functions.vectors import rounded
 from starsift.operators.ranking import number_rows, top_k_per_group
-from starsift.operators.skew import HotGroups, salted_join
+from starsift.operators.skew import HotGroups, salted_join, shuffle_partitions
 from starsift.sources.scratch import materialize
 
-_CALIBRATION_ITEMS = 256
+# The sample is broadcast, so both the number of its items and their features are bounded.
+_SAMPLE_ITEMS = 256
+_SAMPLE_ITEM_FEATURES = 4_096
+
 _MIN_BUDGET = 32.0
 
 
@@ -40,7 +43,8 @@ def similar_items(
     )
     postings = materialize(number_rows(weighted, ["feature"], [F.desc("weight"), "item"]))
 
-    sample = items.select("item").orderBy(F.xxhash64("item"), "item").limit(_CALIBRATION_ITEMS)
+    eligible = items.where(F.col("length") <= _SAMPLE_ITEM_FEATURES).select("item")
+    sample = eligible.orderBy(F.xxhash64("item"), "item").limit(_SAMPLE_ITEMS)
     needed = _best(_exact_matches(postings, sample), k, min_similarity)
     budget = needed.agg(F.percentile_approx("budget", recall)).first()[0] or 0.0
 
@@ -60,16 +64,20 @@ def _best(matches: DataFrame, k: int, min_similarity: float) -> DataFrame:
 
 def _exact_matches(postings: DataFrame, sample: DataFrame) -> DataFrame:
     """Every match of the sampled items, with the least ``budget`` that would find it."""
-    own = postings.join(F.broadcast(sample), "item").select("feature", "item", "weight")
+    sampled = postings.join(F.broadcast(sample), "item").select("feature", "item", "weight")
+    own = F.broadcast(sampled)
     others = postings.select(
         "feature", "position", F.col("item").alias("other"), F.col("weight").alias("other_weight")
     )
     return (
-        salted_join(others, own, ["feature"])
+        others.join(own, "feature", "left_semi")
+        # Partitioned by item before the rows multiply, their sums need no further shuffle.
+        .repartition(shuffle_partitions(others), "other")
+        .join(own, "feature")
         .where(F.col("item") != F.col("other"))
         .groupBy("item", "other")
         .agg(
-            rounded(F.sum(F.col("weight") * F.col("other_weight"))).alias("similarity"),
+            F.sum(F.col("weight") * F.col("other_weight")).alias("similarity"),
             F.min((F.col("position") + 1) / F.pow("weight", 2)).alias("budget"),
         )
     )

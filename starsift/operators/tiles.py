@@ -8,15 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift import settings
-from starsift.operators.encoding import (
-    VectorBatch,
-    Vectors,
-    cluster,
-    extend,
-    map_whole_groups,
-    run_lengths,
-    schema_of,
-)
+from starsift.operators.arrays import extend, run_lengths
+from starsift.operators.batches import VectorBatch, cluster, map_whole_groups, schema_of
+from starsift.operators.encoding import Vectors
 from starsift.operators.skew import HotGroups, shuffle_partitions
 
 _PAIRS_PER_BATCH = 20_000
@@ -34,22 +28,22 @@ def map_tiles(
     """Call ``kernel`` once for every block of ``left`` and block of ``right`` with equal keys.
 
     Blocks hold about ``spark.starsift.tileRows`` rows, so a call needs bounded memory and a large
-    group becomes many calls across the cluster. The ``keep`` columns must tell the rows of a
-    group apart; each block is sorted by them.
+    group becomes many calls across the cluster.
     """
+    left, right = (side.select(vectors.along_with([*keys, *keep])) for side in (left, right))
     down, across = (
         HotGroups.find(side, keys, settings.TILE_ROWS, bound_shard_size=True)
         for side in (left, right)
     )
     tile = [*keys, "_down", "_across"]
-    left = across.replicate(down.shard(left, keep, "_down"), "_across")
-    right = down.replicate(across.shard(right, keep, "_across"), "_down")
+    left = across.replicate(down.shard(left, "_down", row_by_row=True), "_across")
+    right = down.replicate(across.shard(right, "_across", row_by_row=True), "_down")
     # A fixed partition count, because a tile's bytes say little about the work that it holds.
     tiles = (
         left.withColumn("_is_right", F.lit(False))
         .unionByName(right.withColumn("_is_right", F.lit(True)))
         .repartition(shuffle_partitions(left), *tile)
-        .sortWithinPartitions(*tile, "_is_right", *keep)
+        .sortWithinPartitions(*tile, "_is_right")
     )
 
     def compare(batches: Iterator[VectorBatch]) -> Iterator[pa.RecordBatch]:

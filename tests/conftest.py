@@ -74,8 +74,8 @@ def set_limit(set_conf) -> Callable[[settings.Limit, int], None]:
 @pytest.fixture
 def tight_limits(set_limit) -> None:
     """Sends the larger groups of a small table down the routes meant for huge groups."""
-    for limit in (settings.HOT_KEY_ROWS, settings.IN_MEMORY_ROWS, settings.TILE_ROWS):
-        set_limit(limit, 12)
+    for limit, value in odd_tables.TIGHT_LIMITS.items():
+        set_limit(limit, value)
 
 
 @pytest.fixture(params=["sample", "odd"])

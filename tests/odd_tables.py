@@ -12,9 +12,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from starsift import settings
 from starsift.sources.dumps import DUMP_COLUMNS
 from starsift.sources.tables import SCHEMAS, table_path
 
+# Under these limits the larger groups below count as hot and the smaller ones do not.
+TIGHT_LIMITS = {settings.HOT_KEY_ROWS: 12, settings.IN_MEMORY_ROWS: 12, settings.TILE_ROWS: 12}
+
 ARROW_TYPES = {
     "string": pa.string(),
     "bigint": pa.int64(),

@@ -8,6 +8,7 @@ from starsift import settings
 from starsift.operators import histograms
 from starsift.operators.ranking import number_rows
 from starsift.operators.skew import SHARD, HotGroups, salted_join
+from starsift.sources.scratch import materialize
 from tests.compare import assert_rows
 
 
@@ -38,6 +39,17 @@ def test_identical_rows_and_null_keys_are_spread_over_shards(rows, tight_limits)
     assert shards.agg(F.max("count")).first()[0] == 25
 
 
+def test_dealt_shards_split_one_partitions_copies_whatever_their_order(rows, tight_limits):
+    hot = HotGroups.find(rows, ["key"])
+    first, second = (
+        hot.shard(materialize(rows.coalesce(1).sortWithinPartitions(F.rand(seed))), row_by_row=True)
+        .repartition(SHARD)
+        for seed in (1, 2)
+    )
+    assert_rows(first, second.collect())
+    assert first.groupBy("key", SHARD).count().agg(F.max("count")).first()[0] <= 4
+
+
 def test_a_table_without_hot_groups_is_left_alone(rows):
     hot = HotGroups.find(rows, ["key"])
     assert not hot and hot.outside(rows) is rows and hot.inside(rows).isEmpty()
