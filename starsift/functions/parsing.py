@@ -21,7 +21,10 @@ def is_decimal(text: Column) -> Column:
 
 def whole_part(text: Column | str) -> Column:
     """A decimal number without its fraction, cut off as text so that nothing is rounded up."""
-    return _captured(text, _DECIMAL).try_cast("double")
+    # Nearly every rating is one character, which needs no regular expression.
+    is_short = F.octet_length(text) == 1
+    digits = F.when(is_short, F.substring(text, 1, 1)).otherwise(_captured(text, _DECIMAL))
+    return digits.try_cast("double")
 
 
 def calendar_day(text: Column | str) -> Column:

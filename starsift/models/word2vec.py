@@ -51,20 +51,16 @@ def train_token_vectors(
         numPartitions=min(n_tasks, spark.sparkContext.defaultParallelism),
         seed=seed,
     ).fit(documents)
-    trained = model.getVectors().select(
-        F.col("word").alias("token"), vector_to_array("vector", "float32").alias("vector")
+    trained = materialize(
+        model.getVectors().select(
+            F.col("word").alias("token"), vector_to_array("vector", "float32").alias("vector")
+        )
     )
     frequent = counts.where(F.col("n_uses") >= usage.threshold).join(trained, "token")
     if usage.threshold == usage.rarest:
         return frequent
     rare = _with_untrained_vector(counts.where(F.col("n_uses") < usage.threshold), dimensions)
-    contexts = _context_directions(documents, trained, window)
-    shifted = F.zip_with("vector", "centre", lambda start, shift: (start + shift).cast("float"))
-    return frequent.unionByName(
-        rare.join(contexts.hint("merge"), "token", "left").select(
-            "token", "n_uses", F.coalesce(shifted, "vector").alias("vector")
-        )
-    )
+    return frequent.unionByName(_move_towards_contexts(rare, documents, trained, window))
 
 
 def average_word_vectors(texts: DataFrame, column: str, word_vectors: DataFrame) -> DataFrame:
@@ -108,15 +104,23 @@ def _with_untrained_vector(counts: DataFrame, dimensions: int) -> DataFrame:
     return counts.withColumn("vector", noise)
 
 
-def _context_directions(documents: DataFrame, trained: DataFrame, window: int) -> DataFrame:
-    """For each untrained ``token``, the ``centre`` of the trained tokens around its occurrences."""
+def _move_towards_contexts(
+    rare: DataFrame, documents: DataFrame, trained: DataFrame, window: int
+) -> DataFrame:
+    """Add to each rare token's vector the mean direction of the trained tokens around it."""
+    documents = documents.where(F.array_size("tokens") > 1)
+    if documents.isEmpty():
+        return rare
     first = F.greatest(F.col("at") - window, F.lit(0))
     near = F.slice("tokens", first + 1, F.col("at") + window + 1 - first)
     occurrences = (
-        documents.where(F.array_size("tokens") > 1)
-        .select("tokens", F.posexplode("tokens").alias("at", "token"))
+        documents.select("tokens", F.posexplode("tokens").alias("at", "token"))
         .join(F.broadcast(trained.select("token")), "token", "left_anti")
         .select("token", near.alias("near"))
     )
     encoder = TokenAverageEncoder(trained.withColumnRenamed("vector", "weights"))
-    return vector_sums(occurrences, ["token"], Vectors("near", encoder)).select("token", centre())
+    sums = vector_sums(occurrences, ["token"], Vectors("near", encoder))
+    moved = F.zip_with("vector", centre(), lambda start, shift: (start + shift).cast("float"))
+    return rare.join(sums.hint("merge"), "token", "left").select(
+        "token", "n_uses", F.coalesce(moved, "vector").alias("vector")
+    )

@@ -48,23 +48,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def k_core(edges: DataFrame, k: int) -> DataFrame:
     """The ``node`` and ``degree`` of the largest subgraph in which every degree is ``k`` or more.
 
-    Edges have a positive integer ``weight``, and a degree is the sum of a node's weights.
+    Edges have a positive integer ``weight``, and a degree is the sum of a node's weights. Each pass
+    removes the nodes that fall short and lowers their neighbours' degrees; edges are only read.
     """
-    edges = materialize(edges)
-    hubs = [HotGroups.find(edges, [end]) for end in "ab"]
+    reverse = edges.select("b", "a", "weight").toDF("a", "b", "weight")
+    links = materialize(edges.unionByName(reverse).withColumnRenamed("a", "node"))
+    hubs = HotGroups.find(links, ["node"])
+    degrees = materialize(links.groupBy("node").agg(F.sum("weight").alias("degree")))
     for passes in count():
-        degrees = materialize(
-            edges.select(F.explode(F.array("a", "b")).alias("node"), "weight")
-            .groupBy("node")
-            .agg(F.sum("weight").alias("degree"))
-        )
         doomed = degrees.where(F.col("degree") < k).select("node")
         if doomed.isEmpty():
             return degrees
         if passes >= _PLAIN_PEELING_PASSES:
             fragile = degrees.where(F.col("degree") <= k).select("node")
-            doomed = _with_connected(doomed, _filter_ends(edges, hubs, fragile, "left_semi"))
-        edges = materialize(_filter_ends(edges, hubs, doomed, "left_anti"))
+            doomed = _with_chains(doomed, fragile, hubs.join(links, fragile, "left_semi"))
+        doomed = materialize(doomed)
+        cut = hubs.join(links, doomed, "left_semi")
+        losses = cut.groupBy(F.col("b").alias("node")).agg(F.sum("weight").alias("lost"))
+        lowered = (F.col("degree") - F.coalesce("lost", F.lit(0))).alias("degree")
+        survivors = degrees.join(doomed, "node", "left_anti")
+        degrees = materialize(survivors.join(losses, "node", "left").select("node", lowered))
 
 
 def mutual_reinforcement(edges: DataFrame, iterations: int) -> DataFrame:
@@ -152,15 +155,10 @@ def _components_in_memory(edges: DataFrame) -> DataFrame:
     return edges.coalesce(1).mapInArrow(union_find, f"node {node_type}, component {node_type}")
 
 
-def _filter_ends(edges: DataFrame, hubs: list[HotGroups], nodes: DataFrame, how: str) -> DataFrame:
-    for hub, end in zip(hubs, "ab"):
-        edges = hub.join(edges, nodes.toDF(end), how)
-    return edges
-
-
-def _with_connected(doomed: DataFrame, fragile_edges: DataFrame) -> DataFrame:
-    """Add every node that a chain of nodes with no degree to spare links to a doomed one."""
-    chains = connected_components(fragile_edges)
+def _with_chains(doomed: DataFrame, fragile: DataFrame, their_links: DataFrame) -> DataFrame:
+    """Add the nodes tied to a doomed one through ``fragile`` nodes, which have no edge to spare."""
+    among = salted_join(their_links, fragile.toDF("b"), ["b"], "left_semi")
+    chains = connected_components(among.withColumnRenamed("node", "a").where("a < b"))
     falling = chains.join(doomed, "node", "left_semi").select("component").distinct()
-    fallen = salted_join(chains, falling, ["component"], "left_semi").select("node")
-    return materialize(doomed.unionByName(fallen))
+    fallen = salted_join(chains, falling, ["component"], "left_semi")
+    return doomed.unionByName(fallen.select("node"))

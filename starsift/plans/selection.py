@@ -27,4 +27,5 @@ def top_product_reviews(reviews: DataFrame, n_products: int = 1) -> DataFrame:
     The ids are fetched first, so that the filter on them reaches the scan.
     """
     leaders = top_keys(reviews.where(F.col("product_id").isNotNull()), "product_id", n_products)
-    return reviews.where(F.col("product_id").isin([row.product_id for row in leaders.collect()]))
+    ids = [row.product_id for row in leaders.select("product_id").collect()]
+    return reviews.where(F.col("product_id").isin(ids))

@@ -14,7 +14,7 @@ from starsift.functions.parsing import timestamp_day
 from starsift.functions.text import strip_text
 from starsift.functions.vectors import rounded
 from starsift.operators import histograms
-from starsift.operators.ranking import number_rows, top_k, top_k_per_group
+from starsift.operators.ranking import number_rows, top_k_per_group
 from starsift.operators.skew import HotGroups, salted_join
 from starsift.sources.scratch import materialize
 
@@ -94,7 +94,7 @@ def usage_summary(uses: DataFrame) -> DataFrame:
 
 def most_shared_tags(postings: DataFrame, k: int = 5) -> list[str]:
     """The ``k`` tags with most owners."""
-    leaders = top_k(_owners_per_tag(postings), [F.desc("n_owners"), "tag"], k)
+    leaders = _owners_per_tag(postings).orderBy(F.desc("n_owners"), "tag").limit(k)
     return [row.tag for row in leaders.collect()]
 
 

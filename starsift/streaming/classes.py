@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from starsift.functions.vectors import rounded
 from starsift.operators.centrality import add_sums
@@ -37,19 +38,23 @@ class ReviewScoringStream(StreamJob):
     source_table = "reviews"
 
     def __init__(self, spark: SparkSession, output: str, encoder: Encoder, history: DataFrame):
-        """Store the classes of ``history``. A resumed job keeps the ones that it started with."""
         super().__init__(spark, output)
+        self.history = history
         self.vectors = Vectors("review_body", encoder)
+        self.centres_path = f"{output}/centres"
         self.scores = AppendTable(spark, f"{output}/scores")
-        path = f"{output}/centres"
-        if not files.exists(spark, path):
-            files.publish(classes.product_centres(history, self.vectors), path)
-        self.centres = spark.read.parquet(path)
+
+    def start(self, arrivals: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Store the classes of ``history`` first. A resumed job keeps those that it began with."""
+        if not files.exists(self.spark, self.centres_path):
+            files.publish(classes.product_centres(self.history, self.vectors), self.centres_path)
+        return super().start(arrivals, interval)
 
     def store(self, batch: DataFrame, label: str) -> None:
         reviews = batch.where(F.col("product_id").isNotNull())
+        centres = self.spark.read.parquet(self.centres_path)
         scored = classes.distances_to_classes(
-            reviews, self.centres, self.vectors, ["review_id", "product_id", "star_rating"]
+            reviews, centres, self.vectors, ["review_id", "product_id", "star_rating"]
         )
         distances = {name: rounded(name) for name in ("positive_distance", "negative_distance")}
         self.scores.commit(scored.withColumns(distances), label)

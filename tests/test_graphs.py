@@ -1,8 +1,12 @@
 """Graph operators on the shapes that are hardest for them: long chains and hubs."""
 
 import random
+from collections import Counter
+
+import pytest
 
 from starsift import settings
+from starsift.operators import graphs
 from starsift.operators.graphs import connected_components, k_core
 from tests import brute_force as brute
 from tests.compare import assert_rows
@@ -31,3 +35,16 @@ def test_core_sheds_a_long_tail_but_keeps_cycles_and_the_bridge_between_them(spa
     edges = [*((a, b, 1) for a, b in triangle + bridge + tail), (39, 40, 2)]
     core = k_core(spark.createDataFrame(edges, ["a", "b", "weight"]), 2)
     assert_rows(core, [(0, 2), (1, 2), (2, 3), *((n, 2) for n in range(10, 39)), (39, 3), (40, 2)])
+
+
+@pytest.mark.parametrize("k", [2, 3])
+def test_core_of_a_random_graph_when_chains_are_followed_at_once(spark, monkeypatch, k):
+    monkeypatch.setattr(graphs, "_PLAIN_PEELING_PASSES", 0)
+    chance = random.Random(k)
+    edges = [(*chance.sample(range(200), 2), chance.choice([1, 1, 1, 2])) for _ in range(80 * k)]
+    alive = set(range(200))
+    for _ in range(200):
+        degrees = Counter(n for a, b, w in edges if {a, b} <= alive for n in (a, b) * w)
+        alive = {node for node in alive if degrees[node] >= k}
+    assert alive
+    assert_rows(k_core(spark.createDataFrame(edges, ["a", "b", "weight"]), k), degrees.items())

@@ -1,5 +1,7 @@
 """Stream jobs give the batch result whatever the arrival order, across a stop and a crash."""
 
+import os
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -99,6 +101,21 @@ def test_a_first_review_is_held_until_any_second_one_arrives(spark, tmp_path, de
     assert released_after("R3", "Two. More") == ["R1", "R3"]
 
 
+def test_a_running_stream_takes_in_files_however_old(spark, tmp_path, deliver):
+    line = (1, "f", odd_tables.DELIVERIES[0], "1\tann\tsea\tT\tp\t0")
+    job = photos.TagIndexStream(spark, f"{tmp_path}/out")
+    query = job.start(deliver("photo_lines", [line]), interval="1 second")
+    try:
+        query.processAllAvailable()
+        pq.write_table(odd_tables.to_arrow("photo_lines", [line]), tmp_path / "old.parquet")
+        os.utime(tmp_path / "old.parquet", (86_400, 86_400))
+        (tmp_path / "old.parquet").rename(tmp_path / "landing" / "old.parquet")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(job.result().select("tag", "owner", "n_uses"), [("sea", "ann", 2)])
+
+
 def test_scoring_scores_each_row_once(spark, odd_dir, tmp_path, run_with_crashes):
     arguments = f"{tmp_path}/out", inputs.encoder(spark, odd_dir), inputs.reviews(spark, odd_dir)
     job = run_with_crashes(lambda: classes.ReviewScoringStream(spark, *arguments))
