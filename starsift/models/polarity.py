@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, Normalizer, RegexTokenizer
+from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,8 +26,8 @@ class PolarityModel:
         cls,
         examples: DataFrame,
         n_features: int = 1 << 16,
-        regularization: float = 1e-4,
-        max_iterations: int = 15,
+        regularization: float = 0.01,
+        max_iterations: int = 10,
     ) -> "PolarityModel":
         """Fit to rows with a ``text`` and a ``label`` that is 'positive' or 'negative'."""
         targets = examples.select("text", (F.col("label") == POSITIVE).cast("double").alias("y"))
@@ -37,10 +37,10 @@ class PolarityModel:
         )
         steps = [
             RegexTokenizer(inputCol="text", outputCol="_words", pattern=r"\p{L}+", gaps=False),
-            HashingTF(inputCol="_words", outputCol="_counts", numFeatures=n_features),
-            Normalizer(inputCol="_counts", outputCol="_features"),
+            # Presence rather than counts, so that one very long text cannot dominate the fit.
+            HashingTF(inputCol="_words", outputCol="_present", numFeatures=n_features, binary=True),
             LogisticRegression(
-                featuresCol="_features",
+                featuresCol="_present",
                 labelCol="y",
                 rawPredictionCol="",
                 predictionCol="",
