@@ -50,7 +50,10 @@ class AppendTable:
         return [match[1] for match in matches if match]
 
     def _publish(self, rows: DataFrame, label: str) -> None:
-        files.publish(rows, f"{self.path}/commit={len(self._commits()):09d}_{label}")
+        files.publish(rows, f"{self.path}/commit={self._next_sequence():09d}_{label}")
+
+    def _next_sequence(self) -> int:
+        return max((int(commit.split("_")[0]) + 1 for commit in self._commits()), default=0)
 
     def _scan(self, commits: Sequence[str]) -> DataFrame:
         if not commits:
@@ -100,8 +103,11 @@ class UpsertTable(AppendTable):
         return self.commit(merged, label)
 
     def compact(self) -> None:
-        """Commit a snapshot of the whole table, so that reads skip all earlier commits."""
-        self._publish(self.read(), f"{_SNAPSHOT}{len(self._commits())}")
+        """Commit a snapshot of the whole table, so that reads skip all earlier commits.
+
+        Those may then be expired, at the price that their labels could be committed again.
+        """
+        self._publish(self.read(), f"{_SNAPSHOT}{self._next_sequence()}")
 
     def _publish(self, rows: DataFrame, label: str) -> None:
         # Sorted files let a lookup by the leading key skip most of their pages.
@@ -112,7 +118,9 @@ class UpsertTable(AppendTable):
         versions = self._scan(commits)
         columns = versions.drop("commit").columns
         if matching is not None:
-            versions = versions.join(matching, self.keys, "left_semi")
+            # Joined as a struct, in which null equals null.
+            key = F.struct(*self.keys).alias("_key")
+            versions = versions.select("*", key).join(matching.select(key), "_key", "left_semi")
         if len(commits) > 1:
             age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("commit")))
             versions = versions.withColumn("_age", age).where(F.col("_age") == 1)

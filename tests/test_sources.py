@@ -2,6 +2,7 @@
 
 import gzip
 import random
+import shutil
 from types import SimpleNamespace
 
 import pytest
@@ -99,6 +100,23 @@ def test_upserts_keep_the_latest_row_and_their_history_through_compaction(spark,
     assert table.read_before("z") is None
 
 
+def test_merges_match_null_keys_and_go_on_without_expired_commits(spark, tmp_path):
+    def add_up(rows):
+        return rows.groupBy("key").agg(F.sum("n").alias("n"))
+
+    changes = spark.createDataFrame([("a", 1), (None, 10)], "key string, n bigint")
+    table = UpsertTable(spark, f"{tmp_path}/full", ["key"])
+    for label in ("first", "second"):
+        table.merge(changes, label, add_up)
+    table.compact()
+
+    (snapshot,) = tmp_path.glob("full/*snapshot*")
+    shutil.copytree(snapshot, tmp_path / "expired" / snapshot.name)
+    expired = UpsertTable(spark, f"{tmp_path}/expired", ["key"])
+    expired.merge(changes, "third", add_up)
+    assert_rows(expired.read(), [("a", 3), (None, 30)])
+
+
 def test_scratch_tables_go_to_the_shared_folder(spark, tmp_path):
     def session(conf: dict) -> SimpleNamespace:
         context = SimpleNamespace(getCheckpointDir=lambda: None)
