@@ -9,7 +9,7 @@ import math
 
 from pyspark.ml.feature import Word2Vec
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift import settings
@@ -38,16 +38,18 @@ def train_token_vectors(
         .agg(F.count("*").alias("n_uses"))
         .where(F.col("n_uses") >= min_count)
     )
-    usage = _usage(counts, settings.MODEL_TOKENS.of(spark))
-    if usage.threshold is None:
+    n_distinct, n_uses = counts.agg(F.count("*"), F.sum("n_uses")).first()
+    max_tokens = settings.MODEL_TOKENS.of(spark)
+    threshold = min_count if n_distinct <= max_tokens else _count_that_fits(counts, max_tokens)
+    if n_distinct == 0 or threshold is None:
         return _with_untrained_vector(counts, dimensions)
 
-    n_tasks = math.ceil(usage.n_tokens / _MIN_TOKENS_PER_TASK)
+    n_tasks = math.ceil(n_uses / _MIN_TOKENS_PER_TASK)
     model = Word2Vec(
         inputCol="tokens",
         vectorSize=dimensions,
         windowSize=window,
-        minCount=usage.threshold,
+        minCount=threshold,
         numPartitions=min(n_tasks, spark.sparkContext.defaultParallelism),
         seed=seed,
     ).fit(documents)
@@ -56,10 +58,10 @@ def train_token_vectors(
             F.col("word").alias("token"), vector_to_array("vector", "float32").alias("vector")
         )
     )
-    frequent = counts.where(F.col("n_uses") >= usage.threshold).join(trained, "token")
-    if usage.threshold == usage.rarest:
+    frequent = counts.where(F.col("n_uses") >= threshold).join(trained, "token")
+    if n_distinct <= max_tokens:
         return frequent
-    rare = _with_untrained_vector(counts.where(F.col("n_uses") < usage.threshold), dimensions)
+    rare = _with_untrained_vector(counts.where(F.col("n_uses") < threshold), dimensions)
     return frequent.unionByName(_move_towards_contexts(rare, documents, trained, window))
 
 
@@ -81,18 +83,11 @@ def average_word_vectors(texts: DataFrame, column: str, word_vectors: DataFrame)
     return embedded.drop("_bag", "_words")
 
 
-def _usage(counts: DataFrame, max_tokens: int) -> Row:
-    """The total uses, the lowest count, and the lowest count that keeps within ``max_tokens``."""
-    at_least = F.col("total") - F.col("cumulative") + F.col("frequency")
-    return (
-        histograms.cumulative_histogram(counts, [], "n_uses")
-        .agg(
-            histograms.value_sum().alias("n_tokens"),
-            F.min("value").alias("rarest"),
-            F.min(F.when(at_least <= max_tokens, F.col("value"))).alias("threshold"),
-        )
-        .first()
-    )
+def _count_that_fits(counts: DataFrame, max_tokens: int) -> int | None:
+    """The lowest ``n_uses`` that at most ``max_tokens`` tokens reach; None if too many tie."""
+    reaching = F.col("total") - F.col("cumulative") + F.col("frequency")
+    histogram = histograms.cumulative_histogram(counts, [], "n_uses")
+    return histogram.where(reaching <= max_tokens).agg(F.min("value")).first()[0]
 
 
 def _with_untrained_vector(counts: DataFrame, dimensions: int) -> DataFrame:

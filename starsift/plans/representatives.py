@@ -65,24 +65,26 @@ def central_reviews(reviews: DataFrame, encoder: Encoder, k: int = 10) -> DataFr
     )
 
 
-def score_sentences(sentences: DataFrame, vectors: Vectors) -> DataFrame:
-    """Add each of :func:`class_sentences`' mean distance to all occurrences in its class."""
-    keep = [name for name in sentences.columns if name not in CLASS_KEYS]
-    return centrality(materialize(sentences), CLASS_KEYS, vectors, keep).drop("total_weight")
+def score_sentences(
+    sentences: DataFrame, vectors: Vectors, keep: Sequence[str] = ("sentence", "weight")
+) -> DataFrame:
+    """Each of :func:`class_sentences` with its mean distance to all occurrences in its class."""
+    needed = materialize(sentences.select(vectors.along_with([*CLASS_KEYS, *keep])))
+    return centrality(needed, CLASS_KEYS, vectors, keep).drop("total_weight")
 
 
 def central_sentences(sentences: DataFrame, vectors: Vectors, k: int = 10) -> DataFrame:
     """The ``k`` most central of each class's :func:`class_sentences`."""
-    return most_central(score_sentences(sentences, vectors), ["sentence"], k).select(
-        *CLASS_KEYS, "rank", "review_id", "sentence", "weight", "mean_distance"
-    )
+    details = ["review_id", "sentence", "weight"]
+    ranked = most_central(score_sentences(sentences, vectors, details), ["sentence"], k)
+    return ranked.select(*CLASS_KEYS, "rank", *details, "mean_distance")
 
 
 def rank_sentences_by_word_vectors(reviews: DataFrame, word_vectors: DataFrame) -> DataFrame:
     """Every class's sentences with the mean ``vector`` of their words, all ranked from 1."""
     sentences = class_sentences(reviews, trimmed_sentences).drop("review_id")
     embedded = average_word_vectors(sentences, "sentence", word_vectors)
-    scored = score_sentences(embedded, TRAINED_SENTENCES)
+    scored = score_sentences(embedded, TRAINED_SENTENCES, ["sentence", "weight", "vector"])
     ranked = number_rows(scored, CLASS_KEYS, ["mean_distance", "sentence"])
     return ranked.select(*scored.columns, (F.col("position") + 1).alias("rank"))
 

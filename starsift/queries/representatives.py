@@ -57,7 +57,7 @@ def representative_sentences_word_vectors(spark: SparkSession, data_dir: str) ->
 
 def sentence_mean_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """How typical each distinct sentence is of its class: its weighted mean distance to it."""
-    sentences = texts.class_sentences(inputs.reviews(spark, data_dir)).drop("review_id")
+    sentences = texts.class_sentences(inputs.reviews(spark, data_dir))
     vectors = representatives.encoded_sentences(inputs.encoder(spark, data_dir))
     return representatives.score_sentences(sentences, vectors)
 
