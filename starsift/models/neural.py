@@ -18,13 +18,15 @@ _WINDOWS_PER_CALL = 32
 class ModelEncoder(Encoder):
     """Runs any model that maps a list of texts to a matrix with one row per text.
 
-    ``load_model`` is called once in each task, so the model itself need not be picklable.
+    ``load_model`` is called once in each task, so the model itself need not be picklable. The
+    model gets at most ``batch_size`` texts at a time, and copies within an Arrow batch only once.
     """
 
     is_costly = True
 
-    def __init__(self, load_model: Callable[[], TextModel], dimensions: int):
+    def __init__(self, load_model: Callable[[], TextModel], dimensions: int, batch_size: int = 512):
         self.dimensions = dimensions
+        self._batch_size = batch_size
         self._load_model = load_model
 
     def __getstate__(self) -> dict:
@@ -35,13 +37,17 @@ class ModelEncoder(Encoder):
         return self._load_model()
 
     def encode(self, prepared: pa.Array) -> np.ndarray:
-        matrix = np.full((len(prepared), self.dimensions), np.nan)
-        if texts := prepared.drop_null().to_pylist():
-            vectors = np.asarray(self._model(texts))
-            if vectors.shape != (len(texts), self.dimensions):
+        coded = prepared.dictionary_encode()
+        texts = coded.dictionary.to_pylist()
+        # The spare last row stands for null.
+        matrix = np.full((len(texts) + 1, self.dimensions), np.nan)
+        for start in range(0, len(texts), self._batch_size):
+            batch = texts[start : start + self._batch_size]
+            vectors = np.asarray(self._model(batch))
+            if vectors.shape != (len(batch), self.dimensions):
                 raise ValueError(f"expected {self.dimensions} numbers each, got {vectors.shape}")
-            matrix[prepared.is_valid().to_numpy(zero_copy_only=False)] = vectors
-        return matrix
+            matrix[start : start + len(batch)] = vectors
+        return matrix[coded.indices.fill_null(len(texts)).to_numpy()]
 
 
 class WindowedModel:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.jobs import reviews as jobs
-from starsift.plans import statistics, texts
+from starsift.plans import cleaning, selection, statistics, texts
 from starsift.queries import inputs
 from starsift.sources.scratch import scratch_path
 
@@ -38,6 +38,21 @@ def top_reviews_by_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.top_reviews_by_popularity(inputs.reviews(spark, data_dir))
 
 
+def join_group_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every review of a known product, with that product's number of reviews."""
+    return cleaning.with_group_size(inputs.reviews(spark, data_dir))
+
+
+def top_product_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All reviews of the most-reviewed product, whatever their rating."""
+    return selection.top_product_reviews(inputs.reviews(spark, data_dir))
+
+
+def rating_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every positive or negative review, with its polarity."""
+    return selection.with_polarity(inputs.reviews(spark, data_dir))
+
+
 def product_rating_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's positive, negative, neutral and unrated review counts."""
     return statistics.rating_class_counts(inputs.reviews(spark, data_dir))

@@ -44,6 +44,14 @@ TOP_REVIEWS_BY_POPULARITY = f"""
 SELECT rank, product_id, review_id, review_body, n_reviews
 FROM {sql.ranked(_POPULAR, "", _BY_POPULARITY)}"""
 
+JOIN_GROUP_COUNTS = """
+SELECT *, count(*) OVER (PARTITION BY product_id) AS n_reviews
+FROM reviews WHERE product_id IS NOT NULL"""
+
+TOP_PRODUCT_REVIEWS = f"SELECT * FROM {sql.top_product_reviews()}"
+
+RATING_CLASSES = f"SELECT *, {sql.POLARITY} AS polarity FROM reviews WHERE polarity IS NOT NULL"
+
 PRODUCT_RATING_CLASSES = f"""
 SELECT product_id, count(*) AS n_reviews,
        {sql.count_where("rating >= 4")} AS n_positive,

@@ -22,6 +22,11 @@ def tag_owner_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.build_tag_index(spark, source, scratch_path(spark))
 
 
+def explode_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row of tag and owner for every use of a tag."""
+    return _uses(spark, data_dir).select("tag", "owner")
+
+
 def tag_owner_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each owner used each tag: the index in long form."""
     return tag_index.count_postings(_uses(spark, data_dir))

@@ -26,6 +26,8 @@ SELECT tag,
        tag || chr(9) || string_agg(owner || '=' || n_uses || ',', ' ' ORDER BY owner) AS index_line
 FROM postings GROUP BY tag"""
 
+EXPLODE_TAGS = f"SELECT tag, owner FROM {sql.TAG_USES}"
+
 TAG_OWNER_COUNTS = f"{_WITH_POSTINGS} SELECT * FROM postings"
 
 TAG_POSTINGS_PAGED = f"""{_WITH_POSTINGS}

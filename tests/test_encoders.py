@@ -76,6 +76,19 @@ def test_a_caller_can_supply_any_model(spark, tight_limits):
     assert_rows(scores, [(1.0,), (0.0,), (None,)])
 
 
+def test_a_model_gets_small_batches_of_distinct_texts():
+    calls = []
+
+    def lengths(texts):
+        calls.append(texts)
+        return [[len(text)] for text in texts]
+
+    texts = pa.array(["a", None, "bb", "a", "ccc"])
+    vectors = ModelEncoder(lambda: lengths, 1, batch_size=2).encode(texts)
+    assert calls == [["a", "bb"], ["ccc"]]
+    assert np.array_equal(vectors[:, 0], [1, np.nan, 2, 1, 3], equal_nan=True)
+
+
 def test_a_model_with_the_wrong_width_is_reported():
     with pytest.raises(ValueError, match="expected 2 numbers"):
         ModelEncoder(lambda: lambda texts: [[1.0]], 2).encode(pa.array(["a"]))
