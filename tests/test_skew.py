@@ -50,6 +50,24 @@ def test_dealt_shards_split_one_partitions_copies_whatever_their_order(rows, tig
     assert first.groupBy("key", SHARD).count().agg(F.max("count")).first()[0] <= 4
 
 
+@pytest.mark.parametrize("row_by_row", [False, True])
+def test_no_row_is_lost_or_doubled_when_shuffle_files_are_lost(
+    spark, rows, tight_limits, row_by_row
+):
+    distinct_rows = rows.withColumn("serial", F.monotonically_increasing_id())
+    unordered = distinct_rows.mapInPandas(
+        lambda batches: (batch.sample(frac=1) for batch in batches), distinct_rows.schema
+    )
+    sharded = HotGroups.find(rows, ["key"]).shard(unordered, row_by_row=row_by_row)
+    shuffled = sharded.repartition(4, SHARD).drop(SHARD).rdd
+
+    executor, found = spark._jvm.org.apache.spark.SparkEnv.get(), []
+    for partition in range(4):
+        found += spark.sparkContext.runJob(shuffled, list, [partition])
+        executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    assert_rows(distinct_rows, found)
+
+
 def test_a_table_without_hot_groups_is_left_alone(rows):
     hot = HotGroups.find(rows, ["key"])
     assert not hot and hot.outside(rows) is rows and hot.inside(rows).isEmpty()
