@@ -66,14 +66,25 @@ def train_token_vectors(
 
 
 def average_word_vectors(texts: DataFrame, column: str, word_vectors: DataFrame) -> DataFrame:
-    """Add the mean ``vector`` of each text's words, by joining a ``word``, ``vector`` table.
+    """Add the mean ``vector`` of each text's words, from a ``word``, ``vector`` table of any size.
 
-    The table may be of any size. Texts without a word in it drop out.
+    Texts without a word in the table drop out. Words are sorted first, so that their order cannot
+    change even the last digit.
     """
-    bags = texts.withColumn("_words", F.sort_array(words(column)))
+    model = materialize(word_vectors.select("word", "vector"))
+    sorted_words = F.sort_array(words(column))
+    if not 0 < model.count() <= settings.MODEL_TOKENS.of(texts.sparkSession):
+        return _average_by_join(texts.withColumn("_words", sorted_words), model)
+    encoder = TokenAverageEncoder(model.toDF("token", "weights"))
+    embedded = materialize(texts.withColumn("vector", encoder.embedding(sorted_words)))
+    return embedded.where(F.col("vector").isNotNull())
+
+
+def _average_by_join(bags: DataFrame, model: DataFrame) -> DataFrame:
+    """The route for a model too large to broadcast. Each distinct bag of words is summed once."""
     bags = materialize(bags.withColumn("_bag", F.unhex(F.md5(F.array_join("_words", " ")))))
     uses = bags.dropDuplicates(["_bag"]).select("_bag", F.explode("_words").alias("word"))
-    found = salted_join(uses, materialize(word_vectors.select("word", "vector")), ["word"])
+    found = salted_join(uses, model, ["word"])
     terms = found.select(
         "_bag", F.lit(1).cast("bigint").alias("total_weight"), F.col("vector").alias("vector_sum")
     )

@@ -90,7 +90,9 @@ def test_tokens_beyond_the_model_are_placed_by_their_context(spark, set_limit):
     assert unit["a1"] @ unit["a2"] > unit["a1"] @ unit["b1"] + 0.1
 
 
-def test_word_vectors_are_averaged_by_a_join(spark, tight_limits):
+@pytest.mark.parametrize("model_tokens", [2, 1], ids=["broadcast", "join"])
+def test_word_vectors_are_averaged(spark, tight_limits, set_limit, model_tokens):
+    set_limit(settings.MODEL_TOKENS, model_tokens)
     vectors = [("a", [1.0, 0.0]), ("b", [0.0, 4.0])]
     words = spark.createDataFrame(vectors, "word string, vector array<float>")
     texts = spark.createDataFrame(["B a, A a", "a zzz", "42", None, *"b" * 20], "string").toDF("t")
