@@ -21,8 +21,11 @@ DUMP_COLUMNS = (
     "review_date",
 )
 
-# A tab and the field after it. A field that opens with a quote may hold tabs up to the next quote.
-_FIELD = r'\t(?:"[^"]*+"?)?[^\t]*+'
+# What follows an opening quote, tabs included, up to the next quote that no backslash escapes.
+_QUOTED_TEXT = r'[^"\\]*+(?:\\["\\]?+[^"\\]*+)*+'
+
+# A tab and the field after it. Whatever follows a closing quote belongs to the field too.
+_FIELD = rf'\t((?:"{_QUOTED_TEXT}"?)?[^\t]*+)'
 
 
 @dataclass(frozen=True)
@@ -59,18 +62,24 @@ class Dump:
         Ragged records are kept: missing and empty fields are null and surplus fields are dropped.
         Headers are recognised by content, so files may have been concatenated or cut into pieces.
         """
-        schema = ", ".join(f"`{name}` string" for name in self.columns)
-        record = F.from_csv("line", schema, {"sep": "\t", "quote": '"' if self.quoted else ""})
-        return (
-            self.lines.where((F.col("line") != "") & ~self._is_header())
-            .withColumns({"record": record, **extra})
-            .select("record.*", *extra)
+        records = self.lines.where((F.col("line") != "") & ~self._is_header())
+        values = (
+            F.nullif(F.get("_fields", index), F.lit("")).alias(name)
+            for index, name in enumerate(self.columns)
         )
+        return records.withColumns({"_fields": self._fields(), **extra}).select(*values, *extra)
 
     def is_overlong(self) -> Column:
         """Whether a ``line`` has more fields than the header, counting empty ones."""
-        field = F.lit(_FIELD if self.quoted else "\t")
-        return F.regexp_count(F.concat(F.lit("\t"), "line"), field) > len(self.columns)
+        return F.array_size(self._fields()) > len(self.columns)
+
+    def _fields(self) -> Column:
+        """A line's fields. Spark's CSV reader cannot count them, and fails on very many."""
+        plain = F.split("line", "\t", -1)
+        if not self.quoted:
+            return plain
+        written = F.regexp_extract_all(F.concat(F.lit("\t"), "line"), F.lit(_FIELD), 1)
+        return F.when(F.col("line").contains('"'), F.transform(written, _unquote)).otherwise(plain)
 
     def _is_header(self) -> Column:
         """Fails on a header in another order, whose file would otherwise be silently misread."""
@@ -98,3 +107,10 @@ def read_reviews(spark: SparkSession, path: str) -> DataFrame:
     return table.withColumns(
         {name: F.col(name).cast("string") for name in DUMP_COLUMNS if name in table.columns}
     )
+
+
+def _unquote(field: Column) -> Column:
+    """The text of a field that is quoted from end to end, or never closed; any other as it is."""
+    enclosed = rf'\A"({_QUOTED_TEXT})"?\z'
+    text = F.regexp_replace(F.regexp_extract(field, enclosed, 1), r'\\(["\\])', "$1")
+    return F.when(field.rlike(enclosed), text).otherwise(field)

@@ -3,6 +3,7 @@
 import gzip
 import random
 import shutil
+from operator import itemgetter
 from types import SimpleNamespace
 
 import pytest
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from starsift.sources import reports, scratch
 from starsift.sources.commits import AppendTable, UpsertTable
 from starsift.sources.dumps import Dump, read_reviews
+from tests import brute_force as brute
 from tests.compare import assert_rows
 
 
@@ -25,6 +27,7 @@ def test_dump_fields_follow_the_quoting_rules(spark):
         ' "late"': ' "late"',
         '"quoted"': "quoted",
         '""': None,
+        r'"say \"hi\" \\ \n"': r'say "hi" \ \n',
         '"tab\tinside"': "tab\tinside",
         '"Side two" is': '"Side two" is',
         '"Side\ttwo"!': '"Side\ttwo"!',
@@ -40,6 +43,20 @@ def test_dump_fields_follow_the_quoting_rules(spark):
     assert_rows(dump.rows(overlong=dump.is_overlong()), expected)
 
 
+def test_extreme_lines_do_not_fail_the_load(spark):
+    lines = ["1\t2" + "\t" * 30_000, '3\t"', '4\t"' + r"\"" * 50_000]
+    dump = Dump(spark.createDataFrame([(line,) for line in lines], ["line"]), ["a", "b"])
+    assert_rows(dump.rows(), [("1", "2"), ("3", None), ("4", '"' * 50_000)])
+
+
+def test_sample_dumps_load_as_with_sparks_own_csv_reader(spark, data_root, tmp_path):
+    lines = sorted(brute.table(str(data_root / "sf0.1"), "review_lines"), key=itemgetter("line_id"))
+    for name, rows in brute.group_by(lines, itemgetter("file_name")).items():
+        (tmp_path / name).write_text("".join(row["line"] + "\n" for row in rows), "utf-8")
+    expected = spark.read.csv(str(tmp_path), sep="\t", header=True)
+    assert_rows(read_reviews(spark, str(tmp_path)), expected.collect())
+
+
 def test_quotes_can_be_ordinary_characters(spark):
     dump = Dump(spark.createDataFrame([('"1	2"	3',)], ["line"]), ["a", "b"], quoted=False)
     assert_rows(dump.rows(overlong=dump.is_overlong()), [('"1', '2"', True)])
