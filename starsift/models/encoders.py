@@ -25,7 +25,7 @@ class TokenAverageEncoder(Encoder):
         if table.num_rows > max_tokens:
             raise ValueError(
                 f"the model has over {max_tokens} tokens: raise {settings.MODEL_TOKENS.key}, or "
-                "join it to the texts with starsift.models.word2vec.average_word_vectors"
+                "apply it with starsift.models.word2vec.average_word_vectors"
             )
         widths = pc.unique(pc.list_value_length(table["weights"])).to_pylist()
         if len(widths) != 1 or not widths[0]:

@@ -20,8 +20,8 @@ def top_k(rows: DataFrame, order: Order, k: int) -> DataFrame:
 def top_k_per_group(rows: DataFrame, keys: Sequence[str], order: Order, k: int) -> DataFrame:
     """The first ``k`` rows of each group, with a ``rank`` that counts from 1.
 
-    Spark applies the limit in every input partition before it shuffles (``WindowGroupLimit``),
-    so only ``k`` rows per partition of a hot group reach the task that ranks it.
+    For ``k`` up to 1,000, Spark applies the limit in every input partition before it shuffles
+    (``WindowGroupLimit``), so only ``k`` rows per partition of a hot group reach one task.
     """
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("rank", rank).where(F.col("rank") <= k)
