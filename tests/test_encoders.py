@@ -24,7 +24,7 @@ def _hash(text: str) -> int:
 
 def test_every_review_gets_the_mean_of_its_known_words(spark, data_dir):
     def order(row):
-        return repr(row[:3]), 0 if row[3] is None else row[3][0]
+        return repr(row[:3]), [] if row[3] is None else np.float32(row[3]).tolist()
 
     model, expected = brute.text_model(data_dir), []
     for review in brute.table(data_dir, "reviews"):
