@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift import settings
@@ -139,6 +139,17 @@ def salted_join(
     return HotGroups.find(rows, keys).join(rows, lookup, how)
 
 
+def fits_broadcast(lookup: DataFrame, row_bytes: Column | int) -> bool:
+    """Measure a table, now, against the broadcast limit, given the size of a row."""
+    size = lookup.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
+    return size <= settings.BROADCAST_BYTES.of(lookup.sparkSession)
+
+
+def broadcast_if_small(lookup: DataFrame, row_bytes: Column | int) -> DataFrame:
+    """Mark a table for broadcast if :func:`fits_broadcast`; a larger one is joined by shuffle."""
+    return F.broadcast(lookup) if fits_broadcast(lookup, row_bytes) else lookup.hint("merge")
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a few small files before costly per-row work.
 

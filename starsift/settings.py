@@ -1,5 +1,7 @@
 """Size limits that choose between execution strategies, read from the Spark session."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -31,3 +33,20 @@ BROADCAST_KEYS = Limit("spark.starsift.broadcastKeys", 1_000_000)
 
 # The most tokens in a model that every task holds in memory.
 MODEL_TOKENS = Limit("spark.starsift.modelTokens", 100_000)
+
+# The most bytes of a lookup table that are broadcast at once.
+BROADCAST_BYTES = Limit("spark.starsift.broadcastBytes", 32 << 20)
+
+
+@contextmanager
+def overridden(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change one of Spark's own settings for the length of a block."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)

@@ -6,8 +6,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starsift import settings
 from starsift.sources import files
 
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused path in the cluster's shared folder, valid until the application ends."""
@@ -23,9 +26,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return store(rows, scratch_path(rows.sparkSession))
 
 
-def store(rows: DataFrame, path: str) -> DataFrame:
+def materialize_pass(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, for one of several passes that each shuffle a lot of data.
+
+    Spark drops the pass's shuffle files as soon as the table is written, instead of at some later
+    garbage collection, so executors need disk for one pass at a time.
+    """
+    spark = rows.sparkSession
+    with settings.overridden(spark, _DROP_SHUFFLE_FILES, "true"):
+        return store(rows, scratch_path(spark), compression="zstd")
+
+
+def store(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
     """Write ``rows`` as a new Parquet table and return a scan of it."""
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
