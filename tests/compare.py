@@ -52,10 +52,14 @@ def assert_rows(actual: DataFrame, expected: Iterable[tuple]) -> None:
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = [repr(value) for value in row if not isinstance(value, float | dict)]
+    exact = [repr(_plain(value)) for value in row if not isinstance(value, float | dict)]
     return exact, [round(value, 6) for value in row if isinstance(value, float)]
 
 
+def _plain(value):
+    return list(map(_plain, value)) if isinstance(value, tuple | list) else value
+
+
 def _close(left, right) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=0, abs_tol=TOLERANCE)
