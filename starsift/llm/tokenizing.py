@@ -45,6 +45,7 @@ class BatchTokenizer:
         blanks = np.flatnonzero((units.data[:-1] == ord(" ")) | (units.data[:-1] == ord("\n")))
         is_cut = np.zeros(len(units) + 1, bool)
         is_cut[blanks[self._opens_word[units.data[blanks + 1]]]] = True
+        is_cut[units.firsts - 1] = False
         is_cut[units.firsts] = True
         cuts = np.flatnonzero(is_cut)
         words = self._look_up(binary_array(units.data, cuts))
