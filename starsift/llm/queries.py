@@ -95,7 +95,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the trigrams of all other documents predict each document."""
-    return backoff.score_documents(read_corpus_table(spark, data_dir))
+    scores = backoff.score_documents(read_corpus_table(spark, data_dir))
+    return scores.withColumn("perplexity", F.round("perplexity", 3))
 
 
 def repeated_word_runs(spark: SparkSession, data_dir: str) -> DataFrame:
