@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starsift import settings
 from starsift.operators.skew import HotGroups, salted_join
-from starsift.sources.scratch import materialize
+from starsift.sources.scratch import Rolling, materialize
 
 # Peeling usually ends within this many passes; after that, long chains are the likely cause.
 _PLAIN_PEELING_PASSES = 8
@@ -30,16 +30,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     steps is logarithmic. The last few edges, once counted, are finished in one task.
     """
     max_edges = settings.IN_MEMORY_ROWS.of(edges.sparkSession)
-    edges = materialize(edges.select("a", "b"))
-    merges = []
+    remaining, merges = Rolling(), []
+    edges = remaining.replace(edges.select("a", "b"))
     while edges.count() > max_edges:
         merges.append(materialize(_merge_targets(edges, salt=len(merges))))
-        edges = materialize(_contract(edges, merges[-1]))
+        edges = remaining.replace(_contract(edges, merges[-1]))
 
-    labels = materialize(_components_in_memory(edges))
+    labels = remaining.replace(_components_in_memory(edges))
     for merged in reversed(merges):
         inherited = salted_join(merged, labels.toDF("target", "component"), ["target"], "left")
-        labels = materialize(
+        labels = remaining.replace(
             inherited.select("node", F.coalesce("component", "target").alias("component"))
         )
     return labels
@@ -54,7 +54,8 @@ def k_core(edges: DataFrame, k: int) -> DataFrame:
     reverse = edges.select("b", "a", "weight").toDF("a", "b", "weight")
     links = materialize(edges.unionByName(reverse).withColumnRenamed("a", "node"))
     hubs = HotGroups.find(links, ["node"])
-    degrees = materialize(links.groupBy("node").agg(F.sum("weight").alias("degree")))
+    standing, falling = Rolling(), Rolling()
+    degrees = standing.replace(links.groupBy("node").agg(F.sum("weight").alias("degree")))
     for passes in count():
         doomed = degrees.where(F.col("degree") < k).select("node")
         if doomed.isEmpty():
@@ -62,12 +63,12 @@ def k_core(edges: DataFrame, k: int) -> DataFrame:
         if passes >= _PLAIN_PEELING_PASSES:
             fragile = degrees.where(F.col("degree") <= k).select("node")
             doomed = _with_chains(doomed, fragile, hubs.join(links, fragile, "left_semi"))
-        doomed = materialize(doomed)
+        doomed = falling.replace(doomed)
         cut = hubs.join(links, doomed, "left_semi")
         losses = cut.groupBy(F.col("b").alias("node")).agg(F.sum("weight").alias("lost"))
         lowered = (F.col("degree") - F.coalesce("lost", F.lit(0))).alias("degree")
         survivors = degrees.join(doomed, "node", "left_anti")
-        degrees = materialize(survivors.join(losses, "node", "left").select("node", lowered))
+        degrees = standing.replace(survivors.join(losses, "node", "left").select("node", lowered))
 
 
 def mutual_reinforcement(edges: DataFrame, iterations: int) -> DataFrame:

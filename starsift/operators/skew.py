@@ -158,7 +158,7 @@ def spread(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    inputs = [] if rows.isStreaming else rows.inputFiles()
+    inputs = [] if rows.isStreaming else files.first_input_files(rows, cores)
     if 0 < len(inputs) < cores and files.total_size(spark, inputs) < cores * _MIN_SPLIT_BYTES:
         return rows.repartition(cores)
     return rows

@@ -24,6 +24,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def first_input_files(rows: DataFrame, limit: int) -> list[str]:
+    """Up to ``limit`` of ``rows.inputFiles()``, without copying all their names into Python."""
+    names = rows._jdf.inputFiles()
+    return [names[index] for index in range(min(limit, len(names)))]
+
+
 def total_size(spark: SparkSession, file_uris: Iterable[str]) -> int:
     """The bytes in some files, named as ``DataFrame.inputFiles`` names them."""
     resolved = (_resolve(spark, spark._jvm.java.net.URI(uri)) for uri in file_uris)
@@ -40,13 +46,19 @@ def starts_with(spark: SparkSession, file_uri: str, prefix: bytes) -> bool:
         stream.close()
 
 
-def new_scratch_folder(spark: SparkSession, parent: str) -> str:
-    """Make a uniquely named folder that is removed again when the application ends."""
-    path = posixpath.join(parent, f"starsift-{uuid.uuid4().hex}")
-    file_system, location = _resolve(spark, path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return path
+class ScratchFolder:
+    """A new, uniquely named folder that is removed at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = posixpath.join(parent, f"starsift-{uuid.uuid4().hex}")
+        self._file_system, self._location = _resolve(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def release(self) -> None:
+        """Remove the folder now."""
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
 
 
 def publish(rows: DataFrame, path: str) -> None:

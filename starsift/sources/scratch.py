@@ -14,7 +14,7 @@ _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused path in the cluster's shared folder, valid until the application ends."""
-    return f"{files.new_scratch_folder(spark, _shared_folder(spark))}/data"
+    return f"{files.ScratchFolder(spark, _shared_folder(spark)).path}/data"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -43,6 +43,22 @@ def store(rows: DataFrame, path: str, compression: str | None = None) -> DataFra
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+class Rolling:
+    """The scratch table of a loop, of which only the newest version takes up space."""
+
+    def __init__(self):
+        self._folder: files.ScratchFolder | None = None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """:func:`materialize` the next version, after which the last can no longer be read."""
+        spark = rows.sparkSession
+        superseded, self._folder = self._folder, files.ScratchFolder(spark, _shared_folder(spark))
+        stored = store(rows, f"{self._folder.path}/data")
+        if superseded:
+            superseded.release()
+        return stored
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a loop. Lost blocks are recomputed from the lineage."""
