@@ -12,56 +12,102 @@ from pyspark.sql import functions as F
 from starsift import settings
 from starsift.functions.text import tokens, words
 from starsift.operators.arrays import segment_sums
-from starsift.operators.encoding import Encoder
-
-
-class TokenAverageEncoder(Encoder):
-    """Encodes an array of tokens as the mean vector of the known ones, repeats counted."""
-
-    def __init__(self, model: DataFrame):
-        """Check the size of a table of unique ``token`` and ``weights``, then broadcast it."""
-        max_tokens = settings.MODEL_TOKENS.of(model.sparkSession)
-        table = model.select("token", "weights").limit(max_tokens + 1).toArrow()
-        if table.num_rows > max_tokens:
-            raise ValueError(
-                f"the model has over {max_tokens} tokens: raise {settings.MODEL_TOKENS.key}, or "
-                "apply it with starsift.models.word2vec.average_word_vectors"
-            )
-        widths = pc.unique(pc.list_value_length(table["weights"])).to_pylist()
-        if len(widths) != 1 or not widths[0]:
-            raise ValueError(f"the model needs vectors of one length, but has lengths {widths}")
-        self.dimensions = widths[0]
-        weights = pc.list_flatten(table["weights"]).to_numpy().reshape(-1, self.dimensions)
+from starsift.operators.centrality import add_sums, centre
+from starsift.operators.encoding import Encoder, StoredVectors, to_embeddings
+from starsift.operators.skew import HotGroups, salted_join
+from starsift.sources.scratch import materialize
+
+
+def word_encoder(model: DataFrame) -> Encoder:
+    """The encoder for a table of unique ``token`` and ``weights``, or ``word`` and ``vector``.
+
+    A text's vector is the mean of its known words' vectors, repeats counted; case and word order
+    do not matter. The model is measured, and broadcast only within ``spark.starsift.modelBytes``.
+    """
+    names = ("token", "weights") if "token" in model.columns else ("word", "vector")
+    model = model.select(*names).toDF("token", "weights")
+    width = F.coalesce(F.array_size("weights"), F.lit(0))
+    size, narrowest, widest = model.agg(
+        F.sum(F.octet_length("token") + 4 * width), F.min(width), F.max(width)
+    ).first()
+    if not narrowest or narrowest != widest:
+        raise ValueError(f"the model needs vectors of one length, not {narrowest} to {widest}")
+    fits = size <= settings.MODEL_BYTES.of(model.sparkSession)
+    return (BroadcastWordEncoder if fits else JoinedWordEncoder)(model, widest)
+
+
+class BroadcastWordEncoder(Encoder):
+    """A :func:`word_encoder` whose model every task holds."""
+
+    def __init__(self, model: DataFrame, dimensions: int):
+        self.dimensions = dimensions
+        table = model.toArrow()
+        weights = pc.list_flatten(table["weights"]).to_numpy().reshape(-1, dimensions)
         self._model = model.sparkSession.sparkContext.broadcast(
             (table["token"].combine_chunks(), weights)
         )
 
+    def prepare(self, source: Column) -> Column:
+        return words(source)
+
     def encode(self, prepared: pa.Array) -> np.ndarray:
-        token_ids, counts = self._look_up(prepared)
-        sums = segment_sums(self._model.value[1], counts, token_ids)
+        return self._average(prepared)[0]
+
+    def with_embedding(self, rows: DataFrame, column: str) -> DataFrame:
+        @F.arrow_udf("n_words int, n_known int, embedding array<float>")
+        def describe(prepared: pa.Array) -> pa.Array:
+            means, n_known = self._average(prepared)
+            n_words = pc.list_value_length(prepared).fill_null(0)
+            fields = [n_words, n_known.astype(np.int32), to_embeddings(means)]
+            return pa.StructArray.from_arrays(fields, ["n_words", "n_known", "embedding"])
+
+        described = rows.withColumn("_described", describe(words(column)))
+        return described.select("*", "_described.*").drop("_described")
+
+    def _average(self, prepared: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's mean vector, and its number of known words."""
+        vocabulary, weights = self._model.value
+        found = pc.index_in(prepared.flatten(), value_set=vocabulary)
+        texts = pc.list_parent_indices(prepared).filter(found.is_valid()).to_numpy()
+        counts = np.bincount(texts, minlength=len(prepared))
+        sums = segment_sums(weights, counts, found.drop_null().to_numpy())
         sums /= np.where(counts > 0, counts, np.nan)[:, None]
-        return sums
-
-    def diagnostics(self, source: Column) -> dict[str, Column]:
-        @F.arrow_udf("int")
-        def count_known(prepared: pa.Array) -> pa.Array:
-            return pa.array(self._look_up(prepared)[1], pa.int32())
+        return sums, counts
 
-        found = self.prepare(source)
-        return {"n_words": F.coalesce(F.array_size(found), F.lit(0)), "n_known": count_known(found)}
 
-    def _look_up(self, prepared: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The model rows of all known tokens, in order, and how many each text has."""
-        found = pc.index_in(prepared.flatten(), value_set=self._model.value[0])
-        texts = pc.list_parent_indices(prepared).filter(found.is_valid()).to_numpy()
-        return found.drop_null().to_numpy(), np.bincount(texts, minlength=len(prepared))
+class JoinedWordEncoder(Encoder):
+    """A :func:`word_encoder` whose model stays a table. Each distinct bag of words is joined once."""
 
+    def __init__(self, model: DataFrame, dimensions: int):
+        self.dimensions = dimensions
+        self._model = model
 
-class WordAverageEncoder(TokenAverageEncoder):
-    """Encodes a text as the mean vector of its known words. Case and word order do not matter."""
+    def encode(self, prepared: pa.Array) -> np.ndarray:
+        raise TypeError("no task holds this model; use with_embedding or localize")
+
+    def with_embedding(self, rows: DataFrame, column: str) -> DataFrame:
+        return self._with_means(rows, column).select(
+            *rows.columns,
+            F.coalesce(F.array_size("_words"), F.lit(0)).alias("n_words"),
+            F.coalesce("_n_known", F.lit(0)).cast("int").alias("n_known"),
+            F.col("_mean").cast("array<float>").alias("embedding"),
+        )
 
-    def prepare(self, source: Column) -> Column:
-        return words(source)
+    def localize(self, rows: DataFrame, column: str) -> tuple[DataFrame, str, Encoder]:
+        name = f"_{column}_vector"
+        encoded = self._with_means(rows, column).select(*rows.columns, F.col("_mean").alias(name))
+        return materialize(encoded), name, StoredVectors(self.dimensions)
+
+    def _with_means(self, rows: DataFrame, column: str) -> DataFrame:
+        bags = rows.withColumn("_words", F.sort_array(words(column)))
+        bags = materialize(bags.withColumn("_bag", F.unhex(F.md5(F.array_join("_words", " ")))))
+        uses = bags.dropDuplicates(["_bag"]).select("_bag", F.explode("_words").alias("token"))
+        # Spark sizes an array as if it had one element, and might broadcast far too large a table.
+        found = salted_join(uses, self._model.hint("merge"), ["token"])
+        ones = F.lit(1).cast("bigint").alias("total_weight")
+        sums = add_sums(found.select("_bag", ones, F.col("weights").alias("vector_sum")), ["_bag"])
+        means = sums.select("_bag", "total_weight", centre()).toDF("_bag", "_n_known", "_mean")
+        return HotGroups.find(bags, ["_bag"]).join(bags, means, "left", hint="merge")
 
 
 class HashingEncoder(Encoder):

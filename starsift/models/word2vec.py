@@ -1,132 +1,196 @@
-"""Word2Vec for vocabularies of any size.
+"""Word2Vec, skip-gram with negative sampling (Mikolov et al., 2013), for any vocabulary.
 
-MLlib's trainer holds its whole model in every task, so it is given only the most frequent tokens,
-``spark.starsift.modelTokens`` at most. Rarer tokens, which training would hardly move, are kept
-in a table: each gets an untrained vector plus the mean direction of the contexts it occurs in.
+The model is a table with two rows per token: its vector as a word and as a context. Tokens are
+hashed into blocks, so the counted pairs of word and context fall into tiles that each need just two
+blocks of the model. The tiles of one diagonal share no block, so they are trained side by side, and
+an epoch goes through all diagonals (Gemulla et al., 2011). The number of blocks grows with the
+vocabulary and the text, so neither a task nor the application ever holds the whole model.
 """
 
 import math
+from collections.abc import Callable
+from functools import partial
 
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift import settings
-from starsift.functions.text import words
-from starsift.models.encoders import TokenAverageEncoder
-from starsift.operators import histograms
-from starsift.operators.centrality import add_sums, centre, vector_sums
-from starsift.operators.encoding import Vectors
-from starsift.operators.skew import HotGroups, salted_join
-from starsift.sources.scratch import materialize
+from starsift.operators.arrays import extend, to_lists, to_matrix
+from starsift.sources.scratch import Rolling, materialize
 
-# Each training task learns from its own share of the text and the results are averaged, so a
-# share should not be too small to learn from.
-_MIN_TOKENS_PER_TASK = 200_000
+# Side 0 is a token as a word and side 1 as a context. Its share is that of all pairs.
+_MODEL = "id bigint, side int, share double, vector array<float>"
+
+_MIN_BLOCKS = 6
+_TILE_VISITS = 4_000_000
+_DIAGONALS_PER_JOB = 6
+
+_NEGATIVES = 5
+_GROUP = 16
+_GROUPS_PER_STEP = 16
+_LEARNING_RATE = 0.1
 
 
 def train_token_vectors(
     documents: DataFrame, dimensions: int = 100, window: int = 5, min_count: int = 1, seed: int = 0
 ) -> DataFrame:
     """Train on a ``tokens`` array column; returns each ``token``, its ``n_uses`` and ``vector``."""
-    spark = documents.sparkSession
-    documents = materialize(documents.select("tokens")).where(F.array_size("tokens") > 0)
-    counts = materialize(
+    documents = materialize(documents.select("tokens"))
+    vocabulary = materialize(
         documents.select(F.explode("tokens").alias("token"))
         .groupBy("token")
         .agg(F.count("*").alias("n_uses"))
         .where(F.col("n_uses") >= min_count)
     )
-    n_distinct, n_uses = counts.agg(F.count("*"), F.sum("n_uses")).first()
-    max_tokens = settings.MODEL_TOKENS.of(spark)
-    threshold = min_count if n_distinct <= max_tokens else _count_that_fits(counts, max_tokens)
-    if n_distinct == 0 or threshold is None:
-        return _with_untrained_vector(counts, dimensions)
-
-    n_tasks = math.ceil(n_uses / _MIN_TOKENS_PER_TASK)
-    model = Word2Vec(
-        inputCol="tokens",
-        vectorSize=dimensions,
-        windowSize=window,
-        minCount=threshold,
-        numPartitions=min(n_tasks, spark.sparkContext.defaultParallelism),
-        seed=seed,
-    ).fit(documents)
-    trained = materialize(
-        model.getVectors().select(
-            F.col("word").alias("token"), vector_to_array("vector", "float32").alias("vector")
-        )
-    )
-    frequent = counts.where(F.col("n_uses") >= threshold).join(trained, "token")
-    if n_distinct <= max_tokens:
-        return frequent
-    rare = _with_untrained_vector(counts.where(F.col("n_uses") < threshold), dimensions)
-    return frequent.unionByName(_move_towards_contexts(rare, documents, trained, window))
+    return with_trained_vectors(vocabulary, documents, dimensions, window, seed)
 
 
-def average_word_vectors(texts: DataFrame, column: str, word_vectors: DataFrame) -> DataFrame:
-    """Add the mean ``vector`` of each text's words, from a ``word``, ``vector`` table of any size.
+def with_trained_vectors(
+    vocabulary: DataFrame,
+    documents: DataFrame,
+    dimensions: int = 100,
+    window: int = 5,
+    seed: int = 0,
+    epochs: int = 3,
+) -> DataFrame:
+    """Add a ``vector`` to each distinct ``token``, learned from the ``tokens`` of ``documents``.
 
-    Texts without a word in the table drop out. Words are sorted first, so that their order cannot
-    change even the last digit.
+    A token that never has a neighbour keeps the random vector that it started with.
     """
-    model = materialize(word_vectors.select("word", "vector"))
-    sorted_words = F.sort_array(words(column))
-    if not 0 < model.count() <= settings.MODEL_TOKENS.of(texts.sparkSession):
-        return _average_by_join(texts.withColumn("_words", sorted_words), model)
-    encoder = TokenAverageEncoder(model.toDF("token", "weights"))
-    embedded = materialize(texts.withColumn("vector", encoder.embedding(sorted_words)))
-    return embedded.where(F.col("vector").isNotNull())
-
-
-def _average_by_join(bags: DataFrame, model: DataFrame) -> DataFrame:
-    """The route for a model too large to broadcast. Each distinct bag of words is summed once."""
-    bags = materialize(bags.withColumn("_bag", F.unhex(F.md5(F.array_join("_words", " ")))))
-    uses = bags.dropDuplicates(["_bag"]).select("_bag", F.explode("_words").alias("word"))
-    found = salted_join(uses, model, ["word"])
-    terms = found.select(
-        "_bag", F.lit(1).cast("bigint").alias("total_weight"), F.col("vector").alias("vector_sum")
+    start = _noise(F.xxhash64("token", F.lit(seed)), dimensions, 1 / dimensions)
+    pairs = materialize(_context_pairs(documents, window))
+    n_visits = pairs.agg(F.sum("visits")).first()[0]
+    if not n_visits:
+        return vocabulary.withColumn("vector", start)
+
+    n_blocks = max(
+        _MIN_BLOCKS,
+        math.ceil(vocabulary.count() / settings.BLOCK_TOKENS.of(vocabulary.sparkSession)),
+        math.ceil(math.sqrt(n_visits / _TILE_VISITS)),
+    )
+    # Contexts that start at about unit length pass something on to a word from its first step.
+    context = _noise(F.xxhash64("token", F.lit(~seed)), dimensions, math.sqrt(12 / dimensions))
+    sides = F.posexplode(F.array(start, context))
+    shares = pairs.groupBy("word").agg((F.sum("visits") / n_visits).alias("share"))
+    model = (
+        vocabulary.select("token", F.xxhash64("token").alias("id"))
+        .join(shares.withColumnRenamed("word", "id"), "id", "left")
+        .select("id", sides.alias("side", "vector"), F.coalesce("share", F.lit(0.0)).alias("share"))
+    )
+    diagonal = F.pmod(F.pmod("context", n_blocks) - F.pmod("word", n_blocks), n_blocks)
+    pairs = materialize(pairs.withColumn("diagonal", diagonal).sortWithinPartitions("diagonal"))
+    versions, n_passes = Rolling(), epochs * n_blocks
+    for done in range(n_passes):
+        rate = _LEARNING_RATE * (1 - done / n_passes)
+        train = partial(_train_tile, dimensions, n_visits, rate, [seed, done])
+        model = _map_diagonal(pairs, model, n_blocks, done % n_blocks, train)
+        if (n_passes - 1 - done) % _DIAGONALS_PER_JOB == 0:
+            model = versions.replace(model)
+    words = model.where(F.col("side") == 0).select(F.col("id").alias("_id"), "vector")
+    known = vocabulary.withColumn("_id", F.xxhash64("token"))
+    return known.join(words.hint("merge"), "_id").drop("_id")
+
+
+def _noise(key: Column, dimensions: int, width: float) -> Column:
+    """A vector that is fixed by ``key``, uniform in an interval of this ``width`` around zero."""
+    return F.transform(
+        F.array_repeat(key, dimensions),
+        lambda same, index: (F.xxhash64(same, index) * (width / 2.0**64)).cast("float"),
     )
-    means = add_sums(terms, ["_bag"]).select("_bag", centre().cast("array<float>").alias("vector"))
-    # Spark sizes an array as if it had one element, and might broadcast far too large a table.
-    embedded = HotGroups.find(bags, ["_bag"]).join(bags, means, hint="merge")
-    return embedded.drop("_bag", "_words")
-
 
-def _count_that_fits(counts: DataFrame, max_tokens: int) -> int | None:
-    """The lowest ``n_uses`` that at most ``max_tokens`` tokens reach; None if too many tie."""
-    reaching = F.col("total") - F.col("cumulative") + F.col("frequency")
-    histogram = histograms.cumulative_histogram(counts, [], "n_uses")
-    return histogram.where(reaching <= max_tokens).agg(F.min("value")).first()[0]
 
+def _context_pairs(documents: DataFrame, window: int) -> DataFrame:
+    """Each ``word`` and ``context`` within a window of each other, and its ``visits`` per epoch.
 
-def _with_untrained_vector(counts: DataFrame, dimensions: int) -> DataFrame:
-    """Word2Vec's starting point: uniform noise within half of 1 / dimensions of zero."""
-    noise = F.transform(
-        F.sequence(F.lit(1), F.lit(dimensions)),
-        lambda i: (F.xxhash64("token", i) / (2.0**64 * dimensions)).cast("float"),
+    Those are the root of its count, in the way that Word2Vec thins out frequent words.
+    """
+    ids = F.transform("tokens", lambda token: F.xxhash64(token))
+    ahead = F.explode(F.slice("ids", F.col("at") + 2, window))
+    both_ways = F.array(F.array("low", "high"), F.array("high", "low"))
+    return (
+        documents.where(F.array_size("tokens") > 1)
+        .select(ids.alias("ids"))
+        .select("ids", F.posexplode_outer("ids").alias("at", "first"))
+        .select("first", ahead.alias("next"))
+        .groupBy(F.least("first", "next").alias("low"), F.greatest("first", "next").alias("high"))
+        .agg(F.round(F.sqrt(F.count("*"))).cast("int").alias("visits"))
+        .select(F.explode(both_ways).alias("pair"), "visits")
+        .select(F.col("pair")[0].alias("word"), F.col("pair")[1].alias("context"), "visits")
     )
-    return counts.withColumn("vector", noise)
 
 
-def _move_towards_contexts(
-    rare: DataFrame, documents: DataFrame, trained: DataFrame, window: int
+def _map_diagonal(
+    pairs: DataFrame, model: DataFrame, n_blocks: int, diagonal: int, train: Callable
 ) -> DataFrame:
-    """Add to each rare token's vector the mean direction of the trained tokens around it."""
-    documents = documents.where(F.array_size("tokens") > 1)
-    if documents.isEmpty():
-        return rare
-    first = F.greatest(F.col("at") - window, F.lit(0))
-    near = F.slice("tokens", first + 1, F.col("at") + window + 1 - first)
-    occurrences = (
-        documents.select("tokens", F.posexplode("tokens").alias("at", "token"))
-        .join(F.broadcast(trained.select("token")), "token", "left_anti")
-        .select("token", near.alias("near"))
-    )
-    encoder = TokenAverageEncoder(trained.withColumnRenamed("vector", "weights"))
-    sums = vector_sums(occurrences, ["token"], Vectors("near", encoder))
-    moved = F.zip_with("vector", centre(), lambda start, shift: (start + shift).cast("float"))
-    return rare.join(sums.hint("merge"), "token", "left").select(
-        "token", "n_uses", F.coalesce(moved, "vector").alias("vector")
-    )
+    """Bring the pairs of each tile on a diagonal together with its two blocks of the model."""
+
+    def by_tile(rows: DataFrame, block: Column):
+        tiled = rows.withColumn("tile", F.pmod(block, n_blocks).cast("int"))
+        return tiled.repartitionById(n_blocks, "tile").groupBy("tile")
+
+    tiles = by_tile(pairs.where(F.col("diagonal") == diagonal), F.col("word"))
+    blocks = by_tile(model, F.pmod("id", n_blocks) - F.col("side") * diagonal)
+    return tiles.cogroup(blocks).applyInArrow(lambda tile, rows: train(tile, rows), _MODEL)
+
+
+def _train_tile(
+    dimensions: int, n_visits: int, rate: float, seed: list[int], pairs: pa.Table, rows: pa.Table
+) -> pa.Table:
+    """A tile's ``rows`` of the model after one pass over its ``pairs``.
+
+    Examples come in small groups: of true pairs, or of words and contexts drawn by their shares,
+    which all count as negative samples for each other.
+    """
+    rows = rows.sort_by([("side", "ascending"), ("id", "ascending")]).combine_chunks()
+    vectors = to_matrix(rows["vector"].combine_chunks(), dimensions).astype(np.float32)
+    chance = np.random.default_rng(seed)
+    observed, noise = _observed_groups(pairs, rows, chance), _noise_groups(rows, n_visits, chance)
+    groups = np.concatenate([observed, noise])
+    order, own_context = chance.permutation(len(groups)), np.eye(_GROUP, dtype=np.float32)
+    for first in range(0, len(groups), _GROUPS_PER_STEP):
+        step = order[first : first + _GROUPS_PER_STEP]
+        words, contexts = groups[step, :, 0], groups[step, :, 1]
+        word, context = vectors[words], vectors[contexts]
+        # The prior odds are given, or all vectors would lean one way just to express them.
+        belief = 0.5 + 0.5 * np.tanh(0.5 * (word @ context.mT - math.log(_NEGATIVES)))
+        is_observed = (step < len(observed))[:, None, None]
+        errors = rate * np.where(is_observed, own_context * (1 - belief), -belief)
+        _add_steps(vectors, words.ravel(), (errors @ context).reshape(-1, dimensions))
+        _add_steps(vectors, contexts.ravel(), (errors.mT @ word).reshape(-1, dimensions))
+    return extend(rows.select(["id", "side", "share"]), vector=to_lists(vectors))
+
+
+def _add_steps(vectors: np.ndarray, rows: np.ndarray, steps: np.ndarray) -> None:
+    """Add up the steps of each row, shortened by the root of their number lest it overshoot."""
+    distinct, owners, counts = np.unique(rows, return_inverse=True, return_counts=True)
+    alone = counts[owners] == 1
+    vectors[rows[alone]] += steps[alone]
+    repeated = np.flatnonzero(counts > 1)[:, None]
+    weights = (owners == repeated) / np.sqrt(counts[repeated], dtype=np.float32)
+    vectors[distinct[repeated[:, 0]]] += weights @ steps
+
+
+def _observed_groups(pairs: pa.Table, rows: pa.Table, chance: np.random.Generator) -> np.ndarray:
+    """The model rows of every visit of a pair whose tokens are both in the vocabulary."""
+    n_words = int(np.searchsorted(rows["side"].to_numpy(), 1))
+    words = pc.index_in(pairs["word"], rows["id"][:n_words])
+    contexts = pc.add(pc.index_in(pairs["context"], rows["id"][n_words:]), n_words)
+    known = pa.table([words, contexts, pairs["visits"]], ["word", "context", "visits"]).drop_null()
+    words, contexts, visits = (column.to_numpy() for column in known.columns)
+    order = np.argsort(contexts * len(rows) + words)
+    order = chance.permutation(np.repeat(order, visits[order]))
+    order = np.resize(order, (math.ceil(len(order) / _GROUP), _GROUP))
+    return np.stack([words[order], contexts[order]], axis=-1)
+
+
+def _noise_groups(rows: pa.Table, n_visits: int, chance: np.random.Generator) -> np.ndarray:
+    """As many pairs of rows as the tile would have if words and contexts were independent."""
+    shares = [rows["share"].to_numpy() * (rows["side"].to_numpy() == side) for side in (0, 1)]
+    n_groups = math.ceil(_NEGATIVES * n_visits * shares[0].sum() * shares[1].sum() / _GROUP**2)
+    if not n_groups:
+        return np.zeros((0, _GROUP, 2), np.int64)
+    drawn = [chance.choice(len(rows), (n_groups, _GROUP), p=p / p.sum()) for p in shares]
+    return np.stack(drawn, axis=-1)

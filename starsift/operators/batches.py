@@ -126,9 +126,9 @@ def unit_vectors(items: DataFrame, vectors: Vectors, keep: Sequence[str]) -> Dat
 def encode_once(
     items: DataFrame, vectors: Vectors, keep: Sequence[str]
 ) -> tuple[DataFrame, Vectors]:
-    """Prepare for several passes: store a costly encoder's vectors, and leave a cheap one be."""
+    """Store rows for several passes: with their vectors if those are costly, else their source."""
     if not vectors.encoder.is_costly:
-        return items, vectors
+        return materialize(items.select(vectors.along_with(keep))), vectors
     columns = list(dict.fromkeys([*keep, vectors.weight] if vectors.weight else keep))
     stored = materialize(unit_vectors(spread(items), vectors, columns))
     return stored, Vectors("unit", StoredVectors(vectors.dimensions), vectors.weight)

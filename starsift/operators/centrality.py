@@ -49,6 +49,7 @@ def mean_distances(
     ``mean_distance``. Groups that fit in memory are scored in a single pass. Larger ones are
     summed in shards, and then measured against their centre in a second pass.
     """
+    items, vectors = vectors.localize(items)
     columns = [*keys, *keep]
 
     def score_whole_groups(batches: Iterator[VectorBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,6 +74,7 @@ def mean_distances(
 
 def vector_sums(items: DataFrame, keys: Sequence[str], vectors: Vectors) -> DataFrame:
     """Per group, the ``total_weight`` and the weighted sum of unit vectors, ``vector_sum``."""
+    items, vectors = vectors.localize(items)
     hot = HotGroups.find(items, keys)
     sums = _sum_partitions(cluster(hot.outside(items), keys), keys, vectors)
     return sums.unionByName(_sum_in_shards(hot.inside(items), vectors, hot)) if hot else sums
@@ -104,6 +106,7 @@ def distances_to(
     If the anchor is a unit vector, this is the cosine distance to it. If it is a centre, it is
     the mean distance to that centre's group. A null or missing anchor gives null.
     """
+    items, vectors = vectors.localize(items)
     keep, width = list(keep), vectors.dimensions
 
     def measure(batches: Iterator[VectorBatch]) -> Iterator[pa.RecordBatch]:

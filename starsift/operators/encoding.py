@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.arrays import row_dots, to_lists, to_matrix, unit_rows
@@ -28,17 +28,23 @@ class Encoder(ABC):
     def encode(self, prepared: pa.Array) -> np.ndarray:
         """One row of doubles per prepared value; a row of NaN where there is no vector."""
 
-    def diagnostics(self, source: Column) -> dict[str, Column]:
-        """Named columns that tell how much of the source the model could use."""
-        return {}
+    def with_embedding(self, rows: DataFrame, column: str) -> DataFrame:
+        """Add the ``embedding`` of a column, after any counts of what the model could use."""
+        return rows.withColumn("embedding", self.embedding(F.col(column)))
+
+    def localize(self, rows: DataFrame, column: str) -> tuple[DataFrame, str, "Encoder"]:
+        """Rows, a column and an encoder that give these vectors without leaving a task.
+
+        Only a model that no task can hold has anything to do here.
+        """
+        return rows, column, self
 
     def embedding(self, source: Column) -> Column:
         """The vectors as an ``array<float>`` column; null where there is none."""
 
         @F.arrow_udf("array<float>")
         def embed(prepared: pa.Array) -> pa.Array:
-            matrix = self.encode(prepared).astype(np.float32)
-            return to_lists(matrix, null=np.isnan(matrix[:, 0]))
+            return to_embeddings(self.encode(prepared))
 
         return embed(self.prepare(source))
 
@@ -53,6 +59,11 @@ class Encoder(ABC):
         return cosine(self.prepare(left), self.prepare(right))
 
 
+def to_embeddings(matrix: np.ndarray) -> pa.Array:
+    """The result of :meth:`Encoder.encode` as lists of floats, with null for no vector."""
+    return to_lists(matrix.astype(np.float32), null=np.isnan(matrix[:, 0]))
+
+
 class StoredVectors(Encoder):
     """Reads vectors from an array column. Arrays of any other length count as missing."""
 
@@ -76,6 +87,11 @@ class Vectors:
         """The length of each vector."""
         return self.encoder.dimensions
 
+    def localize(self, rows: DataFrame) -> tuple[DataFrame, "Vectors"]:
+        """See :meth:`Encoder.localize`. Operators call this before they arrange their rows."""
+        rows, column, encoder = self.encoder.localize(rows, self.column)
+        return rows, Vectors(column, encoder, self.weight)
+
     def along_with(self, columns: Sequence[str]) -> list[str]:
         """``columns`` and those that the vectors need, each named once."""
         return list(dict.fromkeys(filter(None, [*columns, self.column, self.weight])))

@@ -46,6 +46,7 @@ def stationary_scores(
             (2 - F.col("mean_distance")).alias("degree"),
         )
     )
+    rows, vectors = vectors.localize(rows)
     hot = HotGroups.find(rows, keys, settings.IN_MEMORY_ROWS)
     solutions = _solve(_gram_matrices(rows, vectors, hot), keys, damping)
     keep = [*keys, *columns, "share", "offset"]

@@ -90,6 +90,7 @@ def pairwise_distances(
     def between_blocks(a: VectorBatch, b: VectorBatch) -> Iterator[pa.RecordBatch]:
         return pair_rows(a, b, np.arange(len(a))[None], np.arange(len(b))[None])
 
+    items, vectors = vectors.localize(items)
     types = dict(items.dtypes)
     side_fields = (f"`{name}_{side}` {types[name]}" for side in "ab" for name in keep)
     schema = schema_of(items, keys, *side_fields, "distance double")

@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 
 from starsift.functions.text import trimmed_sentences
 from starsift.functions.vectors import rounded
-from starsift.models.word2vec import average_word_vectors
 from starsift.operators.centrality import mean_distances
 from starsift.operators.encoding import Encoder, StoredVectors, Vectors
 from starsift.operators.random_walk import stationary_scores
 from starsift.operators.ranking import Order, first_per_group, number_rows, top_k_per_group
 from starsift.operators.tiles import pairwise_distances
-from starsift.plans.embeddings import TRAINED_DIMENSIONS
+from starsift.plans.cleaning import long_reviews
+from starsift.plans.embeddings import TRAINED_DIMENSIONS, average_word_vectors
 from starsift.plans.selection import CLASS_KEYS
+from starsift.plans.statistics import reviews_per_key
 from starsift.plans.texts import class_sentences, class_texts, review_sentence_weights
 from starsift.sources.scratch import materialize
 
@@ -65,6 +66,19 @@ def central_reviews(reviews: DataFrame, encoder: Encoder, k: int = 10) -> DataFr
     )
 
 
+def central_clean_reviews(
+    reviews: DataFrame, encoder: Encoder, k: int = 10, min_reviews: int = 2, min_sentences: int = 2
+) -> DataFrame:
+    """:func:`central_reviews` of the cleaned reviews.
+
+    The rule on products drops whole classes, so it is applied to the few rows of the result and
+    the bodies are not shuffled for it.
+    """
+    popular = reviews_per_key(reviews, "product_id").where(F.col("n_reviews") >= min_reviews)
+    central = central_reviews(long_reviews(reviews, min_sentences), encoder, k)
+    return central.join(popular, "product_id", "left_semi")
+
+
 def score_sentences(
     sentences: DataFrame, vectors: Vectors, keep: Sequence[str] = ("sentence", "weight")
 ) -> DataFrame:

@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.models.encoders import WordAverageEncoder
+from starsift.models.encoders import word_encoder
+from starsift.operators.encoding import Encoder
 from starsift.sources.lines import write_lines
 from starsift.sources.scratch import scratch_path
 from starsift.sources.tables import read_table, table_path
@@ -31,9 +32,9 @@ def photo_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "photo_lines")
 
 
-def encoder(spark: SparkSession, data_dir: str) -> WordAverageEncoder:
+def encoder(spark: SparkSession, data_dir: str) -> Encoder:
     """The text model that comes with the data."""
-    return WordAverageEncoder(read_table(spark, data_dir, "encoder_weights"))
+    return word_encoder(read_table(spark, data_dir, "encoder_weights"))
 
 
 def text_files(spark: SparkSession, data_dir: str, table: str) -> str:

@@ -8,7 +8,7 @@ from starsift.functions.text import trimmed_sentences
 from starsift.jobs import reports
 from starsift.jobs.incremental import MedoidStore
 from starsift.models.encoders import KeyedEncoder
-from starsift.plans import cleaning, embeddings, representatives, texts
+from starsift.plans import embeddings, representatives, texts
 from starsift.plans.selection import top_product_reviews
 from starsift.queries import inputs
 from starsift.sources.scratch import scratch_path
@@ -22,8 +22,8 @@ def representative_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def representative_reviews_all_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most central cleaned reviews of every class in the catalog."""
-    cleaned = cleaning.clean_reviews(inputs.reviews(spark, data_dir))
-    return representatives.central_reviews(cleaned, inputs.encoder(spark, data_dir))
+    reviews, encoder = inputs.reviews(spark, data_dir), inputs.encoder(spark, data_dir)
+    return representatives.central_clean_reviews(reviews, encoder)
 
 
 def representative_sentences(spark: SparkSession, data_dir: str) -> DataFrame:

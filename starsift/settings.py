@@ -1,4 +1,4 @@
-"""Size limits that choose between execution strategies, read from the Spark session."""
+"""Settings read from the Spark session, mostly size limits that choose between strategies."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -31,12 +31,23 @@ TILE_ROWS = Limit("spark.starsift.tileRows", 1_000)
 # The most hot keys that are broadcast, at 12 bytes each. A longer list is joined by shuffle.
 BROADCAST_KEYS = Limit("spark.starsift.broadcastKeys", 1_000_000)
 
-# The most tokens in a model that every task holds in memory.
-MODEL_TOKENS = Limit("spark.starsift.modelTokens", 100_000)
+# The most bytes of a word model that every task holds in memory. A larger one is joined.
+MODEL_BYTES = Limit("spark.starsift.modelBytes", 256 << 20)
+
+# Tokens in one block of a model in training. A task holds two blocks at a time.
+BLOCK_TOKENS = Limit("spark.starsift.blockTokens", 50_000)
 
 # The most bytes of a lookup table that are broadcast at once.
 BROADCAST_BYTES = Limit("spark.starsift.broadcastBytes", 32 << 20)
 
+# The character that opens a quoted field in a dump. The empty string turns quoting off.
+DUMP_QUOTE = "spark.starsift.dumpQuote"
+
+
+def dump_quote(spark: SparkSession) -> str:
+    """The quote character in force for a session."""
+    return spark.conf.get(DUMP_QUOTE, '"')
+
 
 @contextmanager
 def overridden(spark: SparkSession, key: str, value: str) -> Iterator[None]:

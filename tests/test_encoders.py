@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers, processors
 
 from starsift import settings
-from starsift.models.encoders import HashingEncoder, KeyedEncoder
+from starsift.models.encoders import HashingEncoder, JoinedWordEncoder, KeyedEncoder, word_encoder
 from starsift.models.neural import ModelEncoder, WindowedModel
 from starsift.plans import embeddings, representatives
-from starsift.queries import inputs
-from starsift.queries.models import encode_reviews
+from starsift.queries import inputs, models_sql, representatives_sql, streams_sql
+from starsift.queries.models import encode_reviews, text_pair_similarity
+from starsift.queries.representatives import representative_reviews
+from starsift.queries.streams import stream_review_scoring
 from tests import brute_force as brute
-from tests.compare import assert_rows
+from tests.compare import assert_matches_sql, assert_rows
 
 
 def _hash(text: str) -> int:
@@ -43,10 +45,31 @@ def test_the_end_of_a_very_long_text_counts(spark, odd_dir):
     assert np.allclose(vector, brute.text_model(odd_dir)["great"])
 
 
-def test_an_oversized_model_is_not_broadcast(spark, odd_dir, set_limit):
-    set_limit(settings.MODEL_TOKENS, 3)
-    with pytest.raises(ValueError, match="over 3 tokens"):
-        inputs.encoder(spark, odd_dir)
+@pytest.mark.parametrize("model_bytes", [settings.MODEL_BYTES.default, 1 << 20])
+def test_a_large_model_encodes_and_is_broadcast_only_if_it_fits(spark, set_limit, model_bytes):
+    set_limit(settings.MODEL_BYTES, model_bytes)
+    word = F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij").alias("word")
+    vector = F.array("id", F.lit(1)).cast("array<float>").alias("vector")
+    encoder = word_encoder(spark.range(200_000).select(word, vector))
+    assert isinstance(encoder, JoinedWordEncoder) == (model_bytes == 1 << 20)
+    bodies = ["B zzz bjjjjj", "zzz", None]
+    reviews = spark.createDataFrame(enumerate(bodies), ["review_id", "review_body"])
+    expected = [(0, 3, 2, [100_000.0, 1.0]), (1, 1, 0, None), (2, 0, 0, None)]
+    assert_rows(embeddings.encode_reviews(reviews, encoder), expected)
+
+
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (text_pair_similarity, models_sql.TEXT_PAIR_SIMILARITY),
+        (representative_reviews, representatives_sql.REPRESENTATIVE_REVIEWS),
+        (stream_review_scoring, streams_sql.STREAM_REVIEW_SCORING),
+    ],
+    ids=["pairs", "report", "stream"],
+)
+def test_a_joined_model_gives_the_same_results(spark, odd_dir, set_limit, query, sql):
+    set_limit(settings.MODEL_BYTES, 1)
+    assert_matches_sql(query(spark, odd_dir), sql, odd_dir)
 
 
 def test_hashed_and_keyed_vectors_follow_their_definitions():
