@@ -13,6 +13,7 @@ from starsift.functions.ratings import POSITIVE
 from starsift.operators.histograms import cumulative_histogram
 
 _SCORE_BINS = 100_000
+_UNLIMITED = 2**31 - 1
 
 
 @dataclass(frozen=True)
@@ -27,9 +28,12 @@ class PolarityModel:
         examples: DataFrame,
         n_features: int = 1 << 16,
         regularization: float = 0.01,
-        max_iterations: int = 10,
+        tolerance: float = 1e-6,
     ) -> "PolarityModel":
-        """Fit to rows with a ``text`` and a ``label`` that is 'positive' or 'negative'."""
+        """Fit to rows with a ``text`` and a ``label`` that is 'positive' or 'negative'.
+
+        The fit runs until the loss has converged within ``tolerance``.
+        """
         targets = examples.select("text", (F.col("label") == POSITIVE).cast("double").alias("y"))
         # Laplace smoothing of the intercept, which also keeps the fit defined if a class is absent.
         prior = examples.sparkSession.range(2, numPartitions=1).select(
@@ -47,7 +51,8 @@ class PolarityModel:
                 probabilityCol="_probability",
                 regParam=regularization,
                 standardization=False,
-                maxIter=max_iterations,
+                maxIter=_UNLIMITED,
+                tol=tolerance,
             ),
         ]
         return cls(Pipeline(stages=steps).fit(targets.unionByName(prior)))

@@ -7,12 +7,16 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from starsift import settings
 from starsift.jobs import models as jobs
 from starsift.models.polarity import PolarityModel, area_under_roc
-from starsift.models.word2vec import average_word_vectors, train_token_vectors
-from starsift.queries import models, representatives
+from starsift.models.word2vec import train_token_vectors
+from starsift.plans import texts
+from starsift.plans.embeddings import average_word_vectors
+from starsift.queries import inputs, models, representatives
+from starsift.sources.scratch import materialize
 from starsift.sources.tables import table_path
 from tests import brute_force as brute
 from tests.compare import assert_rows
@@ -24,9 +28,7 @@ def _checked_vectors(rows) -> np.ndarray:
     return vectors
 
 
-@pytest.mark.parametrize("model_tokens", [settings.MODEL_TOKENS.default, 5])
-def test_every_sentence_gets_its_own_near_random_vector(spark, sample_dir, set_limit, model_tokens):
-    set_limit(settings.MODEL_TOKENS, model_tokens)
+def test_every_sentence_gets_its_own_near_random_vector(spark, sample_dir):
     rows = models.train_sentence_vectors(spark, sample_dir).collect()
     weights = brute.sentence_weights(brute.top_product_reviews(sample_dir), brute.raw_sentences)
     assert sorted(row[:3] for row in rows) == sorted((*key, n) for key, n in weights.items())
@@ -79,20 +81,33 @@ def test_word_vectors_cover_all_words_and_reflect_context(spark, data_root):
     assert similarity[related].mean() >= similarity[~related].mean() + 0.03
 
 
-def test_tokens_beyond_the_model_are_placed_by_their_context(spark, set_limit):
-    set_limit(settings.MODEL_TOKENS, 6)
-    topics = {"a": ["drum", "bass", "beat"], "b": ["parcel", "seller", "late"]}
-    documents = [([*words, f"{name}{i}"],) for name, words in topics.items() for i in range(200)]
-    trained = train_token_vectors(spark.createDataFrame([*documents, (["alone"],)], ["tokens"]))
-    rows = trained.collect()
-    unit = dict(zip((row.token for row in rows), brute.units(_checked_vectors(rows))))
-    assert len(rows) == len(unit) == 407
-    assert unit["a1"] @ unit["a2"] > unit["a1"] @ unit["b1"] + 0.1
+def test_words_used_once_learn_their_context_in_a_large_vocabulary(spark, set_limit):
+    set_limit(settings.BLOCK_TOKENS, 15_000)
+    n = F.col("id")
+    topical = [F.concat(n % 2, F.lit("-"), F.pmod(F.xxhash64(n, F.lit(at)), 40)) for at in range(5)]
+    # Each number is used once: the first 4,000 among words of one of two topics, the rest in twos.
+    company = F.when(n < 4_000, F.array(*topical)).otherwise(F.array((-n).cast("string")))
+    documents = spark.range(53_000).select(F.array_append(company, n.cast("string")).alias("tokens"))
+    trained = train_token_vectors(documents, 16).toArrow().to_pydict()
+    unit = dict(zip(trained["token"], brute.units(trained["vector"])))
+    assert len(trained["token"]) == len(unit) == 102_080
+    rare = np.array([unit[str(number)] for number in range(4_000)])
+    topics = [np.mean([unit[f"{topic}-{at}"] for at in range(40)], axis=0) for topic in (0, 1)]
+    nearest = (rare @ brute.units(topics).T).argmax(axis=1)
+    assert (nearest == np.arange(4_000) % 2).mean() > 0.9
+
+
+def test_training_respects_the_minimum_count_and_keeps_lone_tokens(spark):
+    documents = [["a", "b", "rare"], ["b", "a"], ["alone"], ["alone"], [], None]
+    table = spark.createDataFrame([(tokens,) for tokens in documents], "tokens array<string>")
+    rows = train_token_vectors(table, min_count=2).collect()
+    assert sorted(row[:2] for row in rows) == [("a", 2), ("alone", 2), ("b", 2)]
+    _checked_vectors(rows)
 
 
-@pytest.mark.parametrize("model_tokens", [2, 1], ids=["broadcast", "join"])
-def test_word_vectors_are_averaged(spark, tight_limits, set_limit, model_tokens):
-    set_limit(settings.MODEL_TOKENS, model_tokens)
+@pytest.mark.parametrize("model_bytes", [100, 1], ids=["broadcast", "join"])
+def test_word_vectors_are_averaged(spark, tight_limits, set_limit, model_bytes):
+    set_limit(settings.MODEL_BYTES, model_bytes)
     vectors = [("a", [1.0, 0.0]), ("b", [0.0, 4.0])]
     words = spark.createDataFrame(vectors, "word string, vector array<float>")
     texts = spark.createDataFrame(["B a, A a", "a zzz", "42", None, *"b" * 20], "string").toDF("t")
@@ -150,6 +165,13 @@ def test_polarity_model_generalises_and_can_be_loaded(spark, data_root, tmp_path
     assert_rows(classified.select("review_id", "p_positive", "polarity"), undecided)
 
 
+def test_the_classifier_runs_until_it_has_converged(spark, sample_dir):
+    examples = texts.labelled_texts(inputs.reviews(spark, sample_dir)).dropna(subset="label")
+    model = PolarityModel.train(materialize(examples.coalesce(1)), n_features=1 << 10)
+    losses = model.stages.stages[-1].summary.objectiveHistory
+    assert len(losses) > 12 and losses[-2] - losses[-1] < 1e-6 < losses[10] - losses[-1]
+
+
 def test_held_out_labels_do_not_reach_the_model(spark, tmp_path):
     texts = [f"secret {i}" for i in range(200)]
     held_out = [text for text in texts if hashlib.md5(text.encode()).hexdigest()[0] in "012"]
