@@ -2,8 +2,8 @@
 
 A random share of the rows become *leaders*. Each row is filed under its nearest leader and
 searches the rows filed under its few nearest ones (Chierichetti et al., 2007). Finding those
-leaders is the same problem on a far smaller table, so the search recurses until a table is small
-enough to broadcast. The work grows as n log n, and nothing that is broadcast grows at all.
+leaders is the same problem on a far smaller table, so the search recurses until the leaders are
+few enough to broadcast. The work grows as n log n, and nothing that is broadcast grows.
 
 How many leaders to visit is measured, not guessed. The exact neighbours of a fixed-size sample are
 found in one pass, and every row visits as many leaders as that sample needed for the wanted recall.
@@ -17,7 +17,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift import settings
 from starsift.functions.vectors import SCORE_DECIMALS
 from starsift.operators.arrays import to_matrix
 from starsift.operators.batches import VectorBatch, map_vectors, schema_of, unit_vectors
@@ -29,6 +28,7 @@ from starsift.sources.scratch import materialize
 
 _SAMPLE_ROWS = 256
 _FIRST_DEPTH = 8
+_TOP_LEADERS = 1_024
 
 
 def nearest_neighbours(
@@ -64,14 +64,17 @@ class _Search:
     recall: float
     rows_per_leader: int
 
+    def nearest_leaders(self, leaders: DataFrame, n_leaders: int, k: int) -> DataFrame:
+        """Like :meth:`nearest`; the top level of leaders is compared with every row."""
+        if n_leaders > _TOP_LEADERS:
+            return self.nearest(leaders, k)
+        few = unit_vectors(self.rows.join(leaders, "id", "left_semi"), self.vectors, ["id"])
+        return self._exact(self.rows, few.toArrow(), k, few_are_searching=False)
+
     def nearest(self, ids: DataFrame, k: int) -> DataFrame:
         """Each row's ``k`` nearest among ``ids``: ``id``, ``found``, ``distance`` and ``rank``."""
         n_targets, first_id = ids.agg(F.count("*"), F.min("id")).first()
         targets = self.rows.join(ids, "id", "left_semi")
-        if n_targets <= settings.TILE_ROWS.of(ids.sparkSession):
-            few = unit_vectors(targets, self.vectors, ["id"]).toArrow()
-            return self._exact(self.rows, few, k, few_are_searching=False)
-
         drawn = F.pmod(F.xxhash64("id", F.lit(n_targets)), F.lit(self.rows_per_leader)) == 0
         leaders = ids.where(drawn | (F.col("id") == first_id))
         visits = self._visits(leaders, self._exact(targets, self.sample, k, few_are_searching=True))
@@ -89,12 +92,12 @@ class _Search:
         truth = materialize(truth.select("id", "found"))
         n_leaders, depth = leaders.count(), _FIRST_DEPTH
         while True:
-            near = self.nearest(leaders, depth)
+            near = self.nearest_leaders(leaders, n_leaders, depth)
             visits = materialize(near.select("id", F.col("found").alias("leader"), "rank"))
             homes = visits.where(F.col("rank") == 1).select(F.col("id").alias("found"), "leader")
             met = truth.join(homes, "found").join(visits, ["id", "leader"], "left")
             needed = F.percentile_approx(F.coalesce("rank", F.lit(depth + 1)), self.recall)
-            n_visits = met.agg(needed).first()[0]
+            n_visits = met.agg(needed).first()[0] or 1
             if n_visits <= depth or depth >= n_leaders:
                 return visits.where(F.col("rank") <= n_visits)
             depth *= 4

@@ -1,28 +1,36 @@
 """Approximate most similar items, by the cosine of sparse vectors with positive values.
 
-Joining items on shared features is quadratic in a popular feature. Instead, each feature's items
-are ordered by how much of their unit vector the feature makes up (impact order; Anh and Moffat,
-2006). An item has a budget of candidates, splits it over its features in proportion to their
-squared weights, and reads that far down each list. Candidates are then scored on their full
-vectors.
-
-The budget is measured, not fixed: it is what a sample of items needs in order to meet the wanted
-share of its exact best matches.
+Joining items on shared features is quadratic in a popular feature. Instead the search goes in
+passes, each of which gives an item a constant number of candidates and scores them in full:
+
+* its neighbours' neighbours, by the best matches so far (Dong, Charikar and Li, 2011);
+* the items next to it when all are sorted by a signature of randomly drawn features, which needs
+  no special care for a popular signature or for identical items;
+* at first, the items that its main features weigh most in (impact order; Anh and Moffat, 2006).
+
+Passes go on until a sample of items has met the wanted share of its exact best matches. Whenever
+one brings little, the next reads further in impact order, which in the end reaches every match.
 """
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from itertools import count
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.vectors import rounded
 from starsift.operators.ranking import number_rows, top_k_per_group
-from starsift.operators.skew import HotGroups, salted_join, shuffle_partitions
-from starsift.sources.scratch import materialize
+from starsift.operators.skew import HotGroups, fits_broadcast, salted_join, shuffle_partitions
+from starsift.sources.scratch import Rolling, materialize
 
-# The sample is broadcast, so both the number of its items and their features are bounded.
 _SAMPLE_ITEMS = 256
-_SAMPLE_ITEM_FEATURES = 4_096
+_FIRST_DEPTH = 16
+_SIGNATURES_PER_PASS = 2
+_SIGNATURE_FEATURES = 3
+_ROW_BYTES = 64
 
-_MIN_BUDGET = 32.0
+# The share of the missing matches that a pass must find to count as progress.
+_MIN_GAIN = 0.2
 
 
 def similar_items(
@@ -32,29 +40,56 @@ def similar_items(
 
     Returns ``item``, ``rank``, ``other`` and their true, rounded ``similarity``.
     """
-    entries = materialize(entries)
-    items = materialize(
-        entries.groupBy("item").agg(
-            F.sqrt(F.sum(F.pow("value", 2))).alias("norm"), F.count("*").alias("length")
-        )
+    compared = compare_candidates(entries, k, min_similarity, recall)
+    return _best(_both_ways(compared), k, min_similarity).select(
+        F.col("item.name").alias("item"), "rank", F.col("other.name").alias("other"), "similarity"
     )
-    weighted = salted_join(entries, items, ["item"]).select(
-        "item", "length", "feature", (F.col("value") / F.col("norm")).alias("weight")
-    )
-    postings = materialize(number_rows(weighted, ["feature"], [F.desc("weight"), "item"]))
 
-    eligible = items.where(F.col("length") <= _SAMPLE_ITEM_FEATURES).select("item")
-    sample = eligible.orderBy(F.xxhash64("item"), "item").limit(_SAMPLE_ITEMS)
-    needed = _best(_exact_matches(postings, sample), k, min_similarity)
-    budget = needed.agg(F.percentile_approx("budget", recall)).first()[0] or 0.0
 
-    scored = _score(materialize(_candidates(postings, max(budget, _MIN_BUDGET))), postings)
-    both_ways = F.array(
-        F.struct(F.col("short").alias("item"), F.col("long").alias("other")),
-        F.struct(F.col("long").alias("item"), F.col("short").alias("other")),
+def compare_candidates(
+    entries: DataFrame, k: int, min_similarity: float, recall: float = 0.9
+) -> DataFrame:
+    """Every pair that the search scores: the ``short`` and ``long`` item and their ``similarity``.
+
+    An item is a struct of its ``name`` and its ``length`` in features.
+    """
+    postings = _postings(entries)
+    ideal = _best(_exact_matches(postings), k, min_similarity).groupBy("item")
+    ideal = materialize(ideal.agg(F.min("similarity").alias("bar"), F.count("*").alias("n_ideal")))
+    n_ideal = n_missing = ideal.agg(F.sum("n_ideal")).first()[0] or 0
+
+    pairs, graph, scored = Rolling(), Rolling(), []
+    depth, best = _FIRST_DEPTH, None
+    sources = [_by_impact(postings, depth)]
+    for draw in count(step=_SIGNATURES_PER_PASS):
+        fresh = _as_pairs(reduce(DataFrame.union, [*sources, _by_signature(postings, draw)]))
+        if scored:
+            fresh = fresh.join(reduce(DataFrame.union, scored), ["short", "long"], "left_anti")
+        scored.append(materialize(_score(pairs.replace(fresh), postings)))
+        known = _both_ways(scored[-1]) if best is None else best.union(_both_ways(scored[-1]))
+        best = graph.replace(_best(known, k + 1, 0).drop("rank"))
+
+        n_before, n_missing = n_missing, n_ideal - _n_met(best, ideal)
+        if n_missing <= (1 - recall) * n_ideal:
+            return reduce(DataFrame.union, scored)
+        sources = [_by_neighbours(best)]
+        if n_missing > (1 - _MIN_GAIN) * n_before:
+            depth *= 2
+            sources.append(_by_impact(postings, depth))
+
+
+def _postings(entries: DataFrame) -> DataFrame:
+    """Each unit vector's ``weight`` per feature, and its ``position`` among the feature's items."""
+    entries = materialize(entries)
+    items = entries.groupBy("item").agg(
+        F.sqrt(F.sum(F.pow("value", 2))).alias("norm"), F.count("*").alias("length")
+    )
+    weighted = salted_join(entries, items, ["item"]).select(
+        F.struct(F.col("item").alias("name"), "length").alias("item"),
+        "feature",
+        (F.col("value") / F.col("norm")).alias("weight"),
     )
-    matches = _best(scored.select(F.inline(both_ways), "similarity"), k, min_similarity)
-    return matches.select("item", "rank", "other", "similarity")
+    return materialize(number_rows(weighted, ["feature"], [F.desc("weight"), "item"]))
 
 
 def _best(matches: DataFrame, k: int, min_similarity: float) -> DataFrame:
@@ -62,45 +97,81 @@ def _best(matches: DataFrame, k: int, min_similarity: float) -> DataFrame:
     return top_k_per_group(close, ["item"], [F.desc("similarity"), "other"], k)
 
 
-def _exact_matches(postings: DataFrame, sample: DataFrame) -> DataFrame:
-    """Every match of the sampled items, with the least ``budget`` that would find it."""
-    sampled = postings.join(F.broadcast(sample), "item").select("feature", "item", "weight")
-    own = F.broadcast(sampled)
-    others = postings.select(
-        "feature", "position", F.col("item").alias("other"), F.col("weight").alias("other_weight")
+def _both_ways(scored: DataFrame) -> DataFrame:
+    directions = F.array(
+        F.struct(F.col("short").alias("item"), F.col("long").alias("other")),
+        F.struct(F.col("long").alias("item"), F.col("short").alias("other")),
     )
-    return (
-        others.join(own, "feature", "left_semi")
+    return scored.select(F.inline(directions), "similarity")
+
+
+def _exact_matches(postings: DataFrame) -> DataFrame:
+    """Every match of a sample of the items, however many features they have."""
+    names = postings.select("item").distinct()
+    sample = names.orderBy(F.xxhash64("item"), "item").limit(_SAMPLE_ITEMS)
+    own = materialize(postings.select("item", "feature", "weight").join(F.broadcast(sample), "item"))
+    others = postings.select("item", "feature", "weight").toDF("other", "feature", "other_weight")
+    if fits_broadcast(own, _ROW_BYTES + F.octet_length(F.to_json(F.struct("*")))):
+        relevant = others.join(F.broadcast(own), "feature", "left_semi")
         # Partitioned by item before the rows multiply, their sums need no further shuffle.
-        .repartition(shuffle_partitions(others), "other")
-        .join(own, "feature")
-        .where(F.col("item") != F.col("other"))
-        .groupBy("item", "other")
-        .agg(
-            F.sum(F.col("weight") * F.col("other_weight")).alias("similarity"),
-            F.min((F.col("position") + 1) / F.pow("weight", 2)).alias("budget"),
-        )
+        placed = relevant.repartition(shuffle_partitions(others), "other")
+        terms = placed.join(F.broadcast(own), "feature")
+    else:
+        terms = salted_join(others, own.hint("merge"), ["feature"])
+    similarity = rounded(F.sum(F.col("weight") * F.col("other_weight"))).alias("similarity")
+    return terms.where(F.col("item") != F.col("other")).groupBy("item", "other").agg(similarity)
+
+
+def _n_met(best: DataFrame, ideal: DataFrame) -> int:
+    """How many of the sample's ideal entries have been found, or others as similar."""
+    hits = best.join(F.broadcast(ideal), "item").where(F.col("similarity") > F.col("bar") - 1e-8)
+    per_item = hits.groupBy("item", "n_ideal").count()
+    return per_item.agg(F.sum(F.least("count", "n_ideal"))).first()[0] or 0
+
+
+def _by_impact(postings: DataFrame, depth: int) -> DataFrame:
+    """Split ``depth`` over an item's features by squared weight, and read that far in each list."""
+    reach = F.least(F.floor(depth * F.pow("weight", 2) + 1e-6), F.col("group_size"))
+    positions = F.explode(F.sequence(F.lit(0), reach - 1)).alias("position")
+    reads = postings.where(reach > 0).select("item", "feature", positions)
+    heads = postings.where(F.col("position") < depth)
+    found = heads.select(F.col("item").alias("other"), "feature", "position")
+    return salted_join(reads, found, ["feature", "position"]).select("item", "other")
+
+
+def _by_signature(postings: DataFrame, first_draw: int) -> DataFrame:
+    """Pair the items that are adjacent by signature. Sorted ranges split a popular one."""
+
+    def drawn(place: int) -> Column:
+        """A feature, with the chance of its squared weight; similar items tend to draw the same."""
+        chance = F.shiftrightunsigned(F.xxhash64("feature", "draw", F.lit(place)), 11) / 2.0**53
+        return F.min_by(F.xxhash64("feature"), -F.log1p(-chance) / F.pow("weight", 2))
+
+    draws = F.explode(F.sequence(F.lit(first_draw), F.lit(first_draw + _SIGNATURES_PER_PASS - 1)))
+    signature = F.array(*map(drawn, range(_SIGNATURE_FEATURES)), F.xxhash64("item", "draw"))
+    bucket = Window.partitionBy("slice", "draw", F.col("signature")[0]).orderBy("signature")
+    return (
+        postings.withColumn("draw", draws)
+        .groupBy("item", "draw")
+        .agg(signature.alias("signature"))
+        .repartitionByRange("draw", "signature")
+        .withColumn("slice", F.spark_partition_id())
+        .select("item", F.lag("item").over(bucket).alias("other"))
     )
 
 
-def _candidates(postings: DataFrame, budget: float) -> DataFrame:
+def _by_neighbours(best: DataFrame) -> DataFrame:
+    links = best.select("item", "other")
+    paths = salted_join(links.toDF("item", "via"), links.toDF("via", "other"), ["via"])
+    return paths.select("item", "other")
+
+
+def _as_pairs(candidates: DataFrame) -> DataFrame:
     """Distinct pairs, as the item with fewer features, ``short``, and the other, ``long``."""
-    depth = F.least(F.floor(budget * F.pow("weight", 2) + 1e-6), F.col("group_size"))
-    reads = postings.where(depth > 0).select(
-        F.struct("length", "item").alias("reader"),
-        "feature",
-        F.explode(F.sequence(F.lit(0), depth - 1)).alias("position"),
-    )
-    heads = postings.where(F.col("position") <= budget).select(
-        "feature", "position", F.struct("length", "item").alias("found")
-    )
+    ends = [F.struct(f"{end}.length", F.col(end).alias("end")) for end in ("item", "other")]
     return (
-        salted_join(reads, heads, ["feature", "position"])
-        .where(F.col("reader") != F.col("found"))
-        .select(
-            F.least("reader", "found")["item"].alias("short"),
-            F.greatest("reader", "found")["item"].alias("long"),
-        )
+        candidates.where(F.col("item") != F.col("other"))
+        .select(F.least(*ends)["end"].alias("short"), F.greatest(*ends)["end"].alias("long"))
         .distinct()
     )
 
@@ -112,7 +183,7 @@ def _score(pairs: DataFrame, postings: DataFrame) -> DataFrame:
         return postings.select("item", "feature", "weight").toDF(name, "feature", f"{name}_weight")
 
     features = salted_join(pairs, side("short"), ["short"])
-    shared = HotGroups.find(pairs, ["long"]).join(features, side("long"), also_on=["feature"])
-    return shared.groupBy("short", "long").agg(
-        rounded(F.sum(F.col("short_weight") * F.col("long_weight"))).alias("similarity")
-    )
+    hubs = HotGroups.find(pairs, ["long"])
+    terms = hubs.join(features, side("long"), "left", also_on=["feature"])
+    product = F.col("short_weight") * F.coalesce("long_weight", F.lit(0.0))
+    return terms.groupBy("short", "long").agg(rounded(F.sum(product)).alias("similarity"))

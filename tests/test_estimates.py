@@ -6,9 +6,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from starsift import settings
+from starsift.operators.sparse_neighbours import compare_candidates, similar_items
 from starsift.plans import estimates
 from starsift.queries import classes, statistics, tags, texts
 from tests import brute_force as brute
+from tests.compare import assert_rows
 
 
 @pytest.fixture(params=["sample", "odd"])
@@ -108,6 +111,13 @@ def test_similar_reviews_have_true_distances_and_high_recall(spark, data_dir):
     assert hits >= 0.85 * 10 * len(rows)
 
 
+def test_the_size_of_tiles_changes_no_neighbour(spark, data_root, set_limit):
+    data_dir = str(data_root / "sf0.01")
+    in_one_tile = classes.approx_similar_reviews(spark, data_dir).collect()
+    set_limit(settings.TILE_ROWS, 40)
+    assert_rows(classes.approx_similar_reviews(spark, data_dir), in_one_tile)
+
+
 def test_similar_products_are_those_with_the_nearest_centres(spark, data_dir):
     rows = classes.approx_similar_products(spark, data_dir).collect()
     products = brute.group_by(brute.usable_vectors(data_dir), lambda row: row["product_id"])
@@ -146,3 +156,23 @@ def test_similar_owners_have_true_similarities_and_high_recall(spark, data_dir):
         hits += sum(row.similarity >= ideal[0] for row in listed)
         wanted += len(ideal)
     assert wanted > 100 and hits >= 0.85 * wanted
+
+
+def test_candidates_per_item_stay_level_as_the_table_grows(spark):
+    def per_item(n_items: int) -> float:
+        """Everyone uses a few popular features, and those of a circle of twenty items."""
+        item, draw = F.floor(F.col("id") / 12), F.xxhash64("id")
+        circle = F.when(F.col("id") % 3 == 0, -1).otherwise(F.floor(item / 20))
+        feature = 10 * circle + F.pmod(draw, 10)
+        uses = spark.range(12 * n_items).groupBy(item.alias("item"), feature.alias("feature"))
+        return compare_candidates(uses.agg(F.count("*").alias("value")), 5, 0.3).count() / n_items
+
+    assert per_item(6_000) < 1.5 * per_item(600)
+
+
+def test_items_with_very_many_features_are_sampled_and_matched(spark, set_limit):
+    set_limit(settings.BROADCAST_BYTES, 1)
+    item = F.floor(F.col("id") / 5_000).alias("item")
+    feature = (F.col("id") % 5_000 + F.floor(item / 2) * 5_000).alias("feature")
+    entries = spark.range(20_000).select(item, feature, F.lit(1).alias("value"))
+    assert_rows(similar_items(entries, 5, 0.3), [(i, 1, i ^ 1, 1.0) for i in range(4)])
