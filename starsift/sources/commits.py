@@ -3,6 +3,9 @@
 A commit is one partition folder, ``commit=<sequence>_<label>``, published atomically. A label is
 committed at most once, so a repeated delivery or micro-batch changes nothing. Nothing is
 rewritten in place, and writing costs only as much as the change. A table has a single writer.
+
+Files are sorted by key, and a snapshot cuts the table into ranges of keys. A lookup hands its keys
+to the Parquet reader, which skips the files and pages that cannot hold them.
 """
 
 import re
@@ -11,18 +14,24 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starsift.operators.skew import broadcast_if_small
 from starsift.sources import files
+from starsift.sources.scratch import cached
 
 _FOLDER = re.compile(r"commit=([0-9]+_[\w-]+)")
 _SNAPSHOT = "snapshot-"
 
+# The most values that a lookup lists for the reader. For more, it gives their range.
+_LISTED_KEYS = 1_000
+
 
 class AppendTable:
-    """A table whose rows are those of all its commits."""
+    """A table whose rows are those of all its commits since the last snapshot."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ()):
         self.spark = spark
         self.path = path
+        self.keys = list(keys)
 
     def labels(self) -> list[str]:
         """The labels committed so far, oldest first."""
@@ -39,7 +48,20 @@ class AppendTable:
 
     def read(self) -> DataFrame:
         """The table as it is now."""
-        return self._scan(self._commits()).drop("commit")
+        return self._scan(_from_last_snapshot(self._commits())).drop("commit")
+
+    def n_live_commits(self) -> int:
+        """How many commits a read has to open."""
+        return len(_from_last_snapshot(self._commits()))
+
+    def compact(self, remaining: DataFrame | None = None) -> None:
+        """Commit a snapshot of the table, or of its ``remaining`` rows, to replace all before it.
+
+        Those commits may then be expired, at the price that their labels could be used again.
+        """
+        rows = self.read() if remaining is None else remaining
+        ranges = rows.repartitionByRange(*self.keys) if self.keys else rows
+        self._publish(ranges, f"{_SNAPSHOT}{self._next_sequence()}")
 
     def read_commit(self, label: str) -> DataFrame:
         """The rows that one commit wrote."""
@@ -50,7 +72,8 @@ class AppendTable:
         return [match[1] for match in matches if match]
 
     def _publish(self, rows: DataFrame, label: str) -> None:
-        files.publish(rows, f"{self.path}/commit={self._next_sequence():09d}_{label}")
+        ordered = rows.sortWithinPartitions(*self.keys) if self.keys else rows
+        files.publish(ordered, f"{self.path}/commit={self._next_sequence():09d}_{label}")
 
     def _next_sequence(self) -> int:
         return max((int(commit.split("_")[0]) + 1 for commit in self._commits()), default=0)
@@ -66,14 +89,13 @@ class UpsertTable(AppendTable):
     """A table with one row per key: the one from the latest commit that holds the key."""
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_commits: int = 32):
-        super().__init__(spark, path)
-        self.keys = list(keys)
+        super().__init__(spark, path, keys)
         self.max_commits = max_commits
 
     def commit(self, rows: DataFrame, label: str) -> bool:
         """Upsert one row per key, and compact once a read would merge over ``max_commits``."""
         added = super().commit(rows, label)
-        if len(_from_last_snapshot(self._commits())) > self.max_commits:
+        if self.n_live_commits() > self.max_commits:
             self.compact()
         return added
 
@@ -98,35 +120,38 @@ class UpsertTable(AppendTable):
 
         ``combine`` gets both sets of rows in one table and must return one row per key.
         """
-        stored = self.read_before(label, matching=changes)
-        merged = changes if stored is None else combine(stored.unionByName(changes))
-        return self.commit(merged, label)
-
-    def compact(self) -> None:
-        """Commit a snapshot of the whole table, so that reads skip all earlier commits.
-
-        Those may then be expired, at the price that their labels could be committed again.
-        """
-        self._publish(self.read(), f"{_SNAPSHOT}{self._next_sequence()}")
-
-    def _publish(self, rows: DataFrame, label: str) -> None:
-        # Sorted files let a lookup by the leading key skip most of their pages.
-        super()._publish(rows.sortWithinPartitions(*self.keys), label)
+        if not self._commits() or label in self.labels():
+            return self.commit(changes, label)
+        with cached(changes):
+            stored = self.read_before(label, matching=changes)
+            return self.commit(combine(stored.unionByName(changes)), label)
 
     def _latest(self, commits: Sequence[str], matching: DataFrame | None = None) -> DataFrame:
         commits = _from_last_snapshot(commits)
         versions = self._scan(commits)
         columns = versions.drop("commit").columns
         if matching is not None:
-            # Joined as a struct, in which null equals null.
-            key = F.struct(*self.keys).alias("_key")
-            versions = versions.select("*", key).join(matching.select(key), "_key", "left_semi")
+            versions = look_up(versions, matching, self.keys)
         if len(commits) > 1:
             age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("commit")))
             versions = versions.withColumn("_age", age).where(F.col("_age") == 1)
         return versions.select(*columns)
 
 
+def look_up(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a table, sorted by ``keys``, whose keys are ``wanted``; null equals null."""
+    leading = F.col(keys[0])
+    values = [row[0] for row in wanted.select(leading).dropna().distinct().take(_LISTED_KEYS + 1)]
+    if len(values) <= _LISTED_KEYS:
+        near = leading.isin(values)
+    else:
+        near = leading.between(*wanted.agg(F.min(leading), F.max(leading)).first())
+    key = F.struct(*keys).alias("_key")
+    listed = broadcast_if_small(wanted.select(key), 64 + F.octet_length(F.to_json("_key")))
+    candidates = stored.where(near | leading.isNull()).select("*", key)
+    return candidates.join(listed, "_key", "left_semi").drop("_key")
+
+
 def _label(commit: str) -> str:
     return commit.split("_", 1)[1]
 

@@ -10,8 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from starsift import settings
 from starsift.sources.commits import UpsertTable
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 class StreamJob(ABC):
     """A stream whose checkpoint and tables lie in one ``output`` folder.
@@ -65,6 +69,12 @@ class RunningAggregate(StreamJob):
         super().__init__(spark, output)
         self.table = UpsertTable(spark, f"{output}/table", self.keys)
 
+    def start(self, arrivals: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Keys never expire, so the state goes to disk unless the session names its own store."""
+        provider = self.spark.conf.get(_STATE_STORE, None) or _STATE_ON_DISK
+        with settings.overridden(arrivals.sparkSession, _STATE_STORE, provider):
+            return super().start(arrivals, interval)
+
     def store(self, batch: DataFrame, label: str) -> None:
         if not self.table.commit(batch, label):
             # Spark saves an aggregation's state only when the batch is read to its end.

@@ -10,8 +10,7 @@ from starsift.operators.encoding import Encoder, Vectors
 from starsift.plans import classes
 from starsift.plans.selection import CLASS_KEYS
 from starsift.sources import files
-from starsift.sources.commits import AppendTable, UpsertTable
-from starsift.sources.scratch import cached
+from starsift.sources.commits import AppendTable, UpsertTable, look_up
 from starsift.streaming.base import StreamJob
 
 
@@ -25,8 +24,7 @@ class ClassCentresStream(StreamJob):
         self.sums = UpsertTable(spark, f"{output}/sums", CLASS_KEYS)
 
     def store(self, batch: DataFrame, label: str) -> None:
-        with cached(classes.class_sums(batch)) as sums:
-            self.sums.merge(sums, label, lambda rows: add_sums(rows, CLASS_KEYS))
+        self.sums.merge(classes.class_sums(batch), label, lambda rows: add_sums(rows, CLASS_KEYS))
 
     def result(self) -> DataFrame:
         return classes.centres_and_spreads(self.sums.read())
@@ -47,12 +45,14 @@ class ReviewScoringStream(StreamJob):
     def start(self, arrivals: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Store the classes of ``history`` first. A resumed job keeps those that it began with."""
         if not files.exists(self.spark, self.centres_path):
-            files.publish(classes.product_centres(self.history, self.vectors), self.centres_path)
+            centres = classes.product_centres(self.history, self.vectors)
+            files.publish(centres.sortWithinPartitions("product_id"), self.centres_path)
         return super().start(arrivals, interval)
 
     def store(self, batch: DataFrame, label: str) -> None:
         reviews = batch.where(F.col("product_id").isNotNull())
-        centres = self.spark.read.parquet(self.centres_path)
+        products = reviews.select("product_id").distinct()
+        centres = look_up(self.spark.read.parquet(self.centres_path), products, ["product_id"])
         scored = classes.distances_to_classes(
             reviews, centres, self.vectors, ["review_id", "product_id", "star_rating"]
         )

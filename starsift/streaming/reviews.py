@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starsift.operators.skew import HotGroups
 from starsift.plans import cleaning, statistics
-from starsift.sources.commits import AppendTable, UpsertTable
+from starsift.sources.commits import AppendTable, UpsertTable, look_up
 from starsift.sources.dumps import DUMP_COLUMNS
 from starsift.sources.scratch import cached
 from starsift.streaming.base import RunningAggregate, StreamJob
@@ -61,20 +61,26 @@ class LatestReviewsStream(StreamJob):
 class CleanReviewsStream(StreamJob):
     """Releases long enough reviews as soon as their product has ``min_reviews`` rows.
 
-    Until then they wait in ``held``. Working on whole micro-batches spreads a popular product over
-    many tasks, where per-key state would send all of its rows through one.
+    Until then they wait in ``held``, which is rewritten without the released rows whenever it has
+    over ``max_commits``. Working on whole micro-batches spreads a popular product over many tasks,
+    where per-key state would send all of its rows through one.
     """
 
     source_table = "reviews"
 
     def __init__(
-        self, spark: SparkSession, output: str, min_reviews: int = 2, min_sentences: int = 2
+        self,
+        spark: SparkSession,
+        output: str,
+        min_reviews: int = 2,
+        min_sentences: int = 2,
+        max_commits: int = 32,
     ):
         super().__init__(spark, output)
         self.min_reviews = min_reviews
         self.min_sentences = min_sentences
-        self.counts = UpsertTable(spark, f"{output}/counts", ["product_id"])
-        self.held = AppendTable(spark, f"{output}/held")
+        self.counts = UpsertTable(spark, f"{output}/counts", ["product_id"], max_commits)
+        self.held = AppendTable(spark, f"{output}/held", ["product_id"])
         self.cleaned = AppendTable(spark, f"{output}/cleaned")
 
     def store(self, batch: DataFrame, label: str) -> None:
@@ -91,9 +97,12 @@ class CleanReviewsStream(StreamJob):
 
             earlier = self.counts.read_before(label, matching=counts.where(~too_few))
             if earlier is not None:
-                waited = self.held.read().join(earlier.where(too_few), "product_id", "left_semi")
+                waited = look_up(self.held.read(), earlier.where(too_few), ["product_id"])
                 released = released.unionByName(waited)
             self.cleaned.commit(released, label)
+        if self.held.n_live_commits() > self.counts.max_commits:
+            waiting = self.counts.read().where(too_few)
+            self.held.compact(look_up(self.held.read(), waiting, ["product_id"]))
 
     def result(self) -> DataFrame:
         return self.cleaned.read()

@@ -4,9 +4,10 @@ import re
 
 import pytest
 
-from starsift.plans import cleaning, selection
-from starsift.queries import classes, inputs, statistics, tags, texts
+from starsift.plans import cleaning, embeddings, selection
+from starsift.queries import classes, inputs, representatives, statistics, tags, texts
 from starsift.queries.cleaning import top_by_median_sentences
+from starsift.sources.commits import UpsertTable
 
 
 @pytest.fixture
@@ -68,3 +69,31 @@ def test_medoids_join_no_members_and_are_limited_before_the_shuffle(
 def test_counting_stays_in_the_jvm_and_aggregates_before_shuffling(spark, odd_dir, explain, query):
     plan = explain(query(spark, odd_dir))
     assert "partial_count" in plan and not re.search("Python|Arrow|Pandas", plan)
+
+
+def test_encoding_splits_and_looks_up_each_text_once(spark, odd_dir, explain):
+    encoded = embeddings.encode_reviews(inputs.reviews(spark, odd_dir), inputs.encoder(spark, odd_dir))
+    plan = explain(encoded)
+    assert plan.count("regexp_extract_all") == plan.count("describe(") == 1
+
+
+def test_a_hot_class_is_not_read_from_the_input_again(spark, odd_dir, tight_limits, explain):
+    plan = explain(classes.review_mean_distances(spark, odd_dir))
+    assert plan.count("review_vectors.parquet") == 1
+
+
+def test_the_catalog_is_ranked_before_rare_products_are_dropped(spark, odd_dir, explain):
+    plan = explain(representatives.representative_reviews_all_products(spark, odd_dir))
+    assert plan.index("Join LeftSemi") < plan.index("WindowGroupLimit")
+
+
+@pytest.mark.parametrize(("n_keys", "pushed"), [(3, r"In\(id"), (1_500, r"LessThanOrEqual\(id,1499")])
+def test_a_merge_reads_only_near_its_keys_and_shuffles_no_stored_rows(
+    spark, tmp_path, explain, n_keys, pushed
+):
+    table = UpsertTable(spark, str(tmp_path), ["id"])
+    table.commit(spark.range(5_000), "first")
+    touched = table.read_before("second", matching=spark.range(n_keys))
+    plan = explain(touched)
+    assert re.search(f"PushedFilters: .*{pushed}", plan) and "hashpartitioning" not in plan
+    assert touched.count() == n_keys

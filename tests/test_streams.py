@@ -10,6 +10,7 @@ from starsift.queries import inputs, streams_sql
 from starsift.sources import files
 from starsift.sources.tables import read_arrivals
 from starsift.streaming import classes, photos, reviews
+from starsift.streaming.base import RunningAggregate
 from tests import odd_tables
 from tests.compare import assert_matches_sql, assert_rows
 
@@ -74,6 +75,8 @@ def run_with_crashes(deliver, monkeypatch):
 def test_running_totals(spark, odd_dir, tmp_path, run_with_crashes, job_class, sql):
     job = run_with_crashes(lambda: job_class(spark, f"{tmp_path}/out"))
     assert_matches_sql(job.result(), sql, odd_dir)
+    if isinstance(job, RunningAggregate):
+        assert "RocksDB" in (tmp_path / "out/checkpoint/offsets/0").read_text()
 
 
 def test_latest_versions_and_rows_set_aside(spark, odd_dir, tmp_path, run_with_crashes):
@@ -90,14 +93,16 @@ def test_cleaning_emits_each_row_once(spark, odd_dir, tmp_path, run_with_crashes
 
 
 def test_a_first_review_is_held_until_any_second_one_arrives(spark, tmp_path, deliver):
-    job = reviews.CleanReviewsStream(spark, f"{tmp_path}/out")
+    job = reviews.CleanReviewsStream(spark, f"{tmp_path}/out", max_commits=1)
 
     def released_after(review_id: str, body: str | None) -> list[str]:
         row = (review_id, "C", "P", "5", None, None, body, None, odd_tables.DELIVERIES[0])
         return sorted(r.review_id for r in job.catch_up(deliver("reviews", [row])).collect())
 
     assert released_after("R1", "Two. Sentences") == []
+    assert job.held.read().count() == 1
     assert released_after("R2", None) == ["R1"]
+    assert job.held.read().isEmpty()
     assert released_after("R3", "Two. More") == ["R1", "R3"]
 
 
