@@ -7,8 +7,9 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
+from starsift import settings
 from starsift.jobs import dumps, incremental, models, photos, reports, reviews
-from starsift.models.encoders import HashingEncoder, KeyedEncoder, WordAverageEncoder
+from starsift.models.encoders import HashingEncoder, KeyedEncoder, word_encoder
 from starsift.models.neural import onnx_encoder
 from starsift.operators.encoding import Encoder
 from starsift.sources import files
@@ -24,13 +25,11 @@ from starsift.streaming.reviews import (
     ReviewStatisticsStream,
 )
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 # Each option is passed to the job as the keyword argument of the same name.
 _OPTIONS = {
     "columns": {"nargs": "+", "help": "the dump's fields, if its files lack a header"},
     "delivery": {"help": "a name for the delivery, which is merged only once"},
+    "drop_empty": {"action": "store_true", "help": "leave out blank sentences"},
     "encoder": {"help": "'hashing', 'keyed', a table of word vectors or an ONNX model's folder"},
     "history": {"help": "the reviews that define the classes"},
     "interval": {"help": "keep running and look for files this often, such as '5 minutes'"},
@@ -39,11 +38,14 @@ _OPTIONS = {
     "min_reviews": {"type": int, "help": "reviews that a product must have"},
     "min_sentences": {"type": int, "help": "sentences that a review must have"},
     "model": {"help": "the folder of a saved polarity model"},
+    "order": {"nargs": "+", "help": "columns to sort by, each as NAME or NAME:desc"},
+    "page_size": {"type": int, "help": "owners per page"},
     "partitions": {"type": int, "help": "number of index files"},
     "sql": {"help": "the query to answer"},
     "tags": {"nargs": "+", "help": "the wanted tags"},
     "through": {"type": date.fromisoformat, "help": "last day of delivery to take in"},
     "vectors": {"help": "the table of review vectors"},
+    "with_classes": {"action": "store_true", "help": "add the columns that catalog-report needs"},
 }
 
 
@@ -60,9 +62,6 @@ def _stream(
     job_class: type[StreamJob], optional: Sequence[str] = (), required: Sequence[str] = ()
 ) -> Command:
     def run(spark: SparkSession, source: str, output: str, interval=None, **options) -> None:
-        # Spark's default store keeps every key on the heap, and these keys never expire.
-        if spark.conf.get(_STATE_STORE, None) is None:
-            spark.conf.set(_STATE_STORE, _STATE_ON_DISK)
         arrivals = read_arrivals(spark, source, job_class.source_table)
         job_class(spark, output, **options).start(arrivals, interval).awaitTermination()
 
@@ -73,6 +72,8 @@ def _stream(
 _THRESHOLDS = ("min_reviews", "min_sentences")
 
 COMMANDS = {
+    "preview": Command(dumps.preview, ["k", "order"]),
+    "audit-dump": Command(dumps.audit_dump),
     "load-dump": Command(dumps.load_dump, ["columns"]),
     "profile-dump": Command(dumps.profile_dump, ["columns"]),
     "run-batch": Command(dumps.run_batch, ["columns"]),
@@ -85,16 +86,17 @@ COMMANDS = {
     "audit-cleaning": Command(reviews.audit_cleaning, _THRESHOLDS),
     "word-index": Command(reviews.index_words),
     "representative-reviews": Command(reports.report_reviews, ["k"], ["encoder"]),
-    "representative-sentences": Command(reports.report_sentences, ["encoder", "k"]),
+    "representative-sentences": Command(reports.report_sentences, ["encoder", "k", "drop_empty"]),
     "catalog-report": Command(reports.report_catalog, ["k"], ["vectors"]),
     "refresh-medoids": Command(incremental.refresh_medoids, required=["encoder", "through"]),
-    "encode": Command(models.encode_reviews, required=["encoder"]),
+    "encode": Command(models.encode_reviews, ["with_classes"], ["encoder"]),
     "compare-pairs": Command(models.compare_pairs, required=["encoder"]),
     "train-word-vectors": Command(models.train_word_vectors),
     "train-polarity": Command(models.train_polarity),
     "classify": Command(models.classify_reviews, required=["model"]),
     "load-photos": Command(photos.load_photos),
     "tag-index": Command(photos.build_tag_index, ["partitions"]),
+    "paged-tag-index": Command(photos.build_paged_tag_index, ["page_size"]),
     "import-tag-index": Command(incremental.import_tag_index, required=["delivery"]),
     "merge-tag-index": Command(incremental.merge_tag_index, required=["delivery"]),
     "search-tag-index": Command(incremental.search_tag_index, ["min_matches"], ["tags"]),
@@ -114,11 +116,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(argv))
     name, source, output = options.pop("job"), options.pop("input"), options.pop("output")
     spark = SparkSession.builder.appName(f"starsift {name}").getOrCreate()
-    if "encoder" in options:
-        options["encoder"] = load_encoder(spark, options["encoder"])
-    if "history" in options:
-        options["history"] = read_reviews(spark, options["history"])
-    COMMANDS[name].job(spark, source, output, **options)
+    quote = options.pop("quote", settings.dump_quote(spark))
+    with settings.overridden(spark, settings.DUMP_QUOTE, quote):
+        if "encoder" in options:
+            options["encoder"] = load_encoder(spark, options["encoder"])
+        if "history" in options:
+            options["history"] = read_reviews(spark, options["history"])
+        COMMANDS[name].job(spark, source, output, **options)
 
 
 def load_encoder(spark: SparkSession, name_or_path: str) -> Encoder:
@@ -128,7 +132,7 @@ def load_encoder(spark: SparkSession, name_or_path: str) -> Encoder:
         return built_in[name_or_path]()
     if "model.onnx" in files.list_names(spark, name_or_path):
         return onnx_encoder(spark, name_or_path)
-    return WordAverageEncoder(spark.read.parquet(name_or_path))
+    return word_encoder(spark.read.parquet(name_or_path))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -141,6 +145,7 @@ def _parser() -> argparse.ArgumentParser:
         )
         job.add_argument("input")
         job.add_argument("output")
+        job.add_argument("--quote", help="the quote character of any dump read; '' for none")
         for option in (*command.required, *command.optional):
             flag = "--" + option.replace("_", "-")
             job.add_argument(flag, required=option in command.required, **_OPTIONS[option])

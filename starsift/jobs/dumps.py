@@ -9,9 +9,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.plans import cleaning, profiling, statistics
+from starsift import settings
+from starsift.plans import cleaning, dump_audit, profiling, statistics
 from starsift.sources import files
-from starsift.sources.dumps import Dump
+from starsift.sources.dumps import Dump, holds_parquet
+from starsift.sources.lines import read_file_lines
 from starsift.sources.scratch import materialize, store
 
 _log = logging.getLogger(__name__)
@@ -24,6 +26,29 @@ def load_dump(
     return store(Dump.open(spark, source, columns).rows(), output)
 
 
+def audit_dump(
+    spark: SparkSession, source: str, output: str, quote: str | None = None
+) -> DataFrame:
+    """Check each dump file against its own header, with quoting on and off.
+
+    Writes the short and long lines, unchanged, as ``ragged``, and the ``counts`` of all outcomes.
+    """
+    quote = settings.dump_quote(spark) if quote is None else quote
+    judged = dump_audit.judge_lines(read_file_lines(spark, source), quote)
+    judged.where(F.col("outcome").isin(*dump_audit.RAGGED)).write.parquet(f"{output}/ragged")
+    counts = judged.groupBy("file_name", "quoting", "outcome").agg(F.count("*").alias("n_lines"))
+    return store(counts, f"{output}/counts")
+
+
+def preview(
+    spark: SparkSession, source: str, output: str, k: int = 20, order: Sequence[str] = ()
+) -> DataFrame:
+    """Store the first rows of a dump, or of any Parquet table, in a chosen order."""
+    is_table = holds_parquet(spark, source)
+    rows = spark.read.parquet(source) if is_table else Dump.open(spark, source).rows()
+    return store(profiling.first_rows(rows, k, order), output)
+
+
 def profile_dump(
     spark: SparkSession,
     source: str,

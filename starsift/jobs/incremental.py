@@ -14,10 +14,9 @@ from starsift.operators.skew import salted_join
 from starsift.plans import photos, tag_index
 from starsift.plans.representatives import centrality
 from starsift.plans.selection import CLASS_KEYS, class_members
-from starsift.sources.commits import UpsertTable
+from starsift.sources.commits import AppendTable, UpsertTable
 from starsift.sources.dumps import read_reviews
 from starsift.sources.lines import read_lines
-from starsift.sources.reports import read_tag_index
 from starsift.sources.scratch import materialize, store
 
 
@@ -26,14 +25,17 @@ class TagIndexStore:
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = UpsertTable(spark, path, ["tag", "owner"])
+        self.rejected = AppendTable(spark, f"{path}/rejected")
 
     def merge(self, lines: DataFrame, delivery: str) -> None:
         """Add the uses in a delivery's photo lines. Deliveries may come in any order."""
         self.table.merge(tag_index.count_postings(photos.tag_uses(lines)), delivery, self._add_up)
 
-    def merge_index(self, index: DataFrame, delivery: str) -> None:
-        """Add the uses in existing index lines, whose photo files need no longer exist."""
-        self.table.merge(self._add_up(tag_index.parse_index_lines(index)), delivery, self._add_up)
+    def merge_index(self, lines: DataFrame, delivery: str) -> None:
+        """Add the uses in existing index lines, and set their damaged parts aside."""
+        entries, damaged = tag_index.parse_index_lines(lines), F.col("rejected").isNotNull()
+        self.rejected.commit(entries.where(damaged).select("tag", "rejected"), delivery)
+        self.table.merge(self._add_up(entries.where(~damaged)), delivery, self._add_up)
 
     def changes_since(self, delivery: str) -> DataFrame:
         """The index, with each count as it was before ``delivery`` and a ``status``."""
@@ -99,9 +101,12 @@ class MedoidStore:
 
 
 def import_tag_index(spark: SparkSession, source: str, output: str, delivery: str) -> DataFrame:
-    """Merge index text files into the tag index stored at the output path."""
+    """Merge index text files into the tag index stored at the output path.
+
+    Damaged lines, and damaged entries with their tag, go to its ``rejected`` table.
+    """
     index = TagIndexStore(spark, output)
-    index.merge_index(read_tag_index(spark, source), delivery)
+    index.merge_index(read_lines(spark, source), delivery)
     return index.table.read()
 
 

@@ -25,3 +25,11 @@ def build_tag_index(
     postings = tag_index.count_postings(photos.tag_uses(read_lines(spark, source)))
     reports.write_tag_index(tag_index.index_lines(postings), output, partitions)
     return reports.read_tag_index(spark, output)
+
+
+def build_paged_tag_index(
+    spark: SparkSession, source: str, output: str, page_size: int = 100
+) -> DataFrame:
+    """Build the tag index as a table of pages of owners, which no popular tag can overflow."""
+    postings = tag_index.count_postings(photos.tag_uses(read_lines(spark, source)))
+    return store(tag_index.posting_pages(postings, page_size), output)

@@ -1,8 +1,10 @@
 """Jobs that write reports of representative reviews and sentences."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starsift.operators.encoding import Encoder
+from starsift.functions.text import strip_text
+from starsift.operators.encoding import Encoder, StoredVectors, Vectors
 from starsift.plans import classes, embeddings, representatives, texts
 from starsift.plans.selection import top_product_reviews
 from starsift.sources import reports
@@ -22,12 +24,18 @@ def report_reviews(
 
 
 def report_sentences(
-    spark: SparkSession, source: str, output: str, encoder: Encoder | None = None, k: int = 10
+    spark: SparkSession,
+    source: str,
+    output: str,
+    encoder: Encoder | None = None,
+    k: int = 10,
+    drop_empty: bool = False,
 ) -> DataFrame:
     """Report the most central positive and negative sentences of the most-reviewed product.
 
-    Without an ``encoder``, sentence vectors are trained for each class. Writes the ranked
-    ``entries`` as a table and the ``report`` as text.
+    Without an ``encoder``, sentence vectors are trained for each class. ``drop_empty`` leaves out
+    blank pieces, such as the one after a final full stop, which otherwise tend to win. Writes the
+    ranked ``entries`` as a table and the ``report`` as text.
     """
     reviews = top_product_reviews(read_reviews(spark, source))
     if encoder is None:
@@ -36,15 +44,29 @@ def report_sentences(
     else:
         sentences = texts.class_sentences(reviews)
         vectors = representatives.encoded_sentences(encoder)
+    if drop_empty:
+        sentences = sentences.where(strip_text("sentence") != "")
     ranked = representatives.central_sentences(sentences, vectors, k)
     return _write_report(ranked, "sentence", output)
 
 
 def report_catalog(
-    spark: SparkSession, source: str, output: str, vectors: str, k: int = 10
+    spark: SparkSession,
+    source: str,
+    output: str,
+    vectors: str,
+    k: int = 10,
+    dimensions: int | None = None,
 ) -> DataFrame:
-    """Write the representative-review report of every product in a table of review vectors."""
-    central = classes.central_members(spark.read.parquet(vectors), k)
+    """Write the representative-review report of every product in a table of review vectors.
+
+    Only vectors with ``dimensions`` numbers take part; by default, those of the commonest length.
+    """
+    encoded = spark.read.parquet(vectors)
+    commonest = F.mode(F.nullif(F.array_size("embedding"), F.lit(0)), deterministic=True)
+    dimensions = dimensions or encoded.agg(commonest).first()[0] or 1
+    stored = Vectors("embedding", StoredVectors(dimensions))
+    central = classes.central_members(encoded, k, vectors=stored)
     lines = classes.catalog_report(central, read_reviews(spark, source))
     reports.write_catalog_report(lines, output)
     return reports.read_catalog_report(spark, output)

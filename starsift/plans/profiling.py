@@ -1,9 +1,12 @@
 """Type inference for tables of strings, judged on every value rather than on a sample."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.parsing import is_decimal, is_integer
+from starsift.operators.ranking import top_k
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
@@ -36,3 +39,16 @@ def with_inferred_types(rows: DataFrame, profile: DataFrame) -> DataFrame:
     """Cast each column to the type that :func:`profile_columns` found for it."""
     types = profile.select("column_name", "inferred_type").collect()
     return rows.withColumns({name: F.col(f"`{name}`").cast(kind) for name, kind in types})
+
+
+def first_rows(table: DataFrame, n: int = 20, order: Sequence[str] = ()) -> DataFrame:
+    """The first ``n`` rows after their ``rank``, by columns named as ``name`` or ``name:desc``.
+
+    Nulls come last. Ties are decided by all sortable columns, from left to right.
+    """
+    sortable = [name for name, kind in table.dtypes if "map<" not in kind]
+    keys = [
+        (F.desc if key.endswith(":desc") else F.asc_nulls_last)(key.removesuffix(":desc"))
+        for key in (*order, *sortable)
+    ]
+    return top_k(table, keys, n)

@@ -48,13 +48,26 @@ def index_lines(postings: DataFrame) -> DataFrame:
     return entries.groupBy("tag").agg(line.alias("index_line"))
 
 
-def parse_index_lines(index: DataFrame) -> DataFrame:
-    """The postings in :func:`index_lines`. Owners may be in any order and may contain ``=``."""
-    entries = F.split(F.substring_index("index_line", "\t", -1), r"(?<==[0-9]{1,19},) ")
-    return index.select("tag", F.explode(entries).alias("entry")).select(
-        "tag",
-        F.regexp_replace("entry", r"=[0-9]+,\z", "").alias("owner"),
-        F.regexp_extract("entry", r"=([0-9]+),\z", 1).cast("bigint").alias("n_uses"),
+def parse_index_lines(lines: DataFrame) -> DataFrame:
+    """One row per entry of each index ``line``: its ``tag``, ``owner`` and ``n_uses``.
+
+    Owners may be in any order and may contain ``=``. A damaged entry has its text as ``rejected``
+    instead, and so has a line without exactly two fields, whose tag is null.
+    """
+    fields = F.split(strip_text("line"), "\t", -1)
+    is_whole = F.array_size("fields") == 2
+    entries = F.when(is_whole, F.split(F.col("fields")[1], "(?<=,) ")).otherwise(F.array("line"))
+    ending = F.substring_index("entry", "=", -1)
+    owner = strip_text(F.left("entry", F.length("entry") - F.length(ending) - 1))
+    n_uses = F.regexp_extract(ending, r"\A([0-9]{1,12}),\z", 1).try_cast("bigint")
+    valid = F.col("tag").isNotNull() & (F.col("owner") != "") & (F.col("n_uses") > 0)
+    return (
+        lines.withColumn("fields", fields)
+        .withColumn("tag", F.when(is_whole, strip_text(F.col("fields")[0])))
+        .select("tag", F.explode(entries).alias("entry"))
+        .withColumns({"owner": owner, "n_uses": n_uses})
+        .select("tag", "owner", "n_uses", F.when(~valid.eqNullSafe(True), F.col("entry")))
+        .toDF("tag", "owner", "n_uses", "rejected")
     )
 
 

@@ -29,7 +29,8 @@ def central_reviews_repeat_ties(spark: SparkSession, data_dir: str) -> DataFrame
 def catalog_review_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the representative-review report of every encoded product."""
     source, vectors = inputs.reviews_path(data_dir), table_path(data_dir, "review_vectors")
-    return reports.report_catalog(spark, source, scratch_path(spark), vectors)
+    width = classes.EMBEDDING.dimensions
+    return reports.report_catalog(spark, source, scratch_path(spark), vectors, dimensions=width)
 
 
 def medoid_nearest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.jobs import dumps
+from starsift.plans import profiling
 from starsift.queries import inputs
 from starsift.sources.dumps import DUMP_COLUMNS
+from starsift.sources.lines import write_file_lines
 from starsift.sources.scratch import scratch_path
+from starsift.sources.tables import read_table
 
 
 def load_review_dump(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,3 +27,15 @@ def review_dump_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dump's statistics before and after cleaning, from the restartable batch."""
     source = inputs.text_files(spark, data_dir, "review_lines")
     return dumps.run_batch(spark, source, scratch_path(spark), DUMP_COLUMNS)
+
+
+def review_dump_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines of each dump file are empty, short, long or whole, with quoting on and off."""
+    source = scratch_path(spark)
+    write_file_lines(read_table(spark, data_dir, "review_lines"), source)
+    return dumps.audit_dump(spark, source, scratch_path(spark))
+
+
+def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first twenty reviews, in the order of all their columns."""
+    return profiling.first_rows(inputs.reviews(spark, data_dir))

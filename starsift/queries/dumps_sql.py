@@ -38,3 +38,22 @@ SELECT stage, dimension, n_reviews, n_keys, max_reviews, median_reviews FROM (
   SELECT 'loaded' AS stage, * FROM {sql.size_summary("loaded")}
   UNION ALL
   SELECT 'cleaned', * FROM {sql.size_summary("cleaned")})"""
+
+REVIEW_DUMP_AUDIT = r"""
+WITH headed AS (
+  SELECT *, arg_min(line, line_id) FILTER (line <> '') OVER (PARTITION BY file_name) AS header
+  FROM review_lines),
+settings(quoting, field) AS (VALUES ('off', '\t[^\t]*'), ('on', '\t("[^"]*"?)?[^\t]*')),
+measured AS (
+  SELECT *, len(regexp_extract_all(chr(9) || line, field))
+            - len(regexp_extract_all(chr(9) || header, field)) AS surplus
+  FROM headed, settings)
+SELECT file_name, quoting,
+       CASE WHEN line = '' THEN 'empty' WHEN line = header THEN 'header'
+            WHEN surplus < 0 THEN 'short' WHEN surplus > 0 THEN 'long' ELSE 'whole' END AS outcome,
+       count(*) AS n_lines
+FROM measured GROUP BY ALL"""
+
+_ALL_COLUMNS = ", ".join([*DUMP_COLUMNS, "delivered_on"])
+
+PREVIEW_ROWS = f"SELECT rank, {_ALL_COLUMNS} FROM {sql.ranked('reviews', '', _ALL_COLUMNS)}"

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.jobs import incremental
 from starsift.jobs import photos as jobs
 from starsift.jobs.incremental import TagIndexStore
 from starsift.plans import estimates, photos, tag_graph, tag_index
@@ -65,6 +66,12 @@ def tag_index_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.changes_since(latest.isoformat())
 
 
+def import_tag_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The long-form index that existing index text files hold, without their damaged parts."""
+    source = inputs.text_files(spark, data_dir, "tag_index_lines")
+    return incremental.import_tag_index(spark, source, scratch_path(spark), "archive")
+
+
 def owner_signature_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five tags that most set each owner apart from the others."""
     return tag_index.signature_tags(tag_owner_counts(spark, data_dir))

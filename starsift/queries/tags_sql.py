@@ -120,3 +120,16 @@ owner_0 AS (SELECT DISTINCT owner, 1::DOUBLE AS score FROM postings), {_AUTHORIT
 SELECT 'tag' AS kind, tag AS node, n_links, score FROM tag_10
 UNION ALL
 SELECT 'owner', * FROM owner_10"""
+
+IMPORT_TAG_INDEX = f"""
+WITH lines AS (SELECT string_split({sql.strip("line")}, chr(9)) AS field FROM tag_index_lines),
+entries AS (
+  SELECT {sql.strip("field[1]")} AS tag,
+         unnest(string_split(replace(field[2], ', ', ',' || chr(9)), chr(9))) AS entry
+  FROM lines WHERE len(field) = 2),
+parts AS (
+  SELECT tag, regexp_extract(entry, '^(.*)=([0-9]{{1,12}}),$', ['name', 'digits']) AS part
+  FROM entries)
+SELECT tag, {sql.strip("part.name")} AS owner, sum(part.digits::BIGINT)::BIGINT AS n_uses
+FROM parts WHERE owner <> '' AND TRY_CAST(part.digits AS BIGINT) > 0
+GROUP BY ALL"""

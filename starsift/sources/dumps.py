@@ -6,8 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift import settings
 from starsift.sources import files
-from starsift.sources.lines import read_lines
+from starsift.sources.lines import read_file_lines, read_lines
 
 # The fields of a review dump, in file order.
 DUMP_COLUMNS = (
@@ -21,23 +22,19 @@ DUMP_COLUMNS = (
     "review_date",
 )
 
-# What follows an opening quote, tabs included, up to the next quote that no backslash escapes.
-_QUOTED_TEXT = r'[^"\\]*+(?:\\["\\]?+[^"\\]*+)*+'
-
-# A tab and the field after it. Whatever follows a closing quote belongs to the field too.
-_FIELD = rf'\t((?:"{_QUOTED_TEXT}"?)?[^\t]*+)'
+_OTHER_HEADER = "dump files differ in the names or order of their columns: "
 
 
 @dataclass(frozen=True)
 class Dump:
     """The lines of one or more dump files that share a header.
 
-    Unless the dump is ``quoted``, a double quote is an ordinary character wherever it stands.
+    If ``quote`` is empty, no character opens a quoted field.
     """
 
     lines: DataFrame
     columns: Sequence[str]
-    quoted: bool = True
+    quote: str = '"'
 
     @classmethod
     def open(
@@ -45,72 +42,99 @@ class Dump:
         spark: SparkSession,
         path: str,
         columns: Sequence[str] | None = None,
-        quoted: bool = True,
+        quote: str | None = None,
     ) -> "Dump":
-        """Open dump files. Unless ``columns`` are given, the first line names them."""
-        lines = read_lines(spark, path)
+        """Open dump files. Unless ``columns`` are given, all must start with the same header.
+
+        ``quote`` defaults to the setting ``spark.starsift.dumpQuote``.
+        """
         if columns is None:
-            header = lines.where(F.col("line") != "").first()
-            if header is None:
+            headers = file_headers(read_file_lines(spark, path)).select("header").distinct().take(2)
+            if not headers:
                 raise ValueError(f"no header line in {path}")
-            columns = header.line.split("\t")
-        return cls(lines, columns, quoted)
+            if len(headers) > 1:
+                raise ValueError(_OTHER_HEADER + " and ".join(repr(row[0]) for row in headers))
+            columns = headers[0].header.split("\t")
+        quote = settings.dump_quote(spark) if quote is None else quote
+        return cls(read_lines(spark, path), columns, quote)
 
     def rows(self, **extra: Column) -> DataFrame:
         """One row of strings per record, followed by any ``extra`` expressions over ``line``.
 
         Ragged records are kept: missing and empty fields are null and surplus fields are dropped.
-        Headers are recognised by content, so files may have been concatenated or cut into pieces.
+        Headers are recognised by content, so files may have been concatenated.
         """
         records = self.lines.where((F.col("line") != "") & ~self._is_header())
         values = (
             F.nullif(F.get("_fields", index), F.lit("")).alias(name)
             for index, name in enumerate(self.columns)
         )
-        return records.withColumns({"_fields": self._fields(), **extra}).select(*values, *extra)
+        fields = split_fields(F.col("line"), self.quote)
+        return records.withColumns({"_fields": fields, **extra}).select(*values, *extra)
 
     def is_overlong(self) -> Column:
         """Whether a ``line`` has more fields than the header, counting empty ones."""
-        return F.array_size(self._fields()) > len(self.columns)
-
-    def _fields(self) -> Column:
-        """A line's fields. Spark's CSV reader cannot count them, and fails on very many."""
-        plain = F.split("line", "\t", -1)
-        if not self.quoted:
-            return plain
-        written = F.regexp_extract_all(F.concat(F.lit("\t"), "line"), F.lit(_FIELD), 1)
-        return F.when(F.col("line").contains('"'), F.transform(written, _unquote)).otherwise(plain)
+        return F.array_size(split_fields(F.col("line"), self.quote)) > len(self.columns)
 
     def _is_header(self) -> Column:
-        """Fails on a header in another order, whose file would otherwise be silently misread."""
-        header = "\t".join(self.columns)
-        same_names = F.sort_array(F.split("line", "\t")) == F.lit(sorted(self.columns))
-        problem = F.concat(F.lit("dump files differ in the order of their columns: "), "line")
+        """Fails on a line that holds most of the names, as its records would be misread."""
+        names = list(self.columns)
+        first, last = (F.substring_index("line", "\t", end).isin(names) for end in (1, -1))
+        suspect = first | last | F.col("line").contains(f"\t{names[len(names) // 2]}\t")
+        n_names = F.size(F.array_intersect(F.split("line", "\t"), F.lit(names)))
+        refusal = F.raise_error(F.concat(F.lit(_OTHER_HEADER), "line"))
         return (
-            F.when(F.octet_length("line") != len(header.encode()), False)
-            .when(F.col("line") == header, True)
-            .when(same_names, F.raise_error(problem))
+            F.when(~suspect, False)
+            .when(F.col("line") == "\t".join(names), True)
+            .when(n_names > max(1, len(names) // 2), refusal)
             .otherwise(False)
         )
 
 
-def read_reviews(spark: SparkSession, path: str) -> DataFrame:
+def read_reviews(spark: SparkSession, path: str, quote: str | None = None) -> DataFrame:
     """Read reviews from a Parquet table or from dump files, whichever lies at ``path``.
 
     Columns are found by name and other columns pass through. The dump's fields are strings in
     both cases, so a typed table and the files it came from give the same results.
     """
-    inputs = spark.read.text(path).inputFiles()
-    if not inputs or not files.starts_with(spark, inputs[0], b"PAR1"):
-        return Dump.open(spark, path).rows()
+    if not holds_parquet(spark, path):
+        return Dump.open(spark, path, quote=quote).rows()
     table = spark.read.parquet(path)
     return table.withColumns(
         {name: F.col(name).cast("string") for name in DUMP_COLUMNS if name in table.columns}
     )
 
 
-def _unquote(field: Column) -> Column:
-    """The text of a field that is quoted from end to end, or never closed; any other as it is."""
-    enclosed = rf'\A"({_QUOTED_TEXT})"?\z'
-    text = F.regexp_replace(F.regexp_extract(field, enclosed, 1), r'\\(["\\])', "$1")
-    return F.when(field.rlike(enclosed), text).otherwise(field)
+def holds_parquet(spark: SparkSession, path: str) -> bool:
+    """Whether the files at ``path`` are Parquet, going by one of them."""
+    inputs = files.first_input_files(spark.read.text(path), 1)
+    return bool(inputs) and files.starts_with(spark, inputs[0], b"PAR1")
+
+
+def file_headers(lines: DataFrame) -> DataFrame:
+    """From :func:`read_file_lines`: each ``file_name`` and its first non-empty line, ``header``."""
+    written = lines.where(F.col("line") != "")
+    return written.groupBy("file_name").agg(F.min_by("line", "place").alias("header"))
+
+
+def split_fields(line: Column, quote: str) -> Column:
+    """A line's fields. Spark's CSV reader cannot count them, and fails on very many."""
+    plain = F.split(line, "\t", -1)
+    if not quote:
+        return plain
+    if len(quote) > 1 or quote in "\t\\":
+        raise ValueError(f"not a usable quote character: {quote!r}")
+    mark = rf"\x{{{ord(quote):x}}}"
+    # What follows an opening quote, tabs included, up to the next quote that no backslash escapes.
+    inside = rf"[^{mark}\\]*+(?:\\[{mark}\\]?+[^{mark}\\]*+)*+"
+
+    def unquote(field: Column) -> Column:
+        """The text of a field that is quoted from end to end, or never closed; any other as it is."""
+        enclosed = rf"\A{mark}({inside}){mark}?\z"
+        text = F.regexp_replace(F.regexp_extract(field, enclosed, 1), rf"\\([{mark}\\])", "$1")
+        return F.when(field.rlike(enclosed), text).otherwise(field)
+
+    # A tab and the field after it. Whatever follows a closing quote belongs to the field too.
+    field = rf"\t((?:{mark}{inside}{mark}?)?[^\t]*+)"
+    written = F.regexp_extract_all(F.concat(F.lit("\t"), line), F.lit(field), 1)
+    return F.when(line.contains(quote), F.transform(written, unquote)).otherwise(plain)

@@ -1,6 +1,7 @@
-"""Plain text files as tables with one column, ``line``."""
+"""Plain text files as tables with a column ``line``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -8,6 +9,27 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "line")
 
 
+def read_file_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Like :func:`read_lines`, with each line's ``file_name`` and a ``place`` that sorts them.
+
+    A file is named by its full path. The parts in a ``file_name=`` folder count as one file.
+    """
+    scan = spark.read.text(path)
+    name = F.col("_metadata.file_path")
+    if "file_name" in scan.columns:
+        scan = spark.read.schema("value string, file_name string").text(path)
+        name = F.coalesce("file_name", F.lit(""))
+    serial = F.monotonically_increasing_id().alias("serial")
+    place = F.struct("_metadata.file_path", "_metadata.file_block_start", serial)
+    return scan.select(name.alias("file_name"), place.alias("place"), F.col("value").alias("line"))
+
+
 def write_lines(lines: DataFrame, path: str) -> None:
     """Write the ``line`` column unchanged, one file per partition."""
     lines.select("line").write.text(path)
+
+
+def write_file_lines(lines: DataFrame, path: str) -> None:
+    """Write a ``file_name=`` folder per file, whose parts hold its lines by ``line_id``."""
+    ordered = lines.orderBy("file_name", "line_id").select("file_name", "line")
+    ordered.write.partitionBy("file_name").text(path)

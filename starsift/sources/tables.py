@@ -14,6 +14,7 @@ SCHEMAS = {
         "embedding array<float>"
     ),
     "photo_lines": "line_id bigint, file_name string, delivered_on date, line string",
+    "tag_index_lines": "line_id bigint, file_name string, line string",
     "text_pairs": "pair_id bigint, left_text string, right_text string",
     "encoder_weights": "token string, weights array<float>",
 }

@@ -53,6 +53,15 @@ ODD_BODIES = [
     "\N{ZERO WIDTH SPACE}dull.piano",
     ". ".join(f"{word} {other}" for word in KNOWN_WORDS[:5] for other in KNOWN_WORDS[:6]),
 ]
+INDEX_LINES = [
+    *["sea\tbob=1, ann=2, ann=3,"] * 2,
+    f' Sea{NBSP}\t a=b=007, x,y=999999999999, "q" r =1,{WIDE_SPACE}',
+    "sun\tcy=4, =1, dee=0, dee=-1, dee=1.0, dee= 1, dee=1000000000000, 5, dee=2",
+    "",
+    "sky",
+    "\tann=1,",
+    "sky\tann=1,\tmore",
+]
 
 
 def build() -> dict[str, list[tuple]]:
@@ -65,6 +74,7 @@ def build() -> dict[str, list[tuple]]:
         "review_lines": _review_lines(reviews),
         "review_vectors": _review_vectors(reviews, numbers),
         "photo_lines": _photo_lines(chance),
+        "tag_index_lines": [(i, "index.txt", line) for i, line in enumerate(INDEX_LINES)],
         "text_pairs": [(i, chance.choice(texts), chance.choice(texts)) for i in range(80)],
         "encoder_weights": _encoder_weights(numbers),
     }

@@ -4,7 +4,9 @@ import gzip
 import random
 import shutil
 from operator import itemgetter
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -58,7 +60,7 @@ def test_sample_dumps_load_as_with_sparks_own_csv_reader(spark, data_root, tmp_p
 
 
 def test_quotes_can_be_ordinary_characters(spark):
-    dump = Dump(spark.createDataFrame([('"1	2"	3',)], ["line"]), ["a", "b"], quoted=False)
+    dump = Dump(spark.createDataFrame([('"1	2"	3',)], ["line"]), ["a", "b"], quote="")
     assert_rows(dump.rows(overlong=dump.is_overlong()), [('"1', '2"', True)])
 
 
@@ -75,11 +77,14 @@ def test_reviews_are_read_by_name_from_dumps_and_typed_tables(spark, tmp_path):
         assert_rows(read_reviews(spark, source), expected)
 
 
-def test_dump_files_with_another_column_order_are_refused(spark, tmp_path):
-    (tmp_path / "1.tsv").write_text("a\tb\n1\t2\n")
-    (tmp_path / "2.tsv").write_text("b\ta\n2\t1\n")
+@pytest.mark.parametrize("header", ["b\ta\tc", "new\ta\tb\tc", "a\tc", "new\ta\tb\tc\tlast"])
+def test_dump_files_with_another_header_are_refused(spark, tmp_path, header):
+    (tmp_path / "1.tsv").write_text("a\tb\tc\n1\t2\t3\n")
+    (tmp_path / "2.tsv").write_text(f"\n{header}\n2\t1\t3\n")
+    with pytest.raises(ValueError, match="order of their columns"):
+        read_reviews(spark, str(tmp_path))
     with pytest.raises(PySparkException, match="order of their columns"):
-        read_reviews(spark, str(tmp_path)).collect()
+        Dump.open(spark, str(tmp_path), ["a", "b", "c"]).rows().collect()
 
 
 def test_catalog_report_round_trips_and_is_found_by_product(spark, tmp_path):
@@ -134,6 +139,15 @@ def test_merges_match_null_keys_and_go_on_without_expired_commits(spark, tmp_pat
     assert_rows(expired.read(), [("a", 3), (None, 30)])
 
 
+def test_a_loop_keeps_only_its_newest_scratch_table(spark):
+    versions = scratch.Rolling()
+    first = versions.replace(spark.range(3))
+    file = Path(urlparse(first.inputFiles()[0]).path)
+    assert file.exists()
+    assert_rows(versions.replace(first.where("id > 0")), [(1,), (2,)])
+    assert not file.exists()
+
+
 def test_scratch_tables_go_to_the_shared_folder(spark, tmp_path):
     def session(conf: dict) -> SimpleNamespace:
         context = SimpleNamespace(getCheckpointDir=lambda: None)
