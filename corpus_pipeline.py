@@ -13,8 +13,9 @@ from starsift.llm.queries import default_tokenizer_file, read_corpus_table
 from starsift.operators.skew import spread
 from starsift.sources.scratch import materialize_pass, scratch_path
 
-# The share of its words that a document's main language must exceed.
-MIN_LANGUAGE_SCORE = 0.6
+# The share of its words that a document's main language must exceed. A long foreign quotation is no
+# reason to lose a document, so a majority is enough.
+MIN_LANGUAGE_SCORE = 0.5
 
 
 def keep_clear_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
