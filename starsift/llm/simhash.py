@@ -116,7 +116,7 @@ def _ball(radius: int) -> Column:
 
 
 def _with_leaders(documents: DataFrame, shingle_words: int, radius: int) -> DataFrame:
-    """Each row's ``document`` key and ``fingerprint``, and the key of its component's ``leader``."""
+    """Each row's ``fingerprint`` and ``document`` key, and that of its component's ``leader``."""
     signed = materialize(
         spread(documents.select("doc_id", "text")).select(
             document_key(F.col("doc_id"), F.col("text")).alias("document"),

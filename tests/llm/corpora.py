@@ -18,7 +18,8 @@ CLASHING = (
 def prose(seed: int, n_words: int) -> str:
     """Random words that no other seed shares a passage with."""
     draw = random.Random(seed)
-    return " ".join("".join(draw.choices("ghijklmnopé", k=draw.randint(2, 7))) for _ in range(n_words))
+    words = (draw.choices("ghijklmnopé", k=draw.randint(2, 7)) for _ in range(n_words))
+    return " ".join(map("".join, words))
 
 
 def odd_rows() -> Rows:

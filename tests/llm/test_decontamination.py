@@ -33,7 +33,8 @@ def test_dropping_keeps_exactly_the_clean_rows(spark):
 
 
 def test_cutting_leaves_the_rest_of_the_text_as_it_was(spark):
-    rows = [(1, "« Keep: Red, FOX red fox; this é. red\nfox"), (2, "...red fox"), (3, "red"), (4, None)]
+    mixed = "« Keep: Red, FOX red fox; this é. red\nfox"
+    rows = [(1, mixed), (2, "...red fox"), (3, "red"), (4, None)]
     cut = cut_contaminated(frame(spark, rows), frame(spark, [(1, "red fox")], "item_id"))
     expected = [(1, "« Keep: this é. "), (2, "..."), (3, "red"), (4, None)]
     assert_rows(cut.select("doc_id", "text"), expected)

@@ -11,7 +11,11 @@ from tests.compare import assert_rows
 from tests.llm.corpora import assert_passed_through, frame, odd_rows
 
 # Three made-up languages. All use the word "na".
-SYLLABLES = {"aa": "ka lo mi tu ne".split(), "bb": "sch ber ung ne ö".split(), "cc": "жа ло ти".split()}
+SYLLABLES = {
+    "aa": ["ka", "lo", "mi", "tu", "ne"],
+    "bb": ["sch", "ber", "ung", "ne", "ö"],
+    "cc": ["жа", "ло", "ти"],
+}
 
 
 def _speech(lang: str, seed: int, n_words: int = 60) -> str:

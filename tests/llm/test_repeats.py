@@ -71,7 +71,9 @@ def test_empty_table(spark, check, window):
 
 
 @examples(deadline=None)
-@given(st.text("ab\0", min_size=1, max_size=40), st.integers(1, 3), st.sampled_from([101, 2**31 - 1]))
+@given(
+    st.text("ab\0", min_size=1, max_size=40), st.integers(1, 3), st.sampled_from([101, 2**31 - 1])
+)
 def test_suffixes_are_sorted_even_if_hashes_collide(text, n_buckets, modulus):
     starts = np.arange(len(text) + 1)
     data, ends = np.frombuffer(text.encode(), np.uint8), np.full(len(starts), len(text))

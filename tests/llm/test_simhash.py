@@ -54,7 +54,8 @@ def test_links_are_true_and_lose_no_connection(spark, radius):
 def test_exactly_one_row_of_each_group_stays(spark, set_limit, broadcast_bytes):
     set_limit(settings.BROADCAST_BYTES, broadcast_bytes)
     a, b, c = (prose(seed, 30) for seed in range(3))
-    rows = [(5, a), (5, a), (9, f" {a}\n"), (None, a), (5, b), (None, c), (None, c), (2, ""), (1, None)]
+    rows = [(5, a), (5, a), (9, f" {a}\n"), (None, a), (5, b), (None, c), (None, c)]
+    rows += [(2, ""), (1, None)]
     kept = drop_near_duplicates(frame(spark, rows))
     assert_rows(kept.select("doc_id", "text"), [(5, a), (5, b), (None, c), (1, None)])
     assert_passed_through(kept)
