@@ -76,7 +76,7 @@ class BroadcastWordEncoder(Encoder):
 
 
 class JoinedWordEncoder(Encoder):
-    """A :func:`word_encoder` whose model stays a table. Each distinct bag of words is joined once."""
+    """A :func:`word_encoder` whose model stays a table. Each bag of words is joined once."""
 
     def __init__(self, model: DataFrame, dimensions: int):
         self.dimensions = dimensions

@@ -109,8 +109,9 @@ def _exact_matches(postings: DataFrame) -> DataFrame:
     """Every match of a sample of the items, however many features they have."""
     names = postings.select("item").distinct()
     sample = names.orderBy(F.xxhash64("item"), "item").limit(_SAMPLE_ITEMS)
-    own = materialize(postings.select("item", "feature", "weight").join(F.broadcast(sample), "item"))
-    others = postings.select("item", "feature", "weight").toDF("other", "feature", "other_weight")
+    weights = postings.select("item", "feature", "weight")
+    own = materialize(weights.join(F.broadcast(sample), "item"))
+    others = weights.toDF("other", "feature", "other_weight")
     if fits_broadcast(own, _ROW_BYTES + F.octet_length(F.to_json(F.struct("*")))):
         relevant = others.join(F.broadcast(own), "feature", "left_semi")
         # Partitioned by item before the rows multiply, their sums need no further shuffle.

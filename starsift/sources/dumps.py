@@ -129,7 +129,7 @@ def split_fields(line: Column, quote: str) -> Column:
     inside = rf"[^{mark}\\]*+(?:\\[{mark}\\]?+[^{mark}\\]*+)*+"
 
     def unquote(field: Column) -> Column:
-        """The text of a field that is quoted from end to end, or never closed; any other as it is."""
+        """The text of a field quoted from end to end, or never closed; any other as it is."""
         enclosed = rf"\A{mark}({inside}){mark}?\z"
         text = F.regexp_replace(F.regexp_extract(field, enclosed, 1), rf"\\([{mark}\\])", "$1")
         return F.when(field.rlike(enclosed), text).otherwise(field)

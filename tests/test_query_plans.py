@@ -72,8 +72,8 @@ def test_counting_stays_in_the_jvm_and_aggregates_before_shuffling(spark, odd_di
 
 
 def test_encoding_splits_and_looks_up_each_text_once(spark, odd_dir, explain):
-    encoded = embeddings.encode_reviews(inputs.reviews(spark, odd_dir), inputs.encoder(spark, odd_dir))
-    plan = explain(encoded)
+    reviews, encoder = inputs.reviews(spark, odd_dir), inputs.encoder(spark, odd_dir)
+    plan = explain(embeddings.encode_reviews(reviews, encoder))
     assert plan.count("regexp_extract_all") == plan.count("describe(") == 1
 
 
@@ -87,7 +87,9 @@ def test_the_catalog_is_ranked_before_rare_products_are_dropped(spark, odd_dir,
     assert plan.index("Join LeftSemi") < plan.index("WindowGroupLimit")
 
 
-@pytest.mark.parametrize(("n_keys", "pushed"), [(3, r"In\(id"), (1_500, r"LessThanOrEqual\(id,1499")])
+@pytest.mark.parametrize(
+    ("n_keys", "pushed"), [(3, r"In\(id"), (1_500, r"LessThanOrEqual\(id,1499")]
+)
 def test_a_merge_reads_only_near_its_keys_and_shuffles_no_stored_rows(
     spark, tmp_path, explain, n_keys, pushed
 ):

@@ -87,7 +87,8 @@ def test_words_used_once_learn_their_context_in_a_large_vocabulary(spark, set_li
     topical = [F.concat(n % 2, F.lit("-"), F.pmod(F.xxhash64(n, F.lit(at)), 40)) for at in range(5)]
     # Each number is used once: the first 4,000 among words of one of two topics, the rest in twos.
     company = F.when(n < 4_000, F.array(*topical)).otherwise(F.array((-n).cast("string")))
-    documents = spark.range(53_000).select(F.array_append(company, n.cast("string")).alias("tokens"))
+    tokens = F.array_append(company, n.cast("string"))
+    documents = spark.range(53_000).select(tokens.alias("tokens"))
     trained = train_token_vectors(documents, 16).toArrow().to_pydict()
     unit = dict(zip(trained["token"], brute.units(trained["vector"])))
     assert len(trained["token"]) == len(unit) == 102_080
