@@ -26,7 +26,6 @@ from starsift.llm.bundles import Answers, Bundles, totals_by_key
 from starsift.llm.texts import (
     Units,
     binary_array,
-    bounded_slices,
     group_minimum,
     hash_values,
     list_array,
@@ -38,9 +37,6 @@ _RESULT = "doc_id bigint, length bigint, spans array<struct<start:bigint,end:big
 _UNMATCHED, _MATCHED, _HOT = range(3)
 _LAST_ID = np.iinfo(np.int64).max
 
-# Excerpts overlap, so they are copied out and collapsed this many bytes at a time.
-_COPY_BYTES = 1 << 19
-
 
 @dataclass(frozen=True)
 class Seeds:
@@ -135,7 +131,7 @@ class _Excerpts:
         self._ends = np.where(hot, self._starts + method.window, seeds.ends[seed])
         leads = seeds.positions[seed] - self._starts
 
-        texts = self._encoded_texts()
+        texts = self.units.distinct_slices(self._starts, self._ends)
         sample, entry = _distinct_pairs(texts.indices.to_numpy(), leads)
         distinct = texts.take(sample).dictionary_decode()
         hashes = seeds.hashes[seed[sample]]
@@ -160,15 +156,6 @@ class _Excerpts:
         ends = np.where(is_first, self._starts + answers["cut_end"][self._entry], self._ends)
         return starts[starts < ends], ends[starts < ends]
 
-    def _encoded_texts(self) -> pa.DictionaryArray:
-        sizes = self.units.byte_offsets(self._ends) - self.units.byte_offsets(self._starts)
-        parts = [
-            self.units.slices(self._starts[part], self._ends[part]).dictionary_encode()
-            for part in bounded_slices(sizes, _COPY_BYTES)
-        ]
-        encoded = pa.chunked_array(parts, pa.dictionary(pa.int32(), pa.large_binary()))
-        return encoded.unify_dictionaries().combine_chunks()
-
 
 def _find_cuts(
     method: Method, texts: pa.Array, leads: pa.Array, doc_ids: pa.Array

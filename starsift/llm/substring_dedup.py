@@ -66,5 +66,6 @@ class _BlockAnchors(Method):
         hits = excerpts.firsts[:-1] + leads
         for reach in range(self.window - self.block + 1):
             members = self.with_window(excerpts, leads, reach)
-            extended = excerpts.slices(hits[members] - reach, hits[members] - reach + self.window)
-            yield reach, members, extended.dictionary_encode().indices.to_numpy()
+            starts = hits[members] - reach
+            extended = excerpts.distinct_slices(starts, starts + self.window)
+            yield reach, members, extended.indices.to_numpy()

@@ -68,8 +68,7 @@ class _SortedSuffixes(Method):
     ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         data, starts, ends = excerpts.data, excerpts.firsts[:-1], excerpts.firsts[1:]
         seeds = starts + leads
-        openings = excerpts.slices(seeds, seeds + self.opening)
-        buckets = openings.dictionary_encode().indices.to_numpy()
+        buckets = excerpts.distinct_slices(seeds, seeds + self.opening).indices.to_numpy()
         forwards = sort_suffixes(data, seeds, ends, buckets)
         backwards = sort_suffixes(data[::-1].copy(), len(data) - seeds, len(data) - starts, buckets)
         for reach in range(self.window - self.opening + 1):
@@ -89,4 +88,5 @@ class _SortedSuffixes(Method):
             covered += step
         first_windows = np.flatnonzero(np.diff(lowest, prepend=~lowest[:1]) != 0)
         positions = (lowest[first_windows] & _LOW_HALF).astype(np.int64)
-        return offset + first_windows, offset + positions, hashes[positions]
+        # These hashes were chosen for being low. Hashed again, they spread evenly over the shards.
+        return offset + first_windows, offset + positions, window_hashes(hashes[positions], 1)

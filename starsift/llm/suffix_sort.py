@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from starsift.llm.texts import offsets_of, ranges
+from starsift.llm.texts import ranges
 
 # A prime small enough that the difference of two products of residues fits in 64 bits.
 _MODULUS = 2**31 - 1
@@ -60,12 +60,16 @@ class _HashedSuffixes:
     ):
         self._data, self._starts, self._lengths = data, starts, ends - starts
         self._modulus = modulus
-        powers = np.ones(1, np.int64)
-        while len(powers) <= len(data):
-            higher = powers[: len(data) + 1 - len(powers)] * pow(base, len(powers), modulus)
-            powers = np.append(powers, higher % modulus)
-        self._prefixes = offsets_of(data * powers[:-1] % modulus) % modulus
-        self._scales = powers[starts]
+        # One array holds first the powers of the base, then the terms, and at last their sums.
+        terms, filled = np.ones(len(data) + 1, np.int64), 1
+        while len(higher := terms[filled : 2 * filled]):
+            np.multiply(terms[: len(higher)], pow(base, filled, modulus), out=higher)
+            higher %= modulus
+            filled *= 2
+        self._scales = terms[starts]
+        terms[1:] *= data
+        terms %= modulus
+        self._prefixes = np.remainder(np.cumsum(terms, out=terms), modulus, out=terms)
 
     def common_length(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The longest common extension by binary search. A collision can only overstate it."""
@@ -88,9 +92,12 @@ class _HashedSuffixes:
 
     def verify(self, left: np.ndarray, right: np.ndarray, shared: np.ndarray) -> bool:
         """Whether, by their bytes, all pairs agree on ``shared`` and are in order after that."""
-        a, b = (self._data[ranges(self._starts[side], shared)] for side in (left, right))
-        ordered = self._byte(left, shared) <= self._byte(right, shared)
-        return np.array_equal(a, b) and bool(ordered.all())
+        a, b = self._starts[left], self._starts[right]
+        for depth in range(shared.max(initial=0)):
+            claimed = shared > depth
+            if (self._data[a[claimed] + depth] != self._data[b[claimed] + depth]).any():
+                return False
+        return bool((self._byte(left, shared) <= self._byte(right, shared)).all())
 
     def _byte(self, suffixes: np.ndarray, depths: np.ndarray) -> np.ndarray:
         """The byte at a depth of each suffix, or -1 past its end."""

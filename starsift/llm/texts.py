@@ -11,6 +11,9 @@ import xxhash
 _SPACE = ord(" ")
 _BASE = 0x9E3779B97F4A7C15
 
+# Slices may overlap many times, so they are copied out and collapsed this many bytes at a time.
+_COPY_BYTES = 1 << 18
+
 
 def _word_table(separators: str, *, lower: bool) -> bytes:
     table = bytes.maketrans(separators.encode(), b" " * len(separators))
@@ -73,10 +76,17 @@ class Units:
         """Where in ``data`` each unit starts."""
         return positions if self.word_offsets is None else self.word_offsets[positions]
 
-    def slices(self, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
-        """The bytes of some runs of units, which may overlap."""
-        starts, ends = self.byte_offsets(starts), self.byte_offsets(ends)
-        return binary_array(self.data[ranges(starts, ends - starts)], offsets_of(ends - starts))
+    def distinct_slices(self, starts: np.ndarray, ends: np.ndarray) -> pa.DictionaryArray:
+        """The bytes of some runs of units, with equal runs stored once and numbered alike."""
+        starts = self.byte_offsets(starts)
+        sizes = self.byte_offsets(ends) - starts
+        copies = (
+            binary_array(self.data[ranges(starts[part], sizes[part])], offsets_of(sizes[part]))
+            for part in bounded_slices(sizes, _COPY_BYTES)
+        )
+        kind = pa.dictionary(pa.int32(), pa.large_binary())
+        encoded = pa.chunked_array([copy.dictionary_encode() for copy in copies], kind)
+        return encoded.unify_dictionaries().combine_chunks()
 
     def word_hashes(self) -> np.ndarray:
         """A 64-bit hash of every word."""
