@@ -56,4 +56,4 @@ FROM measured GROUP BY ALL"""
 
 _ALL_COLUMNS = ", ".join([*DUMP_COLUMNS, "delivered_on"])
 
-PREVIEW_ROWS = f"SELECT rank, {_ALL_COLUMNS} FROM {sql.ranked('reviews', '', _ALL_COLUMNS)}"
+PREVIEW_ROWS = f"SELECT rank, {_ALL_COLUMNS} FROM {sql.ranked('reviews', '', _ALL_COLUMNS, 20)}"

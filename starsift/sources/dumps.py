@@ -49,11 +49,12 @@ class Dump:
         ``quote`` defaults to the setting ``spark.starsift.dumpQuote``.
         """
         if columns is None:
-            headers = file_headers(read_file_lines(spark, path)).select("header").distinct().take(2)
+            layouts = file_headers(read_file_lines(spark, path)).groupBy("header")
+            headers = layouts.agg(F.min("file_name").alias("example")).take(2)
             if not headers:
                 raise ValueError(f"no header line in {path}")
             if len(headers) > 1:
-                raise ValueError(_OTHER_HEADER + " and ".join(repr(row[0]) for row in headers))
+                raise ValueError(_OTHER_HEADER + " and ".join(row.example for row in headers))
             columns = headers[0].header.split("\t")
         quote = settings.dump_quote(spark) if quote is None else quote
         return cls(read_lines(spark, path), columns, quote)
@@ -113,8 +114,10 @@ def holds_parquet(spark: SparkSession, path: str) -> bool:
 
 def file_headers(lines: DataFrame) -> DataFrame:
     """From :func:`read_file_lines`: each ``file_name`` and its first non-empty line, ``header``."""
-    written = lines.where(F.col("line") != "")
-    return written.groupBy("file_name").agg(F.min_by("line", "place").alias("header"))
+    by_file = lines.where(F.col("line") != "").groupBy(F.col("file_name").alias("key"))
+    # Beside an aggregate such as mode, Spark groups by hash. For min_by alone it sorts all lines.
+    name, header = F.mode("file_name").alias("file_name"), F.min_by("line", "place").alias("header")
+    return by_file.agg(name, header).drop("key")
 
 
 def split_fields(line: Column, quote: str) -> Column:
