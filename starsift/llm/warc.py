@@ -97,9 +97,7 @@ def canonical_url(url: Column) -> Column:
     )
 
 
-def resolve_revisits(
-    records: DataFrame, permitted: Sequence[str] = PERMITTED_HEADERS
-) -> DataFrame:
+def resolve_revisits(records: DataFrame, permitted: Sequence[str] = PERMITTED_HEADERS) -> DataFrame:
     """One row for each server-not-modified revisit among :func:`parse_records`.
 
     It has the revisit's ``record_id``, canonical ``url`` and ``warc_date``, the ``original_id`` and
@@ -127,10 +125,12 @@ def resolve_revisits(
     captures = records.where(is_revisit | is_full).select(
         capture.alias("capture"), F.when(is_revisit, F.col("headers")).alias("fresh")
     )
+    revisits = materialize(_with_latest_response(materialize(captures)))
+    # With exactly the type of the stored key, one shuffle of the payloads serves both steps.
+    key = capture.cast(revisits.schema["original"].dataType)
     originals = records.where(is_full).select(
-        evaluated_once(original=capture, stored=F.col("headers"), payload=F.col("payload"))
+        evaluated_once(original=key, stored=F.col("headers"), payload=F.col("payload"))
     )
-    revisits = materialize(_with_latest_response(materialize(captures)))
     originals = originals.dropDuplicates(["original"]).hint("merge")
     joined = salted_join(revisits, originals, ["original"], "left")
 

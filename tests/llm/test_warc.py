@@ -119,5 +119,10 @@ def test_a_url_that_spans_many_slices(spark, set_conf, set_limit, n_responses):
     assert_rows(_resolve(spark, records).select("record_id", "payload"), expected)
 
 
+def test_payloads_are_shuffled_once(spark, capsys):
+    _resolve(spark, [_response("r", "http://a/", 1), _revisit("v", "http://a/", 2)]).explain()
+    assert capsys.readouterr().out.count("Exchange") == 2
+
+
 def test_empty_table(spark):
     assert_rows(_resolve(spark, []), [])
