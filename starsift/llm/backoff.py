@@ -25,9 +25,9 @@ _EMPTY_NGRAM = np.uint64(0)
 
 
 def score_documents(
-    documents: DataFrame, reference: DataFrame | None = None, order: int = 3, alpha: float = 0.4
+    documents: DataFrame, training: DataFrame | None = None, order: int = 3, alpha: float = 0.4
 ) -> DataFrame:
-    """Score every row by the n-grams of ``reference``, or else by those of all other rows.
+    """Score every row by the n-grams of ``training``, or else by those of all other rows.
 
     Returns ``doc_id``, ``n_words``, how many of them were ``n_backed_off`` and ``n_unknown``, their
     summed ``log10_score``, and ``perplexity``, the inverse of their geometric mean. A text without
@@ -36,10 +36,10 @@ def score_documents(
     """
     if order < 1 or not 0 < alpha <= 1:
         raise ValueError("the order must be positive, and alpha above 0 and at most 1")
-    self_trained = reference is None
+    self_trained = training is None
     rows = documents.select("doc_id", "text", F.lit(self_trained).alias("counted"))
     if not self_trained:
-        rows = rows.union(reference.select(F.lit(None), "text", F.lit(True)))
+        rows = rows.union(training.select(F.lit(None), "text", F.lit(True)))
     bundles = Bundles.deal(rows, "counted")
 
     def score(bundle: pa.RecordBatch, totals: Answers) -> pa.Table:

@@ -67,7 +67,7 @@ def base_secrets(text: str | None) -> list[tuple[str, int, int]]:
     return sorted(((kind, *m.span()) for kind, found in matches for m in found), key=lambda f: f[1])
 
 
-def backoff_scores(rows: Rows, reference: Rows | None, order: int, alpha: float = 0.4):
+def backoff_scores(rows: Rows, training: Rows | None, order: int, alpha: float = 0.4):
     def count(texts) -> Counter:
         counts = Counter()
         for words in map(alphanumeric_words, texts):
@@ -75,9 +75,9 @@ def backoff_scores(rows: Rows, reference: Rows | None, order: int, alpha: float
             counts.update(ngram for n in range(1, order + 1) for ngram in windows(words, n))
         return counts
 
-    model = count(text for _, text in (rows if reference is None else reference))
+    model = count(text for _, text in (rows if training is None else training))
     for doc_id, text in rows:
-        words, own = alphanumeric_words(text), count([text] if reference is None else [])
+        words, own = alphanumeric_words(text), count([text] if training is None else [])
         total, n_backed_off, n_unknown = 0.0, 0, 0
         for end in range(1, len(words) + 1):
             ngram, factor = tuple(words[max(0, end - order) : end]), 1.0

@@ -11,21 +11,21 @@ from tests.llm.corpora import frame, odd_rows, patchwork
 
 
 @pytest.mark.parametrize(
-    ("reference", "order"), [(None, 3), (None, 1), (patchwork(1, 20) + odd_rows(), 4), ([], 2)]
+    ("training", "order"), [(None, 3), (None, 1), (patchwork(1, 20) + odd_rows(), 4), ([], 2)]
 )
-def test_scores_equal_the_recursive_definition(spark, set_limit, reference, order):
+def test_scores_equal_the_recursive_definition(spark, set_limit, training, order):
     set_limit(BUNDLE_BYTES, 8_000)
     rows = odd_rows() + patchwork(1)
-    model_texts = None if reference is None else frame(spark, reference)
+    model_texts = None if training is None else frame(spark, training)
     scored = score_documents(frame(spark, rows), model_texts, order).drop("perplexity")
-    expected = brute_force.backoff_scores(rows, reference, order)
+    expected = brute_force.backoff_scores(rows, training, order)
     rounded = [(*counts, round(score, 5)) for *counts, score in expected]
     assert_rows(scored.withColumn("log10_score", F.round("log10_score", 5)), rounded)
 
 
 def test_a_worked_example(spark):
-    reference = frame(spark, [(1, "a b c"), (2, "a b d"), (3, "b c")])
-    scored = score_documents(frame(spark, [(1, "A b c, d e"), (2, None)]), reference)
+    training = frame(spark, [(1, "a b c"), (2, "a b d"), (3, "b c")])
+    scored = score_documents(frame(spark, [(1, "A b c, d e"), (2, None)]), training)
     product = (2 / 8) * (2 / 2) * (1 / 2) * (0.4**2 * 1 / 8) * (0.4**3 * 1 / 8)
     expected = [(1, 5, 2, 1, math.log10(product), product ** (-1 / 5)), (2, 0, 0, 0, 0.0, None)]
     assert_rows(scored, expected)
