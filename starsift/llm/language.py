@@ -19,7 +19,14 @@ from pyspark.sql import functions as F
 from starsift.functions.text import words
 from starsift.llm import crf
 from starsift.llm.columns import or_empty
-from starsift.llm.texts import bounded_slices, list_array, offsets_of, ranges, window_hashes
+from starsift.llm.texts import (
+    bounded_slices,
+    list_array,
+    offsets_of,
+    ranges,
+    release_memory,
+    window_hashes,
+)
 from starsift.operators.ranking import top_k_per_group
 from starsift.operators.skew import spread
 from starsift.sources.scratch import materialize
@@ -211,7 +218,9 @@ def _identify(documents: DataFrame, model: LanguageModel) -> Column:
 
     @F.arrow_udf(_RESULT)
     def label(texts: pa.Array) -> pa.Array:
-        return shared.value.label(texts)
+        labelled = shared.value.label(texts)
+        release_memory()
+        return labelled
 
     return label(words(or_empty("text")))
 

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.llm.columns import or_empty
-from starsift.llm.texts import binary_array, bounded_slices, offsets_of, ranges
+from starsift.llm.texts import binary_array, bounded_slices, offsets_of, ranges, release_memory
 from starsift.llm.tokenizing import BatchTokenizer
 from starsift.operators.skew import spread
 
@@ -102,6 +102,7 @@ def pack_documents(
                 steps = balanced_steps(pack_tiers(lengths.tolist(), tiers), step_tokens)
                 placed = np.array(list(_placements(steps, sequence_ids, step_ids)))
                 yield _piece_rows(placed, batch["doc_id"][pool], ids, lengths)
+                release_memory()
 
     texts = spread(documents.select("doc_id", "text")).select(
         F.col("doc_id").cast("bigint").alias("doc_id"),

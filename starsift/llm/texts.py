@@ -102,7 +102,9 @@ def offsets_of(sizes: np.ndarray) -> np.ndarray:
 def ranges(starts: np.ndarray | int, sizes: np.ndarray) -> np.ndarray:
     """``range(start, start + size)`` for each pair, concatenated."""
     offsets = offsets_of(sizes)
-    return np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])
+    positions = np.repeat(starts - offsets[:-1], sizes)
+    positions += np.arange(offsets[-1])
+    return positions
 
 
 def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -147,6 +149,12 @@ def bounded_slices(sizes: np.ndarray, budget: int) -> Iterator[slice]:
     return map(slice, cuts, cuts[1:])
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker would keep it even while it stands idle."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _scramble(hashes: np.ndarray) -> np.ndarray:
     mixed = hashes * np.uint64(_BASE)
     mixed ^= mixed >> np.uint64(29)

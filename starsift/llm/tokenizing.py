@@ -4,6 +4,7 @@ import json
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from starsift.functions.text import WHITESPACE
@@ -57,15 +58,23 @@ class BatchTokenizer:
         """Each word's place in the memory, after encoding those that are new."""
         if len(self._words) > self._remembered_words:
             self._forget()
-        n_known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        new = Units.of_bytes(coded.dictionary[n_known:])
-        ids = np.concatenate([self._ids(""), *map(self._ids, self._joined(new))])
-        ends = np.searchsorted(offsets_of(self._token_bytes[ids]), new.firsts[1:])
-        self._words = coded.dictionary
+        coded = words.dictionary_encode()
+        # The memory is looked up in the batch, since a hash table of it would be much larger.
+        met = pc.index_in(self._words, coded.dictionary)
+        places = np.full(len(coded.dictionary), -1, np.int32)
+        places[met.drop_null().to_numpy()] = np.flatnonzero(met.is_valid())
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._words) + np.arange(len(new))
+        self._remember(coded.dictionary.take(new))
+        return places[coded.indices.to_numpy()]
+
+    def _remember(self, words: pa.Array) -> None:
+        spelt = Units.of_bytes(words)
+        ids = np.concatenate([self._ids(""), *map(self._ids, self._joined(spelt))])
+        ends = np.searchsorted(offsets_of(self._token_bytes[ids]), spelt.firsts[1:])
+        self._words = pa.concat_arrays([self._words, words])
         self._offsets = np.append(self._offsets, len(self._word_ids) + ends)
         self._word_ids = np.append(self._word_ids, ids)
-        return coded.indices.to_numpy()[n_known:]
 
     def _joined(self, words: Units) -> list[str]:
         """Join words into few texts. Only a word that opens with its blank may follow another."""
