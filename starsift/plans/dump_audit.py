@@ -17,7 +17,7 @@ def judge_lines(lines: DataFrame, quote: str = '"') -> DataFrame:
     """
     line, header = F.col("line"), F.col("header")
 
-    def verdict(setting: str, character: str) -> Column:
+    def under(setting: str, character: str) -> Column:
         n_fields, n_names = (F.array_size(split_fields(text, character)) for text in (line, header))
         fit = F.lit(["short", "whole", "long"])[F.sign(n_fields - n_names).cast("int") + 1]
         outcome = F.when(line == "", "empty").when(line == header, "header").otherwise(fit)
@@ -28,5 +28,5 @@ def judge_lines(lines: DataFrame, quote: str = '"') -> DataFrame:
         headed = lines.join(F.broadcast(headers), "file_name", "left")
     else:
         headed = salted_join(lines, headers, ["file_name"], "left")
-    verdicts = F.inline(F.array(verdict("on", quote), verdict("off", "")))
-    return headed.select("file_name", verdicts, "line")
+    outcomes = F.inline(F.array(under("on", quote), under("off", "")))
+    return headed.select("file_name", outcomes, "line")
