@@ -21,17 +21,20 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from starsift.llm.columns import or_empty
 from starsift.llm.texts import list_array
+from starsift.operators.skew import shuffle_partitions
 from starsift.settings import Limit
 from starsift.sources.scratch import materialize_pass
 
 # The mean bytes of text in a bundle. A task needs about 40 times as much memory.
 BUNDLE_BYTES = Limit("spark.starsift.bundleBytes", 4 << 20)
 
+_GROUPS_PER_TASK = 4
+
 Answers = Mapping[str, np.ndarray]
 
 
@@ -50,7 +53,8 @@ class Bundles:
         rows = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), text, *extra)
         size = rows.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0
         count = max(math.ceil(size / BUNDLE_BYTES.of(spark)), spark.sparkContext.defaultParallelism)
-        return cls(rows.withColumn("bundle", F.pmod(F.xxhash64("doc_id", "text"), count)), count)
+        bundle = F.pmod(F.xxhash64("doc_id", "text"), count).cast("int")
+        return cls(rows.withColumn("bundle", bundle), count)
 
     def map(
         self,
@@ -68,11 +72,11 @@ class Bundles:
             arrays = {name: array.to_numpy(zero_copy_only=False) for name, array in columns.items()}
             return function(_in_order(rows), arrays)
 
-        bundles = self.rows.groupBy("bundle")
+        bundles = self._grouped(self.rows, "bundle")
         if not answers:
             return bundles.applyInArrow(alone, schema)
         replies = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), answers)
-        return bundles.cogroup(replies.groupBy("bundle")).applyInArrow(answered, schema)
+        return bundles.cogroup(self._grouped(replies, "bundle")).applyInArrow(answered, schema)
 
     def exchange(
         self,
@@ -91,7 +95,7 @@ class Bundles:
 
         def send(bundle: pa.RecordBatch, answers: Answers) -> pa.Table:
             hashes, columns = ask(bundle, answers)
-            shards = ((hashes >> 32) * n_shards >> 32).astype(np.int64)
+            shards = ((hashes >> 32) * n_shards >> 32).astype(np.int32)
             starts = np.flatnonzero(np.diff(shards, prepend=-1))
             lists = [list_array(column, np.append(starts, len(shards))) for column in columns]
             address = [pa.repeat(bundle["bundle"][0], len(starts)), shards[starts]]
@@ -104,9 +108,14 @@ class Bundles:
             return pa.table([*shard.columns[:2], *lists], ["bundle", "shard", *answer_types])
 
         entries = self.map(send, _list_schema(entry_types), earlier)
-        replies = entries.groupBy("shard").applyInArrow(reply, _list_schema(answer_types))
+        replies = self._grouped(entries, "shard").applyInArrow(reply, _list_schema(answer_types))
         return materialize_pass(replies)
 
+    def _grouped(self, rows: DataFrame, number: str) -> GroupedData:
+        """Deal the bundles or shards to tasks in turn. Hashing so few keys would be uneven."""
+        n_tasks = max(shuffle_partitions(rows), math.ceil(self.n_shards / _GROUPS_PER_TASK))
+        return rows.repartitionById(min(n_tasks, self.n_shards), number).groupBy(number)
+
 
 def totals_by_key(keys: pa.Array, *counts: pa.Array) -> list[np.ndarray]:
     """Sum each column of counts by key, and join the sums back to the entries."""
@@ -127,4 +136,4 @@ def _flatten(lists: pa.Table) -> dict[str, pa.Array]:
 
 def _list_schema(types: Mapping[str, str]) -> str:
     lists = (f"{name} array<{kind}>" for name, kind in types.items())
-    return ", ".join(["bundle bigint", "shard bigint", *lists])
+    return ", ".join(["bundle int", "shard int", *lists])
