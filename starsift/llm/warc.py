@@ -132,14 +132,17 @@ def resolve_revisits(records: DataFrame, permitted: Sequence[str] = PERMITTED_HE
         evaluated_once(original=key, stored=F.col("headers"), payload=F.col("payload"))
     )
     originals = originals.dropDuplicates(["original"]).hint("merge")
-    joined = salted_join(revisits, originals, ["original"], "left")
+    unmatched = F.col("original").isNull()
+    joined = salted_join(revisits.where(~unmatched), originals, ["original"]).unionByName(
+        revisits.where(unmatched), allowMissingColumns=True
+    )
 
     def agree(name: str) -> Column:
         return _validator("stored", name) == _validator("fresh", name)
 
     valid = F.col("valid")
     outcome = (
-        F.when(F.col("original").isNull(), "no_earlier_response")
+        F.when(unmatched, "no_earlier_response")
         .when(valid, "resolved")
         .when(~valid, "validator_mismatch")
         .otherwise("no_validator")
