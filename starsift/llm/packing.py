@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.llm.columns import or_empty
-from starsift.llm.texts import binary_array, bounded_slices, offsets_of, ranges, release_memory
+from starsift.llm.texts import binary_array, bounded_slices, gather, offsets_of, release_memory
 from starsift.llm.tokenizing import BatchTokenizer
 from starsift.operators.skew import spread
 
@@ -186,7 +186,7 @@ def _piece_rows(
     placed: np.ndarray, doc_ids: pa.Array, ids: np.ndarray, doc_tokens: np.ndarray
 ) -> pa.RecordBatch:
     lengths, rows, starts, *places = placed.T
-    content = ids[ranges(offsets_of(doc_tokens)[rows] + starts, lengths)].astype("<u4", copy=False)
+    content = gather(ids, offsets_of(doc_tokens)[rows] + starts, lengths).astype("<u4", copy=False)
     pieces = binary_array(content, content.itemsize * offsets_of(lengths)).cast(pa.binary())
     columns = [doc_ids.take(rows), starts, lengths, doc_tokens[rows], *places, pieces]
     return pa.record_batch(columns, ["doc_id", *_NUMBERS, "ids"])

@@ -107,6 +107,12 @@ def ranges(starts: np.ndarray | int, sizes: np.ndarray) -> np.ndarray:
     return positions
 
 
+def gather(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """``values[ranges(starts, sizes)]``, without holding all of those positions at once."""
+    parts = bounded_slices(sizes, _COPY_BYTES // values.itemsize)
+    return np.concatenate([values[:0], *(values[ranges(starts[p], sizes[p])] for p in parts)])
+
+
 def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The bytes of ``data`` cut at ``offsets``, without a copy."""
     buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)]

@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from starsift.functions.text import WHITESPACE
-from starsift.llm.texts import Units, binary_array, bounded_slices, offsets_of, ranges
+from starsift.llm.texts import Units, binary_array, bounded_slices, gather, offsets_of
 
 # Text handed to the tokenizer at a time; its output takes some 40 times the space.
 _CALL_BYTES = 1 << 14
@@ -43,16 +43,21 @@ class BatchTokenizer:
             encoded = [self._ids(text.as_py() or "") for text in texts]
             return np.concatenate(encoded), offsets_of(list(map(len, encoded)))
         units = Units.of_bytes(texts)
+        cuts = self._word_borders(units)
+        words = self._look_up(binary_array(units.data, cuts))
+        starts = self._offsets[words]
+        sizes = self._offsets[words + 1] - starts
+        offsets = offsets_of(sizes)[np.searchsorted(cuts, units.firsts)]
+        return gather(self._word_ids, starts, sizes), offsets
+
+    def _word_borders(self, units: Units) -> np.ndarray:
+        """The ends of all texts, and every last blank before a word of the same text."""
         blanks = np.flatnonzero((units.data[:-1] == ord(" ")) | (units.data[:-1] == ord("\n")))
         is_cut = np.zeros(len(units) + 1, bool)
         is_cut[blanks[self._opens_word[units.data[blanks + 1]]]] = True
         is_cut[units.firsts - 1] = False
         is_cut[units.firsts] = True
-        cuts = np.flatnonzero(is_cut)
-        words = self._look_up(binary_array(units.data, cuts))
-        starts, sizes = self._offsets[words], np.diff(self._offsets)[words]
-        ids = self._word_ids[ranges(starts, sizes)]
-        return ids, offsets_of(sizes)[np.searchsorted(cuts, units.firsts)]
+        return np.flatnonzero(is_cut)
 
     def _look_up(self, words: pa.Array) -> np.ndarray:
         """Each word's place in the memory, after encoding those that are new."""
