@@ -72,14 +72,19 @@ class _NGrams:
 
     def partial_counts(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         """The bundle's share of a count table: ascending keys, the empty n-gram first."""
-        keys, positions, starts = self._grouped(n)
-        counts = np.add.reduceat(self.counted[self.rows[positions]], starts, dtype=np.int32)
-        n_words = np.int32(self.lengths[self.counted].sum())
-        return np.append(_EMPTY_NGRAM, keys[starts]), np.append(n_words, counts)
+        keys, positions = self._exploded(n)
+        distinct, counts = np.unique(keys, return_counts=True)
+        only_scored = keys[~self.counted[self.rows[positions]]]
+        np.subtract.at(counts, np.searchsorted(distinct, only_scored), 1)
+        n_words = self.lengths[self.counted].sum()
+        return np.append(_EMPTY_NGRAM, distinct), np.append(n_words, counts).astype(np.int32)
 
     def counts(self, n: int, totals: np.ndarray, leave_own_out: bool) -> np.ndarray:
         """Each position's count, from the ``totals`` of the keys of :meth:`partial_counts`."""
-        _, positions, starts = self._grouped(n)
+        keys, positions = self._exploded(n)
+        order = _stable_order(keys)
+        keys, positions = keys[order], positions[order]
+        starts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]) != 0)
         found = np.repeat(totals[1:], np.diff(starts, append=len(positions)))
         if leave_own_out:
             changes = np.diff(self.rows[positions], prepend=-1) != 0
@@ -90,13 +95,18 @@ class _NGrams:
         counts[positions] = found
         return counts
 
-    def _grouped(self, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All keys and positions, sorted by both, and where each distinct key starts."""
+    def _exploded(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """The key and position of every n-gram that lies within one text."""
         positions = np.flatnonzero(self.places >= n - 1)
-        keys = window_hashes(self._hashes, n)[positions - (n - 1)]
-        order = np.argsort(keys, kind="stable")
-        keys = keys[order]
-        return keys, positions[order], np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+        return window_hashes(self._hashes, n)[positions - (n - 1)], positions
+
+
+def _stable_order(keys: np.ndarray) -> np.ndarray:
+    """A stable argsort. Sorting the hashes with an index in their low bits does most, faster."""
+    low = np.uint64(2 ** len(keys).bit_length() - 1)
+    packed = np.sort(keys & ~low | np.arange(len(keys), dtype=np.uint64))
+    nearly = (packed & low).view(np.int64)
+    return nearly[np.argsort(keys[nearly], kind="stable")]
 
 
 def _join_counts(bundles: Bundles, n: int) -> DataFrame:
