@@ -80,12 +80,13 @@ class Units:
         """The bytes of some runs of units, with equal runs stored once and numbered alike."""
         starts = self.byte_offsets(starts)
         sizes = self.byte_offsets(ends) - starts
+        # Arrow cannot combine zero chunks of a dictionary, so no runs make one empty chunk.
+        parts = list(bounded_slices(sizes, _COPY_BYTES)) or [slice(0)]
         copies = (
             binary_array(self.data[ranges(starts[part], sizes[part])], offsets_of(sizes[part]))
-            for part in bounded_slices(sizes, _COPY_BYTES)
+            for part in parts
         )
-        kind = pa.dictionary(pa.int32(), pa.large_binary())
-        encoded = pa.chunked_array([copy.dictionary_encode() for copy in copies], kind)
+        encoded = pa.chunked_array([copy.dictionary_encode() for copy in copies])
         return encoded.unify_dictionaries().combine_chunks()
 
     def word_hashes(self) -> np.ndarray:
