@@ -1,7 +1,7 @@
 """The command line: ``starsift JOB INPUT OUTPUT [options]``."""
 
 import argparse
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -135,18 +135,26 @@ def load_encoder(spark: SparkSession, name_or_path: str) -> Encoder:
     return word_encoder(spark.read.parquet(name_or_path))
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("starsift", description="Review and photo-tag jobs on Spark.")
+def add_jobs(
+    parser: argparse.ArgumentParser, commands: Mapping[str, Command], options: Mapping[str, dict]
+) -> list[argparse.ArgumentParser]:
+    """Add a subcommand for each job, described by its docstring, and return their parsers."""
     jobs = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, command in COMMANDS.items():
+    for name, command in commands.items():
         summary = command.job.__doc__.splitlines()[0]
         job = jobs.add_parser(
             name, help=summary, description=command.job.__doc__, argument_default=argparse.SUPPRESS
         )
         job.add_argument("input")
         job.add_argument("output")
-        job.add_argument("--quote", help="the quote character of any dump read; '' for none")
         for option in (*command.required, *command.optional):
             flag = "--" + option.replace("_", "-")
-            job.add_argument(flag, required=option in command.required, **_OPTIONS[option])
+            job.add_argument(flag, required=option in command.required, **options[option])
+    return list(jobs.choices.values())
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("starsift", description="Review and photo-tag jobs on Spark.")
+    for job in add_jobs(parser, COMMANDS, _OPTIONS):
+        job.add_argument("--quote", help="the quote character of any dump read; '' for none")
     return parser
