@@ -1,12 +1,15 @@
 """The records in this file are made up, and some are damaged on purpose."""
 
+import gzip
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from starsift import settings
+from starsift.llm.cli import main
 from starsift.llm.warc import canonical_url, parse_records, resolve_revisits
+from starsift.llm.warc_files import read_records
 from tests.compare import assert_rows
 
 NOT_MODIFIED = "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/server-not-modified"
@@ -124,5 +127,39 @@ def test_payloads_are_shuffled_once(spark, capsys):
     assert capsys.readouterr().out.count("Exchange") == 2
 
 
+@pytest.mark.parametrize(("name", "encode"), [("a.warc", bytes), ("a.warc.gz", gzip.compress)])
+def test_files_give_back_their_records(spark, tmp_path, name, encode):
+    archived = _response("inner-1", "http://b/", 1) + _response("inner-2", "http://b/", 2)
+    payloads = {
+        "binary": random.Random(1).randbytes(9 << 20),
+        "empty": b"",
+        "archive": archived,
+        "mention": b"\nWARC/1.WARC/1.\nWARC/1.",
+        "last": archived,
+    }
+    records = [_response(id_, "http://a/", 1, payload=body) for id_, body in payloads.items()]
+    overstated = _response("overstated", "http://a/", 1).replace(b"Length: ", b"Length: 9")
+    records.insert(1, overstated)
+    (tmp_path / name).write_bytes(b"".join(map(encode, records)))
+    (tmp_path / f"empty-{name}").write_bytes(encode(b""))
+    (tmp_path / f"other-{name}").write_bytes(encode(b"no archive"))
+
+    parsed = parse_records(read_records(spark, str(tmp_path)))
+    whole = F.when(~F.col("truncated"), F.col("payload"))
+    expected = [*payloads.items(), ("overstated", None), (None, None)]
+    assert_rows(parsed.select("record_id", whole), expected)
+
+
+def test_revisits_are_resolved_across_files_and_splits(spark, tmp_path, set_conf):
+    set_conf("spark.sql.files.maxPartitionBytes", "5000")
+    pages = {f"http://a/{number}": b"page %d" % number for number in range(100)}
+    crawl = (_response(url, url, 1, payload=page) for url, page in pages.items())
+    recrawl = (gzip.compress(_revisit(url, url, 2)) for url in pages)
+    (tmp_path / "first.warc").write_bytes(b"".join(crawl))
+    (tmp_path / "second.warc.gz").write_bytes(b"".join(recrawl))
+    main(["resolve-revisits", f"{tmp_path}/*.warc*", f"{tmp_path}/out"])
+    assert_rows(spark.read.parquet(f"{tmp_path}/out").select("url", "payload"), pages.items())
+
+
 def test_empty_table(spark):
     assert_rows(_resolve(spark, []), [])
