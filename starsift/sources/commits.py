@@ -4,8 +4,9 @@ A commit is one partition folder, ``commit=<sequence>_<label>``, published atomi
 committed at most once, so a repeated delivery or micro-batch changes nothing. Nothing is
 rewritten in place, and writing costs only as much as the change. A table has a single writer.
 
-Files are sorted by key, and a snapshot cuts the table into ranges of keys. A lookup hands its keys
-to the Parquet reader, which skips the files and pages that cannot hold them.
+Files are sorted by key, and a snapshot cuts the table into ranges of keys, which it records. A
+lookup opens only those files of a snapshot whose range holds one of its keys, however scattered
+these are. It also hands the keys to the Parquet reader, which skips further pages.
 """
 
 import re
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from starsift.operators.skew import broadcast_if_small
 from starsift.sources import files
+from starsift.sources.key_ranges import files_to_open, key_ranges
 from starsift.sources.scratch import cached
 
 _FOLDER = re.compile(r"commit=([0-9]+_[\w-]+)")
@@ -50,6 +52,10 @@ class AppendTable:
         """The table as it is now."""
         return self._scan(_from_last_snapshot(self._commits())).drop("commit")
 
+    def read_matching(self, wanted: DataFrame) -> DataFrame:
+        """The rows of :meth:`read` whose keys are among those of ``wanted``; null equals null."""
+        return self._look_up(_from_last_snapshot(self._commits()), wanted).drop("commit")
+
     def n_live_commits(self) -> int:
         """How many commits a read has to open."""
         return len(_from_last_snapshot(self._commits()))
@@ -62,6 +68,10 @@ class AppendTable:
         rows = self.read() if remaining is None else remaining
         ranges = rows.repartitionByRange(*self.keys) if self.keys else rows
         self._publish(ranges, f"{_SNAPSHOT}{self._next_sequence()}")
+        snapshot = self._commits()[-1]
+        stored = self._scan([snapshot])
+        if self.keys and len(files.first_input_files(stored, 2)) > 1:
+            files.publish(key_ranges(stored, self.keys[0]), self._ranges_path(snapshot))
 
     def read_commit(self, label: str) -> DataFrame:
         """The rows that one commit wrote."""
@@ -84,6 +94,18 @@ class AppendTable:
         folders = [f"{self.path}/commit={commit}" for commit in commits]
         return self.spark.read.option("basePath", self.path).parquet(*folders)
 
+    def _ranges_path(self, snapshot: str) -> str:
+        return f"{self.path}/_key_ranges/{snapshot}"
+
+    def _look_up(self, commits: Sequence[str], wanted: DataFrame) -> DataFrame:
+        """Only the oldest commit can be a snapshot. Without recorded ranges, all of it is read."""
+        stored, ranges_path = self._scan(commits), self._ranges_path(commits[0])
+        if files.exists(self.spark, ranges_path):
+            names = files_to_open(self.spark.read.parquet(ranges_path), wanted.select(self.keys[0]))
+            is_later = ~F.col("_metadata.file_path").contains(f"/commit={commits[0]}/")
+            stored = stored.where(is_later | F.col("_metadata.file_name").isin(names))
+        return _with_keys(stored, wanted, self.keys)
+
 
 class UpsertTable(AppendTable):
     """A table with one row per key: the one from the latest commit that holds the key."""
@@ -103,6 +125,9 @@ class UpsertTable(AppendTable):
         """The table as it is now."""
         return self._latest(self._commits())
 
+    def read_matching(self, wanted: DataFrame) -> DataFrame:
+        return self._latest(self._commits(), wanted)
+
     def read_before(self, label: str, matching: DataFrame | None = None) -> DataFrame | None:
         """The table as commit ``label`` found it, or will find it; None if there was none yet.
 
@@ -128,17 +153,15 @@ class UpsertTable(AppendTable):
 
     def _latest(self, commits: Sequence[str], matching: DataFrame | None = None) -> DataFrame:
         commits = _from_last_snapshot(commits)
-        versions = self._scan(commits)
+        versions = self._scan(commits) if matching is None else self._look_up(commits, matching)
         columns = versions.drop("commit").columns
-        if matching is not None:
-            versions = look_up(versions, matching, self.keys)
         if len(commits) > 1:
             age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("commit")))
             versions = versions.withColumn("_age", age).where(F.col("_age") == 1)
         return versions.select(*columns)
 
 
-def look_up(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _with_keys(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a table, sorted by ``keys``, whose keys are ``wanted``; null equals null."""
     leading = F.col(keys[0])
     values = [row[0] for row in wanted.select(leading).dropna().distinct().take(_LISTED_KEYS + 1)]

@@ -9,8 +9,8 @@ from starsift.operators.centrality import add_sums
 from starsift.operators.encoding import Encoder, Vectors
 from starsift.plans import classes
 from starsift.plans.selection import CLASS_KEYS
-from starsift.sources import files
-from starsift.sources.commits import AppendTable, UpsertTable, look_up
+from starsift.sources.commits import AppendTable, UpsertTable
+from starsift.sources.scratch import materialize
 from starsift.streaming.base import StreamJob
 
 
@@ -39,20 +39,18 @@ class ReviewScoringStream(StreamJob):
         super().__init__(spark, output)
         self.history = history
         self.vectors = Vectors("review_body", encoder)
-        self.centres_path = f"{output}/centres"
+        self.centres = AppendTable(spark, f"{output}/centres", ["product_id"])
         self.scores = AppendTable(spark, f"{output}/scores")
 
     def start(self, arrivals: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Store the classes of ``history`` first. A resumed job keeps those that it began with."""
-        if not files.exists(self.spark, self.centres_path):
-            centres = classes.product_centres(self.history, self.vectors)
-            files.publish(centres.sortWithinPartitions("product_id"), self.centres_path)
+        if not self.centres.n_live_commits():
+            self.centres.compact(materialize(classes.product_centres(self.history, self.vectors)))
         return super().start(arrivals, interval)
 
     def store(self, batch: DataFrame, label: str) -> None:
         reviews = batch.where(F.col("product_id").isNotNull())
-        products = reviews.select("product_id").distinct()
-        centres = look_up(self.spark.read.parquet(self.centres_path), products, ["product_id"])
+        centres = self.centres.read_matching(reviews.select("product_id").distinct())
         scored = classes.distances_to_classes(
             reviews, centres, self.vectors, ["review_id", "product_id", "star_rating"]
         )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starsift.operators.skew import HotGroups
 from starsift.plans import cleaning, statistics
-from starsift.sources.commits import AppendTable, UpsertTable, look_up
+from starsift.sources.commits import AppendTable, UpsertTable
 from starsift.sources.dumps import DUMP_COLUMNS
 from starsift.sources.scratch import cached
 from starsift.streaming.base import RunningAggregate, StreamJob
@@ -97,12 +97,10 @@ class CleanReviewsStream(StreamJob):
 
             earlier = self.counts.read_before(label, matching=counts.where(~too_few))
             if earlier is not None:
-                waited = look_up(self.held.read(), earlier.where(too_few), ["product_id"])
-                released = released.unionByName(waited)
+                released = released.unionByName(self.held.read_matching(earlier.where(too_few)))
             self.cleaned.commit(released, label)
         if self.held.n_live_commits() > self.counts.max_commits:
-            waiting = self.counts.read().where(too_few)
-            self.held.compact(look_up(self.held.read(), waiting, ["product_id"]))
+            self.held.compact(self.held.read_matching(self.counts.read().where(too_few)))
 
     def result(self) -> DataFrame:
         return self.cleaned.read()

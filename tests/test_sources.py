@@ -139,6 +139,36 @@ def test_merges_match_null_keys_and_go_on_without_expired_commits(spark, tmp_pat
     assert_rows(expired.read(), [("a", 3), (None, 30)])
 
 
+def test_scattered_keys_open_only_the_files_that_can_hold_them(spark, tmp_path, set_conf):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    key = F.when(F.col("id") > 0, F.format_string("é%05d", "id")).alias("key")
+    rows = spark.range(16_000).select(key, "id")
+    table = UpsertTable(spark, str(tmp_path), ["key"])
+    table.commit(rows, "first")
+    table.compact()
+    table.commit(rows.where("id = 7").withColumn("id", -F.col("id")), "second")
+
+    # These files are damaged on purpose, so that opening one would fail the lookup.
+    middle = sorted(tmp_path.glob("commit=*snapshot*/part-*"))[1:-1]
+    assert len(middle) == 6
+    for file in middle:
+        file.write_bytes(b"not a Parquet file")
+    ids = [*range(600), *range(15_400, 16_000)]
+    found = table.read_matching(rows.where("id < 600 OR id >= 15400"))
+    assert_rows(found.select("id"), [(-7 if id_ == 7 else id_,) for id_ in ids])
+    assert_rows(table.read_matching(rows.limit(0)), [])
+
+
+@pytest.mark.parametrize("wanted", [None, 0, 1])
+def test_a_leading_key_that_spans_files_is_found_in_all(spark, tmp_path, set_conf, wanted):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = spark.range(900).select(F.nullif(F.col("id") % 3, F.lit(2)).alias("group"), "id")
+    table = AppendTable(spark, str(tmp_path), ["group", "id"])
+    table.compact(rows)
+    members = rows.where(F.col("group").eqNullSafe(wanted))
+    assert_rows(table.read_matching(members), members.collect())
+
+
 def test_a_loop_keeps_only_its_newest_scratch_table(spark):
     versions = scratch.Rolling()
     first = versions.replace(spark.range(3))
