@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.operators.concurrency import side_by_side
 from starsift.plans import cleaning, estimates, statistics, texts
 from starsift.sources.dumps import read_reviews
 from starsift.sources.scratch import materialize, store
@@ -14,8 +15,12 @@ def summarise(spark: SparkSession, source: str, output: str, k: int = 10) -> Dat
     Writes the ``summary`` and, as ``leaders``, the ``k`` largest groups of each kind.
     """
     sizes = materialize(statistics.group_sizes(read_reviews(spark, source)))
-    statistics.largest_groups(sizes, k).write.parquet(f"{output}/leaders")
-    return store(statistics.size_summary(sizes), f"{output}/summary")
+    summary, _ = side_by_side(
+        spark,
+        lambda: store(statistics.size_summary(sizes), f"{output}/summary"),
+        lambda: statistics.largest_groups(sizes, k).write.parquet(f"{output}/leaders"),
+    )
+    return summary
 
 
 def rank_counts(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -56,8 +61,12 @@ def clean(
     """
     reviews = read_reviews(spark, source)
     medians = statistics.approx_size_medians(statistics.group_sizes(reviews))
-    medians.write.parquet(f"{output}/medians")
-    return store(cleaning.clean_reviews(reviews, min_reviews, min_sentences), f"{output}/reviews")
+
+    def write_reviews() -> DataFrame:
+        cleaned = cleaning.clean_reviews(reviews, min_reviews, min_sentences)
+        return store(cleaned, f"{output}/reviews")
+
+    return side_by_side(spark, write_reviews, lambda: medians.write.parquet(f"{output}/medians"))[0]
 
 
 def clean_by_median(

@@ -82,8 +82,14 @@ def central_clean_reviews(
 def score_sentences(
     sentences: DataFrame, vectors: Vectors, keep: Sequence[str] = ("sentence", "weight")
 ) -> DataFrame:
-    """Each of :func:`class_sentences` with its mean distance to all occurrences in its class."""
-    needed = materialize(sentences.select(vectors.along_with([*CLASS_KEYS, *keep])))
+    """Each of :func:`class_sentences` with its mean distance to all occurrences in its class.
+
+    The sentences are read several times. Those that carry a vector come from a table already, and
+    are not copied into another.
+    """
+    needed = sentences.select(vectors.along_with([*CLASS_KEYS, *keep]))
+    if not isinstance(vectors.encoder, StoredVectors):
+        needed = materialize(needed)
     return centrality(needed, CLASS_KEYS, vectors, keep).drop("total_weight")
 
 
