@@ -161,5 +161,11 @@ def test_revisits_are_resolved_across_files_and_splits(spark, tmp_path, set_conf
     assert_rows(spark.read.parquet(f"{tmp_path}/out").select("url", "payload"), pages.items())
 
 
+def test_archives_with_only_one_kind_of_record(spark):
+    assert_rows(_resolve(spark, [_response("r", "http://a/", 1)]), [])
+    alone = _resolve(spark, [_revisit("v", "http://a/", 2)])
+    assert_rows(alone.select("record_id", "outcome"), [("v", "no_earlier_response")])
+
+
 def test_empty_table(spark):
     assert_rows(_resolve(spark, []), [])
