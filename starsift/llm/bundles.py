@@ -26,15 +26,19 @@ from pyspark.sql import functions as F
 
 from starsift.llm.columns import or_empty
 from starsift.llm.texts import list_array
-from starsift.operators.skew import shuffle_partitions
+from starsift.operators.skew import broadcast_if_small, shuffle_partitions
 from starsift.settings import Limit
-from starsift.sources.scratch import materialize_pass
+from starsift.sources.scratch import materialize, materialize_pass
 
 # The mean bytes of text in a bundle. A task needs about 40 times as much memory.
 BUNDLE_BYTES = Limit("spark.starsift.bundleBytes", 4 << 20)
 
 _GROUPS_PER_TASK = 4
 
+# Equal rows are a *pile* if all but one of them would fill more than this share of a bundle.
+_PILE_SHARE = 0.25
+_PILE_BYTES = 32
+
 Answers = Mapping[str, np.ndarray]
 
 
@@ -47,14 +51,23 @@ class Bundles:
 
     @classmethod
     def deal(cls, documents: DataFrame, *extra: str) -> "Bundles":
-        """Measure the documents, now, and deal them by a hash of their id and text."""
+        """Measure the documents, now, and deal them by a hash of their id and text.
+
+        A row that is repeated often enough to overload its bundle is spread over all of them.
+        """
         spark = documents.sparkSession
+        budget = BUNDLE_BYTES.of(spark)
         text = or_empty("text").cast("binary").alias("text")
         rows = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), text, *extra)
-        size = rows.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0
-        count = max(math.ceil(size / BUNDLE_BYTES.of(spark)), spark.sparkContext.defaultParallelism)
-        bundle = F.pmod(F.xxhash64("doc_id", "text"), count).cast("int")
-        return cls(rows.withColumn("bundle", bundle), count)
+        rows = rows.withColumn("draw", F.xxhash64("doc_id", "text"))
+        alike = rows.groupBy("draw", (F.octet_length("text") + 8).alias("size")).count()
+        together = F.col("count") * F.col("size")
+        is_pile = together - F.col("size") > _PILE_SHARE * budget
+        size, n_piles = alike.agg(F.sum(together), F.count_if(is_pile)).first()
+        if n_piles:
+            rows = _scatter_piles(rows, alike.where(is_pile).select("draw"))
+        count = max(math.ceil((size or 0) / budget), spark.sparkContext.defaultParallelism)
+        return cls(rows.withColumn("bundle", F.pmod("draw", count).cast("int")).drop("draw"), count)
 
     def map(
         self,
@@ -123,6 +136,14 @@ def totals_by_key(keys: pa.Array, *counts: pa.Array) -> list[np.ndarray]:
     return [np.bincount(rows, column.to_numpy()).astype(np.int64)[rows] for column in counts]
 
 
+def _scatter_piles(rows: DataFrame, piles: DataFrame) -> DataFrame:
+    """Give each row of a pile a ``draw`` of its own, and store it so that every step agrees."""
+    piles = broadcast_if_small(materialize(piles), _PILE_BYTES)
+    own_draw = F.xxhash64(F.monotonically_increasing_id())
+    scattered = materialize_pass(rows.join(piles, "draw", "left_semi").withColumn("draw", own_draw))
+    return rows.join(piles, "draw", "left_anti").unionByName(scattered)
+
+
 def _in_order(rows: pa.Table) -> pa.RecordBatch:
     """A shuffle delivers rows in any order, but every step must see the same one."""
     ordered = rows.sort_by([(name, "ascending") for name in rows.column_names])
