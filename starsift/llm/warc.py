@@ -125,7 +125,7 @@ def resolve_revisits(records: DataFrame, permitted: Sequence[str] = PERMITTED_HE
     captures = records.where(is_revisit | is_full).select(
         capture.alias("capture"), F.when(is_revisit, F.col("headers")).alias("fresh")
     )
-    revisits = materialize(_with_latest_response(materialize(captures)))
+    revisits = materialize(_with_latest_response(_in_slices(captures)))
     # With exactly the type of the stored key, one shuffle of the payloads serves both steps.
     key = capture.cast(revisits.schema["original"].dataType)
     originals = records.where(is_full).select(
@@ -159,14 +159,21 @@ def resolve_revisits(records: DataFrame, permitted: Sequence[str] = PERMITTED_HE
     )
 
 
-def _with_latest_response(captures: DataFrame) -> DataFrame:
+def _in_slices(captures: DataFrame) -> DataFrame:
+    """Cut the captures into ascending ranges of URL and date, and number each one's ``slice``.
+
+    A much-crawled URL spans many slices, and so does a record that is repeated many times.
+    """
+    numbered = materialize(captures.withColumn("row", F.monotonically_increasing_id()))
+    ranges = numbered.repartitionByRange("capture", "row").drop("row")
+    return materialize(ranges.withColumn("slice", F.spark_partition_id()))
+
+
+def _with_latest_response(sliced: DataFrame) -> DataFrame:
     """The as-of join: each revisit with the ``capture`` of its ``original``, if there is one.
 
-    The captures are cut into slices by URL and date, so a much-crawled URL spans many. Each slice
-    is handed the last response before it, from a table with one row per slice.
+    Each slice is handed the last response before it, from a table with one row per slice.
     """
-    ranges = captures.repartitionByRange("capture")
-    sliced = materialize(ranges.withColumn("slice", F.spark_partition_id()))
     response = F.when(F.col("capture.is_full"), F.col("capture"))
     earlier_slices = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     handed_on = (

@@ -122,6 +122,14 @@ def test_a_url_that_spans_many_slices(spark, set_conf, set_limit, n_responses):
     assert_rows(_resolve(spark, records).select("record_id", "payload"), expected)
 
 
+def test_repeated_records_that_span_many_slices(spark, set_conf):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    url = "http://a/"
+    records = [_response("r", url, 2), _revisit("v", url, 3)] * 60 + [_revisit("early", url, 2)]
+    resolved = _resolve(spark, records).select("record_id", "original_id", "payload")
+    assert_rows(resolved, [("v", "r", b"page")] * 60 + [("early", None, None)])
+
+
 def test_payloads_are_shuffled_once(spark, capsys):
     _resolve(spark, [_response("r", "http://a/", 1), _revisit("v", "http://a/", 2)]).explain()
     assert capsys.readouterr().out.count("Exchange") == 2
