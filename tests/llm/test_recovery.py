@@ -1,21 +1,78 @@
 """Results stay the same when tasks run again, on reordered rows, after shuffle files are lost."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from starsift.llm import backoff, packing, simhash, substring_dedup, suffix_dedup
+from starsift import settings
+from starsift.llm import (
+    backoff,
+    decontamination,
+    imatch,
+    language,
+    packing,
+    secret_scan,
+    simhash,
+    substring_dedup,
+    suffix_dedup,
+    warc,
+)
+from starsift.llm.bundles import BUNDLE_BYTES
 from starsift.llm.queries import default_tokenizer_file
+from starsift.sources.scratch import scratch_path
 from tests.compare import assert_rows
-from tests.llm.corpora import frame, odd_rows, patchwork
+from tests.llm.corpora import frame, odd_rows, patchwork, prose
 
 N_PARTS = 3
 
+# The password is made up for the test.
+PILE = [(50, f"password=made-up-value {prose(2, 20)}")] * 40
+
 
 def pack_documents(documents: DataFrame) -> DataFrame:
     return packing.pack_documents(documents, default_tokenizer_file())
 
 
+def find_contamination(documents: DataFrame) -> DataFrame:
+    benchmark = frame(documents.sparkSession, [(1, prose(2, 60)), (2, "one")], "item_id")
+    return decontamination.find_contamination(documents, benchmark)
+
+
+def identify_languages(documents: DataFrame) -> DataFrame:
+    lang = F.when(F.col("text").contains("a "), "aa").otherwise("bb")
+    model = language.LanguageModel.train(documents.withColumn("lang", lang), max_runs=50)
+    return language.identify_languages(documents, model)
+
+
+def find_secrets(documents: DataFrame) -> DataFrame:
+    return secret_scan.find_secrets(documents, scratch_path(documents.sparkSession))
+
+
+def fingerprints(documents: DataFrame) -> DataFrame:
+    return imatch.fingerprints(documents, imatch.idf_lexicon(documents, min_idf=0))
+
+
+def resolve_revisits(documents: DataFrame) -> DataFrame:
+    """Each document as a made-up response or revisit of one URL."""
+    second = F.pmod(F.xxhash64("doc_id", "text"), 1_000)
+    fields = {
+        "record_id": F.col("doc_id").cast("string"),
+        "warc_type": F.when(F.col("doc_id") % 3 == 0, "response").otherwise("revisit"),
+        "target_uri": F.lit("http://a/"),
+        "warc_date": F.timestamp_seconds(second),
+        "profile": F.lit("server-not-modified"),
+        "truncated": F.lit(False),
+        "status": F.lit(200),
+        "headers": F.array(F.struct(F.lit("etag").alias("name"), F.lit("1").alias("value"))),
+        "payload": F.col("text").cast("binary"),
+    }
+    resolved = warc.resolve_revisits(documents.withColumns(fields))
+    return resolved.withColumnRenamed("record_id", "doc_id")
+
+
 def _reordered_on_every_read(rows: DataFrame) -> DataFrame:
     def reorder(batches):
         return (batch.take(np.random.default_rng().permutation(len(batch))) for batch in batches)
@@ -23,10 +80,24 @@ def _reordered_on_every_read(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(reorder, rows.schema)
 
 
+def _assert_attempts_agree(rows: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> None:
+    spark, documents = rows.sparkSession, rows.repartition(N_PARTS, "text")
+    result = operator(_reordered_on_every_read(documents)).repartition(N_PARTS, "doc_id").rdd
+
+    executor, found = spark._jvm.org.apache.spark.SparkEnv.get(), []
+    for part in range(N_PARTS):
+        found += spark.sparkContext.runJob(result, list, [part])
+        executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    assert found
+    assert_rows(operator(documents), found)
+
+
 @pytest.mark.parametrize(
     "operator",
     [
         pack_documents,
+        find_contamination,
+        identify_languages,
         simhash.near_duplicate_groups,
         backoff.score_documents,
         substring_dedup.remove_repeated_words,
@@ -34,11 +105,14 @@ def _reordered_on_every_read(rows: DataFrame) -> DataFrame:
     ],
 )
 def test_parts_of_different_attempts_fit_together(spark, operator):
-    documents = frame(spark, odd_rows() + patchwork(1)).repartition(N_PARTS, "text")
-    result = operator(_reordered_on_every_read(documents)).repartition(N_PARTS, "doc_id").rdd
+    _assert_attempts_agree(frame(spark, odd_rows() + patchwork(1)), operator)
 
-    executor, found = spark._jvm.org.apache.spark.SparkEnv.get(), []
-    for part in range(N_PARTS):
-        found += spark.sparkContext.runJob(result, list, [part])
-        executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
-    assert_rows(operator(documents), found)
+
+@pytest.mark.parametrize(
+    "operator", [find_secrets, fingerprints, resolve_revisits, backoff.score_documents]
+)
+def test_attempts_fit_together_where_a_hot_group_is_spread(spark, set_limit, operator):
+    set_limit(settings.BROADCAST_BYTES, 1)
+    set_limit(settings.HOT_KEY_ROWS, 20)
+    set_limit(BUNDLE_BYTES, 16_000)
+    _assert_attempts_agree(frame(spark, patchwork(1) + PILE), operator)
