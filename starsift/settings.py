@@ -40,6 +40,9 @@ BLOCK_TOKENS = Limit("spark.starsift.blockTokens", 50_000)
 # The most bytes of a lookup table that are broadcast at once.
 BROADCAST_BYTES = Limit("spark.starsift.broadcastBytes", 32 << 20)
 
+# Commits to a keyed table are compacted at once if they exceed both this and its last snapshot.
+BACKFILL_BYTES = Limit("spark.starsift.backfillBytes", 256 << 20)
+
 # The character that opens a quoted field in a dump. The empty string turns quoting off.
 DUMP_QUOTE = "spark.starsift.dumpQuote"
 

@@ -15,6 +15,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starsift import settings
 from starsift.operators.skew import broadcast_if_small
 from starsift.sources import files
 from starsift.sources.key_ranges import files_to_open, key_ranges
@@ -115,9 +116,12 @@ class UpsertTable(AppendTable):
         self.max_commits = max_commits
 
     def commit(self, rows: DataFrame, label: str) -> bool:
-        """Upsert one row per key, and compact once a read would merge over ``max_commits``."""
+        """Upsert one row per key, and compact once a read would merge over ``max_commits``.
+
+        A backfill is compacted at once, or every lookup until then would open all of its files.
+        """
         added = super().commit(rows, label)
-        if self.n_live_commits() > self.max_commits:
+        if self.n_live_commits() > self.max_commits or self._outgrew_snapshot():
             self.compact()
         return added
 
@@ -151,6 +155,13 @@ class UpsertTable(AppendTable):
             stored = self.read_before(label, matching=changes)
             return self.commit(combine(stored.unionByName(changes)), label)
 
+    def _outgrew_snapshot(self) -> bool:
+        """If so, compacting rewrites at most twice what has been committed since the last time."""
+        live = _from_last_snapshot(self._commits())
+        sizes = [files.folder_size(self.spark, f"{self.path}/commit={commit}") for commit in live]
+        settled = sizes.pop(0) if _is_snapshot(live[0]) else 0
+        return sum(sizes) > max(settled, settings.BACKFILL_BYTES.of(self.spark))
+
     def _latest(self, commits: Sequence[str], matching: DataFrame | None = None) -> DataFrame:
         commits = _from_last_snapshot(commits)
         versions = self._scan(commits) if matching is None else self._look_up(commits, matching)

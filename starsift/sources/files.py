@@ -36,6 +36,12 @@ def total_size(spark: SparkSession, file_uris: Iterable[str]) -> int:
     return sum(file_system.getFileStatus(location).getLen() for file_system, location in resolved)
 
 
+def folder_size(spark: SparkSession, folder: str) -> int:
+    """The bytes in all files below a folder."""
+    file_system, location = _resolve(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def starts_with(spark: SparkSession, file_uri: str, prefix: bytes) -> bool:
     """Whether a file, named as ``DataFrame.inputFiles`` names it, opens with these bytes."""
     file_system, location = _resolve(spark, spark._jvm.java.net.URI(file_uri))

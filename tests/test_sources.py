@@ -12,6 +12,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from starsift import settings
 from starsift.sources import reports, scratch
 from starsift.sources.commits import AppendTable, UpsertTable
 from starsift.sources.dumps import Dump, read_reviews
@@ -188,3 +189,18 @@ def test_scratch_tables_go_to_the_shared_folder(spark, tmp_path):
     assert path.startswith(f"{tmp_path}/")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.scratch_path(session(cluster))
+
+
+def test_a_backfill_is_compacted_at_once_and_a_small_change_is_not(spark, tmp_path, set_limit):
+    set_limit(settings.BACKFILL_BYTES, 10_000)
+    table = UpsertTable(spark, str(tmp_path), ["id"])
+
+    def live_commits_after(label: str, n_rows: int) -> int:
+        table.commit(spark.range(n_rows, numPartitions=2).selectExpr("id", f"'{label}' tag"), label)
+        return table.n_live_commits()
+
+    sizes = {"first": 10, "second": 20, "backfill": 50_000, "change": 5_000, "again": 60_000}
+    assert [live_commits_after(*commit) for commit in sizes.items()] == [1, 2, 1, 2, 1]
+    assert table.labels() == list(sizes)
+    found = table.read_before("again", matching=spark.range(4_999, 5_001))
+    assert_rows(found, [(4_999, "change"), (5_000, "backfill")])
