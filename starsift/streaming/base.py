@@ -15,6 +15,7 @@ from starsift.sources.commits import UpsertTable
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_SAVE_CHANGES = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
 
 class StreamJob(ABC):
@@ -70,9 +71,17 @@ class RunningAggregate(StreamJob):
         self.table = UpsertTable(spark, f"{output}/table", self.keys)
 
     def start(self, arrivals: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Keys never expire, so the state goes to disk unless the session names its own store."""
+        """Keys never expire, so the state goes to disk unless the session names its own store.
+
+        A job that keeps running saves only the state that each micro-batch changes. One that
+        catches up and stops saves snapshots, since Spark would get no idle time to upload them.
+        """
         provider = self.spark.conf.get(_STATE_STORE, None) or _STATE_ON_DISK
-        with settings.overridden(arrivals.sparkSession, _STATE_STORE, provider):
+        changes_only = self.spark.conf.get(_SAVE_CHANGES, "true" if interval else "false")
+        with (
+            settings.overridden(arrivals.sparkSession, _STATE_STORE, provider),
+            settings.overridden(arrivals.sparkSession, _SAVE_CHANGES, changes_only),
+        ):
             return super().start(arrivals, interval)
 
     def store(self, batch: DataFrame, label: str) -> None:

@@ -121,6 +121,20 @@ def test_a_running_stream_takes_in_files_however_old(spark, tmp_path, deliver):
     assert_rows(job.result().select("tag", "owner", "n_uses"), [("sea", "ann", 2)])
 
 
+def test_a_running_stream_saves_changes_that_a_later_run_resumes_from(spark, tmp_path, deliver):
+    line = (1, "f", odd_tables.DELIVERIES[0], "1\tann\tsea\tT\tp\t0")
+    job = photos.TagIndexStream(spark, f"{tmp_path}/out")
+    query = job.start(deliver("photo_lines", [line]), interval="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+    assert_rows(job.catch_up(deliver("photo_lines", [line])).select("n_uses"), [(2,)])
+    saved = {file.name for file in (tmp_path / "out/checkpoint/state").rglob("*.*")}
+    assert {"1.changelog", "2.zip"} <= saved and "2.changelog" not in saved
+
+
 def test_scoring_scores_each_row_once(spark, odd_dir, tmp_path, run_with_crashes):
     arguments = f"{tmp_path}/out", inputs.encoder(spark, odd_dir), inputs.reviews(spark, odd_dir)
     job = run_with_crashes(lambda: classes.ReviewScoringStream(spark, *arguments))
