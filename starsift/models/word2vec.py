@@ -61,11 +61,12 @@ def with_trained_vectors(
     A token that never has a neighbour keeps the random vector that it started with.
     """
     start = _noise(F.xxhash64("token", F.lit(seed)), dimensions, 1 / dimensions)
-    pairs = materialize(_context_pairs(documents, window))
-    n_visits = pairs.agg(F.sum("visits")).first()[0]
-    if not n_visits:
+    documents = documents.where(F.array_size("tokens") > 1)
+    if window < 1 or documents.isEmpty():
         return vocabulary.withColumn("vector", start)
 
+    pairs = materialize(_context_pairs(documents, window))
+    n_visits = pairs.agg(F.sum("visits")).first()[0]
     n_blocks = max(
         _MIN_BLOCKS,
         math.ceil(vocabulary.count() / settings.BLOCK_TOKENS.of(vocabulary.sparkSession)),
@@ -111,8 +112,7 @@ def _context_pairs(documents: DataFrame, window: int) -> DataFrame:
     ahead = F.explode(F.slice("ids", F.col("at") + 2, window))
     both_ways = F.array(F.array("low", "high"), F.array("high", "low"))
     return (
-        documents.where(F.array_size("tokens") > 1)
-        .select(ids.alias("ids"))
+        documents.select(ids.alias("ids"))
         .select("ids", F.posexplode_outer("ids").alias("at", "first"))
         .select("first", ahead.alias("next"))
         .groupBy(F.least("first", "next").alias("low"), F.greatest("first", "next").alias("high"))
