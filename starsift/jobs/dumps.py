@@ -1,6 +1,7 @@
 """Jobs that start from raw review dump files.
 
-``columns`` names the fields of a dump. If it is not given, the files' header line does.
+``columns`` names the fields of a dump. If it is not given, the files' header line does. A file that
+opens with another header is refused before anything is written; no later line fails a job.
 """
 
 import logging
@@ -10,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift import settings
+from starsift.functions.names import unused_name
+from starsift.operators.concurrency import side_by_side
 from starsift.plans import cleaning, dump_audit, profiling, statistics
 from starsift.sources import files
 from starsift.sources.dumps import Dump, holds_parquet
-from starsift.sources.lines import read_file_lines
+from starsift.sources.lines import read_file_lines, write_lines
 from starsift.sources.scratch import materialize, store
 
 _log = logging.getLogger(__name__)
@@ -43,7 +46,10 @@ def audit_dump(
 def preview(
     spark: SparkSession, source: str, output: str, k: int = 20, order: Sequence[str] = ()
 ) -> DataFrame:
-    """Store the first rows of a dump, or of any Parquet table, in a chosen order."""
+    """Store the first rows of a dump, or of any Parquet table, in a chosen order.
+
+    They are numbered in a first column ``rank``, or ``_rank`` if the table has its own.
+    """
     is_table = holds_parquet(spark, source)
     rows = spark.read.parquet(source) if is_table else Dump.open(spark, source).rows()
     return store(profiling.first_rows(rows, k, order), output)
@@ -58,16 +64,19 @@ def profile_dump(
 ) -> DataFrame:
     """Infer a dump's column types, skipping lines with too many fields.
 
-    Writes the ``profile``, the typed ``table`` and a ``preview`` of a few rows.
+    Writes the ``profile``, the typed ``table``, a ``preview`` of a few rows, and the ``skipped``
+    lines, unchanged, as text. A header line with a spare tab is skipped like any other.
     """
     dump = Dump.open(spark, source, columns)
-    records = materialize(dump.rows(_overlong=dump.is_overlong()))
-    kept = records.where(~F.col("_overlong")).drop("_overlong")
-    n_skipped = F.lit(records.where("_overlong").count()).cast("bigint").alias("n_skipped")
-    shape = profiling.profile_columns(kept)
-    profile = store(
-        shape.select(*shape.drop("n_columns").columns, n_skipped, "n_columns"), f"{output}/profile"
+    overlong, line = (unused_name(name, dump.columns) for name in ("overlong", "skipped_line"))
+    marks = {overlong: dump.is_overlong(), line: F.when(dump.is_overlong(), F.col("line"))}
+    records = materialize(dump.rows(**marks))
+    profile, _ = side_by_side(
+        spark,
+        lambda: store(profiling.profile_columns(records.drop(line), overlong), f"{output}/profile"),
+        lambda: write_lines(records.where(overlong).select(line).toDF("line"), f"{output}/skipped"),
     )
+    kept = records.where(~F.col(overlong)).drop(overlong, line)
     table = store(profiling.with_inferred_types(kept, profile), f"{output}/table")
     table.limit(preview_rows).write.json(f"{output}/preview", ignoreNullFields=False)
     return profile

@@ -150,6 +150,13 @@ def broadcast_if_small(lookup: DataFrame, row_bytes: Column | int) -> DataFrame:
     return F.broadcast(lookup) if fits_broadcast(lookup, row_bytes) else lookup.hint("merge")
 
 
+def gather(rows: DataFrame) -> DataFrame:
+    """Tell Spark that one small file is one partition, so that it is sorted without a shuffle."""
+    inputs = files.first_input_files(rows, 2)
+    is_small = len(inputs) == 1 and files.total_size(rows.sparkSession, inputs) < _MIN_SPLIT_BYTES
+    return rows.coalesce(1) if is_small else rows
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a few small files before costly per-row work.
 

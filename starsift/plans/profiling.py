@@ -1,22 +1,28 @@
-"""Type inference for tables of strings, judged on every value rather than on a sample."""
+"""A first look at a table: its first rows, and column types that are judged on every value."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
+from starsift.functions.names import named, unused_name
 from starsift.functions.parsing import is_decimal, is_integer
 from starsift.operators.ranking import top_k
 
+_DESCENDING = ":desc"
 
-def profile_columns(rows: DataFrame) -> DataFrame:
-    """One row per column: its position, its nulls and the narrowest type that fits its values.
 
-    The types are ``bigint``, ``double`` and ``string``. Each row repeats the table's shape.
+def profile_columns(rows: DataFrame, skip: str | None = None) -> DataFrame:
+    """One row per string column: its position, its nulls and the narrowest type of its values.
+
+    The types are ``bigint``, ``double`` and ``string``. Each row repeats the table's shape. If
+    ``skip`` names a boolean column, the rows that it marks only count as ``n_skipped``.
     """
+    is_kept = ~named(skip) if skip else F.lit(True)
     profiles = []
-    for position, name in enumerate(rows.columns, start=1):
-        value = F.col(f"`{name}`")
+    for position, name in enumerate((name for name in rows.columns if name != skip), start=1):
+        value = F.when(is_kept, named(name))
         inferred_type = (
             F.when(F.count(value) == 0, "string")
             .when(F.count_if(is_integer(value)) == F.count(value), "bigint")
@@ -28,27 +34,55 @@ def profile_columns(rows: DataFrame) -> DataFrame:
                 F.lit(name).alias("column_name"),
                 F.lit(position).alias("position"),
                 inferred_type.alias("inferred_type"),
-                (F.count("*") - F.count(value)).alias("n_nulls"),
+                (F.count_if(is_kept) - F.count(value)).alias("n_nulls"),
             )
         )
-    shape = rows.agg(F.array(*profiles).alias("profiles"), F.count("*").alias("n_rows"))
-    return shape.select(F.inline("profiles"), "n_rows", F.lit(len(profiles)).alias("n_columns"))
+    shape = rows.agg(
+        F.array(*profiles).alias("profiles"),
+        F.count_if(is_kept).alias("n_rows"),
+        F.count_if(~is_kept).alias("n_skipped"),
+    )
+    n_columns = F.lit(len(profiles)).alias("n_columns")
+    return shape.select(F.inline("profiles"), "n_rows", "n_skipped", n_columns)
 
 
 def with_inferred_types(rows: DataFrame, profile: DataFrame) -> DataFrame:
     """Cast each column to the type that :func:`profile_columns` found for it."""
-    types = profile.select("column_name", "inferred_type").collect()
-    return rows.withColumns({name: F.col(f"`{name}`").cast(kind) for name, kind in types})
+    types = dict(profile.select("column_name", "inferred_type").collect())
+    return rows.select(*(named(name).cast(types[name]).alias(name) for name in rows.columns))
 
 
 def first_rows(table: DataFrame, n: int = 20, order: Sequence[str] = ()) -> DataFrame:
-    """The first ``n`` rows after their ``rank``, by columns named as ``name`` or ``name:desc``.
+    """The first ``n`` rows of any table, unchanged, after their ``rank``.
 
-    Nulls come last. Ties are decided by all sortable columns, from left to right.
+    If the table has a column of that name, the new one is ``_rank``, and so on. ``order`` names
+    columns or fields of structs, each as ``name`` or ``name:desc``. Nulls come last, and ties are
+    decided by all columns from left to right. Maps and variants are compared as JSON text.
     """
-    sortable = [name for name, kind in table.dtypes if "map<" not in kind]
-    keys = [
-        (F.desc if key.endswith(":desc") else F.asc_nulls_last)(key.removesuffix(":desc"))
-        for key in (*order, *sortable)
+    keys = [_sort_key(table, key) for key in (*order, *table.columns)]
+    # Packed into a struct, no column of the table can be mistaken for a key or for the rank.
+    packed = table.select(F.struct(*map(named, table.columns)), *(value for value, _ in keys))
+    names = [f"key_{index}" for index in range(len(keys))]
+    directed = [
+        F.desc_nulls_last(name) if is_descending else F.asc_nulls_last(name)
+        for name, (_, is_descending) in zip(names, keys)
     ]
-    return top_k(table, keys, n)
+    ranked = top_k(packed.toDF("row", *names), directed, n)
+    return ranked.select(F.col("rank").alias(unused_name("rank", table.columns)), "row.*")
+
+
+def _sort_key(table: DataFrame, key: str) -> tuple[Column, bool]:
+    """The value to compare, and whether larger ones come first."""
+    is_descending = key.endswith(_DESCENDING) and key not in table.columns
+    name = key.removesuffix(_DESCENDING) if is_descending else key
+    value = named(name) if name in table.columns else F.col(name)
+    field = table.schema[name] if name in table.columns else table.select(value).schema[0]
+    return value if _has_order(field.dataType) else F.to_json(value), is_descending
+
+
+def _has_order(kind: DataType) -> bool:
+    if isinstance(kind, StructType):
+        return all(_has_order(field.dataType) for field in kind)
+    if isinstance(kind, ArrayType):
+        return _has_order(kind.elementType)
+    return not isinstance(kind, MapType | VariantType)

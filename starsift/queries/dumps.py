@@ -6,34 +6,30 @@ from starsift.jobs import dumps
 from starsift.plans import profiling
 from starsift.queries import inputs
 from starsift.sources.dumps import DUMP_COLUMNS
-from starsift.sources.lines import write_file_lines
 from starsift.sources.scratch import scratch_path
-from starsift.sources.tables import read_table
 
 
 def load_review_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dump's records as a table of strings, ragged ones included."""
-    source = inputs.text_files(spark, data_dir, "review_lines")
+    source = inputs.dump_files(spark, data_dir)
     return dumps.load_dump(spark, source, scratch_path(spark), DUMP_COLUMNS)
 
 
 def profile_review_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dump's shape and inferred column types, leaving out over-long lines."""
-    source = inputs.text_files(spark, data_dir, "review_lines")
+    source = inputs.dump_files(spark, data_dir)
     return dumps.profile_dump(spark, source, scratch_path(spark), DUMP_COLUMNS)
 
 
 def review_dump_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dump's statistics before and after cleaning, from the restartable batch."""
-    source = inputs.text_files(spark, data_dir, "review_lines")
+    source = inputs.dump_files(spark, data_dir)
     return dumps.run_batch(spark, source, scratch_path(spark), DUMP_COLUMNS)
 
 
 def review_dump_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines of each dump file are empty, short, long or whole, with quoting on and off."""
-    source = scratch_path(spark)
-    write_file_lines(read_table(spark, data_dir, "review_lines"), source)
-    return dumps.audit_dump(spark, source, scratch_path(spark))
+    return dumps.audit_dump(spark, inputs.dump_files(spark, data_dir), scratch_path(spark))
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from starsift.models.encoders import word_encoder
 from starsift.operators.encoding import Encoder
-from starsift.sources.lines import write_lines
+from starsift.operators.skew import gather
+from starsift.sources.lines import write_file_lines, write_lines
 from starsift.sources.scratch import scratch_path
 from starsift.sources.tables import read_table, table_path
 
@@ -44,6 +45,13 @@ def text_files(spark: SparkSession, data_dir: str, table: str) -> str:
     return folder
 
 
+def dump_files(spark: SparkSession, data_dir: str) -> str:
+    """The raw dump lines as the source of a job: each in its own file and in its own place."""
+    folder = scratch_path(spark)
+    write_file_lines(gather(read_table(spark, data_dir, "review_lines")), folder)
+    return folder
+
+
 def latest_delivery(rows: DataFrame) -> date:
     """The greatest ``delivered_on``; today if there are no rows."""
     return rows.agg(F.coalesce(F.max("delivered_on"), F.current_date())).first()[0]

@@ -1,6 +1,6 @@
 """Settings read from the Spark session, mostly size limits that choose between strategies."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -43,6 +43,9 @@ BROADCAST_BYTES = Limit("spark.starsift.broadcastBytes", 32 << 20)
 # Commits to a keyed table are compacted at once if they exceed both this and its last snapshot.
 BACKFILL_BYTES = Limit("spark.starsift.backfillBytes", 256 << 20)
 
+# The most files whose first lines the application reads itself. More get a task each.
+PEEKED_FILES = Limit("spark.starsift.peekedFiles", 32)
+
 # The character that opens a quoted field in a dump. The empty string turns quoting off.
 DUMP_QUOTE = "spark.starsift.dumpQuote"
 
@@ -52,6 +55,16 @@ def dump_quote(spark: SparkSession) -> str:
     return spark.conf.get(DUMP_QUOTE, '"')
 
 
+def session_with(spark: SparkSession, changes: Mapping[str, str]) -> SparkSession:
+    """A session with the settings of ``spark`` and some changes, which no other query sees."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for key, value in {**spark.conf.getAll, **changes}.items():
+        if inherited.get(key) != value:
+            session.conf.set(key, value)
+    return session
+
+
 @contextmanager
 def overridden(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Change one of Spark's own settings for the length of a block."""

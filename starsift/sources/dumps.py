@@ -1,14 +1,22 @@
-"""Review dumps: tab-separated UTF-8 files that start with a header line."""
+"""Review dumps: tab-separated UTF-8 files that start with a header line.
 
-from collections.abc import Sequence
+Only the line with which a file opens says how that file is laid out, and it is checked before any
+record is read. No later line can fail a load: one that equals the header is skipped, so files may
+have been concatenated, and every other gives a row, however much it resembles a header.
+"""
+
+import csv
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift import settings
+from starsift.functions.names import distinct_names
 from starsift.sources import files
-from starsift.sources.lines import read_file_lines, read_lines
+from starsift.sources.lines import read_lines
+from starsift.sources.openings import Opening, openings
 
 # The fields of a review dump, in file order.
 DUMP_COLUMNS = (
@@ -22,19 +30,30 @@ DUMP_COLUMNS = (
     "review_date",
 )
 
-_OTHER_HEADER = "dump files differ in the names or order of their columns: "
+
+class LayoutError(ValueError):
+    """A dump file opens with another header, so its records would end up in the wrong columns."""
+
+    def __init__(self, opening: Opening, expected: str):
+        super().__init__(
+            f"dump files differ in the names or order of their columns: {opening.file} opens "
+            f"with {opening.line!r:.300}, not with {expected!r:.300}"
+        )
+        self.file = opening.file
 
 
 @dataclass(frozen=True)
 class Dump:
-    """The lines of one or more dump files that share a header.
+    """The lines of one or more dump files that share a layout.
 
-    If ``quote`` is empty, no character opens a quoted field.
+    If ``quote`` is empty, no character opens a quoted field. ``header`` is the header line as it
+    is written, by default the ``columns`` joined by tabs.
     """
 
     lines: DataFrame
     columns: Sequence[str]
     quote: str = '"'
+    header: str | None = None
 
     @classmethod
     def open(
@@ -44,53 +63,40 @@ class Dump:
         columns: Sequence[str] | None = None,
         quote: str | None = None,
     ) -> "Dump":
-        """Open dump files. Unless ``columns`` are given, all must start with the same header.
+        """Open dump files, or raise :class:`LayoutError` if one of them has another layout.
 
-        ``quote`` defaults to the setting ``spark.starsift.dumpQuote``.
+        Without ``columns``, all files must open with the same header, which names the columns.
+        With them, a file may also open with a record, or with a header that is cut short or has
+        surplus fields. ``quote`` defaults to the setting ``spark.starsift.dumpQuote``.
         """
+        quote = _checked(settings.dump_quote(spark) if quote is None else quote)
+        lines = read_lines(spark, path)
         if columns is None:
-            layouts = file_headers(read_file_lines(spark, path)).groupBy("header")
-            headers = layouts.agg(F.min("file_name").alias("example")).take(2)
-            if not headers:
-                raise ValueError(f"no header line in {path}")
-            if len(headers) > 1:
-                raise ValueError(_OTHER_HEADER + " and ".join(row.example for row in headers))
-            columns = headers[0].header.split("\t")
-        quote = settings.dump_quote(spark) if quote is None else quote
-        return cls(read_lines(spark, path), columns, quote)
+            header = _shared_header(openings(lines, path), path)
+            return cls(lines, distinct_names(_header_fields(header, quote)), quote, header)
+        for opening in openings(lines, path):
+            if _names_another_layout(opening.line, columns, quote):
+                raise LayoutError(opening, "\t".join(columns))
+        return cls(lines, columns, quote)
+
+    def records(self) -> DataFrame:
+        """Every ``line`` that is neither empty nor exactly the header."""
+        return self.lines.where(~F.col("line").isin("", self.header or "\t".join(self.columns)))
 
     def rows(self, **extra: Column) -> DataFrame:
         """One row of strings per record, followed by any ``extra`` expressions over ``line``.
 
         Ragged records are kept: missing and empty fields are null and surplus fields are dropped.
-        Headers are recognised by content, so files may have been concatenated.
         """
-        records = self.lines.where((F.col("line") != "") & ~self._is_header())
-        values = (
-            F.nullif(F.get("_fields", index), F.lit("")).alias(name)
-            for index, name in enumerate(self.columns)
-        )
+        values = (f"nullif(get(_fields, {index}), '')" for index in range(len(self.columns)))
         fields = split_fields(F.col("line"), self.quote)
-        return records.withColumns({"_fields": fields, **extra}).select(*values, *extra)
+        split = self.records().withColumns({"_fields": fields, **extra})
+        return split.selectExpr(*values, *extra).toDF(*self.columns, *extra)
 
     def is_overlong(self) -> Column:
         """Whether a ``line`` has more fields than the header, counting empty ones."""
         return F.array_size(split_fields(F.col("line"), self.quote)) > len(self.columns)
 
-    def _is_header(self) -> Column:
-        """Fails on a line that holds most of the names, as its records would be misread."""
-        names = list(self.columns)
-        first, last = (F.substring_index("line", "\t", end).isin(names) for end in (1, -1))
-        suspect = first | last | F.col("line").contains(f"\t{names[len(names) // 2]}\t")
-        n_names = F.size(F.array_intersect(F.split("line", "\t"), F.lit(names)))
-        refusal = F.raise_error(F.concat(F.lit(_OTHER_HEADER), "line"))
-        return (
-            F.when(~suspect, False)
-            .when(F.col("line") == "\t".join(names), True)
-            .when(n_names > max(1, len(names) // 2), refusal)
-            .otherwise(False)
-        )
-
 
 def read_reviews(spark: SparkSession, path: str, quote: str | None = None) -> DataFrame:
     """Read reviews from a Parquet table or from dump files, whichever lies at ``path``.
@@ -101,15 +107,14 @@ def read_reviews(spark: SparkSession, path: str, quote: str | None = None) -> Da
     if not holds_parquet(spark, path):
         return Dump.open(spark, path, quote=quote).rows()
     table = spark.read.parquet(path)
-    return table.withColumns(
-        {name: F.col(name).cast("string") for name in DUMP_COLUMNS if name in table.columns}
-    )
+    typed = [name for name, kind in table.dtypes if name in DUMP_COLUMNS and kind != "string"]
+    return table.withColumns({name: F.col(name).cast("string") for name in typed})
 
 
 def holds_parquet(spark: SparkSession, path: str) -> bool:
     """Whether the files at ``path`` are Parquet, going by one of them."""
     inputs = files.first_input_files(spark.read.text(path), 1)
-    return bool(inputs) and files.starts_with(spark, inputs[0], b"PAR1")
+    return bool(inputs) and files.read_head(spark, inputs[0], 4) == b"PAR1"
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
@@ -123,10 +128,8 @@ def file_headers(lines: DataFrame) -> DataFrame:
 def split_fields(line: Column, quote: str) -> Column:
     """A line's fields. Spark's CSV reader cannot count them, and fails on very many."""
     plain = F.split(line, "\t", -1)
-    if not quote:
+    if not _checked(quote):
         return plain
-    if len(quote) > 1 or quote in "\t\\":
-        raise ValueError(f"not a usable quote character: {quote!r}")
     mark = rf"\x{{{ord(quote):x}}}"
     # What follows an opening quote, tabs included, up to the next quote that no backslash escapes.
     inside = rf"[^{mark}\\]*+(?:\\[{mark}\\]?+[^{mark}\\]*+)*+"
@@ -141,3 +144,34 @@ def split_fields(line: Column, quote: str) -> Column:
     field = rf"\t((?:{mark}{inside}{mark}?)?[^\t]*+)"
     written = F.regexp_extract_all(F.concat(F.lit("\t"), line), F.lit(field), 1)
     return F.when(line.contains(quote), F.transform(written, unquote)).otherwise(plain)
+
+
+def _checked(quote: str) -> str:
+    if len(quote) > 1 or quote in ("\t", "\\"):
+        raise ValueError(f"not a usable quote character: {quote!r}")
+    return quote
+
+
+def _header_fields(header: str, quote: str) -> list[str]:
+    if not quote or quote not in header:
+        return header.split("\t")
+    return next(csv.reader([header], delimiter="\t", quotechar=quote))
+
+
+def _shared_header(found: Iterator[Opening], path: str) -> str:
+    first = next(found, None)
+    if first is None:
+        raise ValueError(f"no header line in {path}")
+    for opening in found:
+        if opening.line != first.line:
+            raise LayoutError(opening, first.line)
+    return first.line
+
+
+def _names_another_layout(line: str, columns: Sequence[str], quote: str) -> bool:
+    """Whether a line names two or more of the columns, without having all its fields in place."""
+    header = "\t".join(columns)
+    if header.startswith(line.rstrip("\t")) or line.startswith(f"{header}\t"):
+        return False
+    fields = {field.strip(f" {quote}").lower() for field in line.split("\t")}
+    return sum(name.lower() in fields for name in columns) >= 2

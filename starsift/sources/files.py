@@ -6,6 +6,7 @@ They go through Hadoop's ``FileSystem``, so they accept any path that Spark itse
 import posixpath
 import uuid
 from collections.abc import Iterable
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,14 +43,18 @@ def folder_size(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def starts_with(spark: SparkSession, file_uri: str, prefix: bytes) -> bool:
-    """Whether a file, named as ``DataFrame.inputFiles`` names it, opens with these bytes."""
+def read_head(spark: SparkSession, file_uri: str, n_bytes: int) -> bytes:
+    """The first bytes of a file, named as ``DataFrame.inputFiles`` names it."""
     file_system, location = _resolve(spark, spark._jvm.java.net.URI(file_uri))
-    stream = file_system.open(location)
-    try:
-        return all(stream.read() == byte for byte in prefix)
-    finally:
-        stream.close()
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readNBytes(n_bytes))
+
+
+def is_compressed(spark: SparkSession, file_uri: str) -> bool:
+    """Whether Spark's text reader would decompress a file."""
+    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory
+    codec = codecs(spark._jsc.hadoopConfiguration()).getCodec(_resolve(spark, file_uri)[1])
+    return codec is not None or file_uri.lower().endswith((".gzip", ".zstd"))
 
 
 class ScratchFolder:

@@ -1,6 +1,6 @@
 """Plain text files as tables with a column ``line``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -24,6 +24,11 @@ def read_file_lines(spark: SparkSession, path: str) -> DataFrame:
     return scan.select(name.alias("file_name"), place.alias("place"), F.col("value").alias("line"))
 
 
+def opens_partition() -> Column:
+    """Whether a row is the first of its partition. The lower 33 bits of this id count the rows."""
+    return F.monotonically_increasing_id() % 2**33 == 0
+
+
 def write_lines(lines: DataFrame, path: str) -> None:
     """Write the ``line`` column unchanged, one file per partition."""
     lines.select("line").write.text(path)

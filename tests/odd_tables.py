@@ -145,6 +145,9 @@ def _review_lines(reviews: list[tuple]) -> list[tuple]:
         f'{start}""\t2014-01-01',
         "#R1\t99999999999999999999\t P1 \t5\t\t\t",
         header,
+        f"{header}\t",
+        "\t".join(DUMP_COLUMNS[:5]),
+        "\t".join(reversed(DUMP_COLUMNS)),
     ]
     lines = [header, *(line for line in plain if "\n" not in line), *ragged]
     return [(i, f"dump_{i // 100}.tsv", line) for i, line in enumerate(lines)]

@@ -9,7 +9,6 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from starsift import settings
@@ -78,16 +77,6 @@ def test_reviews_are_read_by_name_from_dumps_and_typed_tables(spark, tmp_path):
         assert_rows(read_reviews(spark, source), expected)
 
 
-@pytest.mark.parametrize("header", ["b\ta\tc", "new\ta\tb\tc", "a\tc", "new\ta\tb\tc\tlast"])
-def test_dump_files_with_another_header_are_refused(spark, tmp_path, header):
-    (tmp_path / "1.tsv").write_text("a\tb\tc\n1\t2\t3\n")
-    (tmp_path / "2.tsv").write_text(f"\n{header}\n2\t1\t3\n")
-    with pytest.raises(ValueError, match="order of their columns"):
-        read_reviews(spark, str(tmp_path))
-    with pytest.raises(PySparkException, match="order of their columns"):
-        Dump.open(spark, str(tmp_path), ["a", "b", "c"]).rows().collect()
-
-
 def test_catalog_report_round_trips_and_is_found_by_product(spark, tmp_path):
     texts = ["", " a ", 'tab\t"quote" \\', "two\r\nlines\n", "# \N{CAMERA}", '"', "nul\0", "\r"]
     rows = [(p, "positive", n, text) for p in ("#1", "", "a/b") for n, text in enumerate(texts)]
