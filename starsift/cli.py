@@ -44,7 +44,7 @@ _OPTIONS = {
     "sql": {"help": "the query to answer"},
     "tags": {"nargs": "+", "help": "the wanted tags"},
     "through": {"type": date.fromisoformat, "help": "last day of delivery to take in"},
-    "vectors": {"help": "the table of review vectors"},
+    "vectors": {"help": "the table of review vectors, or of saved sentence vectors"},
     "with_classes": {"action": "store_true", "help": "add the columns that catalog-report needs"},
 }
 
@@ -86,7 +86,11 @@ COMMANDS = {
     "audit-cleaning": Command(reviews.audit_cleaning, _THRESHOLDS),
     "word-index": Command(reviews.index_words),
     "representative-reviews": Command(reports.report_reviews, ["k"], ["encoder"]),
-    "representative-sentences": Command(reports.report_sentences, ["encoder", "k", "drop_empty"]),
+    "representative-sentences": Command(
+        reports.report_sentences, ["encoder", "vectors", "k", "drop_empty"]
+    ),
+    "save-sentence-vectors": Command(models.save_sentence_vectors, ["encoder"]),
+    "lookup-sentences": Command(models.lookup_sentences, required=["vectors"]),
     "catalog-report": Command(reports.report_catalog, ["k"], ["vectors"]),
     "refresh-medoids": Command(incremental.refresh_medoids, required=["encoder", "through"]),
     "encode": Command(models.encode_reviews, ["with_classes"], ["encoder"]),

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.text import strip_text
+from starsift.models.sentence_vectors import SentenceVectors
 from starsift.operators.encoding import Encoder, StoredVectors, Vectors
 from starsift.plans import classes, embeddings, representatives, texts
 from starsift.plans.selection import top_product_reviews
 from starsift.sources import reports
 from starsift.sources.dumps import read_reviews
-from starsift.sources.scratch import store
+from starsift.sources.scratch import materialize, store
 
 
 def report_reviews(
@@ -30,24 +31,31 @@ def report_sentences(
     encoder: Encoder | None = None,
     k: int = 10,
     drop_empty: bool = False,
+    vectors: str | None = None,
 ) -> DataFrame:
     """Report the most central positive and negative sentences of the most-reviewed product.
 
-    Without an ``encoder``, sentence vectors are trained for each class. ``drop_empty`` leaves out
-    blank pieces, such as the one after a final full stop, which otherwise tend to win. Writes the
-    ranked ``entries`` as a table and the ``report`` as text.
+    Sentences are encoded by an ``encoder``, or looked up in a table of saved ``vectors``; those
+    without a vector take no part. Given neither, the job trains a model for each class and saves
+    such a table as ``vectors``. Given the table, it writes how much was found as ``coverage``.
+    ``drop_empty`` leaves out blank pieces, such as the one after a final full stop, which otherwise
+    tend to win. Writes the ranked ``entries`` as a table and the ``report`` as text.
     """
+    if encoder is not None and vectors is not None:
+        raise ValueError("give an encoder or saved vectors, not both")
     reviews = top_product_reviews(read_reviews(spark, source))
-    if encoder is None:
-        sentences = embeddings.train_sentence_vectors(reviews)
-        vectors = representatives.TRAINED_SENTENCES
+    sentences = materialize(texts.class_sentences(reviews))
+    wanted = sentences.where(strip_text("sentence") != "") if drop_empty else sentences
+    if encoder is not None:
+        reader = representatives.encoded_sentences(encoder)
+    elif vectors is None:
+        saved = SentenceVectors.save(embeddings.with_class_vectors(sentences), f"{output}/vectors")
+        wanted, reader = materialize(saved.lookup(wanted)), saved.weighted
     else:
-        sentences = texts.class_sentences(reviews)
-        vectors = representatives.encoded_sentences(encoder)
-    if drop_empty:
-        sentences = sentences.where(strip_text("sentence") != "")
-    ranked = representatives.central_sentences(sentences, vectors, k)
-    return _write_report(ranked, "sentence", output)
+        saved = SentenceVectors.load(spark, vectors)
+        wanted, reader = materialize(saved.lookup(wanted)), saved.weighted
+        embeddings.vector_coverage(wanted).write.parquet(f"{output}/coverage")
+    return _write_report(representatives.central_sentences(wanted, reader, k), "sentence", output)
 
 
 def report_catalog(

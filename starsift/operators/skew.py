@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift import settings
+from starsift.functions.names import named
 from starsift.sources import files
 from starsift.sources.scratch import materialize
 
@@ -121,7 +122,7 @@ class HotGroups:
         if self:
             rows, lookup, on = self.shard(rows), self.replicate(lookup), [*on, SHARD]
         joined = rows.join(lookup.hint(hint) if hint else lookup, on, how)
-        return joined.select(*leading, *joined.columns[len(rows.columns) :])
+        return joined.select(*map(named, [*leading, *joined.columns[len(rows.columns) :]]))
 
     def _match(self, rows: DataFrame, how: str) -> DataFrame:
         hashed = rows.withColumn(_KEY_HASH, F.xxhash64(*self.keys))
@@ -139,6 +140,14 @@ def salted_join(
     return HotGroups.find(rows, keys).join(rows, lookup, how)
 
 
+def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], n_bytes: int) -> DataFrame:
+    """Left join with a table of measured size: by broadcast if that fits the limit, else salted."""
+    if n_bytes > settings.BROADCAST_BYTES.of(rows.sparkSession):
+        return salted_join(rows, lookup.hint("merge"), keys, "left")
+    joined = rows.join(F.broadcast(lookup), list(keys), "left")
+    return joined.select(*map(named, [*rows.columns, *lookup.drop(*keys).columns]))
+
+
 def fits_broadcast(lookup: DataFrame, row_bytes: Column | int) -> bool:
     """Measure a table, now, against the broadcast limit, given the size of a row."""
     size = lookup.agg(F.sum(F.lit(row_bytes))).first()[0] or 0

@@ -24,3 +24,23 @@ SELECT pair_id, similarity FROM text_pairs LEFT JOIN (
   SELECT pair_id, {sql.rounded("array_cosine_similarity(a.vec, b.vec)")} AS similarity
   FROM text_pairs JOIN vectors a ON a.text = left_text JOIN vectors b ON b.text = right_text
 ) USING (pair_id)"""
+
+_SAVED_SENTENCES = f"""(
+SELECT polarity, sentence, true AS is_saved
+FROM {sql.class_sentences(sql.top_product_reviews(), sql.RAW_SENTENCES)})"""
+
+# The result of lookup_sentence_vectors but for the vectors, whose values come from training.
+FOUND_SENTENCES = f"""
+WITH pieces AS (
+  SELECT review_id, product_id, polarity, unnest(range(len(parts)))::INTEGER AS pos,
+         unnest(parts) AS sentence
+  FROM (SELECT *, {sql.POLARITY} AS polarity, {sql.RAW_SENTENCES} AS parts FROM reviews)
+  WHERE polarity IS NOT NULL)
+SELECT review_id, product_id, polarity, pos, sentence, is_saved IS NOT NULL AS found
+FROM pieces LEFT JOIN {_SAVED_SENTENCES} USING (polarity, sentence)"""
+
+SENTENCE_VECTOR_COVERAGE = f"""
+SELECT product_id, polarity, count(DISTINCT sentence) AS n_sentences,
+       count(DISTINCT sentence) FILTER (found) AS n_sentences_found,
+       count(*) AS n_uses, {sql.count_where("found")} AS n_uses_found
+FROM ({FOUND_SENTENCES}) WHERE product_id IS NOT NULL GROUP BY ALL"""

@@ -8,6 +8,7 @@ from starsift.functions.text import trimmed_sentences
 from starsift.jobs import reports
 from starsift.jobs.incremental import MedoidStore
 from starsift.models.encoders import KeyedEncoder
+from starsift.models.sentence_vectors import SentenceVectors
 from starsift.plans import embeddings, representatives, texts
 from starsift.plans.selection import top_product_reviews
 from starsift.queries import inputs
@@ -38,6 +39,19 @@ def representative_sentences_keyed(spark: SparkSession, data_dir: str) -> DataFr
     return representatives.report_entries(representatives.central_sentences(sentences, vectors))
 
 
+def representative_sentences_saved(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sentence report from keyed vectors that were saved before the latest delivery.
+
+    Known sentences count with all their uses. Those that only the latest delivery has are left out.
+    """
+    reviews, vectors = inputs.reviews(spark, data_dir), scratch_path(spark)
+    earlier = reviews.where(reviews["delivered_on"] < inputs.latest_delivery(reviews))
+    encoded = embeddings.encode_sentences(top_product_reviews(earlier), KeyedEncoder())
+    SentenceVectors.save(encoded, vectors)
+    source = inputs.reviews_path(data_dir)
+    return reports.report_sentences(spark, source, scratch_path(spark), vectors=vectors)
+
+
 def representative_sentences_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentences most central in meaning for each of the ten most-reviewed products."""
     reviews = top_product_reviews(inputs.reviews(spark, data_dir), n_products=10)

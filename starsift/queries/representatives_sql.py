@@ -42,15 +42,28 @@ FROM {sql.with_medoid_entry(_central_reviews(sql.top_product_reviews()))}"""
 REPRESENTATIVE_REVIEWS_ALL_PRODUCTS = f"""
 SELECT {_CLASS}, rank, review_id, text, mean_distance FROM {_central_reviews(sql.cleaned())}"""
 
-_KEYED_VECTORS = f"""(
-SELECT *, list_transform(range(100), lambda i:
-            ('0x' || md5(sentence || ':' || i)[:8])::BIGINT / 4294967296 - 0.5)::DOUBLE[100] AS vec
-FROM {sql.class_sentences(sql.top_product_reviews(), sql.RAW_SENTENCES)})"""
+_KEYED_VECTOR = """list_transform(range(100), lambda i:
+  ('0x' || md5(sentence || ':' || i)[:8])::BIGINT / 4294967296 - 0.5)"""
+
+_TOP_SENTENCES = sql.class_sentences(sql.top_product_reviews(), sql.RAW_SENTENCES)
+
+_KEYED_VECTORS = f"(SELECT *, {_KEYED_VECTOR}::DOUBLE[100] AS vec FROM {_TOP_SENTENCES})"
 
 REPRESENTATIVE_SENTENCES_KEYED = f"""
 SELECT polarity, rank, product_id, {_SENTENCE_DETAILS}
 FROM {sql.with_medoid_entry(_central_sentences(_KEYED_VECTORS))}"""
 
+_EARLIER = "(SELECT * FROM reviews WHERE delivered_on < (SELECT max(delivered_on) FROM reviews))"
+
+_SAVED_VECTORS = f"""(
+SELECT *, {_KEYED_VECTOR}::FLOAT[]::DOUBLE[100] AS vec FROM {_TOP_SENTENCES}
+SEMI JOIN {sql.class_sentences(sql.top_product_reviews(table=_EARLIER), sql.RAW_SENTENCES)}
+USING (polarity, sentence))"""
+
+REPRESENTATIVE_SENTENCES_SAVED = f"""
+SELECT polarity, rank, product_id, {_SENTENCE_DETAILS}
+FROM {sql.with_medoid_entry(_central_sentences(_SAVED_VECTORS))}"""
+
 _TOP_TEN_VECTORS = _class_sentence_vectors(sql.top_product_reviews(10), sql.TRIMMED_SENTENCES)
 
 REPRESENTATIVE_SENTENCES_TOP_PRODUCTS = f"""

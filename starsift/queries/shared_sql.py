@@ -57,11 +57,11 @@ SELECT * FROM (SELECT *, {POLARITY} AS polarity FROM {table})
 WHERE product_id IS NOT NULL AND polarity IS NOT NULL)"""
 
 
-def top_product_reviews(n_products: int = 1) -> str:
+def top_product_reviews(n_products: int = 1, table: str = "reviews") -> str:
     """The reviews of the most-reviewed products."""
     return f"""(
-SELECT * FROM reviews WHERE product_id IN (
-  SELECT product_id FROM reviews WHERE product_id IS NOT NULL
+SELECT * FROM {table} WHERE product_id IN (
+  SELECT product_id FROM {table} WHERE product_id IS NOT NULL
   GROUP BY product_id ORDER BY count(*) DESC, product_id LIMIT {n_products}))"""
 
 

@@ -13,6 +13,7 @@ from starsift.sources.tables import SCHEMAS, table_path
 TOLERANCE = 1.5e-9
 
 SPARK_TYPES = {
+    "BOOLEAN": "boolean",
     "VARCHAR": "string",
     "INTEGER": "int",
     "BIGINT": "bigint",
