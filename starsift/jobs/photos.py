@@ -1,9 +1,10 @@
 """Jobs that start from headerless photo files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starsift.plans import photos, tag_index
-from starsift.sources import reports
+from starsift.sources import index_files
 from starsift.sources.lines import read_lines, write_lines
 from starsift.sources.scratch import store
 
@@ -21,10 +22,31 @@ def load_photos(spark: SparkSession, source: str, output: str) -> DataFrame:
 def build_tag_index(
     spark: SparkSession, source: str, output: str, partitions: int = 3
 ) -> DataFrame:
-    """Build the index from each tag to its owners, as text files sorted by tag."""
+    """Build the index from each tag to its owners, as text files sorted by tag.
+
+    A popular tag's line is streamed to its file in pieces, so it may be of any length.
+    """
     postings = tag_index.count_postings(photos.tag_uses(read_lines(spark, source)))
-    reports.write_tag_index(tag_index.index_lines(postings), output, partitions)
-    return reports.read_tag_index(spark, output)
+    index_files.write_tag_index(tag_index.index_lines(postings), output, partitions)
+    return index_files.read_tag_index(spark, output)
+
+
+def compare_tag_indexes(
+    spark: SparkSession, source: str, output: str, index: str, from_index: bool = False
+) -> DataFrame:
+    """Compare existing index files with the index of some photo files, posting by posting.
+
+    With ``from_index``, the input is a second set of index files. Malformed lines and entries are
+    skipped. Writes all ``postings`` and a ``summary``, whose only status is 'same' if both agree.
+    """
+    old, lines = tag_index.indexed_uses(read_lines(spark, index)), read_lines(spark, source)
+    if from_index:
+        new = tag_index.indexed_uses(lines)
+    else:
+        new = photos.tag_uses(lines).withColumn("n_uses", F.lit(1))
+    compared = store(tag_index.compare_postings(old, new), f"{output}/postings")
+    tag_index.comparison_summary(compared).write.parquet(f"{output}/summary")
+    return compared
 
 
 def build_paged_tag_index(

@@ -16,36 +16,37 @@ from starsift.functions.vectors import rounded
 from starsift.operators import histograms
 from starsift.operators.ranking import number_rows, top_k_per_group
 from starsift.operators.skew import HotGroups, salted_join
+from starsift.sources.index_files import IndexLines
 from starsift.sources.scratch import materialize
 
+# A task may get very many pieces of a hot tag, and Spark collects over a hundred groups at a time.
+_HOT_PIECE_OWNERS = 250
+
 
 def count_postings(uses: DataFrame, *aggregates: Column) -> DataFrame:
     """The index in long form: ``tag``, ``owner``, ``n_uses`` and any further ``aggregates``."""
     return uses.groupBy("tag", "owner").agg(F.count("*").alias("n_uses"), *aggregates)
 
 
-def index_lines(postings: DataFrame) -> DataFrame:
-    """Each ``tag`` with its ``index_line``, such as ``sea<TAB>ann=2, bob=1,``.
+def index_lines(postings: DataFrame) -> IndexLines:
+    """Each tag's line, such as ``sea<TAB>ann=2, bob=1,``, in pieces of a bounded number of owners.
 
-    A hot tag's entries are sorted and joined into pieces across the cluster, and only the pieces
-    are put end to end. The line itself must still fit in one row; :func:`posting_pages` has no
-    such limit.
+    Most lines are one piece. A hot tag's owners are numbered across the cluster and cut into many,
+    so that no row and no task ever holds its line.
     """
     entry = F.concat("owner", F.lit("="), F.col("n_uses").cast("string"), F.lit(","))
     entries = materialize(postings).select("tag", "owner", entry.alias("text"))
-    by_owner = F.sort_array(F.collect_list(F.struct("owner", "text")))
-    in_owner_order = F.array_join(by_owner["text"], " ")
     hot = HotGroups.find(entries, ["tag"], settings.IN_MEMORY_ROWS)
+    placed = hot.outside(entries).withColumn("piece", F.lit(0).cast("bigint"))
     if hot:
-        pieces = (
-            hot.inside(entries)
-            .repartitionByRange("tag", "owner")
-            .groupBy("tag", F.spark_partition_id().alias("piece"))
-            .agg(F.min("owner").alias("owner"), in_owner_order.alias("text"))
-        )
-        entries = hot.outside(entries).unionByName(pieces.drop("piece"))
-    line = F.concat("tag", F.lit("\t"), in_owner_order)
-    return entries.groupBy("tag").agg(line.alias("index_line"))
+        n_owners = min(_HOT_PIECE_OWNERS, settings.IN_MEMORY_ROWS.of(postings.sparkSession))
+        piece = F.floor(F.col("position") / n_owners)
+        numbered = number_rows(hot.inside(entries), ["tag"], ["owner"])
+        placed = placed.union(numbered.select(*entries.columns, piece))
+    start = F.when(F.col("piece") == 0, F.concat("tag", F.lit("\t"))).otherwise(" ")
+    by_owner = F.sort_array(F.collect_list(F.struct("owner", "text")))
+    text = F.concat(start, F.array_join(by_owner["text"], " "))
+    return IndexLines(placed.groupBy("tag", "piece").agg(text.alias("text")), bool(hot))
 
 
 def parse_index_lines(lines: DataFrame) -> DataFrame:
@@ -71,6 +72,45 @@ def parse_index_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def indexed_uses(lines: DataFrame) -> DataFrame:
+    """The ``tag``, ``owner`` and ``n_uses`` of each undamaged entry of some index lines."""
+    return parse_index_lines(lines).where(F.col("rejected").isNull()).drop("rejected")
+
+
+def compare_postings(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each ``tag`` and ``owner`` of two indexes, with its ``n_old``, ``n_new`` and ``status``.
+
+    That is 'only_old', 'only_new', 'same' or 'different'. Either side may have several rows for a
+    posting, which add up. The sides are summed in one aggregation, so nothing is joined, and even a
+    posting that holds most rows leaves each task once.
+    """
+    before, after = F.col("n_old"), F.col("n_new")
+    status = (
+        F.when(after == 0, "only_old")
+        .when(before == 0, "only_new")
+        .when(before == after, "same")
+        .otherwise("different")
+    )
+    return (
+        old.select("tag", "owner", "n_uses", F.lit(0))
+        .union(new.select("tag", "owner", F.lit(0), "n_uses"))
+        .toDF("tag", "owner", "n_old", "n_new")
+        .groupBy("tag", "owner")
+        .agg(F.sum(before).alias("n_old"), F.sum(after).alias("n_new"))
+        .withColumn("status", status)
+    )
+
+
+def comparison_summary(compared: DataFrame) -> DataFrame:
+    """Per ``status`` of :func:`compare_postings`, its postings, tags, and old and new uses."""
+    return compared.groupBy("status").agg(
+        F.count("*").alias("n_postings"),
+        F.count_distinct("tag").alias("n_tags"),
+        F.sum("n_old").alias("n_old"),
+        F.sum("n_new").alias("n_new"),
+    )
+
+
 def posting_pages(postings: DataFrame, page_size: int = 100) -> DataFrame:
     """Each tag's owners in order, cut into pages that map ``page_size`` owners to their uses."""
     uses_by_owner = F.map_from_entries(F.sort_array(F.collect_list(F.struct("owner", "n_uses"))))

@@ -72,6 +72,13 @@ def import_tag_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.import_tag_index(spark, source, scratch_path(spark), "archive")
 
 
+def compare_tag_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every posting's uses in the existing index files and in the photo files, side by side."""
+    source = inputs.text_files(spark, data_dir, "photo_lines")
+    index = inputs.text_files(spark, data_dir, "tag_index_lines")
+    return jobs.compare_tag_indexes(spark, source, scratch_path(spark), index)
+
+
 def owner_signature_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five tags that most set each owner apart from the others."""
     return tag_index.signature_tags(tag_owner_counts(spark, data_dir))

@@ -133,3 +133,9 @@ parts AS (
 SELECT tag, {sql.strip("part.name")} AS owner, sum(part.digits::BIGINT)::BIGINT AS n_uses
 FROM parts WHERE owner <> '' AND TRY_CAST(part.digits AS BIGINT) > 0
 GROUP BY ALL"""
+
+COMPARE_TAG_INDEXES = f"""
+SELECT tag, owner, coalesce(a.n_uses, 0) AS n_old, coalesce(b.n_uses, 0) AS n_new,
+       CASE WHEN n_new = 0 THEN 'only_old' WHEN n_old = 0 THEN 'only_new'
+            WHEN n_old = n_new THEN 'same' ELSE 'different' END AS status
+FROM ({IMPORT_TAG_INDEX}) a FULL JOIN ({TAG_OWNER_COUNTS}) b USING (tag, owner)"""

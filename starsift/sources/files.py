@@ -57,6 +57,21 @@ def is_compressed(spark: SparkSession, file_uri: str) -> bool:
     return codec is not None or file_uri.lower().endswith((".gzip", ".zstd"))
 
 
+def append_to_parts(spark: SparkSession, folder: str, ending: bytes) -> bool:
+    """Append to each non-empty part file in a folder. False if the file system cannot append."""
+    file_system, location = _resolve(spark, folder)
+    if file_system.getUri().getScheme() == "file":
+        file_system = spark._jvm.org.apache.hadoop.fs.RawLocalFileSystem()
+        file_system.initialize(file_system.getUri(), spark._jsc.hadoopConfiguration())
+    if not file_system.hasPathCapability(location, "fs.capability.paths.append"):
+        return False
+    for status in file_system.listStatus(location):
+        if status.getPath().getName().startswith("part-") and status.getLen():
+            with closing(file_system.append(status.getPath())) as stream:
+                stream.write(ending)
+    return True
+
+
 class ScratchFolder:
     """A new, uniquely named folder that is removed at the latest when the application ends."""
 

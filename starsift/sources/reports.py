@@ -1,12 +1,10 @@
-"""Text output for people and for the tools that read the tag index."""
+"""Reports as text, for people to read."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.sources.lines import read_lines
-
 _CATALOG_FOLDERS = 16
 _CATALOG_SCHEMA = "product_id string, polarity string, line_no int, line string, folder int"
 _CATALOG_FORMAT = {
@@ -37,8 +35,8 @@ def report_lines(ranked: DataFrame, keys: Sequence[str], text: str) -> DataFrame
 
 
 def write_review_report(ranked: DataFrame, text: str, path: str) -> None:
-    """Write one product's two reports, each as one file in a ``polarity=`` folder."""
-    lines = report_lines(ranked, ["polarity"], text).repartition("polarity")
+    """Write one product's two stored rankings, each as one file in a ``polarity=`` folder."""
+    lines = report_lines(ranked.coalesce(1), ["polarity"], text)
     ordered = lines.sortWithinPartitions("polarity", "line_no").select("polarity", "line")
     ordered.write.partitionBy("polarity").text(path)
 
@@ -71,18 +69,5 @@ def read_catalog_report(spark: SparkSession, path: str, product_id: str | None =
     return lines.drop("folder")
 
 
-def write_tag_index(index: DataFrame, path: str, partitions: int = 3) -> None:
-    """Write index lines to at most ``partitions`` files, each sorted by tag."""
-    ordered = index.repartition(partitions, "tag").sortWithinPartitions("tag")
-    ordered.select("index_line").write.text(path)
-
-
-def read_tag_index(spark: SparkSession, path: str) -> DataFrame:
-    """Read index files as ``tag`` and ``index_line``."""
-    return read_lines(spark, path).select(
-        F.substring_index("line", "\t", 1).alias("tag"), F.col("line").alias("index_line")
-    )
-
-
 def _catalog_folder(product_id: Column) -> Column:
     return F.pmod(F.hash(product_id), F.lit(_CATALOG_FOLDERS))
