@@ -7,7 +7,7 @@ from starsift.functions.text import strip_text
 from starsift.models.sentence_vectors import SentenceVectors
 from starsift.operators.encoding import Encoder, StoredVectors, Vectors
 from starsift.plans import classes, embeddings, representatives, texts
-from starsift.plans.selection import top_product_reviews
+from starsift.plans.selection import reviews_of, top_product_counts, top_product_reviews
 from starsift.sources import reports
 from starsift.sources.dumps import read_reviews
 from starsift.sources.scratch import materialize, store
@@ -20,8 +20,11 @@ def report_reviews(
 
     Writes the ranked ``entries`` as a table and the ``report`` as text.
     """
-    reviews = top_product_reviews(read_reviews(spark, source))
-    return _write_report(representatives.central_reviews(reviews, encoder, k), "text", output)
+    reviews = read_reviews(spark, source)
+    top = top_product_counts(reviews)
+    n_reviews = sum(top.values())
+    ranked = representatives.central_reviews(reviews_of(reviews, top), encoder, k, n_reviews)
+    return _write_report(ranked, "text", output)
 
 
 def report_sentences(

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift import settings
@@ -17,35 +17,37 @@ from starsift.operators.encoding import Encoder, StoredVectors, to_embeddings
 from starsift.operators.skew import HotGroups, salted_join
 from starsift.sources.scratch import materialize
 
+_SMALL_ROW_BYTES = 8 << 10
+
 
 def word_encoder(model: DataFrame) -> Encoder:
     """The encoder for a table of unique ``token`` and ``weights``, or ``word`` and ``vector``.
 
     A text's vector is the mean of its known words' vectors, repeats counted; case and word order
-    do not matter. The model is measured, and broadcast only within ``spark.starsift.modelBytes``.
+    do not matter. The model is broadcast only within ``spark.starsift.modelBytes``.
     """
     names = ("token", "weights") if "token" in model.columns else ("word", "vector")
-    model = model.select(*names).toDF("token", "weights")
+    model, spark = model.select(*names).toDF("token", "weights"), model.sparkSession
+    max_bytes = settings.MODEL_BYTES.of(spark)
+    table = _fetch_if_small(model, max_bytes)
+    if table is not None:
+        return BroadcastWordEncoder(spark, table)
     width = F.coalesce(F.array_size("weights"), F.lit(0))
-    size, narrowest, widest = model.agg(
-        F.sum(F.octet_length("token") + 4 * width), F.min(width), F.max(width)
-    ).first()
-    if not narrowest or narrowest != widest:
-        raise ValueError(f"the model needs vectors of one length, not {narrowest} to {widest}")
-    fits = size <= settings.MODEL_BYTES.of(model.sparkSession)
-    return (BroadcastWordEncoder if fits else JoinedWordEncoder)(model, widest)
+    size, narrowest, widest = model.agg(F.sum(_row_bytes()), F.min(width), F.max(width)).first()
+    dimensions = _one_length(narrowest, widest)
+    if size <= max_bytes:
+        return BroadcastWordEncoder(spark, model.toArrow())
+    return JoinedWordEncoder(model, dimensions)
 
 
 class BroadcastWordEncoder(Encoder):
     """A :func:`word_encoder` whose model every task holds."""
 
-    def __init__(self, model: DataFrame, dimensions: int):
-        self.dimensions = dimensions
-        table = model.toArrow()
-        weights = pc.list_flatten(table["weights"]).to_numpy().reshape(-1, dimensions)
-        self._model = model.sparkSession.sparkContext.broadcast(
-            (table["token"].combine_chunks(), weights)
-        )
+    def __init__(self, spark: SparkSession, model: pa.Table):
+        widths = pc.list_value_length(model["weights"]).fill_null(0)
+        self.dimensions = _one_length(pc.min(widths).as_py(), pc.max(widths).as_py())
+        weights = pc.list_flatten(model["weights"]).to_numpy().reshape(-1, self.dimensions)
+        self._model = spark.sparkContext.broadcast((model["token"].combine_chunks(), weights))
 
     def prepare(self, source: Column) -> Column:
         return words(source)
@@ -181,6 +183,27 @@ class KeyedEncoder(Encoder):
                 yield state.digest()
 
 
+def _fetch_if_small(model: DataFrame, max_bytes: int) -> pa.Table | None:
+    """Fetch a model without measuring it first; None if it has too many rows or too large a one.
+
+    Both the number of rows and their size are limited, so no more than ``max_bytes`` can arrive.
+    """
+    max_rows = max_bytes // _SMALL_ROW_BYTES
+    row = F.when(_row_bytes() <= _SMALL_ROW_BYTES, F.struct("token", "weights"))
+    table = model.select(row.alias("row")).limit(max_rows).select("row.*").toArrow()
+    return table if len(table) < max_rows and not table["token"].null_count else None
+
+
+def _row_bytes() -> Column:
+    return F.octet_length("token") + 4 * F.array_size("weights")
+
+
+def _one_length(narrowest: int | None, widest: int | None) -> int:
+    if not narrowest or narrowest != widest:
+        raise ValueError(f"the model needs vectors of one length, not {narrowest} to {widest}")
+    return widest
+
+
 def _md5(data: bytes):
     return hashlib.md5(data, usedforsecurity=False)
 

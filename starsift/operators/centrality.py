@@ -41,13 +41,18 @@ SUM_FIELDS = "total_weight bigint, vector_sum array<double>"
 
 
 def mean_distances(
-    items: DataFrame, keys: Sequence[str], vectors: Vectors, keep: Sequence[str]
+    items: DataFrame,
+    keys: Sequence[str],
+    vectors: Vectors,
+    keep: Sequence[str],
+    groups_fit: bool = False,
 ) -> DataFrame:
     """Score every row by its mean cosine distance to its group, itself included.
 
     Returns the keys, the ``keep`` columns, the group's ``total_weight`` and the unrounded
     ``mean_distance``. Groups that fit in memory are scored in a single pass. Larger ones are
-    summed in shards, and then measured against their centre in a second pass.
+    summed in shards, and then measured against their centre in a second pass. The groups are
+    counted first, unless the caller already knows that all ``groups_fit``.
     """
     items, vectors = vectors.localize(items)
     columns = [*keys, *keep]
@@ -60,7 +65,8 @@ def mean_distances(
             closeness = row_dots(batch.units, np.repeat(sums, sizes, axis=0)) / totals
             yield extend(batch.rows, total_weight=totals, mean_distance=1 - closeness)
 
-    large = HotGroups.find(items, keys, settings.IN_MEMORY_ROWS)
+    limit = settings.IN_MEMORY_ROWS
+    large = HotGroups(keys, None) if groups_fit else HotGroups.find(items, keys, limit)
     schema = schema_of(items, columns, "total_weight bigint, mean_distance double")
     small_items = cluster(large.outside(items), keys)
     scored = map_whole_groups(small_items, keys, vectors, keep, score_whole_groups, schema)

@@ -4,11 +4,13 @@ A member's centrality is its mean cosine distance to its whole group, itself inc
 with the lowest is the group's *medoid*.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift import settings
 from starsift.functions.text import trimmed_sentences
 from starsift.functions.vectors import rounded
 from starsift.operators.centrality import mean_distances
@@ -33,10 +35,14 @@ def encoded_sentences(encoder: Encoder) -> Vectors:
 
 
 def centrality(
-    items: DataFrame, keys: Sequence[str], vectors: Vectors, keep: Sequence[str]
+    items: DataFrame,
+    keys: Sequence[str],
+    vectors: Vectors,
+    keep: Sequence[str],
+    groups_fit: bool = False,
 ) -> DataFrame:
     """The ``keep`` columns of each item, its group's ``total_weight`` and its ``mean_distance``."""
-    scored = mean_distances(items, keys, vectors, keep)
+    scored = mean_distances(items, keys, vectors, keep, groups_fit)
     return scored.withColumn("mean_distance", rounded("mean_distance"))
 
 
@@ -57,10 +63,17 @@ def report_entries(ranked: DataFrame) -> DataFrame:
     return with_medoid_entry(ranked).select("polarity", "rank", *details)
 
 
-def central_reviews(reviews: DataFrame, encoder: Encoder, k: int = 10) -> DataFrame:
-    """The ``k`` most central reviews of every class. Reviews without a vector take no part."""
-    texts = materialize(class_texts(reviews))
-    scored = centrality(texts, CLASS_KEYS, Vectors("text", encoder), ["review_id", "text"])
+def central_reviews(
+    reviews: DataFrame, encoder: Encoder, k: int = 10, max_reviews: float = math.inf
+) -> DataFrame:
+    """The ``k`` most central reviews of every class. Reviews without a vector take no part.
+
+    ``max_reviews`` is a known bound on the reviews of one product. If so many fit in memory, the
+    reviews are read just once. Otherwise their texts are stored, counted and read again.
+    """
+    fit = max_reviews <= settings.IN_MEMORY_ROWS.of(reviews.sparkSession)
+    texts = class_texts(reviews) if fit else materialize(class_texts(reviews))
+    scored = centrality(texts, CLASS_KEYS, Vectors("text", encoder), ["review_id", "text"], fit)
     return most_central(scored, [F.asc_nulls_last("review_id"), "text"], k).select(
         *CLASS_KEYS, "rank", "review_id", "text", "mean_distance"
     )

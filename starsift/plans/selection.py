@@ -1,10 +1,12 @@
 """Choosing the reviews that an analysis looks at."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.ratings import POLARITIES, rating_class
-from starsift.plans.statistics import top_keys
+from starsift.plans.statistics import largest_first, reviews_per_key
 
 # A class is the positive or the negative reviews of one product.
 CLASS_KEYS = ("product_id", "polarity")
@@ -21,11 +23,17 @@ def class_members(reviews: DataFrame) -> DataFrame:
     return with_polarity(reviews.where(F.col("product_id").isNotNull()))
 
 
-def top_product_reviews(reviews: DataFrame, n_products: int = 1) -> DataFrame:
-    """The reviews of the ``n_products`` products with most reviews of any rating.
+def top_product_counts(reviews: DataFrame, n_products: int = 1) -> dict[str, int]:
+    """Fetch the ``n_products`` products with most reviews of any rating, and their counts."""
+    counts = reviews_per_key(reviews.where(F.col("product_id").isNotNull()), "product_id")
+    return dict(counts.orderBy(*largest_first("product_id")).take(n_products))
+
 
-    The ids are fetched first, so that the filter on them reaches the scan.
-    """
-    leaders = top_keys(reviews.where(F.col("product_id").isNotNull()), "product_id", n_products)
-    ids = [row.product_id for row in leaders.select("product_id").collect()]
-    return reviews.where(F.col("product_id").isin(ids))
+def reviews_of(reviews: DataFrame, product_ids: Iterable[str]) -> DataFrame:
+    """The reviews of some products, by a filter that reaches the scan."""
+    return reviews.where(F.col("product_id").isin(list(product_ids)))
+
+
+def top_product_reviews(reviews: DataFrame, n_products: int = 1) -> DataFrame:
+    """The reviews of the ``n_products`` products with most reviews of any rating."""
+    return reviews_of(reviews, top_product_counts(reviews, n_products))

@@ -58,6 +58,19 @@ def test_a_large_model_encodes_and_is_broadcast_only_if_it_fits(spark, set_limit
     assert_rows(embeddings.encode_reviews(reviews, encoder), expected)
 
 
+@pytest.mark.parametrize(
+    ("n_words", "width", "is_joined"),
+    [(7, 2, False), (8, 2, False), (9, 2, False), (3, 3_000, False), (3, 6_000, True)],
+)
+def test_a_model_is_whole_on_either_side_of_the_limits(spark, set_limit, n_words, width, is_joined):
+    set_limit(settings.MODEL_BYTES, 64 << 10)
+    columns = "char(97 + id) AS word", f"array_repeat(float(id), {width}) AS vector"
+    encoder = word_encoder(spark.range(n_words).selectExpr(*columns))
+    assert isinstance(encoder, JoinedWordEncoder) == is_joined
+    encoded = encoder.with_embedding(spark.sql("SELECT 'a b c d e f g h i' AS text"), "text")
+    assert_rows(encoded.selectExpr("n_known", "embedding[1]"), [(n_words, (n_words - 1) / 2)])
+
+
 @pytest.mark.parametrize(
     ("query", "sql"),
     [

@@ -5,9 +5,10 @@ import re
 import pytest
 
 from starsift.plans import cleaning, embeddings, selection
-from starsift.queries import classes, inputs, representatives, statistics, tags, texts
+from starsift.queries import classes, inputs, models, representatives, statistics, tags, texts
 from starsift.queries.cleaning import top_by_median_sentences
 from starsift.sources.commits import UpsertTable
+from tests.spark_jobs import count_jobs
 
 
 @pytest.fixture
@@ -99,3 +100,11 @@ def test_a_merge_reads_only_near_its_keys_and_shuffles_no_stored_rows(
     plan = explain(touched)
     assert re.search(f"PushedFilters: .*{pushed}", plan) and "hashpartitioning" not in plan
     assert touched.count() == n_keys
+
+
+@pytest.mark.parametrize(
+    ("query", "n_jobs"),
+    [(representatives.representative_reviews, 9), (models.text_pair_similarity, 3)],
+)
+def test_reports_with_a_small_model_take_few_jobs(spark, sample_dir, query, n_jobs):
+    assert count_jobs(spark, lambda: query(spark, sample_dir).collect()) <= n_jobs
