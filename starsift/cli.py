@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from starsift import settings
-from starsift.jobs import dumps, incremental, models, photos, reports, reviews
+from starsift.jobs import dumps, incremental, models, photos, reports, reviews, search
 from starsift.models.encoders import HashingEncoder, KeyedEncoder, word_encoder
 from starsift.models.neural import onnx_encoder
 from starsift.operators.encoding import Encoder
@@ -29,9 +29,12 @@ from starsift.streaming.reviews import (
 _OPTIONS = {
     "columns": {"nargs": "+", "help": "the dump's fields, if its files lack a header"},
     "delivery": {"help": "a name for the delivery, which is merged only once"},
+    "dimensions": {"type": int, "help": "the numbers that a vector must have"},
     "drop_empty": {"action": "store_true", "help": "leave out blank sentences"},
     "encoder": {"help": "'hashing', 'keyed', a table of word vectors or an ONNX model's folder"},
+    "from_index": {"action": "store_true", "help": "the input is index files, not photo files"},
     "history": {"help": "the reviews that define the classes"},
+    "index": {"help": "the existing index files"},
     "interval": {"help": "keep running and look for files this often, such as '5 minutes'"},
     "k": {"type": int, "help": "entries per ranking"},
     "min_matches": {"type": int, "help": "wanted tags that an owner must have used"},
@@ -43,6 +46,7 @@ _OPTIONS = {
     "partitions": {"type": int, "help": "number of index files"},
     "sql": {"help": "the query to answer"},
     "tags": {"nargs": "+", "help": "the wanted tags"},
+    "texts": {"nargs": "+", "help": "the texts to search for"},
     "through": {"type": date.fromisoformat, "help": "last day of delivery to take in"},
     "vectors": {"help": "the table of review vectors, or of saved sentence vectors"},
     "with_classes": {"action": "store_true", "help": "add the columns that catalog-report needs"},
@@ -94,6 +98,9 @@ COMMANDS = {
     "catalog-report": Command(reports.report_catalog, ["k"], ["vectors"]),
     "refresh-medoids": Command(incremental.refresh_medoids, required=["encoder", "through"]),
     "encode": Command(models.encode_reviews, ["with_classes"], ["encoder"]),
+    "reconcile-vectors": Command(models.reconcile_vectors, ["dimensions"], ["vectors"]),
+    "index-reviews": Command(search.index_reviews, required=["encoder"]),
+    "search-reviews": Command(search.search_reviews, ["k"], ["encoder", "texts"]),
     "compare-pairs": Command(models.compare_pairs, required=["encoder"]),
     "train-word-vectors": Command(models.train_word_vectors),
     "train-polarity": Command(models.train_polarity),
@@ -101,6 +108,7 @@ COMMANDS = {
     "load-photos": Command(photos.load_photos),
     "tag-index": Command(photos.build_tag_index, ["partitions"]),
     "paged-tag-index": Command(photos.build_paged_tag_index, ["page_size"]),
+    "compare-tag-indexes": Command(photos.compare_tag_indexes, ["from_index"], ["index"]),
     "import-tag-index": Command(incremental.import_tag_index, required=["delivery"]),
     "merge-tag-index": Command(incremental.merge_tag_index, required=["delivery"]),
     "search-tag-index": Command(incremental.search_tag_index, ["min_matches"], ["tags"]),

@@ -1,6 +1,7 @@
 """The exact results of :mod:`starsift.queries.models` in DuckDB's SQL."""
 
 from starsift.queries import shared_sql as sql
+from starsift.queries.models import SEARCH_TEXTS
 
 HASH_ENCODE_REVIEWS = f"""
 WITH hashes AS (
@@ -44,3 +45,41 @@ SELECT product_id, polarity, count(DISTINCT sentence) AS n_sentences,
        count(DISTINCT sentence) FILTER (found) AS n_sentences_found,
        count(*) AS n_uses, {sql.count_where("found")} AS n_uses_found
 FROM ({FOUND_SENTENCES}) WHERE product_id IS NOT NULL GROUP BY ALL"""
+
+_RATED_TEXTS = f"""(
+SELECT {sql.POLARITY} AS polarity, review_id, product_id, {sql.strip("review_body")} AS text
+FROM reviews WHERE polarity IS NOT NULL)"""
+
+_ASKED = f"(SELECT unnest({list(SEARCH_TEXTS)}) AS search_text)"
+_NEAREST_FIRST = "similarity DESC, review_id NULLS LAST, product_id NULLS LAST, text"
+
+SEARCH_REVIEWS_BY_TEXT = f"""
+WITH scored AS (
+  SELECT search_text, polarity, review_id, product_id, text,
+         {sql.rounded("array_cosine_similarity(a.vec, b.vec)")} AS similarity
+  FROM {sql.with_vector(_ASKED, "search_text")} a, {sql.with_vector(_RATED_TEXTS, "text")} b)
+SELECT search_text, polarity, rank, review_id, product_id, text, similarity
+FROM {sql.ranked("scored", "search_text, polarity", _NEAREST_FIRST)}"""
+
+RECONCILE_REVIEW_VECTORS = """
+WITH vectors AS MATERIALIZED (
+  SELECT review_id, product_id,
+         CASE WHEN embedding IS NULL THEN 'no_vector'
+              WHEN len(embedding) <> 512 THEN 'wrong_length'
+              WHEN len(list_filter(embedding, lambda x: isfinite(x))) < 512 THEN 'not_finite'
+              WHEN len(list_filter(embedding, lambda x: x <> 0)) = 0 THEN 'all_zero'
+              WHEN review_id IN (SELECT review_id FROM reviews) THEN 'usable'
+              ELSE 'no_review' END AS outcome
+  FROM review_vectors),
+judged AS (
+  SELECT 'vector' AS side, product_id, outcome FROM vectors
+  UNION ALL
+  SELECT 'review', product_id,
+         CASE WHEN review_id IS NULL THEN 'no_id'
+              WHEN review_body IS NULL THEN 'no_body'
+              WHEN review_id IN (SELECT review_id FROM vectors WHERE outcome = 'usable')
+                THEN 'encoded'
+              WHEN review_id IN (SELECT review_id FROM vectors) THEN 'failed'
+              ELSE 'pending' END
+  FROM reviews)
+SELECT side, product_id, outcome, count(*) AS n_rows FROM judged GROUP BY ALL"""
