@@ -11,7 +11,12 @@ from starsift.llm import jobs
 # Each option is passed to the job as the keyword argument of the same name.
 _OPTIONS = {
     "benchmark": {"help": "the table of test items, with item_id and text"},
+    "components": {"type": int, "help": "how many leading components to keep; all by default"},
     "cut": {"action": "store_true", "help": "remove only the quoted words"},
+    "drop_from": {"type": float, "help": "the score, such as 0.7, from which a document goes"},
+    "fit": {"help": "the fit that an earlier run wrote"},
+    "keep": {"nargs": "+", "help": "the columns that identify a row"},
+    "labels": {"help": "the table of doc_id and toxic, as 0 or 1"},
     "ledger": {"help": "the folder that records what has been scanned; made on the first run"},
     "lexicon": {"help": "the lexicon that an earlier run wrote"},
     "order": {"type": int, "help": "words in the longest n-gram"},
@@ -35,6 +40,10 @@ COMMANDS = {
     "scan-secrets": Command(jobs.scan_secrets, ["redact"], ["ledger"]),
     "score": Command(jobs.score, ["training", "order"]),
     "pack": Command(jobs.pack, ["tiers"], ["tokenizer"]),
+    "learn-toxic-terms": Command(jobs.learn_toxic_terms, required=["labels"]),
+    "score-toxicity": Command(jobs.score_toxicity, ["drop_from"], ["lexicon"]),
+    "repair-conversations": Command(jobs.repair_conversations),
+    "whiten": Command(jobs.whiten, ["keep", "components", "fit"]),
 }
 
 

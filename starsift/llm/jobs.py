@@ -4,10 +4,13 @@ Unless a job says otherwise, ``source`` is a Parquet table with ``doc_id`` and `
 is a new Parquet table; existing output is never replaced. Further options go to the operator.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
 from starsift.llm import (
     backoff,
+    conversations,
     decontamination,
     imatch,
     language,
@@ -16,8 +19,11 @@ from starsift.llm import (
     simhash,
     substring_dedup,
     suffix_dedup,
+    toxic_terms,
+    toxicity,
     warc,
     warc_files,
+    whitening,
 )
 
 
@@ -104,3 +110,56 @@ def score(
 def pack(spark: SparkSession, source: str, output: str, tokenizer: str, **options) -> None:
     """Tokenise the documents and pack them into training sequences; writes a row per piece."""
     packing.pack_documents(spark.read.parquet(source), tokenizer, **options).write.parquet(output)
+
+
+def learn_toxic_terms(spark: SparkSession, source: str, output: str, labels: str) -> None:
+    """Learn a weighted lexicon of toxic terms from labelled documents, and write it as JSON."""
+    documents, marked = spark.read.parquet(source), spark.read.parquet(labels)
+    toxic_terms.learn_lexicon(documents, marked).save(spark, output)
+
+
+def score_toxicity(
+    spark: SparkSession, source: str, output: str, lexicon: str, drop_from: float | None = None
+) -> None:
+    """Score each document by a lexicon of toxic terms, and list the entries that it holds.
+
+    With ``drop_from``, it writes the documents that score less instead.
+    """
+    documents, terms = spark.read.parquet(source), toxicity.Lexicon.load(spark, lexicon)
+    if drop_from is None:
+        toxicity.score_toxicity(documents, terms).write.parquet(output)
+    else:
+        toxicity.drop_toxic(documents, terms, drop_from).write.parquet(output)
+
+
+def repair_conversations(spark: SparkSession, source: str, output: str) -> None:
+    """Make the roles in a table of conversation turns alternate, at the least cost.
+
+    Writes the repaired ``turns``, and a ``report`` of each conversation's faults and edits.
+    """
+    repairs = conversations.repair_conversations(spark.read.parquet(source))
+    repairs.turns().write.parquet(f"{output}/turns")
+    repairs.report().write.parquet(f"{output}/report")
+
+
+def whiten(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    keep: Sequence[str] = ("vec_id",),
+    components: int | None = None,
+    fit: str | None = None,
+) -> None:
+    """Whiten the column ``embedding``, so that its components are uncorrelated and equally wide.
+
+    Writes the ``vectors`` and their ``fit``. Vectors are comparable only under one fit, so later
+    runs should be given that of the first.
+    """
+    rows = spark.read.parquet(source)
+    if fit is None:
+        vectors, model = whitening.whiten(rows, "embedding", keep, components)
+    else:
+        model = whitening.Whitening.load(spark, fit)
+        vectors = model.apply(rows, "embedding", keep)
+    model.save(spark, f"{output}/fit")
+    vectors.write.parquet(f"{output}/vectors")

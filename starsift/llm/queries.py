@@ -4,6 +4,7 @@ Each reduces its operator's texts, spans or ids to counts and digests, so that t
 compared without keeping their output.
 """
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from starsift.llm import (
     backoff,
+    conversations,
     decontamination,
     language,
     packing,
@@ -18,14 +20,19 @@ from starsift.llm import (
     simhash,
     substring_dedup,
     suffix_dedup,
+    toxic_terms,
+    toxicity,
+    whitening,
 )
-from starsift.llm.columns import total_length
-from starsift.sources.scratch import scratch_path
+from starsift.llm.columns import evaluated_once, total_length
+from starsift.sources.scratch import materialize, scratch_path
 from starsift.sources.tables import table_path
 
+_EMPTY_SHA256 = hashlib.sha256().hexdigest()
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """Scan ``documents``, ``benchmark`` or ``pages``."""
+    """Scan ``documents``, ``benchmark``, ``labels`` or another table of the corpus."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
@@ -120,5 +127,58 @@ def repeated_byte_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a lexicon that has not seen a held-out third of the labels."""
+    documents = read_corpus_table(spark, data_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
+    scores = toxicity.score_toxicity(documents, toxic_terms.learn_lexicon(documents, labels))
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def conversation_repairs(turns: DataFrame, expected: DataFrame) -> DataFrame:
+    """The faults and cheapest repair of each ``expected`` conversation, also one without turns."""
+    report = conversations.repair_conversations(turns).report().withColumnRenamed("conv_id", "id")
+    ids = expected.select("conv_id").distinct()
+    found = ids.join(report.hint("merge"), ids["conv_id"].eqNullSafe(report["id"]), "left")
+    nothing = dict.fromkeys(report.columns, 0) | {"audit": "", "repaired_sha256": _EMPTY_SHA256}
+    return found.fillna(nothing).drop("id")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's first eight whitened components, with figures by which to check them.
+
+    Entries are taken in fixed point, so that their sums and each row's ``deviation``, n squared
+    times its squared distance from the mean, are exact. That is null where it exceeds 64 bits.
+    """
+
+    def fixed_point(entry: Column) -> Column:
+        scaled = 1024 * entry.cast("double")
+        return F.when(F.abs(scaled) < 2.0**62, F.floor(scaled) + 100_000)
+
+    def add_square(total: Column, gap: Column) -> Column:
+        return F.try_add(total, F.try_multiply(gap, gap))
+
+    vectors = read_corpus_table(spark, data_dir, "embeddings").select(
+        "vec_id", evaluated_once(x=F.transform("embedding", fixed_point))
+    )
+    sums = whitening.VectorSums.of(vectors, "x")
+    n, totals = F.lit(sums.n).cast("bigint"), F.lit(sums.sums).try_cast("array<bigint>")
+    gaps = F.zip_with("x", totals, lambda x, total: F.try_subtract(F.try_multiply(n, x), total))
+    rows = vectors.withColumn("deviation", F.aggregate(gaps, F.lit(0).cast("bigint"), add_square))
+    whitened, fit = whitening.whiten(rows, "x", ["vec_id", "deviation"], 8, sums)
+    whitened = materialize(whitened)
+    return whitened.select("*", F.posexplode("whitened").alias("index", "value")).select(
+        "vec_id",
+        (F.col("index") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        F.col("value").alias("whitened"),
+        F.get(F.lit(fit.explained), "index").alias("explained"),
+        F.lit(whitening.identity_error(whitened, len(fit.variances))).alias("identity_error"),
+    )
+
+
 def _count(items: Column) -> Column:
     return F.size(items).cast("bigint")
