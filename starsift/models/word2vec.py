@@ -1,10 +1,13 @@
 """Word2Vec, skip-gram with negative sampling (Mikolov et al., 2013), for any vocabulary.
 
 The model is a table with two rows per token: its vector as a word and as a context. Tokens are
-hashed into blocks, so the counted pairs of word and context fall into tiles that each need just two
-blocks of the model. The tiles of one diagonal share no block, so they are trained side by side, and
-an epoch goes through all diagonals (Gemulla et al., 2011). The number of blocks grows with the
-vocabulary and the text, so neither a task nor the application ever holds the whole model.
+hashed into blocks, so the counted pairs of word and context fall into tiles that each need at most
+two blocks of the model (Gemulla et al., 2011). The number of blocks grows with the vocabulary and
+the text, so neither a task nor the application ever holds the whole model.
+
+An epoch always takes six passes, each over a sixth of the tiles. A tile is sent only the vectors
+that its pairs use, so a pass shuffles no more of them than there are tokens and pairs. With six
+blocks, the tiles of a pass share no vector. With more, they train copies, which are then merged.
 """
 
 import math
@@ -18,15 +21,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift import settings
-from starsift.operators.arrays import extend, to_lists, to_matrix
+from starsift.operators.arrays import extend, run_lengths, segment_sums, to_lists, to_matrix
 from starsift.sources.scratch import Rolling, materialize
 
-# Side 0 is a token as a word and side 1 as a context. Its share is that of all pairs.
-_MODEL = "id bigint, side int, share double, vector array<float>"
+# Side 0 is a token as a word and side 1 as a context. Its uses are the tiles that need it.
+_MODEL = (
+    "id bigint, side int, uses array<struct<pass:int,tile:int,visits:bigint>>, vector array<float>"
+)
 
-_MIN_BLOCKS = 6
+_PASSES = 6
 _TILE_VISITS = 4_000_000
-_DIAGONALS_PER_JOB = 6
+
+# At a learning rate of 1, a visit takes a vector about this part of the way to where it belongs.
+_PULL = 0.5
 
 _NEGATIVES = 5
 _GROUP = 16
@@ -67,28 +74,33 @@ def with_trained_vectors(
 
     pairs = materialize(_context_pairs(documents, window))
     n_visits = pairs.agg(F.sum("visits")).first()[0]
+    block_tokens = settings.BLOCK_TOKENS.of(vocabulary.sparkSession)
     n_blocks = max(
-        _MIN_BLOCKS,
-        math.ceil(vocabulary.count() / settings.BLOCK_TOKENS.of(vocabulary.sparkSession)),
+        _PASSES,
+        math.ceil(vocabulary.count() / block_tokens),
         math.ceil(math.sqrt(n_visits / _TILE_VISITS)),
     )
+    pairs = materialize(_in_tiles(pairs, n_blocks).sortWithinPartitions("pass"))
     # Contexts that start at about unit length pass something on to a word from its first step.
     context = _noise(F.xxhash64("token", F.lit(~seed)), dimensions, math.sqrt(12 / dimensions))
-    sides = F.posexplode(F.array(start, context))
-    shares = pairs.groupBy("word").agg((F.sum("visits") / n_visits).alias("share"))
-    model = (
-        vocabulary.select("token", F.xxhash64("token").alias("id"))
-        .join(shares.withColumnRenamed("word", "id"), "id", "left")
-        .select("id", sides.alias("side", "vector"), F.coalesce("share", F.lit(0.0)).alias("share"))
+    sides = vocabulary.select(
+        "token", F.xxhash64("token").alias("id"), F.explode(F.lit([0, 1])).alias("side")
     )
-    diagonal = F.pmod(F.pmod("context", n_blocks) - F.pmod("word", n_blocks), n_blocks)
-    pairs = materialize(pairs.withColumn("diagonal", diagonal).sortWithinPartitions("diagonal"))
-    versions, n_passes = Rolling(), epochs * n_blocks
+    sides = materialize(sides.join(_uses(pairs).hint("merge"), ["id", "side"], "left"))
+    vector = F.when(F.col("side") == 0, start).otherwise(context)
+    model = sides.select("id", "side", "uses", vector.alias("vector"))
+
+    n_sent = sides.agg(F.sum(1 + F.array_size("uses") / _PASSES)).first()[0] or 0
+    n_tasks = max(n_blocks, n_sent / (4 * block_tokens), n_visits / (_PASSES * _TILE_VISITS))
+    versions, n_passes, n_tasks = Rolling(), epochs * _PASSES, math.ceil(n_tasks)
     for done in range(n_passes):
         rate = _LEARNING_RATE * (1 - done / n_passes)
-        train = partial(_train_tile, dimensions, n_visits, rate, [seed, done])
-        model = _map_diagonal(pairs, model, n_blocks, done % n_blocks, train)
-        if (n_passes - 1 - done) % _DIAGONALS_PER_JOB == 0:
+        train = partial(_train_tile, dimensions, rate, [seed, done])
+        copies = _copies(model, done % _PASSES, rate, n_blocks)
+        model = _map_tiles(pairs.where(F.col("pass") == done % _PASSES), copies, n_tasks, train)
+        if n_blocks > _PASSES:
+            model = _add_up(model, dimensions, n_tasks)
+        if (done + 1) % _PASSES == 0:
             model = versions.replace(model)
     words = model.where(F.col("side") == 0).select(F.col("id").alias("_id"), "vector")
     known = vocabulary.withColumn("_id", F.xxhash64("token"))
@@ -122,32 +134,83 @@ def _context_pairs(documents: DataFrame, window: int) -> DataFrame:
     )
 
 
-def _map_diagonal(
-    pairs: DataFrame, model: DataFrame, n_blocks: int, diagonal: int, train: Callable
-) -> DataFrame:
-    """Bring the pairs of each tile on a diagonal together with its two blocks of the model."""
+def _in_tiles(pairs: DataFrame, n_blocks: int) -> DataFrame:
+    """Add each pair's ``pass``, which takes every sixth diagonal, and its ``tile`` in that pass."""
+    block = F.pmod("word", n_blocks)
+    diagonal = F.pmod(F.pmod("context", n_blocks) - block, n_blocks)
+    tile = F.floor(diagonal / _PASSES) * n_blocks + block
+    return pairs.withColumns({"pass": (diagonal % _PASSES).cast("int"), "tile": tile.cast("int")})
+
+
+def _uses(pairs: DataFrame) -> DataFrame:
+    """The tiles that need each row of the model. It has at most one for each block."""
+    ends = F.posexplode(F.array("word", "context")).alias("side", "id")
+    return (
+        pairs.select("pass", "tile", "visits", ends)
+        .groupBy("id", "side", "pass", "tile")
+        .agg(F.sum("visits").alias("visits"))
+        .groupBy("id", "side")
+        .agg(F.sort_array(F.collect_list(F.struct("pass", "tile", "visits"))).alias("uses"))
+    )
+
+
+def _copies(model: DataFrame, number: int, rate: float, n_blocks: int) -> DataFrame:
+    """A copy of each row for every ``tile`` of a pass that uses it, and the ``scale`` of its steps.
+
+    Few visits move a vector only a little, and such moves add up. Many take it all the way, and
+    those are averaged. Only the first copy keeps the ``uses``. An unused row waits in any tile.
+    """
+    now = F.filter("uses", lambda use: use["pass"] == number)
+    moved = F.aggregate(
+        now, F.lit(0.0), lambda total, use: total - F.expm1(-rate * _PULL * use["visits"])
+    )
+    scaled = model.withColumn("scale", 1 / F.greatest(moved, F.lit(1.0)))
+    is_first = F.coalesce("copy", F.lit(0)) == 0
+    return scaled.select("*", F.posexplode_outer(now).alias("copy", "use")).select(
+        "id",
+        "side",
+        F.when(is_first, F.col("uses")).alias("uses"),
+        "vector",
+        "scale",
+        is_first.alias("is_first"),
+        F.coalesce("use.tile", F.pmod("id", n_blocks).cast("int")).alias("tile"),
+    )
+
+
+def _map_tiles(pairs: DataFrame, copies: DataFrame, n_tasks: int, train: Callable) -> DataFrame:
+    """Bring the pairs of each tile together with its copies of the model's rows."""
+    tiles, rows = (t.repartitionById(n_tasks, "tile").groupBy("tile") for t in (pairs, copies))
+    return tiles.cogroup(rows).applyInArrow(lambda tile, own: train(tile, own), _MODEL)
+
+
+def _add_up(copies: DataFrame, dimensions: int, n_tasks: int) -> DataFrame:
+    """One row again for each token and side, with the sum of its copies' vectors."""
 
-    def by_tile(rows: DataFrame, block: Column):
-        tiled = rows.withColumn("tile", F.pmod(block, n_blocks).cast("int"))
-        return tiled.repartitionById(n_blocks, "tile").groupBy("tile")
+    def add(rows: pa.Table) -> pa.Table:
+        keys = (rows["uses"].is_null(), rows["id"], rows["side"])
+        rows = rows.take(np.lexsort([key.to_numpy() for key in keys])).combine_chunks()
+        sizes = run_lengths(rows.to_batches()[0], ["id", "side"])
+        sums = segment_sums(to_matrix(rows["vector"].chunk(0), dimensions), sizes)
+        firsts = rows.select(["id", "side", "uses"]).take(np.cumsum(sizes) - sizes)
+        return extend(firsts, vector=to_lists(sums.astype(np.float32)))
 
-    tiles = by_tile(pairs.where(F.col("diagonal") == diagonal), F.col("word"))
-    blocks = by_tile(model, F.pmod("id", n_blocks) - F.col("side") * diagonal)
-    return tiles.cogroup(blocks).applyInArrow(lambda tile, rows: train(tile, rows), _MODEL)
+    placed = copies.withColumn("task", F.pmod("id", n_tasks).cast("int"))
+    return placed.repartitionById(n_tasks, "task").groupBy("task").applyInArrow(add, _MODEL)
 
 
 def _train_tile(
-    dimensions: int, n_visits: int, rate: float, seed: list[int], pairs: pa.Table, rows: pa.Table
+    dimensions: int, rate: float, seed: list[int], pairs: pa.Table, rows: pa.Table
 ) -> pa.Table:
-    """A tile's ``rows`` of the model after one pass over its ``pairs``.
+    """What a tile's ``rows`` add to the model: their scaled steps, and a first copy's old vector.
 
-    Examples come in small groups: of true pairs, or of words and contexts drawn by their shares,
+    Examples come in small groups: of true pairs, or of words and contexts drawn apart from them,
     which all count as negative samples for each other.
     """
     rows = rows.sort_by([("side", "ascending"), ("id", "ascending")]).combine_chunks()
-    vectors = to_matrix(rows["vector"].combine_chunks(), dimensions).astype(np.float32)
-    chance = np.random.default_rng(seed)
-    observed, noise = _observed_groups(pairs, rows, chance), _noise_groups(rows, n_visits, chance)
+    before = to_matrix(rows["vector"].combine_chunks(), dimensions).astype(np.float32)
+    vectors, chance = before.copy(), np.random.default_rng(seed)
+    observed = _observed_groups(pairs, rows, chance)
+    noise = _noise_groups(observed.reshape(-1, 2), chance)
     groups = np.concatenate([observed, noise])
     order, own_context = chance.permutation(len(groups)), np.eye(_GROUP, dtype=np.float32)
     for first in range(0, len(groups), _GROUPS_PER_STEP):
@@ -160,7 +223,9 @@ def _train_tile(
         errors = rate * np.where(is_observed, own_context * (1 - belief), -belief)
         _add_steps(vectors, words.ravel(), (errors @ context).reshape(-1, dimensions))
         _add_steps(vectors, contexts.ravel(), (errors.mT @ word).reshape(-1, dimensions))
-    return extend(rows.select(["id", "side", "share"]), vector=to_lists(vectors))
+    scales, is_first = (rows[name].to_numpy()[:, None] for name in ("scale", "is_first"))
+    shares = scales.astype(np.float32) * (vectors - before) + is_first * before
+    return extend(rows.select(["id", "side", "uses"]), vector=to_lists(shares))
 
 
 def _add_steps(vectors: np.ndarray, rows: np.ndarray, steps: np.ndarray) -> None:
@@ -186,11 +251,8 @@ def _observed_groups(pairs: pa.Table, rows: pa.Table, chance: np.random.Generato
     return np.stack([words[order], contexts[order]], axis=-1)
 
 
-def _noise_groups(rows: pa.Table, n_visits: int, chance: np.random.Generator) -> np.ndarray:
-    """As many pairs of rows as the tile would have if words and contexts were independent."""
-    shares = [rows["share"].to_numpy() * (rows["side"].to_numpy() == side) for side in (0, 1)]
-    n_groups = math.ceil(_NEGATIVES * n_visits * shares[0].sum() * shares[1].sum() / _GROUP**2)
-    if not n_groups:
-        return np.zeros((0, _GROUP, 2), np.int64)
-    drawn = [chance.choice(len(rows), (n_groups, _GROUP), p=p / p.sum()) for p in shares]
-    return np.stack(drawn, axis=-1)
+def _noise_groups(visited: np.ndarray, chance: np.random.Generator) -> np.ndarray:
+    """Words and contexts, each drawn on its own from the visited pairs."""
+    n_groups = math.ceil(_NEGATIVES * len(visited) / _GROUP**2)
+    drawn = chance.integers(max(len(visited), 1), size=(n_groups, _GROUP, 2))
+    return visited[drawn, [0, 1]]

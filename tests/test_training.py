@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starsift import settings
 from starsift.jobs import models as jobs
+from starsift.models import word2vec
 from starsift.models.polarity import PolarityModel, area_under_roc
 from starsift.models.word2vec import train_token_vectors
 from starsift.plans import texts
@@ -81,8 +82,9 @@ def test_word_vectors_cover_all_words_and_reflect_context(spark, data_root):
     assert similarity[related].mean() >= similarity[~related].mean() + 0.03
 
 
-def test_words_used_once_learn_their_context_in_a_large_vocabulary(spark, set_limit):
-    set_limit(settings.BLOCK_TOKENS, 15_000)
+@pytest.mark.parametrize("block_tokens", [15_000, 4_000])
+def test_words_used_once_learn_their_context_in_a_large_vocabulary(spark, set_limit, block_tokens):
+    set_limit(settings.BLOCK_TOKENS, block_tokens)
     n = F.col("id")
     topical = [F.concat(n % 2, F.lit("-"), F.pmod(F.xxhash64(n, F.lit(at)), 40)) for at in range(5)]
     # Each number is used once: the first 4,000 among words of one of two topics, the rest in twos.
@@ -98,6 +100,23 @@ def test_words_used_once_learn_their_context_in_a_large_vocabulary(spark, set_li
     assert (nearest == np.arange(4_000) % 2).mean() > 0.9
 
 
+def test_vectors_sent_per_token_stay_level_over_a_tenfold_vocabulary(spark, set_limit, monkeypatch):
+    set_limit(settings.BLOCK_TOKENS, 100)
+    sent = []
+
+    def count_copies(pairs, copies, *_):
+        sent.append(copies.count())
+        return materialize(copies.where("is_first").select("id", "side", "uses", "vector"))
+
+    monkeypatch.setattr(word2vec, "_map_tiles", count_copies)
+    monkeypatch.setattr(word2vec, "_add_up", lambda model, *_: model)
+    for n_tokens in (2_000, 20_000):
+        numbers = spark.range(n_tokens)
+        documents = numbers.selectExpr("array(string(id), string(id + 1), string(id + 2)) tokens")
+        word2vec.with_trained_vectors(numbers.selectExpr("string(id) token"), documents, epochs=1)
+    assert len(sent) == 12 and sum(sent[6:]) < 11 * sum(sent[:6])
+
+
 def test_training_respects_the_minimum_count_and_keeps_lone_tokens(spark):
     documents = [["a", "b", "rare"], ["b", "a"], ["alone"], ["alone"], [], None]
     table = spark.createDataFrame([(tokens,) for tokens in documents], "tokens array<string>")
