@@ -7,6 +7,10 @@ rewritten in place, and writing costs only as much as the change. A table has a
 Files are sorted by key, and a snapshot cuts the table into ranges of keys, which it records. A
 lookup opens only those files of a snapshot whose range holds one of its keys, however scattered
 these are. It also hands the keys to the Parquet reader, which skips further pages.
+
+A keyed table merges its newest commits with each other, into ranges like those of a snapshot. An
+older commit takes part only once they have grown to its size, so a row is rewritten only as often
+as the table doubles, and small changes never cause a large snapshot to be rewritten.
 """
 
 import re
@@ -24,6 +28,9 @@ from starsift.sources.scratch import cached
 _FOLDER = re.compile(r"commit=([0-9]+_[\w-]+)")
 _SNAPSHOT = "snapshot-"
 
+# This label ends in a sequence number, and its commit replaces all others from that number on.
+_MERGED = "merged-"
+
 # The most values that a lookup lists for the reader. For more, it gives their range.
 _LISTED_KEYS = 1_000
 
@@ -38,11 +45,11 @@ class AppendTable:
 
     def labels(self) -> list[str]:
         """The labels committed so far, oldest first."""
-        return [_label(commit) for commit in self._commits() if not _is_snapshot(commit)]
+        return [_label(commit) for commit in self._commits() if not _is_rewritten(commit)]
 
     def commit(self, rows: DataFrame, label: str) -> bool:
         """Add ``rows`` unless ``label`` is already committed. Returns whether they were added."""
-        if not re.fullmatch(r"[\w-]+", label) or label.startswith(_SNAPSHOT):
+        if not re.fullmatch(r"[\w-]+", label) or label.startswith((_SNAPSHOT, _MERGED)):
             raise ValueError(f"not a usable commit label: {label!r}")
         if label in self.labels():
             return False
@@ -51,15 +58,15 @@ class AppendTable:
 
     def read(self) -> DataFrame:
         """The table as it is now."""
-        return self._scan(_from_last_snapshot(self._commits())).drop("commit")
+        return self._scan(_live(self._commits())).drop("commit")
 
     def read_matching(self, wanted: DataFrame) -> DataFrame:
         """The rows of :meth:`read` whose keys are among those of ``wanted``; null equals null."""
-        return self._look_up(_from_last_snapshot(self._commits()), wanted).drop("commit")
+        return self._look_up(_live(self._commits()), wanted).drop("commit")
 
     def n_live_commits(self) -> int:
         """How many commits a read has to open."""
-        return len(_from_last_snapshot(self._commits()))
+        return len(_live(self._commits()))
 
     def compact(self, remaining: DataFrame | None = None) -> None:
         """Commit a snapshot of the table, or of its ``remaining`` rows, to replace all before it.
@@ -67,12 +74,7 @@ class AppendTable:
         Those commits may then be expired, at the price that their labels could be used again.
         """
         rows = self.read() if remaining is None else remaining
-        ranges = rows.repartitionByRange(*self.keys) if self.keys else rows
-        self._publish(ranges, f"{_SNAPSHOT}{self._next_sequence()}")
-        snapshot = self._commits()[-1]
-        stored = self._scan([snapshot])
-        if self.keys and len(files.first_input_files(stored, 2)) > 1:
-            files.publish(key_ranges(stored, self.keys[0]), self._ranges_path(snapshot))
+        self._publish_ranges(rows, f"{_SNAPSHOT}{self._next_sequence()}")
 
     def read_commit(self, label: str) -> DataFrame:
         """The rows that one commit wrote."""
@@ -86,8 +88,15 @@ class AppendTable:
         ordered = rows.sortWithinPartitions(*self.keys) if self.keys else rows
         files.publish(ordered, f"{self.path}/commit={self._next_sequence():09d}_{label}")
 
+    def _publish_ranges(self, rows: DataFrame, label: str) -> None:
+        self._publish(rows.repartitionByRange(*self.keys) if self.keys else rows, label)
+        commit = self._commits()[-1]
+        stored = self._scan([commit])
+        if self.keys and len(files.first_input_files(stored, 2)) > 1:
+            files.publish(key_ranges(stored, self.keys[0]), self._ranges_path(commit))
+
     def _next_sequence(self) -> int:
-        return max((int(commit.split("_")[0]) + 1 for commit in self._commits()), default=0)
+        return max(map(_sequence, self._commits()), default=-1) + 1
 
     def _scan(self, commits: Sequence[str]) -> DataFrame:
         if not commits:
@@ -95,16 +104,18 @@ class AppendTable:
         folders = [f"{self.path}/commit={commit}" for commit in commits]
         return self.spark.read.option("basePath", self.path).parquet(*folders)
 
-    def _ranges_path(self, snapshot: str) -> str:
-        return f"{self.path}/_key_ranges/{snapshot}"
+    def _ranges_path(self, commit: str) -> str:
+        return f"{self.path}/_key_ranges/{commit}"
 
     def _look_up(self, commits: Sequence[str], wanted: DataFrame) -> DataFrame:
-        """Only the oldest commit can be a snapshot. Without recorded ranges, all of it is read."""
-        stored, ranges_path = self._scan(commits), self._ranges_path(commits[0])
-        if files.exists(self.spark, ranges_path):
-            names = files_to_open(self.spark.read.parquet(ranges_path), wanted.select(self.keys[0]))
-            is_later = ~F.col("_metadata.file_path").contains(f"/commit={commits[0]}/")
-            stored = stored.where(is_later | F.col("_metadata.file_name").isin(names))
+        """Of a commit without recorded ranges, all files are read."""
+        stored = self._scan(commits)
+        for commit in filter(_is_rewritten, commits):
+            if files.exists(self.spark, self._ranges_path(commit)):
+                ranges = self.spark.read.parquet(self._ranges_path(commit))
+                names = files_to_open(ranges, wanted.select(self.keys[0]))
+                is_other = ~F.col("_metadata.file_path").contains(f"/commit={commit}/")
+                stored = stored.where(is_other | F.col("_metadata.file_name").isin(names))
         return _with_keys(stored, wanted, self.keys)
 
 
@@ -116,13 +127,20 @@ class UpsertTable(AppendTable):
         self.max_commits = max_commits
 
     def commit(self, rows: DataFrame, label: str) -> bool:
-        """Upsert one row per key, and compact once a read would merge over ``max_commits``.
+        """Upsert one row per key, and merge commits once a read would open over ``max_commits``.
 
         A backfill is compacted at once, or every lookup until then would open all of its files.
         """
         added = super().commit(rows, label)
-        if self.n_live_commits() > self.max_commits or self._outgrew_snapshot():
+        live = _live(self._commits())
+        sizes = [files.folder_size(self.spark, f"{self.path}/commit={commit}") for commit in live]
+        settled = sizes[0] if _is_snapshot(live[0]) else 0
+        is_backfill = sum(sizes) - settled > max(settled, settings.BACKFILL_BYTES.of(self.spark))
+        first = _first_to_merge(sizes) if len(live) > self.max_commits else None
+        if is_backfill or first == 0:
             self.compact()
+        elif first is not None:
+            self._publish_ranges(self._latest(live[first:]), f"{_MERGED}{_sequence(live[first])}")
         return added
 
     def read(self) -> DataFrame:
@@ -155,15 +173,8 @@ class UpsertTable(AppendTable):
             stored = self.read_before(label, matching=changes)
             return self.commit(combine(stored.unionByName(changes)), label)
 
-    def _outgrew_snapshot(self) -> bool:
-        """If so, compacting rewrites at most twice what has been committed since the last time."""
-        live = _from_last_snapshot(self._commits())
-        sizes = [files.folder_size(self.spark, f"{self.path}/commit={commit}") for commit in live]
-        settled = sizes.pop(0) if _is_snapshot(live[0]) else 0
-        return sum(sizes) > max(settled, settings.BACKFILL_BYTES.of(self.spark))
-
     def _latest(self, commits: Sequence[str], matching: DataFrame | None = None) -> DataFrame:
-        commits = _from_last_snapshot(commits)
+        commits = _live(commits)
         versions = self._scan(commits) if matching is None else self._look_up(commits, matching)
         columns = versions.drop("commit").columns
         if len(commits) > 1:
@@ -194,6 +205,26 @@ def _is_snapshot(commit: str) -> bool:
     return _label(commit).startswith(_SNAPSHOT)
 
 
-def _from_last_snapshot(commits: Sequence[str]) -> Sequence[str]:
-    start = max((at for at, commit in enumerate(commits) if _is_snapshot(commit)), default=0)
-    return commits[start:]
+def _is_rewritten(commit: str) -> bool:
+    return _label(commit).startswith((_SNAPSHOT, _MERGED))
+
+
+def _sequence(commit: str) -> int:
+    return int(commit.split("_", 1)[0])
+
+
+def _live(commits: Sequence[str]) -> list[str]:
+    """The commits that no later one replaces."""
+    live = []
+    for commit in commits:
+        if _is_rewritten(commit):
+            first = 0 if _is_snapshot(commit) else int(_label(commit).removeprefix(_MERGED))
+            live = [earlier for earlier in live if _sequence(earlier) < first]
+        live.append(commit)
+    return live
+
+
+def _first_to_merge(sizes: Sequence[int]) -> int:
+    """The oldest commit that is no larger than all later ones together; at least two are merged."""
+    outgrown = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
+    return next(outgrown, max(len(sizes) - 2, 0))

@@ -193,3 +193,21 @@ def test_a_backfill_is_compacted_at_once_and_a_small_change_is_not(spark, tmp_pa
     assert table.labels() == list(sizes)
     found = table.read_before("again", matching=spark.range(4_999, 5_001))
     assert_rows(found, [(4_999, "change"), (5_000, "backfill")])
+
+
+def test_small_commits_are_merged_and_leave_a_large_snapshot_alone(spark, tmp_path, set_conf):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    set_conf("spark.sql.shuffle.partitions", "2")
+    table = UpsertTable(spark, str(tmp_path), ["id"], max_commits=3)
+    table.commit(spark.range(20_000).selectExpr("id", "-1 AS version"), "backfill")
+    table.compact()
+    for version in range(7):
+        changes = spark.range(version, 9, 1, 1).withColumn("version", F.lit(version))
+        table.commit(changes, f"v{version}")
+        assert table.n_live_commits() <= 3
+    assert len(list(tmp_path.glob("*snapshot*"))) == 1 < len(list(tmp_path.glob("*merged*")))
+    assert table.labels() == ["backfill", *(f"v{version}" for version in range(7))]
+    assert table.read().count() == 20_000
+    wanted = spark.range(10)
+    assert_rows(table.read_matching(wanted), enumerate([0, 1, 2, 3, 4, 5, 6, 6, 6, -1]))
+    assert_rows(table.read_before("v4", wanted), enumerate([0, 1, 2, 3, 3, 3, 3, 3, 3, -1]))
