@@ -1,7 +1,7 @@
 """Intermediate results, kept where they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,15 +26,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return store(rows, scratch_path(rows.sparkSession))
 
 
-def materialize_pass(rows: DataFrame) -> DataFrame:
+def materialize_pass(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Like :func:`materialize`, for one of several passes that each shuffle a lot of data.
 
     Spark drops the pass's shuffle files as soon as the table is written, instead of at some later
-    garbage collection, so executors need disk for one pass at a time.
+    garbage collection, so executors need disk for one pass at a time. That is a setting of the
+    session: a query that starts in it meanwhile drops its own too, with no effect on its result.
     """
     spark = rows.sparkSession
     with settings.overridden(spark, _DROP_SHUFFLE_FILES, "true"):
-        return store(rows, scratch_path(spark), compression="zstd")
+        return store(rows, path or scratch_path(spark), compression="zstd")
 
 
 def store(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
@@ -46,14 +47,15 @@ def store(rows: DataFrame, path: str, compression: str | None = None) -> DataFra
 class Rolling:
     """The scratch table of a loop, of which only the newest version takes up space."""
 
-    def __init__(self):
+    def __init__(self, write: Callable[[DataFrame, str], DataFrame] = store):
+        self._write = write
         self._folder: files.ScratchFolder | None = None
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """:func:`materialize` the next version, after which the last can no longer be read."""
         spark = rows.sparkSession
         superseded, self._folder = self._folder, files.ScratchFolder(spark, _shared_folder(spark))
-        stored = store(rows, f"{self._folder.path}/data")
+        stored = self._write(rows, f"{self._folder.path}/data")
         if superseded:
             superseded.release()
         return stored
