@@ -1,76 +1,108 @@
 """Reading ``.warc`` and ``.warc.gz`` files as a table of raw records.
 
-Spark's text reader decompresses the files and cuts them before every version line, so a task holds
-records, not files. A payload may contain such a line too, as an archived archive does. The pieces
-of that record are put together again by its Content-Length.
+Spark's text reader decompresses the files and cuts them into *pieces* before every version line, so
+a task holds records, not files. A payload may contain such a line too, as an archived archive does.
+Its first piece is then shorter than its Content-Length says, and claims the pieces after it. Claims
+are settled on byte offsets alone, so the result does not depend on where a file was split, a wrong
+length buffers nothing, and only the pieces that belong together are shuffled.
 """
 
-import re
-from collections import deque
-from collections.abc import Iterator
-from itertools import groupby
-from operator import itemgetter
-
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-_VERSION = b"WARC/1."
-_BLANK_LINE = b"\r\n\r\n"
-_CONTENT_LENGTH = re.compile(rb"(?i)\ncontent-length:[ \t]*([0-9]{1,18})")
-_BATCH_BYTES = 8 << 20
-_COLUMNS = pa.schema([("file", pa.string()), ("record", pa.binary())])
+from starsift.operators.skew import broadcast_if_small
+from starsift.sources.scratch import materialize, materialize_pass
+
+_VERSION = "WARC/1."
+_BLANK_LINE = "\r\n\r\n"
+_CONTENT_LENGTH = r"(?i)\ncontent-length:[ \t]*([0-9]{1,18})"
+
+# Pieces find the claim that covers them by the stretch of this many bytes in which they start.
+_STRETCH_BYTES = 1 << 16
+_ROW_BYTES = 64
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """Every ``record`` as bytes, with its ``file``, for :func:`starsift.llm.warc.parse_records`.
 
-    A record whose Content-Length is wrong ends at the next version line, so it costs no other. An
-    empty file has no records, and one that is no archive gives a record without readable fields.
-    Uncompressed files are read in splits: a payload with a version line just beyond the end of a
-    split is not put together, and its record comes out as truncated.
+    The files are read now. A record whose Content-Length is wrong ends at the next version line, so
+    it costs no other. An empty file has no records, and one that is no archive gives a record
+    without readable fields.
+    """
+    pieces = _pieces(spark, path)
+    unfinished = pieces.where(F.col("missing") > 0)
+    if unfinished.isEmpty():
+        return pieces.select("file", "record")
+    files = unfinished.select("file").distinct()
+    members = materialize(_members(_with_offsets(pieces.join(files, "file", "left_semi"))))
+    members = broadcast_if_small(members, _ROW_BYTES)
+    in_order = F.sort_array(F.collect_list(F.struct("serial", "record")))["record"]
+    joined = F.array_join(in_order.cast("array<string>"), "\n").cast("binary").alias("record")
+    whole = pieces.join(members, "serial").groupBy("file", "claim").agg(joined)
+    single = pieces.join(members, "serial", "left_anti")
+    return single.select("file", "record").union(whole.select("file", "record"))
+
+
+def _pieces(spark: SparkSession, path: str) -> DataFrame:
+    """Store each piece as a ``record``, with a ``serial`` that rises within its ``split``."""
+    # The reader takes the version off every piece but the first of a file.
+    record = F.concat(F.lit(_VERSION), "value").cast("binary")
+    pieces = materialize_pass(
+        spark.read.text(path, lineSep=f"\n{_VERSION}").select(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("serial"),
+            record.alias("record"),
+            F.length(record).alias("size"),
+            _missing_bytes(record).alias("missing"),
+        )
+    )
+    firsts = pieces.where("split = 0").groupBy("file").agg(F.min("serial").alias("serial"))
+    firsts = firsts.select("serial", F.lit(len(_VERSION)).alias("surplus"))
+    marked = pieces.join(broadcast_if_small(materialize(firsts), _ROW_BYTES), "serial", "left")
+    return marked.withColumn("record", F.substr("record", F.coalesce("surplus", F.lit(0)) + 1))
+
+
+def _missing_bytes(piece: Column) -> Column:
+    """How much shorter a piece is than its header says; null if that states no length."""
+    text = F.decode(piece, "ISO-8859-1")
+    head = F.substring_index(text, _BLANK_LINE, 1)
+    stated = F.regexp_extract(head, _CONTENT_LENGTH, 1).try_cast("bigint")
+    wanted = F.length(head) + len(_BLANK_LINE) + stated
+    return F.when(text.contains(_BLANK_LINE), wanted - F.length(piece))
+
+
+def _with_offsets(pieces: DataFrame) -> DataFrame:
+    """Store where in its file each piece starts and ends. A line feed lies between two pieces."""
+    step, keys = F.col("size") + 1, ["file", "split"]
+    splits = pieces.groupBy(*keys).agg(F.sum(step).alias("total"))
+    before = F.sum("total").over(Window.partitionBy("file").orderBy("split")) - F.col("total")
+    start = F.col("base") + F.sum(step).over(Window.partitionBy(*keys).orderBy("serial")) - step
+    based = pieces.join(splits.select(*keys, before.alias("base")), keys)
+    ends = start.alias("start"), (start + F.col("size")).alias("end")
+    return materialize(based.select("file", "serial", "missing", *ends))
+
+
+def _members(placed: DataFrame) -> DataFrame:
+    """The ``serial`` of each piece that a ``claim`` covers.
+
+    A claim holds if a piece ends where it does, or with the blank line after that, unless it starts
+    within an earlier one that does.
     """
-    pieces = spark.read.text(path, lineSep=f"\n{_VERSION.decode()}").select(
-        "_metadata.file_path", "_metadata.file_block_start", F.col("value").cast("binary")
+    stated = F.col("end") + F.col("missing")
+    ends = F.explode(F.sequence(stated, stated + len(_BLANK_LINE))).alias("end")
+    claims = placed.where(F.col("missing") > 0).select("file", F.col("start").alias("claim"), ends)
+    earlier = Window.partitionBy("file").orderBy("claim").rowsBetween(Window.unboundedPreceding, -1)
+    held = (
+        claims.join(placed.select("file", "end"), ["file", "end"], "left_semi")
+        .withColumn("taken", F.coalesce(F.max("end").over(earlier), F.lit(0)))
+        .where(F.col("claim") >= F.col("taken"))
+        .withColumn("stretch", F.explode(F.sequence(_stretch("claim"), _stretch("end"))))
     )
-    return pieces.mapInArrow(_record_batches, "file string, record binary")
-
-
-def _record_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-    ready, size = [], 0
-    for (file, start), split in groupby(rows, key=itemgetter(0, 1)):
-        # The reader has taken the version off every piece but the first of a file.
-        pieces = (_VERSION + row[2] if start or at else row[2] for at, row in enumerate(split))
-        for record in _whole_records(pieces):
-            ready.append({"file": file, "record": record})
-            size += len(record)
-            if size > _BATCH_BYTES:
-                yield pa.RecordBatch.from_pylist(ready, _COLUMNS)
-                ready, size = [], 0
-    yield pa.RecordBatch.from_pylist(ready, _COLUMNS)
-
-
-def _whole_records(pieces: Iterator[bytes]) -> Iterator[bytes]:
-    """Join a piece with those after it if that gives it the length that it states."""
-    put_back: deque[bytes] = deque()
-
-    def take() -> bytes | None:
-        return put_back.popleft() if put_back else next(pieces, None)
-
-    while (first := take()) is not None:
-        following, missing = [], _missing_bytes(first)
-        while missing > 0 and (piece := take()) is not None:
-            following.append(piece)
-            missing -= len(piece) + 1
-        if -len(_BLANK_LINE) <= missing <= 0:
-            yield b"\n".join([first, *following])
-        else:
-            put_back.extendleft(reversed(following))
-            yield first
-
-
-def _missing_bytes(piece: bytes) -> int:
-    head_end = piece.find(_BLANK_LINE)
-    stated = _CONTENT_LENGTH.search(piece, 0, max(head_end, 0))
-    return head_end + len(_BLANK_LINE) + int(stated[1]) - len(piece) if stated else 0
+    starts = placed.select("file", "serial", "start", _stretch("start").alias("stretch"))
+    covered = F.col("start").between(F.col("claim"), F.col("end"))
+    return starts.join(held, ["file", "stretch"]).where(covered).select("serial", "claim")
+
+
+def _stretch(offset: str) -> Column:
+    return F.floor(F.col(offset) / _STRETCH_BYTES)

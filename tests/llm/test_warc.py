@@ -158,6 +158,19 @@ def test_files_give_back_their_records(spark, tmp_path, name, encode):
     assert_rows(parsed.select("record_id", whole), expected)
 
 
+@pytest.mark.parametrize("split_bytes", [1 << 20, 20_000, 1_013])
+def test_records_are_the_same_wherever_a_file_is_split(spark, tmp_path, set_conf, split_bytes):
+    set_conf("spark.sql.files.maxPartitionBytes", str(split_bytes))
+    inner = _response("inner", "http://b/", 1, payload=b"\xff\nWARC/1.0\r\n")
+    bodies = [b"plain", b"\nWARC/1.1 quoted\n" * 20, b"\n" + inner * 3, b"\nWARC/1.WARC/1."]
+    records = [_response(n, "http://a/", n, payload=bodies[n % 4]) for n in range(80)]
+    records[40] = _response(40, "http://a/", 1, payload=(b"\nWARC/1." + b"x" * 700) * 100)
+    records[8] = records[8].replace(b"Length: ", b"Length: 99999999999")
+    (tmp_path / "a.warc").write_bytes(b"".join(records))
+    expected = [*(record.removesuffix(b"\n") for record in records[:-1]), records[-1]]
+    assert_rows(read_records(spark, str(tmp_path)).select("record"), zip(expected))
+
+
 def test_revisits_are_resolved_across_files_and_splits(spark, tmp_path, set_conf):
     set_conf("spark.sql.files.maxPartitionBytes", "5000")
     pages = {f"http://a/{number}": b"page %d" % number for number in range(100)}
