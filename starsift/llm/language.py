@@ -5,7 +5,7 @@ in, and from its neighbours' labels (King and Abney, 2013). Corpora label only w
 the switches that it learns from are made by splicing runs of words from different ones.
 
 Spark draws the bounded training sample, builds the lexicons and splits texts into words. The model
-has a fixed size and is broadcast, so labelling needs no shuffle.
+has a bounded size and is broadcast, so labelling needs no shuffle.
 """
 
 from dataclasses import dataclass
@@ -32,14 +32,22 @@ from starsift.operators.skew import spread
 from starsift.sources.scratch import materialize
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 256
 
-_RESULT = "lang string, score double, segments array<struct<lang:string,start:bigint,end:bigint>>"
+_RESULT = (
+    "lang string, score double, share double, "
+    "segments array<struct<lang:string,start:bigint,end:bigint>>"
+)
 
 # A word is framed by spaces, so its short n-grams include the affixes of one and two letters.
 _NGRAM_WIDTHS = (1, 2, 3)
 _AFFIX_WIDTHS = (4, 5)
+
+# Features are hashed to this many bits, or to fewer if all languages' weights would take more room.
 _HASH_BITS = 16
+_MAX_WEIGHTS = 1 << 22
+
+# A text's score falls once it has less than this part of the usual share of known trigrams.
+_MIN_FAMILIARITY = 0.5
 
 _RUN_WORDS = 24
 _RUNS_PER_SEQUENCE = 4
@@ -51,47 +59,66 @@ _WEIGHT_DECAY = 2.0
 # Words times languages in one call of the CRF.
 _BATCH_CELLS = 1 << 20
 
+# Pairs of a word's index and one of its features.
+Features = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The CRF: for each language a lexicon, a row of feature weights and a row of transitions."""
+    """The CRF: for each language a lexicon, a row of feature weights and a row of transitions.
+
+    ``seen`` marks the character trigrams of each language's sample, and ``coverage`` is the share
+    of a new text's trigrams that they are expected to include (Good, 1953).
+    """
 
     languages: list[str]
     lexicons: list[pa.Array]
     weights: np.ndarray
     transitions: np.ndarray
+    seen: np.ndarray
+    coverage: np.ndarray
 
     @classmethod
     def train(
         cls,
         labelled: DataFrame,
-        max_documents: int = 500,
-        max_runs: int = 1_000,
+        max_documents: int = 2_000,
+        max_runs: int = 4_000,
         lexicon_words: int = 1_000,
         tolerance: float = 0.02,
     ) -> "LanguageModel":
         """Learn from the ``text`` and ``lang`` of rows that have both, and a letter in the text.
 
-        The sample holds at most ``max_documents`` distinct texts per language, chosen by their
-        hash. Their most frequent words make the lexicons, and ``max_runs`` runs of 24 words from
-        anywhere in them train the weights, until a pass lowers the loss by less than ``tolerance``
-        of itself. Without usable rows, the model knows no language.
+        The sample holds at most ``max_documents`` distinct texts, chosen by their hash. Their most
+        frequent words make the lexicons, and ``max_runs`` runs of 24 words from anywhere in them
+        train the weights, until a pass lowers the loss by less than ``tolerance`` of itself. The
+        languages share both bounds equally, and each gets a run at least. If there are more of
+        them than sampled texts, those with most texts are learned. Without usable rows, none is.
         """
-        sample = materialize(_sample(labelled, max_documents))
+        sample, n_languages = _sample(labelled, max_documents)
         uses = sample.select("lang", F.explode("words").alias("word"))
         by_count = [F.desc("count"), "word"]
         counts = uses.groupBy("lang", "word").count()
         frequent = top_k_per_group(counts, ["lang"], by_count, lexicon_words).toArrow()
-        runs = top_k_per_group(_runs(sample), ["lang"], ["draw"], max_runs).toArrow()
+        n_runs = max(1, max_runs // n_languages)
+        runs = top_k_per_group(_runs(sample), ["lang"], ["draw"], n_runs).toArrow()
 
         languages = sorted(pc.unique(runs["lang"]).to_pylist())
         lexicons = [frequent.filter(pc.field("lang") == lang)["word"] for lang in languages]
+        n_hashes = 1 << min(_HASH_BITS, (_MAX_WEIGHTS // n_languages).bit_length() - 1)
         model = cls(
             languages,
             [lexicon.combine_chunks() for lexicon in lexicons],
-            np.zeros((len(languages), (1 << _HASH_BITS) + len(languages))),
+            np.zeros((len(languages), n_hashes + len(languages))),
             np.zeros((len(languages), len(languages))),
+            np.zeros((len(languages), n_hashes), bool),
+            np.zeros(len(languages)),
         )
+        for row, lang in enumerate(languages):
+            own = runs.filter(pc.field("lang") == lang)["words"].combine_chunks().flatten()
+            _, trigrams = model._ngrams(own)[3]
+            model.seen[row, trigrams] = True
+            model.coverage[row] = 1 - (np.bincount(trigrams) == 1).sum() / len(trigrams)
         if len(languages) > 1:
             shuffled = np.random.default_rng(0).permutation(len(runs))
             ordered = runs.sort_by([("lang", "ascending"), ("draw", "ascending")])
@@ -101,7 +128,7 @@ class LanguageModel:
     def label(self, texts: pa.ListArray) -> pa.StructArray:
         """The result of :func:`identify_languages` for each list of words."""
         if not self.languages:
-            unknown = {"lang": UNDETERMINED, "score": 0.0, "segments": []}
+            unknown = {"lang": UNDETERMINED, "score": 0.0, "share": 0.0, "segments": []}
             return pa.array([unknown] * len(texts))
         cells = pc.list_value_length(texts).to_numpy().astype(np.int64) * len(self.languages)
         parts = bounded_slices(cells, _BATCH_CELLS)
@@ -110,14 +137,15 @@ class LanguageModel:
     def _label_batch(self, texts: pa.ListArray) -> pa.StructArray:
         lengths = pc.list_value_length(texts).to_numpy()
         coded = texts.flatten().dictionary_encode()
-        scores = self._scores(*self._features(coded.dictionary))[coded.indices.to_numpy()]
+        ngrams, codes = self._ngrams(coded.dictionary), coded.indices.to_numpy()
+        scores = self._scores(*self._features(coded.dictionary, ngrams))[codes]
         marginals = crf.forward_backward(scores, lengths, self.transitions).marginals
 
         names = pa.array([*self.languages, UNDETERMINED])
         rows = np.repeat(np.arange(len(texts)), lengths)
         shares = np.array([np.bincount(rows, column, len(texts)) for column in marginals.T])
         best = np.where(lengths > 0, shares.argmax(axis=0), len(self.languages))
-        score = np.minimum(shares.max(axis=0) / np.maximum(lengths, 1), 1.0)
+        share = np.minimum(shares.max(axis=0) / np.maximum(lengths, 1), 1.0)
 
         labels, places = marginals.argmax(axis=1), ranges(0, lengths)
         opens = np.flatnonzero((places == 0) | (labels != np.roll(labels, 1)))
@@ -125,15 +153,31 @@ class LanguageModel:
         fields = [names.take(labels[opens]), places[opens], ends]
         segments = pa.StructArray.from_arrays(fields, ["lang", "start", "end"])
         segments = list_array(segments, np.searchsorted(opens, offsets_of(lengths)))
-        fields = [names.take(best), score, segments]
-        return pa.StructArray.from_arrays(fields, ["lang", "score", "segments"])
-
-    def _features(self, distinct: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a word's index and one of its features."""
+        score = share * self._familiarity(*ngrams[3], codes, labels, lengths)
+        fields = [names.take(best), score, share, segments]
+        return pa.StructArray.from_arrays(fields, ["lang", "score", "share", "segments"])
+
+    def _familiarity(
+        self,
+        owners: np.ndarray,
+        trigrams: np.ndarray,
+        codes: np.ndarray,
+        labels: np.ndarray,
+        lengths: np.ndarray,
+    ) -> np.ndarray:
+        """From 0 to 1: how far each text's words look like the languages that they were given."""
+        known = np.array([np.bincount(owners, row[trigrams]) for row in self.seen])
+        rows = np.repeat(np.arange(len(lengths)), lengths)
+        found = np.bincount(rows, (known / np.bincount(owners))[labels, codes], len(lengths))
+        enough = _MIN_FAMILIARITY * np.bincount(rows, self.coverage[labels], len(lengths))
+        return np.divide(found, enough, out=np.ones(len(lengths)), where=found < enough)
+
+    def _ngrams(self, distinct: pa.Array) -> dict[int, Features]:
+        """The hashed n-grams or affixes of each width."""
         framed = f" {'  '.join(distinct.to_numpy(zero_copy_only=False))} "
         characters = np.frombuffer(framed.encode("utf-32-le"), np.uint32)
         sizes = pc.utf8_length(distinct).to_numpy() + 2
-        starts, owners, features = offsets_of(sizes)[:-1], [], []
+        starts, n_bits, found = offsets_of(sizes)[:-1], self.seen.shape[1].bit_length() - 1, {}
         for width in (*_NGRAM_WIDTHS, *_AFFIX_WIDTHS):
             if width in _NGRAM_WIDTHS:
                 owner = np.repeat(np.arange(len(sizes)), sizes - width + 1)
@@ -142,12 +186,18 @@ class LanguageModel:
                 long = np.flatnonzero(sizes >= width)
                 owner = np.tile(long, 2)
                 places = np.append(starts[long], starts[long] + sizes[long] - width)
-            owners.append(owner)
-            features.append(window_hashes(characters, width)[places] >> (64 - _HASH_BITS))
-        for feature, lexicon in enumerate(self.lexicons, start=1 << _HASH_BITS):
-            owners.append(np.flatnonzero(pc.is_in(distinct, lexicon)))
-            features.append(np.full(len(owners[-1]), feature, np.uint64))
-        return np.concatenate(owners), np.concatenate(features).view(np.int64)
+            hashes = window_hashes(characters, width)[places] >> (64 - n_bits)
+            found[width] = owner, hashes.view(np.int64)
+        return found
+
+    def _features(self, distinct: pa.Array, ngrams: dict[int, Features]) -> Features:
+        """The n-grams, and the lexicons that hold each word."""
+        parts = list(ngrams.values())
+        for feature, lexicon in enumerate(self.lexicons, start=self.seen.shape[1]):
+            listed = np.flatnonzero(pc.is_in(distinct, lexicon))
+            parts.append((listed, np.full(len(listed), feature)))
+        owners, features = zip(*parts)
+        return np.concatenate(owners), np.concatenate(features)
 
     def _scores(self, owners: np.ndarray, features: np.ndarray) -> np.ndarray:
         sums = [np.bincount(owners, row[features]) for row in self.weights]
@@ -183,17 +233,18 @@ class LanguageModel:
         sizes = pc.list_value_length(runs["words"]).to_numpy()
         labels = pc.index_in(runs["lang"], pa.array(self.languages)).to_numpy()
         lengths = np.add.reduceat(sizes, np.arange(0, len(sizes), _RUNS_PER_SEQUENCE))
-        features = self._features(runs["words"].combine_chunks().flatten())
-        return *features, np.repeat(labels, sizes), lengths
+        spliced = runs["words"].combine_chunks().flatten()
+        return *self._features(spliced, self._ngrams(spliced)), np.repeat(labels, sizes), lengths
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """Each row's ``doc_id``, its main ``lang``, that language's ``score``, and its ``segments``.
+    """Each row's ``doc_id``, main ``lang``, ``score``, ``share`` and ``segments``.
 
-    The score is the expected share of the words that are in the main language; a tie goes to the
-    first name. Segments are the runs of words with the same most probable label. Only the text is
-    looked at. A text that is null or has no letter is ``und`` with score 0, as is every text if the
-    model knows no language.
+    The share is the expected part of the words that are in the main language; a tie goes to the
+    first name. The score is the same, but falls towards 0 for a text that looks like no learned
+    language, such as one in another script. Segments are the runs of words with the same most
+    probable label. Only the text is looked at. A text that is null or has no letter is ``und`` with
+    score 0, as is every text if the model knows no language.
     """
     texts = spread(documents.select("doc_id", "text"))
     return texts.withColumn("found", _identify(texts, model)).select("doc_id", "found.*")
@@ -214,33 +265,36 @@ def _has_letter() -> Column:
 
 
 def _identify(documents: DataFrame, model: LanguageModel) -> Column:
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    shared = documents.sparkSession.sparkContext.broadcast(vars(model))
 
     @F.arrow_udf(_RESULT)
     def label(texts: pa.Array) -> pa.Array:
-        labelled = shared.value.label(texts)
+        labelled = LanguageModel(**shared.value).label(texts)
         release_memory()
         return labelled
 
     return label(words(or_empty("text")))
 
 
-def _sample(labelled: DataFrame, max_documents: int) -> DataFrame:
-    """The ``lang`` and ``words`` of the texts with the lowest hashes in each language.
+def _sample(labelled: DataFrame, max_documents: int) -> tuple[DataFrame, int]:
+    """Store the ``lang`` and ``words`` of the texts with the lowest hashes in each language.
 
-    A first pass estimates where those end, so that only about that many texts are shuffled.
+    A first pass estimates where those end, so that only about that many texts are shuffled. Also
+    returns into how many parts the sample is divided: one per language, and one at least.
     """
     draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / 2.0**53
     usable = labelled.where(F.col("lang").isNotNull() & _has_letter())
     usable = usable.select("lang", "text", draw.alias("draw"))
-    cutoff = F.min("draw") + 1.5 * max_documents / F.approx_count_distinct("draw")
-    cutoffs = usable.groupBy("lang").agg(cutoff.alias("cutoff")).limit(MAX_LANGUAGES + 1).toArrow()
-    if len(cutoffs) > MAX_LANGUAGES:
-        raise ValueError(f"the labels name over {MAX_LANGUAGES} languages")
-    near = usable.join(F.broadcast(labelled.sparkSession.createDataFrame(cutoffs)), "lang")
-    distinct = near.where(F.col("draw") <= F.col("cutoff")).distinct()
-    chosen = top_k_per_group(distinct, ["lang"], ["draw"], max_documents)
-    return chosen.select("lang", words("text").alias("words"))
+    sizes = usable.groupBy("lang").agg(
+        F.min("draw").alias("lowest"), F.approx_count_distinct("draw").alias("n_texts")
+    )
+    sizes = sizes.orderBy(F.desc("n_texts"), "lang").limit(max_documents).toArrow()
+    n_languages = max(len(sizes), 1)
+    quota = max_documents // n_languages
+    near = usable.join(F.broadcast(labelled.sparkSession.createDataFrame(sizes)), "lang")
+    near = near.where(F.col("draw") <= F.col("lowest") + 1.5 * quota / F.col("n_texts"))
+    chosen = top_k_per_group(near.distinct(), ["lang"], ["draw"], quota)
+    return materialize(chosen.select("lang", words("text").alias("words"))), n_languages
 
 
 def _runs(sample: DataFrame) -> DataFrame:

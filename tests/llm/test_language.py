@@ -1,5 +1,7 @@
 import random
+from dataclasses import replace
 from itertools import product
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starsift.llm import crf
 from starsift.llm.language import LanguageModel, identify_languages, keep_identified
+from starsift.llm.texts import window_hashes
 from tests.compare import assert_rows
 from tests.llm.corpora import assert_passed_through, frame, odd_rows
 
@@ -78,9 +81,52 @@ def test_switches_are_found_and_shared_words_follow_their_neighbours(spark, mode
 def test_every_odd_row_gets_an_answer(spark, model):
     rows = [*odd_rows(), (9, "12 + 3")]
     found = identify_languages(frame(spark, rows), model)
-    flags = found.select("doc_id", F.col("lang") != "und", F.col("score").between(1 / 3, 1))
+    flags = found.select("doc_id", F.col("lang") != "und", F.col("share").between(1 / 3, 1))
     lettered = [(doc_id, any(map(str.isalpha, text or ""))) for doc_id, text in rows]
     assert_rows(flags, [(doc_id, flag, flag) for doc_id, flag in lettered])
+    assert all(0 <= row.score <= row.share for row in found.collect())
+
+
+def test_a_share_equals_a_sum_over_all_labellings_of_hand_made_features(spark, model):
+    text = ["kalomi", "na", "ö", "schberung", "жало"]
+
+    def evidence(word: str) -> np.ndarray:
+        framed = f" {word} "
+        pieces = [framed[at : at + n] for n in (1, 2, 3) for at in range(len(framed) - n + 1)]
+        pieces += [end for n in (4, 5) if n <= len(framed) for end in (framed[:n], framed[-n:])]
+        hashed = [int(window_hashes(np.array([*map(ord, p)]), len(p))[0]) >> 48 for p in pieces]
+        listed = [at for at, lexicon in enumerate(model.lexicons) if word in lexicon.to_pylist()]
+        return model.weights[:, hashed + [2**16 + at for at in listed]].sum(axis=1)
+
+    paths, scores = np.array(list(product(range(3), repeat=5))), np.array([*map(evidence, text)])
+    moves = model.transitions[paths[:, :-1], paths[:, 1:]]
+    weights = np.exp(scores[range(5), paths].sum(axis=1) + moves.sum(axis=1))
+    shares = [np.average((paths == label).mean(axis=1), weights=weights) for label in range(3)]
+    found = identify_languages(frame(spark, [(1, " ".join(text))]), model)
+    assert_rows(found.select("lang", "share"), [(model.languages[np.argmax(shares)], max(shares))])
+
+
+def test_a_tie_goes_to_the_first_name(spark, model):
+    undecided = replace(model, weights=0 * model.weights, transitions=0 * model.transitions)
+    found = identify_languages(frame(spark, [(1, _speech("cc", 1))]), undecided)
+    assert_rows(found.select("lang", "share"), [("aa", 1 / 3)])
+
+
+def test_unknown_scripts_and_random_letters_score_low(spark, model):
+    draw, alphabets = random.Random(0), ["αβγδεζηθ", "漢字文章言語", "абвгдежзиклмно", ascii_lowercase]
+    texts = [" ".join("".join(draw.choices(a, k=6)) for _ in range(40)) for a in alphabets * 5]
+    found = identify_languages(frame(spark, list(enumerate(texts))), model).collect()
+    assert all(row.score < 0.2 and row.lang in model.languages for row in found)
+
+
+def test_three_hundred_languages_are_learned(spark):
+    def speech(number: int, seed: int) -> str:
+        draw, letters = random.Random(seed), [chr(0x4E00 + 2 * number + at) for at in (0, 1)]
+        return " ".join("".join(draw.choices(letters, k=4)) for _ in range(6))
+
+    model = LanguageModel.train(_labelled(spark, [(str(n), speech(n, 1)) for n in range(300)]))
+    found = identify_languages(frame(spark, [(n, speech(n, 2)) for n in range(300)]), model)
+    assert_rows(found.select("doc_id", "lang"), [(n, str(n)) for n in range(300)])
 
 
 def test_unclear_texts_are_rejected(spark, model):
@@ -92,7 +138,7 @@ def test_unclear_texts_are_rejected(spark, model):
 
 def test_the_sample_ignores_order_and_copies(spark):
     first, second = (
-        LanguageModel.train(_labelled(spark, rows), max_documents=5, max_runs=8)
+        LanguageModel.train(_labelled(spark, rows), max_documents=15, max_runs=24)
         for rows in (TRAINING, TRAINING[::-1] + TRAINING[:1] * 50)
     )
     np.testing.assert_array_equal(first.weights, second.weights)
@@ -101,9 +147,9 @@ def test_the_sample_ignores_order_and_copies(spark):
 def test_one_language_or_none(spark):
     texts = frame(spark, [(1, "word"), (2, "")])
     single = LanguageModel.train(_labelled(spark, [("aa", "only")]))
-    expected = [(1, "aa", 1.0, [("aa", 0, 1)]), (2, "und", 0.0, [])]
+    expected = [(1, "aa", 1.0, 1.0, [("aa", 0, 1)]), (2, "und", 0.0, 0.0, [])]
     assert_rows(identify_languages(texts, single), expected)
     assert_rows(identify_languages(frame(spark, []), single), [])
     blank = LanguageModel.train(_labelled(spark, []))
-    assert_rows(identify_languages(texts, blank), [(1, "und", 0.0, []), (2, "und", 0.0, [])])
+    assert_rows(identify_languages(texts, blank), [(n, "und", 0.0, 0.0, []) for n in (1, 2)])
     assert_rows(keep_identified(texts, blank, 0.6).select("doc_id"), [(1,)])
