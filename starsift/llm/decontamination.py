@@ -2,7 +2,8 @@
 
 The benchmark's word n-grams are broadcast as a hash table. Every window of a document probes it
 where the document is read, and a hit counts once its words have been compared. Only hits are
-shuffled. A benchmark beyond the broadcast limit is cut by hash into parts, one scan for each.
+shuffled. Of a table beyond the broadcast limit, only a Bloom filter is broadcast, and the windows
+that pass it are compared in a join. Either way the documents are cut into windows once.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased. An item
 shorter than the window is one n-gram. An item without words matches nothing, and one with a null
@@ -10,9 +11,7 @@ shorter than the window is one n-gram. An item without words matches nothing, an
 and repeated ids and repeated rows make no difference.
 """
 
-import math
 import string
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +27,7 @@ from starsift.llm.columns import (
     span,
     total_length,
 )
-from starsift.operators.skew import broadcast_if_small, spread
+from starsift.operators.skew import broadcast_if_small, salted_join, spread
 from starsift.sources.scratch import materialize
 
 # The ASCII characters that are neither letters nor digits.
@@ -37,6 +36,10 @@ _WORD = f"[^{_SEPARATORS}]+"
 
 _ROW_BYTES = 96
 
+# The filter is a table of 64-bit buckets, and an n-gram sets a few bits in one of them.
+_BUCKET_BYTES = 16
+_BIT_SHIFTS = (40, 46, 52, 58)
+
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """One row per document row, against a benchmark of ``item_id`` and ``text``.
@@ -123,18 +126,20 @@ def _hits(documents: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
         raise ValueError("a window needs at least one word")
     ngrams = materialize(_ngram_table(benchmark, window))
     id_bytes = F.octet_length(F.to_json("item_ids")) + 16 * F.size("item_ids")
-    size, widths = ngrams.agg(
-        F.sum(_ROW_BYTES + F.octet_length("ngram") + id_bytes), F.collect_set("width")
+    size, n_ngrams, widths = ngrams.agg(
+        F.sum(_ROW_BYTES + F.octet_length("ngram") + id_bytes), F.count("*"), F.collect_set("width")
     ).first()
-    n_parts = math.ceil((size or 1) / settings.BROADCAST_BYTES.of(documents.sparkSession))
+    max_bytes = settings.BROADCAST_BYTES.of(documents.sparkSession)
 
     texts = spread(documents.select("doc_id", "text")).select(
         evaluated_once(document=document_key(F.col("doc_id"), F.col("text")), words=_words())
     )
     windows = _with_windows(texts.withColumn("width", F.explode(F.lit(widths or [window]))))
-    parts = [ngrams.where(F.pmod("hash", n_parts) == part) for part in range(n_parts)]
-    found = [_verified_matches(windows, part.drop("width")) for part in parts]
-    matches = reduce(DataFrame.union, map(materialize, found[1:]), found[0])
+    if (size or 0) <= max_bytes:
+        matches = _verified_matches(windows, ngrams.drop("width"))
+    else:
+        n_buckets = max(1, min(n_ngrams, max_bytes // _BUCKET_BYTES))
+        matches = _filtered_matches(windows, ngrams, n_buckets)
 
     per_document = matches.groupBy("document").agg(
         F.collect_set("span").alias("spans"),
@@ -149,7 +154,23 @@ def _verified_matches(windows: DataFrame, ngrams: DataFrame) -> DataFrame:
     same_hash = F.xxhash64(_window_words()) == F.col("hash")
     # As an equality, this would become part of the join key and be built for every window.
     same_words = F.array_contains(F.array("ngram"), F.array_join(_window_words(), " "))
-    matched = span(F.col("start"), F.col("start") + F.col("width"))
     return windows.join(F.broadcast(ngrams), same_hash & same_words).select(
-        "document", matched.alias("span"), "item_ids"
+        "document", _window_span(), "item_ids"
+    )
+
+
+def _filtered_matches(windows: DataFrame, ngrams: DataFrame, n_buckets: int) -> DataFrame:
+    bucket = F.pmod("hash", n_buckets)
+    mask = F.expr(" | ".join(f"shiftleft(1L, int((hash >> {at}) & 63))" for at in _BIT_SHIFTS))
+    buckets = ngrams.groupBy(bucket.alias("bucket")).agg(F.bit_or(mask).alias("bits"))
+    passes = (bucket == F.col("bucket")) & (mask.bitwiseAND(F.bitwise_not("bits")) == 0)
+    candidates = materialize(
+        windows.withColumn("hash", F.xxhash64(_window_words()))
+        .join(F.broadcast(buckets), passes)
+        .select("document", _window_span(), F.array_join(_window_words(), " ").alias("ngram"))
     )
+    return salted_join(candidates, ngrams.select("ngram", "item_ids").hint("merge"), ["ngram"])
+
+
+def _window_span() -> Column:
+    return span(F.col("start"), F.col("start") + F.col("width")).alias("span")

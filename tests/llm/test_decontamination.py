@@ -1,7 +1,9 @@
 import pytest
 
 from starsift import settings
+from starsift.llm import decontamination
 from starsift.llm.decontamination import cut_contaminated, drop_contaminated, find_contamination
+from starsift.sources.scratch import materialize
 from tests.compare import assert_rows
 from tests.llm import brute_force
 from tests.llm.corpora import assert_passed_through, frame, odd_rows, prose
@@ -25,6 +27,25 @@ def test_hits_equal_a_scan_of_every_window(spark, set_limit, broadcast_bytes):
     assert_rows(found, brute_force.contamination(odd_rows(), BENCHMARK))
 
 
+def test_a_million_ngrams_take_one_scan_and_a_bounded_filter(spark, set_limit, monkeypatch):
+    set_limit(settings.BROADCAST_BYTES, 4 << 20)
+    words = "transform(sequence(1009 * id, 1009 * id + 1008), n -> string(n))"
+    benchmark = spark.range(1_000).selectExpr("id AS item_id", f"concat_ws(' ', {words}) AS text")
+    quoted = " ".join(map(str, range(2_010, 2_030)))
+    documents = frame(spark, [(1, f"{prose(1, 50_000)} {quoted}"), (2, prose(2, 50_000))])
+    stored = []
+
+    def recorded(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(decontamination, "materialize", recorded)
+    expected = [(1, 50_020, [(50_008, 50_020)], 12, [2]), (2, 50_000, [], 0, [])]
+    assert_rows(find_contamination(documents, benchmark), expected)
+    n_ngrams, n_candidates, n_contaminated = (table.count() for table in stored)
+    assert (n_ngrams, n_contaminated) == (1_000_000, 1) and n_candidates < 1_000
+
+
 def test_dropping_keeps_exactly_the_clean_rows(spark):
     kept = drop_contaminated(frame(spark, odd_rows()), frame(spark, BENCHMARK, "item_id"))
     judged = zip(odd_rows(), brute_force.contamination(odd_rows(), BENCHMARK))
