@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.llm.columns import evaluated_once, gaps, given, or_empty, span
-from starsift.operators.skew import fits_broadcast, salted_join
+from starsift.operators.skew import broadcast_if_small, fits_broadcast, salted_join
 from starsift.sources.commits import AppendTable
 from starsift.sources.scratch import materialize
 
@@ -100,25 +100,30 @@ def update_ledger(
 ) -> DataFrame:
     """Scan the unseen pairs and commit them at once, so that a run that fails can be repeated.
 
-    Returns the ledger's entries for these rules: ``blob``, ``rule`` and ``spans``.
+    Returns the ledger's entries for these texts and rules: ``blob``, ``rule`` and ``spans``.
     """
     if not rules:
         raise ValueError("at least one rule is needed")
     ledger = AppendTable(versions.sparkSession, ledger_path)
     wanted = F.lit([rule.version for rule in rules])
     texts = versions.select(evaluated_once(blob=_address(), text=or_empty("text")))
+    incoming = None
     if ledger.labels():
-        seen = ledger.read().groupBy("blob").agg(F.collect_set("rule").alias("seen"))
+        blobs = materialize(texts.select("blob").distinct())
+        incoming = broadcast_if_small(blobs, _BLOB_BYTES)
+        known = ledger.read().join(incoming, "blob", "left_semi")
+        seen = known.groupBy("blob").agg(F.collect_set("rule").alias("seen"))
         missing = F.array_except(wanted, F.coalesce("seen", F.array())).alias("rules")
-        blobs = texts.select("blob").distinct().join(seen, "blob", "left")
-        pending = materialize(blobs.select("blob", missing).where(F.size("rules") > 0))
+        pending = blobs.join(seen, "blob", "left").select("blob", missing)
+        pending = materialize(pending.where(F.size("rules") > 0))
         if fits_broadcast(pending, _BLOB_BYTES):
             texts = texts.join(F.broadcast(pending.select("blob")), "blob", "left_semi")
         unseen = texts.dropDuplicates(["blob"]).join(pending.hint("merge"), "blob")
     else:
         unseen = texts.dropDuplicates(["blob"]).withColumn("rules", wanted)
     ledger.commit(_scan(unseen, dict.fromkeys(rules)), uuid.uuid4().hex)
-    return ledger.read().where(F.array_contains(wanted, F.col("rule")))
+    entries = ledger.read().where(F.array_contains(wanted, F.col("rule")))
+    return entries if incoming is None else entries.join(incoming, "blob", "left_semi")
 
 
 def _address() -> Column:
