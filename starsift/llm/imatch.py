@@ -36,10 +36,13 @@ def idf_lexicon(
     """Store each ``term`` whose ``idf``, ln(rows / rows that hold it), lies within the band.
 
     However large the corpus, there are at most e ** max_idf times as many as a mean text has.
+    However small it is, a term of a single row counts as a typo and is left out.
     """
     uses = spread(documents.select("text")).select(F.explode(_terms()).alias("word"))
     idf = F.log(F.lit(documents.count()) / F.count("*"))
-    terms = uses.groupBy(F.xxhash64("word").alias("term")).agg(idf.alias("idf"))
+    terms = uses.groupBy(F.xxhash64("word").alias("term")).agg(
+        F.when(F.count("*") > 1, idf).alias("idf")
+    )
     return materialize(terms.where(F.col("idf").between(min_idf, max_idf)))
 
 

@@ -7,13 +7,14 @@ compared without keeping their output.
 import hashlib
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starsift.llm import (
     backoff,
     conversations,
     decontamination,
+    imatch,
     language,
     packing,
     secret_scan,
@@ -22,6 +23,7 @@ from starsift.llm import (
     suffix_dedup,
     toxic_terms,
     toxicity,
+    warc,
     whitening,
 )
 from starsift.llm.columns import evaluated_once, total_length
@@ -100,6 +102,49 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def likeness_under_edits(edited: DataFrame, documents: DataFrame) -> DataFrame:
+    """How like its ``edited`` version, and how like the next text, each ``text``'s fingerprint is.
+
+    Texts follow each other by ``place`` within an ``id_range``. A row that ``is_guest`` only serves
+    as the next text of another, and is not reported. The lexicon is that of ``documents``.
+    """
+    versions = edited.select(
+        "id_range", "place", F.posexplode(F.array("text", "edited")).alias("version", "text")
+    )
+    keys = ["id_range", "place", "version"]
+    printed = imatch.fingerprints(versions, imatch.idf_lexicon(documents), keys)
+
+    in_order = Window.partitionBy("id_range").orderBy("place", "version")
+    own = F.col("fingerprint")
+    neighbours = printed.select(
+        "*",
+        F.lead(own, 1).over(in_order).alias("edited_fingerprint"),
+        F.lead(own, 2).over(in_order).alias("next_fingerprint"),
+    ).where(F.col("version") == 0)
+    return (
+        edited.where(~F.col("is_guest"))
+        .withColumn("n_chars", F.length("text").cast("bigint"))
+        .select("id_range", "place", "doc_id", "n_chars", F.sha2("edited", 256).alias("digest"))
+        .join(neighbours.hint("merge"), ["id_range", "place"])
+        .select(
+            "doc_id",
+            "n_chars",
+            F.col("digest").alias("edited_sha256"),
+            own,
+            "edited_fingerprint",
+            imatch.likeness(own, F.col("edited_fingerprint")).alias("near_edited"),
+            imatch.likeness(own, F.col("next_fingerprint")).alias("near_next"),
+        )
+    )
+
+
+def revisit_digests(raw_records: DataFrame) -> DataFrame:
+    """Each revisit among some WARC records, with the headers and digest of the page it means."""
+    digests = {"n_bytes": F.length("payload"), "payload_sha256": F.sha2("payload", 256)}
+    resolved = warc.resolve_revisits(warc.parse_records(raw_records))
+    return resolved.withColumns(digests).drop("payload")
+
+
 def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the trigrams of all other documents predict each document."""
     scores = backoff.score_documents(read_corpus_table(spark, data_dir))

@@ -1,15 +1,19 @@
 import math
 from collections import Counter
-from itertools import combinations
+from functools import reduce
+from hashlib import sha256
+from itertools import combinations, groupby
 
 import pytest
 import regex
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from starsift import settings
 from starsift.llm.imatch import fingerprints, idf_lexicon, likeness
+from starsift.llm.queries import likeness_under_edits
 from tests.compare import assert_rows
-from tests.llm.corpora import frame, odd_rows, prose
+from tests.llm.corpora import frame, odd_rows, patchwork, prose
 
 
 def _terms(text: str | None) -> set[str]:
@@ -47,5 +51,45 @@ def test_likeness_falls_with_the_size_of_an_edit(spark, n_words):
     assert 1 == scores[0] > scores[1] > scores[2] > scores[3] == 0
 
 
+def _fingerprint(text: str | None, lexicon: set[str]) -> str:
+    def hashed(*numbers: int) -> int:
+        return reduce(lambda seed, n: xxh64_intdigest(n.to_bytes(8, "little"), seed), numbers, 42)
+
+    def code(term: str) -> int:
+        own = xxh64_intdigest(term.encode(), 42)
+        draw = (hashed(own) >> 11) / 2**53
+        return math.floor(-16 * math.log2(1 - draw * 255 / 256)) << 52 | own >> 12
+
+    codes = sorted(map(code, _terms(text) & lexicon))
+    if not codes:
+        return f"{xxh64_intdigest((text or '').encode(), 42):016X}"
+    subsets = (f"{hashed(*own) >> 32:08X}" for _, own in groupby(codes, lambda code: code >> 52))
+    return "-".join([f"{hashed(*codes):016X}", *subsets])
+
+
+def _likeness(left: str, right: str) -> float:
+    left, right = set(left.split("-")), set(right.split("-"))
+    return 2 * len(left & right) / (len(left) + len(right))
+
+
+def test_the_report_equals_signatures_worked_out_term_by_term(spark):
+    rows = [*odd_rows(), *patchwork(1)]
+    frequency = Counter(term for _, text in rows for term in _terms(text))
+    lexicon = {term for term, count in frequency.items() if 2 <= count <= len(rows) / 10}
+    versions, expected = [], []
+    for at, (doc_id, text) in enumerate(rows):
+        text, following = text or "", rows[(at + 1) % len(rows)][1] or ""
+        edited = text[20:]
+        versions += [(at, 1, False, doc_id, text, edited), (at, 2, True, None, following, "")]
+        own, after, other = (_fingerprint(each, lexicon) for each in (text, edited, following))
+        digest = sha256(edited.encode()).hexdigest()
+        scores = _likeness(own, after), _likeness(own, other)
+        expected.append((doc_id, len(text), digest, own, after, *scores))
+    names = ["id_range", "place", "is_guest", "doc_id", "text", "edited"]
+    found = likeness_under_edits(spark.createDataFrame(versions, names), frame(spark, rows))
+    assert len(lexicon) > 100 and 1 in frequency.values()
+    assert_rows(found, expected)
+
+
 def test_empty_table(spark):
     assert_rows(fingerprints(frame(spark, []), idf_lexicon(frame(spark, []))), [])
