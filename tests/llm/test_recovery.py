@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starsift import settings
 from starsift.llm import (
     backoff,
+    conversations,
     decontamination,
     imatch,
     language,
@@ -18,7 +19,10 @@ from starsift.llm import (
     simhash,
     substring_dedup,
     suffix_dedup,
+    toxic_terms,
+    toxicity,
     warc,
+    whitening,
 )
 from starsift.llm.bundles import BUNDLE_BYTES
 from starsift.llm.queries import default_tokenizer_file
@@ -73,6 +77,24 @@ def resolve_revisits(documents: DataFrame) -> DataFrame:
     return resolved.withColumnRenamed("record_id", "doc_id")
 
 
+def score_toxicity(documents: DataFrame) -> DataFrame:
+    labels = documents.select("doc_id", F.col("text").contains("a b").alias("toxic"))
+    return toxicity.score_toxicity(documents, toxic_terms.learn_lexicon(documents, labels))
+
+
+def repair_conversations(documents: DataFrame) -> DataFrame:
+    """Each document as a made-up turn of one of a few conversations."""
+    role = F.when(F.length("text") % 2 == 0, "user").otherwise("assistant")
+    fields = {"conv_id": F.col("doc_id") % 5, "turn": F.col("doc_id"), "role": role}
+    report = conversations.repair_conversations(documents.withColumns(fields)).report()
+    return report.withColumnRenamed("conv_id", "doc_id")
+
+
+def whiten(documents: DataFrame) -> DataFrame:
+    vector = F.array(F.length("text"), "doc_id", F.xxhash64("text") % 100)
+    return whitening.whiten(documents.withColumn("embedding", vector), keep=["doc_id"])[0]
+
+
 def _reordered_on_every_read(rows: DataFrame) -> DataFrame:
     def reorder(batches):
         return (batch.take(np.random.default_rng().permutation(len(batch))) for batch in batches)
@@ -109,10 +131,20 @@ def test_parts_of_different_attempts_fit_together(spark, operator):
 
 
 @pytest.mark.parametrize(
-    "operator", [find_secrets, fingerprints, resolve_revisits, backoff.score_documents]
+    "operator",
+    [
+        find_secrets,
+        fingerprints,
+        resolve_revisits,
+        backoff.score_documents,
+        score_toxicity,
+        repair_conversations,
+        whiten,
+    ],
 )
 def test_attempts_fit_together_where_a_hot_group_is_spread(spark, set_limit, operator):
     set_limit(settings.BROADCAST_BYTES, 1)
     set_limit(settings.HOT_KEY_ROWS, 20)
     set_limit(BUNDLE_BYTES, 16_000)
+    set_limit(conversations.PART_TURNS, 15)
     _assert_attempts_agree(frame(spark, patchwork(1) + PILE), operator)
