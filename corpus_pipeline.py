@@ -2,7 +2,7 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All
 but the last return the columns they were given. An empty table stays empty throughout, and a null
-in any column but ``text`` is carried along.
+in any column but ``text`` is carried along. Every stage reads a text whole, however long it is.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starsift.llm import decontamination, language, packing, secret_scan, simhash
 from starsift.llm.queries import default_tokenizer_file, read_corpus_table
 from starsift.operators.skew import spread
-from starsift.sources.scratch import materialize_pass, scratch_path
+from starsift.sources.scratch import Rolling, materialize_pass, scratch_path
 
 # The share of its words that a document's main language must exceed. A long foreign quotation is no
 # reason to lose a document, so a majority is enough.
@@ -56,8 +56,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``, storing each result for the next to read."""
-    rows = read_corpus_table(spark, sf_dir)
+    """Apply all stages to the folder's ``documents``, storing each result for the next to read.
+
+    A stage's table is removed once the next one's is complete.
+    """
+    rows, latest = read_corpus_table(spark, sf_dir), Rolling(materialize_pass)
     for _, stage in STAGES:
-        rows = materialize_pass(stage(spark, rows, sf_dir))
+        rows = latest.replace(stage(spark, rows, sf_dir))
     return rows
