@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from starsift.llm.folding import fold
 from starsift.llm.toxicity import STEM, Lexicon, Matcher, find_entries, length_norm
 from starsift.operators.ranking import first_per_group
-from starsift.operators.skew import shuffle_partitions, spread
+from starsift.operators.skew import spread
 from starsift.sources.scratch import materialize
 
 _STEM_LETTERS = range(3, 9)
@@ -46,7 +46,7 @@ def learn_lexicon(
     marked = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").cast("int").isin(0, 1))
     marked = marked.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
     marked = materialize(marked)
-    sample = materialize(_sample(documents, marked, max_documents))
+    sample = _sample(documents, marked, max_documents)
     exposure = F.when(F.col("toxic"), length_norm(F.col("n_words"))).otherwise(F.col("n_words"))
     sizes = sample.groupBy("toxic").agg(
         F.count("*").alias("n"),
@@ -68,7 +68,7 @@ def learn_lexicon(
 
 
 def _sample(documents: DataFrame, marked: DataFrame, max_documents: int) -> DataFrame:
-    """The ids are drawn first and broadcast, so that only the sample's texts are shuffled."""
+    """Store the sample. Its ids are drawn first and broadcast, so only its texts are shuffled."""
 
     @F.arrow_udf("folded string, min_hash bigint")
     def prepare(texts: pa.Array) -> pa.Array:
@@ -81,12 +81,14 @@ def _sample(documents: DataFrame, marked: DataFrame, max_documents: int) -> Data
         for label in (False, True)
     )
     drawn = documents.select("doc_id", "text").join(F.broadcast(clean.union(toxic)), "doc_id")
-    texts = first_per_group(drawn, ["doc_id"], ["text"]).repartition(shuffle_partitions(drawn))
-    prepared = texts.withColumn("prepared", prepare(F.make_valid_utf8("text")))
-    distinct = first_per_group(
-        prepared.select("doc_id", "toxic", "text", "prepared.*"), ["toxic", "min_hash"], ["doc_id"]
+    texts = first_per_group(drawn, ["doc_id"], ["text"])
+    prepared = materialize(
+        texts.withColumn("prepared", prepare(F.make_valid_utf8("text")))
+        .select("doc_id", "toxic", "text", "prepared.*")
+        .withColumn("n_words", F.size(F.split("folded", " ")))
     )
-    return distinct.dropna(subset="min_hash").withColumn("n_words", F.size(F.split("folded", " ")))
+    alike = prepared.dropna(subset="min_hash").groupBy("toxic", "min_hash")
+    return prepared.join(F.broadcast(alike.agg(F.min("doc_id").alias("doc_id"))), "doc_id", "semi")
 
 
 def _min_hash(folded: str) -> int | None:
