@@ -1,5 +1,6 @@
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
@@ -54,15 +55,8 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def set_conf(spark) -> Iterator[Callable[[str, str], None]]:
     """Changes a Spark setting for one test."""
-    changed = []
-
-    def apply(key: str, value: str) -> None:
-        changed.append(key)
-        spark.conf.set(key, value)
-
-    yield apply
-    for key in changed:
-        spark.conf.unset(key)
+    with ExitStack() as changes:
+        yield lambda key, value: changes.enter_context(settings.overridden(spark, key, value))
 
 
 @pytest.fixture
