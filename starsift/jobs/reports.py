@@ -47,7 +47,9 @@ def report_sentences(
     if encoder is not None and vectors is not None:
         raise ValueError("give an encoder or saved vectors, not both")
     reviews = top_product_reviews(read_reviews(spark, source))
-    sentences = materialize(texts.class_sentences(reviews))
+    sentences = texts.class_sentences(reviews)
+    if encoder is None:
+        sentences = materialize(sentences)
     wanted = sentences.where(strip_text("sentence") != "") if drop_empty else sentences
     if encoder is not None:
         reader = representatives.encoded_sentences(encoder)
