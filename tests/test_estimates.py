@@ -108,7 +108,7 @@ def test_similar_reviews_have_true_distances_and_high_recall(spark, data_dir):
         true = distances[at[vector_id], [at[row.neighbour_id] for row in listed]]
         assert np.abs(true - [row.distance for row in listed]).max() < 1e-9
         hits += (true <= tenth[at[vector_id]] + 1e-9).sum()
-    assert hits >= 0.85 * 10 * len(rows)
+    assert hits >= 0.9 * 10 * len(rows)
 
 
 def test_the_size_of_tiles_changes_no_neighbour(spark, data_root, set_limit):
@@ -133,7 +133,7 @@ def test_similar_products_are_those_with_the_nearest_centres(spark, data_dir):
         to_others = distances[names.index(row.product_id)]
         assert abs(row.distance - to_others[names.index(row.similar_product_id)]) < 1e-9
         hits += row.distance <= np.sort(to_others)[4] + 1e-9
-    assert 0.85 * 5 * len(names) <= hits <= len(rows) <= 5 * len(names)
+    assert 0.9 * 5 * len(names) <= hits <= len(rows) <= 5 * len(names)
 
 
 def test_similar_owners_have_true_similarities_and_high_recall(spark, data_dir):
@@ -155,7 +155,7 @@ def test_similar_owners_have_true_similarities_and_high_recall(spark, data_dir):
             assert abs(row.similarity - similarities[i, owner_at[row.similar_owner]]) < 2e-9
         hits += sum(row.similarity >= ideal[0] for row in listed)
         wanted += len(ideal)
-    assert wanted > 100 and hits >= 0.85 * wanted
+    assert wanted > 100 and hits >= 0.9 * wanted
 
 
 def test_candidates_per_item_stay_level_as_the_table_grows(spark):
