@@ -27,6 +27,7 @@ from starsift.streaming.reviews import (
 
 # Each option is passed to the job as the keyword argument of the same name.
 _OPTIONS = {
+    "align": {"action": "store_true", "help": "read each file by its own header"},
     "columns": {"nargs": "+", "help": "the dump's fields, if its files lack a header"},
     "delivery": {"help": "a name for the delivery, which is merged only once"},
     "dimensions": {"type": int, "help": "the numbers that a vector must have"},
@@ -78,7 +79,7 @@ _THRESHOLDS = ("min_reviews", "min_sentences")
 COMMANDS = {
     "preview": Command(dumps.preview, ["k", "order"]),
     "audit-dump": Command(dumps.audit_dump),
-    "load-dump": Command(dumps.load_dump, ["columns"]),
+    "load-dump": Command(dumps.load_dump, ["columns", "align"]),
     "profile-dump": Command(dumps.profile_dump, ["columns"]),
     "run-batch": Command(dumps.run_batch, ["columns"]),
     "statistics": Command(reviews.summarise, ["k"]),

@@ -15,7 +15,7 @@ from starsift.functions.names import unused_name
 from starsift.operators.concurrency import side_by_side
 from starsift.plans import cleaning, dump_audit, profiling, statistics
 from starsift.sources import files
-from starsift.sources.dumps import Dump, holds_parquet
+from starsift.sources.dumps import Dump, holds_parquet, read_aligned
 from starsift.sources.lines import read_file_lines, write_lines
 from starsift.sources.scratch import materialize, store
 
@@ -23,10 +23,21 @@ _log = logging.getLogger(__name__)
 
 
 def load_dump(
-    spark: SparkSession, source: str, output: str, columns: Sequence[str] | None = None
+    spark: SparkSession,
+    source: str,
+    output: str,
+    columns: Sequence[str] | None = None,
+    align: bool = False,
 ) -> DataFrame:
-    """Load dump files into a Parquet table of strings, keeping ragged rows."""
-    return store(Dump.open(spark, source, columns).rows(), output)
+    """Load dump files into a Parquet table of strings, keeping ragged rows.
+
+    With ``align``, files may differ in layout: each is read by its own header, and the table has
+    the columns of all of them.
+    """
+    if align and columns is not None:
+        raise ValueError("aligned files take their columns from their headers")
+    rows = read_aligned(spark, source) if align else Dump.open(spark, source, columns).rows()
+    return store(rows, output)
 
 
 def audit_dump(

@@ -8,6 +8,7 @@ have been concatenated, and every other gives a row, however much it resembles a
 import csv
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from starsift import settings
 from starsift.functions.names import distinct_names
 from starsift.sources import files
 from starsift.sources.lines import read_lines
-from starsift.sources.openings import Opening, openings
+from starsift.sources.openings import Opening, lines_of, openings
 
 # The fields of a review dump, in file order.
 DUMP_COLUMNS = (
@@ -72,13 +73,17 @@ class Dump:
         quote = _checked(settings.dump_quote(spark) if quote is None else quote)
         lines = read_lines(spark, path)
         if columns is None:
-            header = _shared_header(openings(lines, path), path)
-            return cls(lines, distinct_names(_header_fields(header, quote)), quote, header)
+            return cls.under(_shared_header(openings(lines, path), path), lines, quote)
         for opening in openings(lines, path):
             if _names_another_layout(opening.line, columns, quote):
                 raise LayoutError(opening, "\t".join(columns))
         return cls(lines, columns, quote)
 
+    @classmethod
+    def under(cls, header: str, lines: DataFrame, quote: str) -> "Dump":
+        """Lines whose columns a header line names."""
+        return cls(lines, distinct_names(_header_fields(header, quote)), quote, header)
+
     def records(self) -> DataFrame:
         """Every ``line`` that is neither empty nor exactly the header."""
         return self.lines.where(~F.col("line").isin("", self.header or "\t".join(self.columns)))
@@ -98,6 +103,22 @@ class Dump:
         return F.array_size(split_fields(F.col("line"), self.quote)) > len(self.columns)
 
 
+def read_aligned(spark: SparkSession, path: str, quote: str | None = None) -> DataFrame:
+    """Read dump files of different layouts, each by its own header, and match columns by name.
+
+    Columns come in the order in which the files, taken by name, first have them. One that a file
+    lacks is null in its rows. Every file is still read only once.
+    """
+    quote = _checked(settings.dump_quote(spark) if quote is None else quote)
+    lines, layouts = read_lines(spark, path), {}
+    for opening in openings(lines, path):
+        layouts.setdefault(opening.line, []).append(opening)
+    if not layouts:
+        raise ValueError(f"no header line in {path}")
+    dumps = (Dump.under(header, lines_of(lines, own), quote) for header, own in layouts.items())
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(Dump.rows, dumps))
+
+
 def read_reviews(spark: SparkSession, path: str, quote: str | None = None) -> DataFrame:
     """Read reviews from a Parquet table or from dump files, whichever lies at ``path``.
 

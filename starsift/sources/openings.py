@@ -1,8 +1,7 @@
 """The line with which each text file opens, found without reading the rest of the file."""
 
-import posixpath
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import groupby
 from typing import NamedTuple
 
@@ -16,6 +15,10 @@ from starsift.sources.lines import opens_partition
 _HEAD_BYTES = 4 << 10
 _FIRST_LINE = re.compile(rb"(?:\xef\xbb\xbf)?[\r\n]*([^\r\n]*)")
 
+# What does not tell files apart: how a local URI starts, and a part in a ``file_name=`` folder.
+_LOCAL_PREFIX = r"^file:/+"
+_PART = r"(/file_name=[^/]*)/[^/]*$"
+
 _TASK_PER_FILE = {
     "spark.sql.files.maxPartitionBytes": "1t",
     "spark.sql.files.openCostInBytes": "1t",
@@ -48,6 +51,12 @@ def openings(lines: DataFrame, path: str) -> Iterator[Opening]:
     return (next(parts) for _, parts in groupby(written, _whole_file))
 
 
+def lines_of(lines: DataFrame, chosen: Iterable[Opening]) -> DataFrame:
+    """The lines of some of a scan's files. Spark leaves the others unopened."""
+    name = F.regexp_replace(F.regexp_replace("_metadata.file_path", _LOCAL_PREFIX, ""), _PART, "$1")
+    return lines.where(name.isin(list(map(_whole_file, chosen))))
+
+
 def _peek(spark: SparkSession, file: str) -> Opening | None:
     """None if the file is compressed or its first line is long."""
     if files.is_compressed(spark, file):
@@ -69,5 +78,4 @@ def _read_in_tasks(spark: SparkSession, path: str) -> list[Opening]:
 
 
 def _whole_file(opening: Opening) -> str:
-    folder = posixpath.dirname(opening.file)
-    return folder if posixpath.basename(folder).startswith("file_name=") else opening.file
+    return re.sub(_PART, r"\1", re.sub(_LOCAL_PREFIX, "", opening.file))

@@ -11,7 +11,7 @@ from starsift import settings
 from starsift.jobs import dumps as jobs
 from starsift.queries import dumps as queries
 from starsift.queries import dumps_sql
-from starsift.sources.dumps import DUMP_COLUMNS, Dump, LayoutError, read_reviews
+from starsift.sources.dumps import DUMP_COLUMNS, Dump, LayoutError, read_aligned, read_reviews
 from starsift.sources.lines import read_lines
 from starsift.sources.openings import openings
 from tests import odd_tables
@@ -59,6 +59,20 @@ def test_a_file_that_opens_with_another_layout_is_refused(spark, tmp_path, heade
     assert refusal.value.file.endswith("/2.tsv") and not (tmp_path / "out").exists()
 
 
+def test_different_layouts_can_be_aligned_by_name(spark, tmp_path, both_routes):
+    texts = ["a\tb\n1\t2\nc\ta\n", "\nc\ta\n3\t4\nc\ta\n", "a\tb\n5\n", ""]
+    source = _files(tmp_path / "é 100%", *texts)
+    table = jobs.load_dump(spark, source, f"{tmp_path}/out", align=True)
+    assert table.columns == ABC
+    assert_rows(table, [("1", "2", None), ("c", "a", None), ("4", None, "3"), ("5", None, None)])
+
+    (parted := tmp_path / "parted").mkdir()
+    _files(parted / "file_name=x", "a\tb\n", "1\t2\n")
+    _files(parted / "file_name=y", "b\ta\n", "3\t4\n")
+    assert_rows(read_aligned(spark, str(parted)), ["12", "43"])
+    assert read_aligned(spark, str(parted)).rdd.getNumPartitions() <= 4
+
+
 def test_given_columns_allow_files_without_a_header_or_with_a_ragged_one(spark, tmp_path):
     source = _files(tmp_path, "1\ta\t3\n", "a\tb\n4\n", "a\tb\tc\t\tmore\n", "", "\n\n")
     expected = ["1a3", ("a", "b", None), ("4", None, None), "abc"]
