@@ -89,15 +89,16 @@ def pack_documents(
         raise ValueError("tiers must be positive, and a step must hold the longest one")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     # A worker keeps a broadcast value between tasks, and with it the words already encoded.
-    tokenizer = documents.sparkSession.sparkContext.broadcast(BatchTokenizer(definition))
+    state = documents.sparkSession.sparkContext.broadcast(vars(BatchTokenizer(definition)))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = BatchTokenizer.sharing(state.value)
         first_id = TaskContext.get().partitionId() << _PARTITION_SHIFT
         sequence_ids, step_ids = count(first_id), count(first_id)
         for batch in batches:
             for pool in bounded_slices(pc.binary_length(batch["text"]).to_numpy(), pool_bytes):
-                ids, offsets = tokenizer.value.encode(batch["text"][pool])
+                ids, offsets = tokenizer.encode(batch["text"][pool])
                 ids, lengths = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
                 steps = balanced_steps(pack_tiers(lengths.tolist(), tiers), step_tokens)
                 placed = np.array(list(_placements(steps, sequence_ids, step_ids)))

@@ -37,6 +37,13 @@ class BatchTokenizer:
         self._token_bytes[list(vocabulary)] = list(map(len, vocabulary.values()))
         self._forget()
 
+    @classmethod
+    def sharing(cls, state: dict) -> "BatchTokenizer":
+        """A tokenizer on another's ``vars``, which can be unpickled where this class is unknown."""
+        tokenizer = cls.__new__(cls)
+        tokenizer.__dict__ = state
+        return tokenizer
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the offsets between texts. Null is empty."""
         if not self._by_word:
