@@ -1,136 +1,118 @@
 """Scoring documents with a stupid-backoff language model (Brants et al., 2007).
 
-The model is one table of counts per n-gram length, over the whole corpus and unpruned. It is never
-gathered: each table is partitioned by the n-grams' 64-bit hash and joined there to the exploded
-n-grams of the documents (see :mod:`starsift.llm.bundles`). The scores are then summed per document.
+The model is one table of counts per n-gram length (see :mod:`starsift.llm.ngrams`). It is never
+gathered: Spark joins each table to the documents' exploded n-grams on their hash, and sums the
+words' scores per document.
 
 A word scores ``count(context, word) / count(context)`` for the longest context with which it was
 seen, times ``alpha`` for every word of context that had to be dropped. The count of the empty
 context is the number of words. An unknown word backs off once more and then counts as seen once.
-Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased.
 """
 
+import math
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.llm.bundles import Answers, Bundles, totals_by_key
-from starsift.llm.texts import LOWERED_ALPHANUMERIC, Units, ranges, window_hashes
-
-_SCORES = "doc_id bigint, n_words bigint, n_backed_off bigint, n_unknown bigint, log10_score double"
+from starsift.llm.bundles import Bundles
+from starsift.llm.ngrams import PLACE_BITS, NGramCounts, NGrams, count_words, explode_ngrams
+from starsift.llm.texts import list_array
+from starsift.sources.scratch import materialize_pass, scratch_path
 
-# The key under which the words themselves are counted. It sorts before every n-gram.
-_EMPTY_NGRAM = np.uint64(0)
+_MATCHES = "row bigint, doc_id bigint, matched array<int>, frequency array<double>"
 
 
 def score_documents(
-    documents: DataFrame, training: DataFrame | None = None, order: int = 3, alpha: float = 0.4
+    documents: DataFrame,
+    training: DataFrame | NGramCounts | None = None,
+    order: int = 3,
+    alpha: float = 0.4,
 ) -> DataFrame:
-    """Score every row by the n-grams of ``training``, or else by those of all other rows.
+    """Score every row by ``training``, texts or their saved counts, or else by all other rows.
 
     Returns ``doc_id``, ``n_words``, how many of them were ``n_backed_off`` and ``n_unknown``, their
-    summed ``log10_score``, and ``perplexity``, the inverse of their geometric mean. A text without
-    words has score 0 and no perplexity. Ids may be null or repeated, and a repeated row counts as
-    another document.
+    summed ``log10_score``, and ``perplexity``, the inverse of their geometric mean. A null text, or
+    one without words, has score 0 and no perplexity. Ids may be null or repeated, a repeated row
+    counts as another document, and further columns are ignored. An empty model knows no word.
     """
     if order < 1 or not 0 < alpha <= 1:
         raise ValueError("the order must be positive, and alpha above 0 and at most 1")
-    self_trained = training is None
-    rows = documents.select("doc_id", "text", F.lit(self_trained).alias("counted"))
-    if not self_trained:
-        rows = rows.union(training.select(F.lit(None), "text", F.lit(True)))
-    bundles = Bundles.deal(rows, "counted")
-
-    def score(bundle: pa.RecordBatch, totals: Answers) -> pa.Table:
-        ngrams = _NGrams(bundle)
-        counts = [ngrams.counts(n, totals[f"count_{n}"], self_trained) for n in range(1, order + 1)]
-        n_words = totals["count_1"][0] - self_trained * ngrams.lengths[ngrams.rows]
-        sums = (
-            np.bincount(ngrams.rows, values, minlength=len(bundle)).astype(kind)
-            for values, kind in zip(_back_off(counts, n_words, ngrams.places, alpha), "qqd")
+    if isinstance(training, DataFrame):
+        training = NGramCounts.build(training, scratch_path(documents.sparkSession), order)
+    tables = training.up_to(order) if training else None
+    bundles = Bundles.deal(documents)
+
+    found = []
+    for n in range(order, 0, -1):
+        entries = explode_ngrams(bundles, n)
+        joined = _join_model(entries, tables[n - 1]) if tables else _join_other_bundles(entries)
+        found.append(materialize_pass(joined).withColumn("n", F.lit(n)))
+    n_words = training.n_words if training else count_words(bundles)
+    matches = _longest_matches(bundles, reduce(DataFrame.union, found), order, n_words, not tables)
+    return _sum_per_document(matches, order, alpha)
+
+
+def _join_model(entries: DataFrame, counts: DataFrame) -> DataFrame:
+    """The ``count`` of each ``entry`` that a model of any size knows."""
+    return entries.join(counts.hint("merge"), "ngram").select("entry", "count")
+
+
+def _join_other_bundles(entries: DataFrame) -> DataFrame:
+    """The ``count`` of each ``entry`` in all other bundles, where that is not zero.
+
+    One shuffle serves both the count table and the join. A partition has about as many n-grams as
+    a bundle, whatever their frequencies, so its part of the table fits in memory.
+    """
+    counts = (
+        entries.groupBy("ngram")
+        .agg(F.sum("uses").alias("total"), (F.min("entry") < F.max("entry")).alias("is_shared"))
+        .where("is_shared")
+    )
+    elsewhere = (F.col("total") - F.col("uses")).alias("count")
+    return entries.join(counts.hint("shuffle_hash"), "ngram").select("entry", elsewhere)
+
+
+def _longest_matches(
+    bundles: Bundles, found: DataFrame, order: int, n_words: int, self_trained: bool
+) -> DataFrame:
+    """Per document and word: the length of the longest known n-gram, and its relative frequency."""
+
+    def match(bundle: pa.RecordBatch, counted: pa.Table) -> pa.Table:
+        ngrams = NGrams(bundle)
+        entries, totals, lengths = (counted[name].to_numpy() for name in ("entry", "count", "n"))
+        entries = entries & (1 << PLACE_BITS) - 1
+        contexts = n_words - self_trained * ngrams.lengths[ngrams.rows].astype(np.int64)
+        matched, frequency = np.zeros(len(contexts), np.int32), 1 / np.maximum(contexts, 1)
+        for n in range(1, order + 1):
+            counts = ngrams.counts(n, entries[lengths == n], totals[lengths == n], self_trained)
+            seen = (counts > 0) & (contexts > 0)
+            np.divide(counts, contexts, out=frequency, where=seen)
+            matched[seen] = n
+            contexts = np.roll(counts, 1)
+        rows = (bundle["bundle"][0].as_py() << PLACE_BITS) + np.arange(len(bundle))
+        offsets = np.append(0, np.cumsum(ngrams.lengths))
+        lists = (list_array(values, offsets) for values in (matched, frequency))
+        return pa.table([rows, bundle["doc_id"], *lists], ["row", "doc_id", "matched", "frequency"])
+
+    bundle = F.shiftright("entry", PLACE_BITS).cast("int")
+    return bundles.map_with(match, _MATCHES, found.withColumn("bundle", bundle))
+
+
+def _sum_per_document(matches: DataFrame, order: int, alpha: float) -> DataFrame:
+    words = matches.select("*", F.posexplode_outer("matched").alias("place", "length"))
+    dropped = F.least(F.col("place") + 1, F.lit(order)) - F.col("length")
+    score = F.log10(F.get("frequency", "place")) + dropped * math.log10(alpha)
+    return (
+        words.groupBy("row", "doc_id")
+        .agg(
+            F.count("place").alias("n_words"),
+            F.count_if(dropped > 0).alias("n_backed_off"),
+            F.count_if(F.col("length") == 0).alias("n_unknown"),
+            F.coalesce(F.sum(score), F.lit(0.0)).alias("log10_score"),
         )
-        names = [field.split()[0] for field in _SCORES.split(",")]
-        scores = pa.table([bundle["doc_id"], ngrams.lengths, *sums], names)
-        return scores if self_trained else scores.filter(~ngrams.counted)
-
-    tables = [_join_counts(bundles, n) for n in range(order, 0, -1)]
-    perplexity = F.pow(10.0, -F.try_divide("log10_score", "n_words"))
-    return bundles.map(score, _SCORES, tables).withColumn("perplexity", perplexity)
-
-
-class _NGrams:
-    """The exploded n-grams of a bundle. Each belongs to the position of its last word."""
-
-    def __init__(self, bundle: pa.RecordBatch):
-        words = Units.of_words(bundle["text"], LOWERED_ALPHANUMERIC)
-        self.counted = bundle["counted"].to_numpy(zero_copy_only=False)
-        self.lengths = words.lengths
-        self.rows = np.repeat(np.arange(len(bundle)), self.lengths)
-        self.places = ranges(0, self.lengths)
-        self._hashes = words.word_hashes()
-
-    def partial_counts(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        """The bundle's share of a count table: ascending keys, the empty n-gram first."""
-        keys, positions = self._exploded(n)
-        distinct, counts = np.unique(keys, return_counts=True)
-        only_scored = keys[~self.counted[self.rows[positions]]]
-        np.subtract.at(counts, np.searchsorted(distinct, only_scored), 1)
-        n_words = self.lengths[self.counted].sum()
-        return np.append(_EMPTY_NGRAM, distinct), np.append(n_words, counts).astype(np.int32)
-
-    def counts(self, n: int, totals: np.ndarray, leave_own_out: bool) -> np.ndarray:
-        """Each position's count, from the ``totals`` of the keys of :meth:`partial_counts`."""
-        keys, positions = self._exploded(n)
-        order = _stable_order(keys)
-        keys, positions = keys[order], positions[order]
-        starts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]) != 0)
-        found = np.repeat(totals[1:], np.diff(starts, append=len(positions)))
-        if leave_own_out:
-            changes = np.diff(self.rows[positions], prepend=-1) != 0
-            changes[starts] = True
-            own = np.diff(np.flatnonzero(changes), append=len(positions))
-            found -= np.repeat(own, own)
-        counts = np.zeros(len(self.rows), np.int64)
-        counts[positions] = found
-        return counts
-
-    def _exploded(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        """The key and position of every n-gram that lies within one text."""
-        positions = np.flatnonzero(self.places >= n - 1)
-        return window_hashes(self._hashes, n)[positions - (n - 1)], positions
-
-
-def _stable_order(keys: np.ndarray) -> np.ndarray:
-    """A stable argsort. Sorting the hashes with an index in their low bits does most, faster."""
-    low = np.uint64(2 ** len(keys).bit_length() - 1)
-    packed = np.sort(keys & ~low | np.arange(len(keys), dtype=np.uint64))
-    nearly = (packed & low).view(np.int64)
-    return nearly[np.argsort(keys[nearly], kind="stable")]
-
-
-def _join_counts(bundles: Bundles, n: int) -> DataFrame:
-    """The corpus-wide count of every n-gram of every bundle."""
-
-    def explode(bundle: pa.RecordBatch, _: Answers) -> tuple[np.ndarray, list[np.ndarray]]:
-        keys, counts = _NGrams(bundle).partial_counts(n)
-        return keys, [keys.view(np.int64), counts]
-
-    entry_types = {"ngram": "bigint", "count": "int"}
-    return bundles.exchange(explode, entry_types, totals_by_key, {f"count_{n}": "bigint"})
-
-
-def _back_off(
-    counts: list[np.ndarray], n_words: np.ndarray, places: np.ndarray, alpha: float
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each word: whether it backed off, whether it is unknown, and its log score."""
-    matched = np.zeros(len(places), np.int64)
-    ratios = 1 / np.maximum(n_words, 1)
-    contexts = n_words
-    for n, found in enumerate(counts, start=1):
-        seen = (found > 0) & (contexts > 0)
-        np.divide(found, contexts, out=ratios, where=seen)
-        matched[seen] = n
-        contexts = np.roll(found, 1)
-    dropped = np.minimum(places + 1, len(counts)) - matched
-    return dropped > 0, matched == 0, np.log10(ratios) + dropped * np.log10(alpha)
+        .withColumn("perplexity", F.pow(10.0, -F.try_divide("log10_score", "n_words")))
+        .drop("row")
+    )

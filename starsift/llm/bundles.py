@@ -80,16 +80,26 @@ class Bundles:
         def alone(rows: pa.Table) -> pa.Table:
             return function(_in_order(rows), {})
 
-        def answered(rows: pa.Table, replies: pa.Table) -> pa.Table:
+        def answered(bundle: pa.RecordBatch, replies: pa.Table) -> pa.Table:
             columns = _flatten(replies.sort_by("shard"))
             arrays = {name: array.to_numpy(zero_copy_only=False) for name, array in columns.items()}
-            return function(_in_order(rows), arrays)
+            return function(bundle, arrays)
 
-        bundles = self._grouped(self.rows, "bundle")
         if not answers:
-            return bundles.applyInArrow(alone, schema)
+            return self._grouped(self.rows, "bundle").applyInArrow(alone, schema)
         replies = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), answers)
-        return bundles.cogroup(self._grouped(replies, "bundle")).applyInArrow(answered, schema)
+        return self.map_with(answered, schema, replies)
+
+    def map_with(
+        self, function: Callable[[pa.RecordBatch, pa.Table], pa.Table], schema: str, other: DataFrame
+    ) -> DataFrame:
+        """Apply ``function`` to each bundle and to the rows of ``other`` that name its number."""
+
+        def paired(rows: pa.Table, others: pa.Table) -> pa.Table:
+            return function(_in_order(rows), others)
+
+        bundles = self._grouped(self.rows, "bundle")
+        return bundles.cogroup(self._grouped(other, "bundle")).applyInArrow(paired, schema)
 
     def exchange(
         self,

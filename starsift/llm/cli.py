@@ -19,6 +19,7 @@ _OPTIONS = {
     "labels": {"help": "the table of doc_id and toxic, as 0 or 1"},
     "ledger": {"help": "the folder that records what has been scanned; made on the first run"},
     "lexicon": {"help": "the lexicon that an earlier run wrote"},
+    "model": {"help": "the n-gram counts that count-ngrams wrote"},
     "order": {"type": int, "help": "words in the longest n-gram"},
     "radius": {"type": int, "help": "bits in which linked fingerprints may differ"},
     "redact": {"action": "store_true", "help": "write the texts, with a marker for each secret"},
@@ -38,7 +39,8 @@ COMMANDS = {
     "cut-repeated-bytes": Command(jobs.cut_repeated_bytes, ["window"]),
     "decontaminate": Command(jobs.decontaminate, ["window", "cut"], ["benchmark"]),
     "scan-secrets": Command(jobs.scan_secrets, ["redact"], ["ledger"]),
-    "score": Command(jobs.score, ["training", "order"]),
+    "count-ngrams": Command(jobs.count_ngrams, ["model", "order"]),
+    "score": Command(jobs.score, ["training", "model", "order"]),
     "pack": Command(jobs.pack, ["tiers"], ["tokenizer"]),
     "learn-toxic-terms": Command(jobs.learn_toxic_terms, required=["labels"]),
     "score-toxicity": Command(jobs.score_toxicity, ["drop_from"], ["lexicon"]),

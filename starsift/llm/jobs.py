@@ -14,6 +14,7 @@ from starsift.llm import (
     decontamination,
     imatch,
     language,
+    ngrams,
     packing,
     secret_scan,
     simhash,
@@ -99,11 +100,34 @@ def scan_secrets(
         secret_scan.find_secrets(versions, ledger).drop("text").write.parquet(output)
 
 
+def count_ngrams(
+    spark: SparkSession, source: str, output: str, model: str | None = None, **options
+) -> None:
+    """Count the n-grams of a trusted corpus once, as a model for any number of scoring runs.
+
+    With ``model``, the new model also holds the counts of that earlier one.
+    """
+    base = ngrams.NGramCounts.load(spark, model) if model else None
+    if base:
+        options.setdefault("order", len(base.tables))
+    ngrams.NGramCounts.build(spark.read.parquet(source), output, base=base, **options)
+
+
 def score(
-    spark: SparkSession, source: str, output: str, training: str | None = None, **options
+    spark: SparkSession,
+    source: str,
+    output: str,
+    training: str | None = None,
+    model: str | None = None,
+    **options,
 ) -> None:
-    """Score each document by the n-grams of a trusted corpus, or of all other documents."""
+    """Score each document by the n-grams of a trusted corpus, a saved model or all other rows."""
+    if training and model:
+        raise ValueError("give either training texts or a saved model")
     trusted = spark.read.parquet(training) if training else None
+    if model:
+        trusted = ngrams.NGramCounts.load(spark, model)
+        options.setdefault("order", len(trusted.tables))
     backoff.score_documents(spark.read.parquet(source), trusted, **options).write.parquet(output)
 
 

@@ -3,8 +3,10 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from starsift.llm import cli
 from starsift.llm.backoff import score_documents
-from starsift.llm.bundles import BUNDLE_BYTES
+from starsift.llm.bundles import BUNDLE_BYTES, Bundles
+from starsift.llm.ngrams import NGramCounts, explode_ngrams
 from tests.compare import assert_rows
 from tests.llm import brute_force
 from tests.llm.corpora import frame, odd_rows, patchwork
@@ -33,3 +35,33 @@ def test_a_worked_example(spark):
 
 def test_empty_table(spark):
     assert_rows(score_documents(frame(spark, [])), [])
+
+
+def test_a_saved_model_that_was_extended_scores_like_all_its_texts(spark, tmp_path):
+    tables = {"may": patchwork(1, 20), "june": odd_rows(), "corpus": odd_rows() + patchwork(1)}
+    for name, rows in tables.items():
+        frame(spark, rows).write.parquet(f"{tmp_path}/{name}")
+    first, both, scores = (f"{tmp_path}/{name}" for name in ("first", "both", "scores"))
+    cli.main(["count-ngrams", f"{tmp_path}/may", first, "--order", "2"])
+    cli.main(["count-ngrams", f"{tmp_path}/june", both, "--model", first])
+    cli.main(["score", f"{tmp_path}/corpus", scores, "--model", both])
+
+    scored = spark.read.parquet(scores).drop("perplexity")
+    expected = brute_force.backoff_scores(tables["corpus"], tables["may"] + tables["june"], 2)
+    rounded = [(*counts, round(score, 5)) for *counts, score in expected]
+    assert_rows(scored.withColumn("log10_score", F.round("log10_score", 5)), rounded)
+
+
+def test_a_model_keeps_rare_ngrams_and_refuses_a_higher_order(spark, tmp_path):
+    texts = frame(spark, [(1, "a b c"), (1, "A b"), (None, None)])
+    model = NGramCounts.build(texts, f"{tmp_path}/model", order=2)
+    counts = [sorted(row["count"] for row in table.collect()) for table in model.tables]
+    assert (model.n_words, counts) == (5, [[1, 2, 2], [1, 2]])
+    with pytest.raises(ValueError, match="up to 2 words"):
+        score_documents(texts, model, order=3)
+
+
+def test_a_hot_ngram_enters_the_join_once_per_bundle(spark):
+    bundles = Bundles.deal(frame(spark, [(number, "la " * 50) for number in range(400)]))
+    n_rows, n_uses = explode_ngrams(bundles, 2).agg(F.count("*"), F.sum("uses")).first()
+    assert n_rows <= bundles.n_shards and n_uses == 400 * 49
