@@ -38,6 +38,7 @@ _OPTIONS = {
     "index": {"help": "the existing index files"},
     "interval": {"help": "keep running and look for files this often, such as '5 minutes'"},
     "k": {"type": int, "help": "entries per ranking"},
+    "long_lines": {"action": "store_true", "help": "read index lines too long for one row"},
     "min_matches": {"type": int, "help": "wanted tags that an owner must have used"},
     "min_reviews": {"type": int, "help": "reviews that a product must have"},
     "min_sentences": {"type": int, "help": "sentences that a review must have"},
@@ -109,8 +110,10 @@ COMMANDS = {
     "load-photos": Command(photos.load_photos),
     "tag-index": Command(photos.build_tag_index, ["partitions"]),
     "paged-tag-index": Command(photos.build_paged_tag_index, ["page_size"]),
-    "compare-tag-indexes": Command(photos.compare_tag_indexes, ["from_index"], ["index"]),
-    "import-tag-index": Command(incremental.import_tag_index, required=["delivery"]),
+    "compare-tag-indexes": Command(
+        photos.compare_tag_indexes, ["from_index", "long_lines"], ["index"]
+    ),
+    "import-tag-index": Command(incremental.import_tag_index, ["long_lines"], ["delivery"]),
     "merge-tag-index": Command(incremental.merge_tag_index, required=["delivery"]),
     "search-tag-index": Command(incremental.search_tag_index, ["min_matches"], ["tags"]),
     "stream-statistics": _stream(ReviewStatisticsStream),

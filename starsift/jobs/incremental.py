@@ -17,6 +17,7 @@ from starsift.plans.selection import CLASS_KEYS, class_members
 from starsift.sources.commits import AppendTable, UpsertTable
 from starsift.sources.dumps import read_reviews
 from starsift.sources.lines import read_lines
+from starsift.sources.long_lines import read_in_sections
 from starsift.sources.scratch import materialize, store
 
 
@@ -100,13 +101,16 @@ class MedoidStore:
         return compared.withColumn("status", status).drop("existed", "refreshed_on")
 
 
-def import_tag_index(spark: SparkSession, source: str, output: str, delivery: str) -> DataFrame:
+def import_tag_index(
+    spark: SparkSession, source: str, output: str, delivery: str, long_lines: bool = False
+) -> DataFrame:
     """Merge index text files into the tag index stored at the output path.
 
-    Damaged lines, and damaged entries with their tag, go to its ``rejected`` table.
+    Damaged lines, and damaged entries with their tag, go to its ``rejected`` table. With
+    ``long_lines``, a line may be of any length, at the cost of shuffling the text.
     """
-    index = TagIndexStore(spark, output)
-    index.merge_index(read_lines(spark, source), delivery)
+    index, read = TagIndexStore(spark, output), read_in_sections if long_lines else read_lines
+    index.merge_index(read(spark, source), delivery)
     return index.table.read()
 
 

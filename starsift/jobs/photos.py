@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starsift.plans import photos, tag_index
 from starsift.sources import index_files
 from starsift.sources.lines import read_lines, write_lines
+from starsift.sources.long_lines import read_in_sections
 from starsift.sources.scratch import store
 
 
@@ -32,18 +33,25 @@ def build_tag_index(
 
 
 def compare_tag_indexes(
-    spark: SparkSession, source: str, output: str, index: str, from_index: bool = False
+    spark: SparkSession,
+    source: str,
+    output: str,
+    index: str,
+    from_index: bool = False,
+    long_lines: bool = False,
 ) -> DataFrame:
     """Compare existing index files with the index of some photo files, posting by posting.
 
     With ``from_index``, the input is a second set of index files. Malformed lines and entries are
     skipped. Writes all ``postings`` and a ``summary``, whose only status is 'same' if both agree.
+    With ``long_lines``, an index line may be of any length, at the cost of shuffling the text.
     """
-    old, lines = tag_index.indexed_uses(read_lines(spark, index)), read_lines(spark, source)
+    read_index = read_in_sections if long_lines else read_lines
+    old = tag_index.indexed_uses(read_index(spark, index))
     if from_index:
-        new = tag_index.indexed_uses(lines)
+        new = tag_index.indexed_uses(read_index(spark, source))
     else:
-        new = photos.tag_uses(lines).withColumn("n_uses", F.lit(1))
+        new = photos.tag_uses(read_lines(spark, source)).withColumn("n_uses", F.lit(1))
     compared = store(tag_index.compare_postings(old, new), f"{output}/postings")
     tag_index.comparison_summary(compared).write.parquet(f"{output}/summary")
     return compared
