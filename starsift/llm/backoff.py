@@ -1,8 +1,8 @@
 """Scoring documents with a stupid-backoff language model (Brants et al., 2007).
 
-The model is one table of counts per n-gram length (see :mod:`starsift.llm.ngrams`). It is never
-gathered: Spark joins each table to the documents' exploded n-grams on their hash, and sums the
-words' scores per document.
+The model is a table of n-gram counts, partitioned by hash (see :mod:`starsift.llm.ngrams`). It is
+never gathered: Spark joins it to the documents' exploded n-grams, and sums the words' scores per
+document.
 
 A word scores ``count(context, word) / count(context)`` for the longest context with which it was
 seen, times ``alpha`` for every word of context that had to be dropped. The count of the empty
@@ -10,6 +10,7 @@ context is the number of words. An unknown word backs off once more and then cou
 """
 
 import math
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -18,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.llm.bundles import Bundles
-from starsift.llm.ngrams import PLACE_BITS, NGramCounts, NGrams, count_words, explode_ngrams
-from starsift.llm.texts import list_array
+from starsift.llm.ngrams import PARTS, PLACE_BITS, NGramCounts, NGrams, explode_ngrams, numbered
+from starsift.llm.texts import list_array, offsets_of
 from starsift.sources.scratch import materialize_pass, scratch_path
 
 _MATCHES = "row bigint, doc_id bigint, matched array<int>, frequency array<double>"
@@ -42,16 +43,19 @@ def score_documents(
         raise ValueError("the order must be positive, and alpha above 0 and at most 1")
     if isinstance(training, DataFrame):
         training = NGramCounts.build(training, scratch_path(documents.sparkSession), order)
-    tables = training.up_to(order) if training else None
+    if training and training.order < order:
+        raise ValueError(f"the model has n-grams of up to {training.order} words, not {order}")
     bundles = Bundles.deal(documents)
 
     found = []
-    for n in range(order, 0, -1):
-        entries = explode_ngrams(bundles, n)
-        joined = _join_model(entries, tables[n - 1]) if tables else _join_other_bundles(entries)
-        found.append(materialize_pass(joined).withColumn("n", F.lit(n)))
-    n_words = training.n_words if training else count_words(bundles)
-    matches = _longest_matches(bundles, reduce(DataFrame.union, found), order, n_words, not tables)
+    for part in PARTS:
+        entries = explode_ngrams(bundles, order, part)
+        if training:
+            joined = _join_model(entries, training.tables[part])
+        else:
+            joined = _join_other_bundles(entries)
+        found.append(materialize_pass(_by_bundle(joined)).withColumn("part", F.lit(part)))
+    matches = _longest_matches(bundles, reduce(DataFrame.union, found), order, training is None)
     return _sum_per_document(matches, order, alpha)
 
 
@@ -75,30 +79,57 @@ def _join_other_bundles(entries: DataFrame) -> DataFrame:
     return entries.join(counts.hint("shuffle_hash"), "ngram").select("entry", elsewhere)
 
 
+def _by_bundle(joined: DataFrame) -> DataFrame:
+    """Pack the joined rows for their way back: a ``parcel`` for each ``bundle`` of each batch."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            entries, counts = (column.to_numpy() for column in batch.columns)
+            order = np.argsort(entries, kind="stable")
+            bundles, places = np.divmod(entries[order], 1 << PLACE_BITS)
+            starts = np.flatnonzero(np.diff(bundles, prepend=-1))
+            runs = (np.split(values, starts[1:]) for values in (places, counts[order]))
+            columns = [bundles[starts].astype(np.int32), pa.array(map(_packed, *runs), pa.binary())]
+            yield pa.record_batch(columns, ["bundle", "parcel"])
+
+    return joined.mapInArrow(pack, "bundle int, parcel binary")
+
+
+def _packed(places: np.ndarray, counts: np.ndarray) -> bytes:
+    """The gaps between places, and the counts, byte plane by byte plane: mostly runs of zeros."""
+    pairs = np.column_stack([np.diff(places, prepend=0), counts]).astype("<i8")
+    return pairs.view(np.uint8).T.tobytes()
+
+
+def _unpacked(parcels: list[bytes]) -> np.ndarray:
+    """A row of places and a row of counts."""
+    rows = [np.zeros((2, 0), np.int64)]
+    for parcel in parcels:
+        gaps, counts = np.frombuffer(parcel, np.uint8).reshape(16, -1).T.copy().view("<i8").T
+        rows.append(np.stack([gaps.cumsum(), counts]))
+    return np.hstack(rows)
+
+
 def _longest_matches(
-    bundles: Bundles, found: DataFrame, order: int, n_words: int, self_trained: bool
+    bundles: Bundles, parcels: DataFrame, order: int, self_trained: bool
 ) -> DataFrame:
     """Per document and word: the length of the longest known n-gram, and its relative frequency."""
 
-    def match(bundle: pa.RecordBatch, counted: pa.Table) -> pa.Table:
-        ngrams = NGrams(bundle)
-        entries, totals, lengths = (counted[name].to_numpy() for name in ("entry", "count", "n"))
-        entries = entries & (1 << PLACE_BITS) - 1
-        contexts = n_words - self_trained * ngrams.lengths[ngrams.rows].astype(np.int64)
+    def match(bundle: pa.RecordBatch, own: pa.Table) -> pa.Table:
+        ngrams, parts = NGrams(bundle, order), own["part"].to_numpy()
+        found = [_unpacked(own["parcel"].filter(parts == part).to_pylist()) for part in PARTS]
+        contexts, *by_length = ngrams.counts(found, self_trained)
         matched, frequency = np.zeros(len(contexts), np.int32), 1 / np.maximum(contexts, 1)
-        for n in range(1, order + 1):
-            counts = ngrams.counts(n, entries[lengths == n], totals[lengths == n], self_trained)
+        for n, counts in enumerate(by_length, start=1):
             seen = (counts > 0) & (contexts > 0)
             np.divide(counts, contexts, out=frequency, where=seen)
             matched[seen] = n
             contexts = np.roll(counts, 1)
-        rows = (bundle["bundle"][0].as_py() << PLACE_BITS) + np.arange(len(bundle))
-        offsets = np.append(0, np.cumsum(ngrams.lengths))
-        lists = (list_array(values, offsets) for values in (matched, frequency))
-        return pa.table([rows, bundle["doc_id"], *lists], ["row", "doc_id", "matched", "frequency"])
+        lists = (list_array(values, offsets_of(ngrams.lengths)) for values in (matched, frequency))
+        columns = [numbered(bundle, len(bundle)), bundle["doc_id"], *lists]
+        return pa.table(columns, ["row", "doc_id", "matched", "frequency"])
 
-    bundle = F.shiftright("entry", PLACE_BITS).cast("int")
-    return bundles.map_with(match, _MATCHES, found.withColumn("bundle", bundle))
+    return bundles.map_with(match, _MATCHES, parcels)
 
 
 def _sum_per_document(matches: DataFrame, order: int, alpha: float) -> DataFrame:

@@ -91,7 +91,10 @@ class Bundles:
         return self.map_with(answered, schema, replies)
 
     def map_with(
-        self, function: Callable[[pa.RecordBatch, pa.Table], pa.Table], schema: str, other: DataFrame
+        self,
+        function: Callable[[pa.RecordBatch, pa.Table], pa.Table],
+        schema: str,
+        other: DataFrame,
     ) -> DataFrame:
         """Apply ``function`` to each bundle and to the rows of ``other`` that name its number."""
 

@@ -109,7 +109,7 @@ def count_ngrams(
     """
     base = ngrams.NGramCounts.load(spark, model) if model else None
     if base:
-        options.setdefault("order", len(base.tables))
+        options.setdefault("order", base.order)
     ngrams.NGramCounts.build(spark.read.parquet(source), output, base=base, **options)
 
 
@@ -127,7 +127,7 @@ def score(
     trusted = spark.read.parquet(training) if training else None
     if model:
         trusted = ngrams.NGramCounts.load(spark, model)
-        options.setdefault("order", len(trusted.tables))
+        options.setdefault("order", trusted.order)
     backoff.score_documents(spark.read.parquet(source), trusted, **options).write.parquet(output)
 
 

@@ -1,9 +1,13 @@
 """Tables of n-gram counts, which can be saved, extended by later deliveries and joined to texts.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased; a null text
-has none. An n-gram lies within one text and is known by its 64-bit hash. Each bundle of documents
-(see :mod:`starsift.llm.bundles`) sums its own n-grams first, so that even the most frequent one
-enters a shuffle with one row per bundle.
+has none. An n-gram lies within one text and is known by its 64-bit hash. The empty n-gram, whose
+hash is 0, occurs once per word.
+
+The leading bits of the hash choose one of a few *parts*. These are processed one after the other,
+so executors need shuffle space for one at a time. Each bundle of documents (see
+:mod:`starsift.llm.bundles`) sums its own n-grams first, so that even the most frequent one enters a
+shuffle with one row per bundle.
 """
 
 import math
@@ -22,88 +26,88 @@ from starsift.sources.scratch import materialize_pass
 # An entry's number is that of its bundle, followed by so many bits for its place in the bundle.
 PLACE_BITS = 32
 
-_BUNDLES_PER_PARTITION = 1.5
+_PART_BITS = 2
+PARTS = range(1 << _PART_BITS)
+
+_BUNDLES_PER_PARTITION = 3
 _COUNTS = "ngram bigint, count bigint"
-_SUMMARY = "order int, n_words bigint"
+_SUMMARY = "order int"
 
 
 class NGrams:
-    """The exploded n-grams of one bundle. Each belongs to the position of its last word."""
+    """One bundle's n-grams of up to ``order`` words. Each belongs to the place of its last word."""
 
-    def __init__(self, bundle: pa.RecordBatch):
+    def __init__(self, bundle: pa.RecordBatch, order: int):
         words = Units.of_words(bundle["text"], LOWERED_ALPHANUMERIC)
         self.lengths = words.lengths
-        self.rows = np.repeat(np.arange(len(bundle)), self.lengths)
-        self.places = ranges(0, self.lengths)
-        self._hashes = words.word_hashes()
+        hashes, places = words.word_hashes(), ranges(0, self.lengths)
+        self._within_text = places >= np.arange(-1, order)[:, None]
+        self._keys = np.zeros(self._within_text.shape, np.uint64)
+        for n in range(1, min(order, len(places)) + 1):
+            # Unsalted, windows of two lengths can share a hash, as "a b c" and "a b b c" do.
+            self._keys[n, n - 1 :] = window_hashes(hashes + n, n)
 
-    def distinct(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        """The bundle's entries: its n-grams in ascending order, and how often it has each."""
-        return np.unique(self._exploded(n)[0], return_counts=True)
+    def entries(self, part: int) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct n-grams of a part in ascending order, and how often the bundle has each."""
+        return np.unique(self._exploded(part)[0], return_counts=True)
 
-    def counts(
-        self, n: int, entries: np.ndarray, totals: np.ndarray, add_other_rows: bool
-    ) -> np.ndarray:
-        """Each position's count, given the ``totals`` of some of the :meth:`distinct` entries.
+    def counts(self, found: list[np.ndarray], add_other_rows: bool) -> np.ndarray:
+        """The count of the n-gram of each length, from 0, that ends at each word.
 
+        ``found`` has two rows for each part: the places of some :meth:`entries`, and their counts.
         With ``add_other_rows``, the uses in the bundle's other texts count too.
         """
-        keys, positions = self._exploded(n)
-        order = _stable_order(keys)
-        keys, positions = keys[order], positions[order]
-        starts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]) != 0)
-        uses = np.diff(starts, append=len(positions))
-        by_entry = uses * add_other_rows
-        by_entry[entries] += totals
-        found = np.repeat(by_entry, uses)
-        if add_other_rows:
-            changes = np.diff(self.rows[positions], prepend=-1) != 0
-            changes[starts] = True
-            own = np.diff(np.flatnonzero(changes), append=len(positions))
-            found -= np.repeat(own, own)
-        counts = np.zeros(len(self.rows), np.int64)
-        counts[positions] = found
-        return counts
-
-    def _exploded(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        """The key and position of every n-gram that lies within one text."""
-        positions = np.flatnonzero(self.places >= n - 1)
-        return window_hashes(self._hashes, n)[positions - (n - 1)], positions
-
-
-def explode_ngrams(bundles: Bundles, n: int) -> DataFrame:
-    """Each bundle's every ``ngram``, its ``entry`` number and its ``uses``, partitioned by hash."""
+        rows = np.repeat(np.arange(len(self.lengths), dtype=np.int32), self.lengths)
+        rows, counts = np.tile(rows, len(self._keys)), np.zeros(self._keys.size, np.int64)
+        for part, (places, totals) in zip(PARTS, found):
+            keys, cells = self._exploded(part)
+            order = _stable_order(keys)
+            keys, cells = keys[order], cells[order]
+            opens_entry = np.diff(keys, prepend=~keys[:1]) != 0
+            uses = _run_lengths(opens_entry)
+            by_entry = uses * add_other_rows
+            by_entry[places] += totals
+            by_cell = np.repeat(by_entry, uses)
+            if add_other_rows:
+                own = _run_lengths(opens_entry | (np.diff(rows[cells], prepend=-1) != 0))
+                by_cell -= np.repeat(own, own)
+            counts[cells] = by_cell
+        return counts.reshape(self._keys.shape)
+
+    def _exploded(self, part: int) -> tuple[np.ndarray, np.ndarray]:
+        """Every use of a part's n-grams, and its cell in the flattened grid of length and word."""
+        cells = np.flatnonzero(self._within_text & (self._keys >> 64 - _PART_BITS == part))
+        return self._keys.take(cells), cells
+
+
+def numbered(bundle: pa.RecordBatch, count: int) -> np.ndarray:
+    """Numbers for ``count`` things of a bundle, which no other bundle uses."""
+    return (bundle["bundle"][0].as_py() << PLACE_BITS) + np.arange(count)
+
+
+def explode_ngrams(bundles: Bundles, order: int, part: int) -> DataFrame:
+    """A row per bundle and ``ngram`` of a part, with its ``entry`` number and ``uses``, by hash."""
 
     def explode(bundle: pa.RecordBatch, _: Answers) -> pa.Table:
-        keys, uses = NGrams(bundle).distinct(n)
-        entries = (bundle["bundle"][0].as_py() << PLACE_BITS) + np.arange(len(keys))
-        return pa.table([keys.view(np.int64), entries, uses], ["ngram", "entry", "uses"])
+        keys, uses = NGrams(bundle, order).entries(part)
+        columns = [keys.view(np.int64), numbered(bundle, len(keys)), uses]
+        return pa.table(columns, ["ngram", "entry", "uses"])
 
     exploded = bundles.map(explode, "ngram bigint, entry bigint, uses bigint")
     n_partitions = math.ceil(bundles.n_shards / _BUNDLES_PER_PARTITION)
     return exploded.repartition(max(n_partitions, shuffle_partitions(exploded)), "ngram")
 
 
-def count_words(bundles: Bundles) -> int:
-    """Count, now, the words of all texts."""
-
-    def count(bundle: pa.RecordBatch, _: Answers) -> pa.Table:
-        words = Units.of_words(bundle["text"], LOWERED_ALPHANUMERIC)
-        return pa.table({"n_words": [int(words.lengths.sum())]})
-
-    return bundles.map(count, "n_words bigint").agg(F.sum("n_words")).first()[0] or 0
-
-
 @dataclass(frozen=True)
 class NGramCounts:
-    """A saved model: unpruned ``tables`` of ``ngram`` and ``count``, for one word, two and so on.
+    """A saved model: an unpruned table of ``ngram`` and ``count`` for each part.
 
-    Its folder has a table ``counts/n=<length>`` for each, and a ``summary`` that is written last,
+    Its folder has the tables as ``counts/part=<number>``, and a ``summary`` that is written last,
     so a model whose writing stopped midway cannot be loaded.
     """
 
+    order: int
     tables: list[DataFrame]
-    n_words: int
 
     @classmethod
     def build(
@@ -115,36 +119,34 @@ class NGramCounts:
         """
         if order < 1:
             raise ValueError("the order must be positive")
-        earlier = base.up_to(order) if base else None
+        if base and base.order != order:
+            raise ValueError(f"a model of order {base.order} cannot be extended at order {order}")
         bundles = Bundles.deal(documents.select(F.lit(None).alias("doc_id"), "text"))
         tables = []
-        for n in range(1, order + 1):
-            uses = explode_ngrams(bundles, n).select("ngram", "uses")
-            if earlier:
-                uses = uses.union(earlier[n - 1])
+        for part in PARTS:
+            uses = explode_ngrams(bundles, order, part).select("ngram", "uses")
+            if base:
+                uses = uses.union(base.tables[part])
             counts = uses.groupBy("ngram").agg(F.sum("uses").alias("count"))
-            tables.append(materialize_pass(counts, _table_path(path, n)))
-        n_words = tables[0].agg(F.sum("count")).first()[0] or 0
-        summary = documents.sparkSession.createDataFrame([(order, n_words)], _SUMMARY)
+            tables.append(materialize_pass(counts, _table_path(path, part)))
+        summary = documents.sparkSession.createDataFrame([(order,)], _SUMMARY)
         summary.coalesce(1).write.json(f"{path}/summary")
-        return cls(tables, n_words)
+        return cls(order, tables)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "NGramCounts":
         """Open what :meth:`build` wrote."""
-        order, n_words = spark.read.schema(_SUMMARY).json(f"{path}/summary").first()
+        (order,) = spark.read.schema(_SUMMARY).json(f"{path}/summary").first()
         reader = spark.read.schema(_COUNTS)
-        return cls([reader.parquet(_table_path(path, n)) for n in range(1, order + 1)], n_words)
+        return cls(order, [reader.parquet(_table_path(path, part)) for part in PARTS])
+
 
-    def up_to(self, order: int) -> list[DataFrame]:
-        """The tables that a model of this order needs."""
-        if order > len(self.tables):
-            raise ValueError(f"the model has n-grams of up to {len(self.tables)} words, not {order}")
-        return self.tables[:order]
+def _table_path(path: str, part: int) -> str:
+    return f"{path}/counts/part={part}"
 
 
-def _table_path(path: str, n: int) -> str:
-    return f"{path}/counts/n={n}"
+def _run_lengths(opens_run: np.ndarray) -> np.ndarray:
+    return np.diff(np.flatnonzero(opens_run), append=len(opens_run))
 
 
 def _stable_order(keys: np.ndarray) -> np.ndarray:

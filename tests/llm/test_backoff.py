@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starsift.llm import cli
 from starsift.llm.backoff import score_documents
 from starsift.llm.bundles import BUNDLE_BYTES, Bundles
-from starsift.llm.ngrams import NGramCounts, explode_ngrams
+from starsift.llm.ngrams import PARTS, NGramCounts, explode_ngrams
 from tests.compare import assert_rows
 from tests.llm import brute_force
 from tests.llm.corpora import frame, odd_rows, patchwork
@@ -55,13 +55,13 @@ def test_a_saved_model_that_was_extended_scores_like_all_its_texts(spark, tmp_pa
 def test_a_model_keeps_rare_ngrams_and_refuses_a_higher_order(spark, tmp_path):
     texts = frame(spark, [(1, "a b c"), (1, "A b"), (None, None)])
     model = NGramCounts.build(texts, f"{tmp_path}/model", order=2)
-    counts = [sorted(row["count"] for row in table.collect()) for table in model.tables]
-    assert (model.n_words, counts) == (5, [[1, 2, 2], [1, 2]])
+    counts = sorted(row["count"] for table in model.tables for row in table.collect())
+    assert counts == [1, 1, 2, 2, 2, 5]
     with pytest.raises(ValueError, match="up to 2 words"):
         score_documents(texts, model, order=3)
 
 
 def test_a_hot_ngram_enters_the_join_once_per_bundle(spark):
     bundles = Bundles.deal(frame(spark, [(number, "la " * 50) for number in range(400)]))
-    n_rows, n_uses = explode_ngrams(bundles, 2).agg(F.count("*"), F.sum("uses")).first()
-    assert n_rows <= bundles.n_shards and n_uses == 400 * 49
+    uses = [row.uses for part in PARTS for row in explode_ngrams(bundles, 2, part).collect()]
+    assert len(uses) <= 3 * bundles.n_shards and sum(uses) == 400 * (50 + 50 + 49)
