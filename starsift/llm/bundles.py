@@ -34,6 +34,7 @@ from starsift.sources.scratch import materialize, materialize_pass
 BUNDLE_BYTES = Limit("spark.starsift.bundleBytes", 4 << 20)
 
 _GROUPS_PER_TASK = 4
+_ID_BYTES = 8
 
 # Equal rows are a *pile* if all but one of them would fill more than this share of a bundle.
 _PILE_SHARE = 0.25
@@ -44,10 +45,11 @@ Answers = Mapping[str, np.ndarray]
 
 @dataclass(frozen=True)
 class Bundles:
-    """Documents with the number of their ``bundle``, and their ``text`` as bytes."""
+    """Documents with the number of their ``bundle``, and a ``text`` of up to ``longest`` bytes."""
 
     rows: DataFrame
     n_shards: int
+    longest: int
 
     @classmethod
     def deal(cls, documents: DataFrame, *extra: str) -> "Bundles":
@@ -60,14 +62,16 @@ class Bundles:
         text = or_empty("text").cast("binary").alias("text")
         rows = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), text, *extra)
         rows = rows.withColumn("draw", F.xxhash64("doc_id", "text"))
-        alike = rows.groupBy("draw", (F.octet_length("text") + 8).alias("size")).count()
+        alike = rows.groupBy("draw", (F.octet_length("text") + _ID_BYTES).alias("size")).count()
         together = F.col("count") * F.col("size")
         is_pile = together - F.col("size") > _PILE_SHARE * budget
-        size, n_piles = alike.agg(F.sum(together), F.count_if(is_pile)).first()
+        measures = F.sum(together), F.count_if(is_pile), F.max("size") - _ID_BYTES
+        size, n_piles, longest = alike.agg(*measures).first()
         if n_piles:
             rows = _scatter_piles(rows, alike.where(is_pile).select("draw"))
         count = max(math.ceil((size or 0) / budget), spark.sparkContext.defaultParallelism)
-        return cls(rows.withColumn("bundle", F.pmod("draw", count).cast("int")).drop("draw"), count)
+        dealt = rows.withColumn("bundle", F.pmod("draw", count).cast("int")).drop("draw")
+        return cls(dealt, count, longest or 0)
 
     def map(
         self,

@@ -9,20 +9,24 @@ Both remove whatever lies in a window that also occurs in a document with a smal
 3. Each bundle merges the cuts of its documents into maximal spans and applies them.
 
 Each window is compared with the earliest of its class, so no pairs are formed. The excerpts of a
-hot seed are split into single windows, which go to the shard of their own hash.
+hot seed are split into single windows, which go to the shard of their own hash. A long text takes
+part as overlapping sections in many bundles, whose results are joined at the end.
 """
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starsift import settings
 from starsift.llm.bundles import Answers, Bundles, totals_by_key
+from starsift.llm.columns import between, gaps, given, span
+from starsift.llm.sections import PLACE, SECTION_BYTES, Sectioning
 from starsift.llm.texts import (
     Units,
     binary_array,
@@ -61,6 +65,10 @@ class Method(ABC):
     def units(self, texts: pa.Array) -> Units:
         """The texts as the words or bytes that windows are made of."""
 
+    @abstractmethod
+    def border(self, text: memoryview, offset: int) -> int:
+        """The first byte offset from ``offset`` on that is not inside a unit."""
+
     @abstractmethod
     def seeds(self, units: Units) -> Seeds:
         """The seeds of all texts that are at least a window long."""
@@ -82,8 +90,32 @@ class Method(ABC):
 
 def cut_repeats(documents: DataFrame, method: Method) -> DataFrame:
     """Each row's ``doc_id``, ``length`` in units, removed ``spans`` and the bytes ``kept``."""
-    bundles = Bundles.deal(documents)
-    hot_count = settings.HOT_KEY_ROWS.of(documents.sparkSession)
+    whole = Bundles.deal(documents)
+    size = SECTION_BYTES.of(documents.sparkSession)
+    cut_whole = partial(_cut_whole_texts, method)
+    if whole.longest <= size:
+        return whole.map(cut_whole, _RESULT, _find_repeats(whole, method))
+
+    is_long = F.octet_length("text") > size
+    sectioning = Sectioning(method.units, method.border, method.window - 1)
+    sections = Bundles.deal(sectioning.split(documents.where(is_long), size), *PLACE)
+    # Sections get bundles of their own, so that only their results have to be regrouped.
+    renumbered = sections.rows.withColumn("bundle", F.col("bundle") + whole.n_shards)
+    is_section = F.col("bundle") >= whole.n_shards
+    short = whole.rows.where(~is_long)
+    answers = _find_repeats(replace(whole, rows=short.unionByName(renumbered.drop(*PLACE))), method)
+
+    parts = replace(sections, rows=renumbered).map(
+        partial(_cut_sections, method, sectioning),
+        f"{_RESULT}, row bigint, first bigint",
+        [table.where(is_section) for table in answers],
+    )
+    others = [table.where(~is_section) for table in answers]
+    return replace(whole, rows=short).map(cut_whole, _RESULT, others).unionByName(_rejoin(parts))
+
+
+def _find_repeats(bundles: Bundles, method: Method) -> list[DataFrame]:
+    hot_count = settings.HOT_KEY_ROWS.of(bundles.rows.sparkSession)
     states = bundles.exchange(
         partial(_count_seeds, method),
         {"seed": "int", "n_uses": "int", "n_indexed": "tinyint"},
@@ -97,7 +129,22 @@ def cut_repeats(documents: DataFrame, method: Method) -> DataFrame:
         {"cut_start": "int", "cut_end": "int"},
         earlier=[states],
     )
-    return bundles.map(partial(_apply_cuts, method), _RESULT, [states, cuts])
+    return [states, cuts]
+
+
+def _rejoin(parts: DataFrame) -> DataFrame:
+    """One result for each long text. A group is the sections of one row, so no larger than it."""
+    first = F.col("first")
+    moved = F.transform("spans", lambda cut: span(cut["start"] + first, cut["end"] + first))
+    # A cast between bytes and strings changes no byte, even of a character that is cut in two.
+    piece = F.struct(first, F.col("kept").cast("string").alias("kept"))
+    texts = parts.groupBy("row", "doc_id").agg(
+        F.sum("length").alias("length"),
+        F.flatten(F.collect_list(moved)).alias("spans"),
+        F.array_join(F.sort_array(F.collect_list(piece))["kept"], "").cast("binary").alias("kept"),
+    )
+    merged = given(gaps(F.col("spans"), F.col("length")), between)
+    return texts.select("doc_id", "length", merged.alias("spans"), "kept")
 
 
 def _count_seeds(method: Method, bundle: pa.RecordBatch, _: Answers) -> tuple[np.ndarray, list]:
@@ -177,10 +224,22 @@ def _find_cuts(
     return [(is_first * starts[excerpt]).astype(np.int32), ends.astype(np.int32)]
 
 
-def _apply_cuts(method: Method, bundle: pa.RecordBatch, answers: Answers) -> pa.Table:
+def _cut_whole_texts(method: Method, bundle: pa.RecordBatch, answers: Answers) -> pa.Table:
     excerpts = _Excerpts(method, bundle, answers)
-    units = excerpts.units
-    starts, ends = map(np.sort, excerpts.cuts(answers))
+    return _apply_cuts(bundle["doc_id"], excerpts.units, *excerpts.cuts(answers))
+
+
+def _cut_sections(
+    method: Method, sectioning: Sectioning, bundle: pa.RecordBatch, answers: Answers
+) -> pa.Table:
+    excerpts = _Excerpts(method, bundle, answers)
+    own = sectioning.without_margins(bundle, excerpts.units, *excerpts.cuts(answers))
+    parts = _apply_cuts(bundle["doc_id"], *own)
+    return parts.append_column("row", bundle["row"]).append_column("first", bundle["first"])
+
+
+def _apply_cuts(doc_ids: pa.Array, units: Units, starts: np.ndarray, ends: np.ndarray) -> pa.Table:
+    starts, ends = np.sort(starts), np.sort(ends)
     rows = units.text_at(starts)
     opens = (starts > np.roll(ends, 1)) | (np.diff(rows, prepend=-1) > 0)
     starts, ends, rows = starts[opens], ends[np.roll(opens, -1)], rows[opens]
@@ -194,9 +253,7 @@ def _apply_cuts(method: Method, bundle: pa.RecordBatch, answers: Answers) -> pa.
     data = units.data[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)]
     offsets = units.byte_offsets(units.firsts) - offsets_of(stretches[1::2])[first_spans]
     kept = binary_array(data, offsets).cast(pa.binary())
-    return pa.table(
-        {"doc_id": bundle["doc_id"], "length": units.lengths, "spans": spans, "kept": kept}
-    )
+    return pa.table({"doc_id": doc_ids, "length": units.lengths, "spans": spans, "kept": kept})
 
 
 def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -6,6 +6,7 @@ probes it. A hit is then extended to both sides, by comparing the words around i
 the block. A long repeat has a hit every few words, and their extensions join into the maximal one.
 """
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 from starsift.llm.repeats import Method, Seeds, cut_repeats
 from starsift.llm.texts import Units, ranges, window_hashes
 
+_WORD_END = re.compile(rb"\s|\Z")
+
 
 def remove_repeated_words(documents: DataFrame, window: int = 13) -> DataFrame:
     """Remove every run of ``window`` or more words that a document with a smaller id also has.
@@ -24,7 +27,8 @@ def remove_repeated_words(documents: DataFrame, window: int = 13) -> DataFrame:
     Returns, for each row, ``doc_id``, ``n_words``, the maximal removed ``spans`` of words, and the
     ``text`` of the other words joined by single spaces. Words lie between ASCII white space and are
     compared unchanged. Repeats are judged on the input. Rows with equal ids, like the repeats
-    within one text, leave each other alone, and a null id counts as the largest.
+    within one text, leave each other alone, and a null id counts as the largest. A very long text
+    is worked on in sections, with the same result.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
@@ -48,6 +52,9 @@ class _BlockAnchors(Method):
     def units(self, texts: pa.Array) -> Units:
         return Units.of_words(texts)
 
+    def border(self, text: memoryview, offset: int) -> int:
+        return _WORD_END.search(text, offset).start()
+
     def seeds(self, units: Units) -> Seeds:
         n_probes = np.where(units.lengths >= self.window, units.lengths - self.block + 1, 0)
         positions = ranges(units.firsts[:-1], n_probes)

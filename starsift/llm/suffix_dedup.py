@@ -30,7 +30,8 @@ def remove_repeated_bytes(documents: DataFrame, window: int = 50) -> DataFrame:
     Returns, for each row, ``doc_id``, the ``n_bytes`` of its UTF-8 text, the maximal removed
     ``spans``, and the bytes ``kept``; these are binary, since a cut may fall inside a character.
     Repeats are judged on the input and never cross documents. Rows with equal ids, like the repeats
-    within one text, leave each other alone, and a null id counts as the largest.
+    within one text, leave each other alone, and a null id counts as the largest. A very long text
+    is worked on in sections, with the same result.
     """
     if window < 1:
         raise ValueError("a window needs at least one byte")
@@ -49,6 +50,9 @@ class _SortedSuffixes(Method):
     def units(self, texts: pa.Array) -> Units:
         return Units.of_bytes(texts)
 
+    def border(self, text: memoryview, offset: int) -> int:
+        return offset
+
     def seeds(self, units: Units) -> Seeds:
         offsets = range(0, len(units) + 1, _SCAN_WINDOWS)
         scans = [self._minimizers(units.data, offset) for offset in offsets]

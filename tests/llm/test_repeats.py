@@ -5,16 +5,18 @@ import pytest
 from hypothesis import given
 from hypothesis import settings as examples
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from starsift import settings
 from starsift.llm import substring_dedup, suffix_dedup, texts
-from starsift.llm.bundles import BUNDLE_BYTES
+from starsift.llm.bundles import BUNDLE_BYTES, Bundles
+from starsift.llm.sections import SECTION_BYTES
 from starsift.llm.substring_dedup import remove_repeated_words
 from starsift.llm.suffix_dedup import remove_repeated_bytes
 from starsift.llm.suffix_sort import sort_suffixes
 from tests.compare import assert_rows
 from tests.llm import brute_force
-from tests.llm.corpora import frame, odd_rows, patchwork
+from tests.llm.corpora import frame, odd_rows, patchwork, prose
 
 
 def _check_words(spark, rows, window):
@@ -53,6 +55,42 @@ def test_colliding_seed_hashes_change_nothing(spark, monkeypatch, check, window)
     check(spark, patchwork(5), window)
 
 
+@pytest.mark.parametrize("section_bytes", [7, 150])
+@pytest.mark.parametrize(("check", "window"), [*CASES, (_check_words, 1)])
+def test_sections_change_no_result(spark, set_limit, check, window, section_bytes):
+    set_limit(SECTION_BYTES, section_bytes)
+    passage, accented = prose(1, 80), "żółć 日本語 🎵 " * 30
+    awkward = [
+        *[(900, passage)] * 2,
+        *[(None, f"{passage} and more")] * 2,
+        (901, " \n" * 200),
+        (902, "x" * 400),
+        (903, passage.replace(" ", " " * 20)),
+        (904, accented),
+        (905, f"é{accented}ü"),
+        (906, None),
+        (907, ""),
+    ]
+    check(spark, patchwork(section_bytes, 25) + awkward, window)
+
+
+@pytest.mark.parametrize(("check", "window"), CASES)
+def test_no_bundle_holds_a_long_text(spark, set_limit, monkeypatch, check, window):
+    set_limit(BUNDLE_BYTES, 8_000)
+    set_limit(SECTION_BYTES, 1_000)
+    loads, true_map = [], Bundles.map
+
+    def measured(bundles, *args):
+        sizes = bundles.rows.groupBy("bundle").agg(F.sum(F.length("text")).alias("size"))
+        loads.append(sizes.agg(F.max("size")).first()[0] or 0)
+        return true_map(bundles, *args)
+
+    monkeypatch.setattr(Bundles, "map", measured)
+    text = prose(2, 20_000)
+    check(spark, [(1, text), (2, f"{text[:30_000]} {prose(3, 50)} {text[50_000:]}")], window)
+    assert 0 < max(loads) < 24_000 < len(text) / 3
+
+
 def test_repeats_are_judged_on_the_input(spark):
     rows = [(1, "a b c"), (2, "a  b c d e"), (3, "x c d\ne y"), (4, "p q r p q r"), (5, "A b c")]
     expected = [
