@@ -19,7 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.llm.bundles import Bundles
-from starsift.llm.ngrams import PARTS, PLACE_BITS, NGramCounts, NGrams, explode_ngrams, numbered
+from starsift.llm.ngrams import (
+    PARTS,
+    PLACE_BITS,
+    NGramCounts,
+    NGrams,
+    explode_ngrams,
+    mark_shared_ngrams,
+    numbered,
+)
 from starsift.llm.texts import list_array, offsets_of
 from starsift.sources.scratch import materialize_pass, scratch_path
 
@@ -47,15 +55,20 @@ def score_documents(
         raise ValueError(f"the model has n-grams of up to {training.order} words, not {order}")
     bundles = Bundles.deal(documents)
 
-    found = []
-    for part in PARTS:
-        entries = explode_ngrams(bundles, order, part)
-        if training:
-            joined = _join_model(entries, training.tables[part])
-        else:
-            joined = _join_other_bundles(entries)
-        found.append(materialize_pass(_by_bundle(joined)).withColumn("part", F.lit(part)))
-    matches = _longest_matches(bundles, reduce(DataFrame.union, found), order, training is None)
+    if training:
+        joins = (
+            _join_model(explode_ngrams(bundles, order, [part]), training.tables[part])
+            for part in PARTS
+        )
+    else:
+        shared = mark_shared_ngrams(bundles, order)
+        # Without the lone n-grams, two parts fit in the shuffle space of one.
+        joins = (
+            _join_other_bundles(explode_ngrams(bundles, order, parts, shared))
+            for parts in zip(PARTS[::2], PARTS[1::2])
+        )
+    parcels = reduce(DataFrame.union, (materialize_pass(_by_bundle(joined)) for joined in joins))
+    matches = _longest_matches(bundles, parcels, order, training is None)
     return _sum_per_document(matches, order, alpha)
 
 
@@ -116,9 +129,8 @@ def _longest_matches(
     """Per document and word: the length of the longest known n-gram, and its relative frequency."""
 
     def match(bundle: pa.RecordBatch, own: pa.Table) -> pa.Table:
-        ngrams, parts = NGrams(bundle, order), own["part"].to_numpy()
-        found = [_unpacked(own["parcel"].filter(parts == part).to_pylist()) for part in PARTS]
-        contexts, *by_length = ngrams.counts(found, self_trained)
+        ngrams = NGrams(bundle, order)
+        contexts, *by_length = ngrams.counts(*_unpacked(own["parcel"].to_pylist()), self_trained)
         matched, frequency = np.zeros(len(contexts), np.int32), 1 / np.maximum(contexts, 1)
         for n, counts in enumerate(by_length, start=1):
             seen = (counts > 0) & (contexts > 0)
@@ -126,7 +138,7 @@ def _longest_matches(
             matched[seen] = n
             contexts = np.roll(counts, 1)
         lists = (list_array(values, offsets_of(ngrams.lengths)) for values in (matched, frequency))
-        columns = [numbered(bundle, len(bundle)), bundle["doc_id"], *lists]
+        columns = [numbered(bundle, np.arange(len(bundle))), bundle["doc_id"], *lists]
         return pa.table(columns, ["row", "doc_id", "matched", "frequency"])
 
     return bundles.map_with(match, _MATCHES, parcels)

@@ -90,7 +90,7 @@ class Bundles:
             return function(bundle, arrays)
 
         if not answers:
-            return self._grouped(self.rows, "bundle").applyInArrow(alone, schema)
+            return self.grouped(self.rows, "bundle").applyInArrow(alone, schema)
         replies = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), answers)
         return self.map_with(answered, schema, replies)
 
@@ -105,8 +105,8 @@ class Bundles:
         def paired(rows: pa.Table, others: pa.Table) -> pa.Table:
             return function(_in_order(rows), others)
 
-        bundles = self._grouped(self.rows, "bundle")
-        return bundles.cogroup(self._grouped(other, "bundle")).applyInArrow(paired, schema)
+        bundles = self.grouped(self.rows, "bundle")
+        return bundles.cogroup(self.grouped(other, "bundle")).applyInArrow(paired, schema)
 
     def exchange(
         self,
@@ -138,10 +138,10 @@ class Bundles:
             return pa.table([*shard.columns[:2], *lists], ["bundle", "shard", *answer_types])
 
         entries = self.map(send, _list_schema(entry_types), earlier)
-        replies = self._grouped(entries, "shard").applyInArrow(reply, _list_schema(answer_types))
+        replies = self.grouped(entries, "shard").applyInArrow(reply, _list_schema(answer_types))
         return materialize_pass(replies)
 
-    def _grouped(self, rows: DataFrame, number: str) -> GroupedData:
+    def grouped(self, rows: DataFrame, number: str) -> GroupedData:
         """Deal the bundles or shards to tasks in turn. Hashing so few keys would be uneven."""
         n_tasks = max(shuffle_partitions(rows), math.ceil(self.n_shards / _GROUPS_PER_TASK))
         return rows.repartitionById(min(n_tasks, self.n_shards), number).groupBy(number)

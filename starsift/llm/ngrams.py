@@ -11,6 +11,7 @@ shuffle with one row per bundle.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.llm.bundles import Answers, Bundles
+from starsift.llm.bundles import Bundles
+from starsift.llm.shared_keys import mark_shared, marked_places
 from starsift.llm.texts import LOWERED_ALPHANUMERIC, Units, ranges, window_hashes
 from starsift.operators.skew import shuffle_partitions
 from starsift.sources.scratch import materialize_pass
@@ -29,7 +31,11 @@ PLACE_BITS = 32
 _PART_BITS = 2
 PARTS = range(1 << _PART_BITS)
 
+# A place is a part, followed by so many bits for an index among the bundle's entries of that part.
+_INDEX_BITS = PLACE_BITS - _PART_BITS
+
 _BUNDLES_PER_PARTITION = 3
+_ENTRIES = "ngram bigint, entry bigint, uses bigint"
 _COUNTS = "ngram bigint, count bigint"
 _SUMMARY = "order int"
 
@@ -41,32 +47,42 @@ class NGrams:
         words = Units.of_words(bundle["text"], LOWERED_ALPHANUMERIC)
         self.lengths = words.lengths
         hashes, places = words.word_hashes(), ranges(0, self.lengths)
-        self._within_text = places >= np.arange(-1, order)[:, None]
-        self._keys = np.zeros(self._within_text.shape, np.uint64)
+        self._keys = np.zeros((order + 1, len(places)), np.uint64)
         for n in range(1, min(order, len(places)) + 1):
             # Unsalted, windows of two lengths can share a hash, as "a b c" and "a b b c" do.
             self._keys[n, n - 1 :] = window_hashes(hashes + n, n)
+        # A window that reaches back into the text before is in no part.
+        self._parts = (self._keys >> 64 - _PART_BITS).astype(np.int8)
+        self._parts[places < np.arange(-1, order)[:, None]] = -1
+
+    def distinct(self) -> np.ndarray:
+        """The n-grams of all parts' :meth:`entries`, in ascending order."""
+        keys = self._keys[self._parts >= 0]
+        keys.sort()
+        return np.append(keys[:1], keys[1:][keys[1:] != keys[:-1]])
 
     def entries(self, part: int) -> tuple[np.ndarray, np.ndarray]:
         """The distinct n-grams of a part in ascending order, and how often the bundle has each."""
         return np.unique(self._exploded(part)[0], return_counts=True)
 
-    def counts(self, found: list[np.ndarray], add_other_rows: bool) -> np.ndarray:
+    def counts(self, places: np.ndarray, totals: np.ndarray, add_other_rows: bool) -> np.ndarray:
         """The count of the n-gram of each length, from 0, that ends at each word.
 
-        ``found`` has two rows for each part: the places of some :meth:`entries`, and their counts.
+        ``totals`` are the counts found for the entries at ``places``; the others have none.
         With ``add_other_rows``, the uses in the bundle's other texts count too.
         """
         rows = np.repeat(np.arange(len(self.lengths), dtype=np.int32), self.lengths)
         rows, counts = np.tile(rows, len(self._keys)), np.zeros(self._keys.size, np.int64)
-        for part, (places, totals) in zip(PARTS, found):
+        parts = (places >> _INDEX_BITS).astype(np.int8)
+        for part in PARTS:
             keys, cells = self._exploded(part)
             order = _stable_order(keys)
             keys, cells = keys[order], cells[order]
             opens_entry = np.diff(keys, prepend=~keys[:1]) != 0
             uses = _run_lengths(opens_entry)
             by_entry = uses * add_other_rows
-            by_entry[places] += totals
+            found = parts == part
+            by_entry[places[found] - (part << _INDEX_BITS)] += totals[found]
             by_cell = np.repeat(by_entry, uses)
             if add_other_rows:
                 own = _run_lengths(opens_entry | (np.diff(rows[cells], prepend=-1) != 0))
@@ -76,24 +92,43 @@ class NGrams:
 
     def _exploded(self, part: int) -> tuple[np.ndarray, np.ndarray]:
         """Every use of a part's n-grams, and its cell in the flattened grid of length and word."""
-        cells = np.flatnonzero(self._within_text & (self._keys >> 64 - _PART_BITS == part))
+        cells = np.flatnonzero(self._parts == part)
         return self._keys.take(cells), cells
 
 
-def numbered(bundle: pa.RecordBatch, count: int) -> np.ndarray:
-    """Numbers for ``count`` things of a bundle, which no other bundle uses."""
-    return (bundle["bundle"][0].as_py() << PLACE_BITS) + np.arange(count)
+def numbered(bundle: pa.RecordBatch, places: np.ndarray) -> np.ndarray:
+    """Numbers for some places in a bundle, which no other bundle uses."""
+    return (bundle["bundle"][0].as_py() << PLACE_BITS) + places
 
 
-def explode_ngrams(bundles: Bundles, order: int, part: int) -> DataFrame:
-    """A row per bundle and ``ngram`` of a part, with its ``entry`` number and ``uses``, by hash."""
+def mark_shared_ngrams(bundles: Bundles, order: int) -> DataFrame:
+    """Find, now, the entries whose n-gram may be in another bundle too."""
+    return mark_shared(bundles, lambda bundle: NGrams(bundle, order).distinct(), len(PARTS))
 
-    def explode(bundle: pa.RecordBatch, _: Answers) -> pa.Table:
-        keys, uses = NGrams(bundle, order).entries(part)
-        columns = [keys.view(np.int64), numbered(bundle, len(keys)), uses]
-        return pa.table(columns, ["ngram", "entry", "uses"])
 
-    exploded = bundles.map(explode, "ngram bigint, entry bigint, uses bigint")
+def explode_ngrams(
+    bundles: Bundles, order: int, parts: Sequence[int], shared: DataFrame | None = None
+) -> DataFrame:
+    """A row per bundle and ``ngram`` of some parts, with its ``entry`` number and ``uses``.
+
+    The rows are partitioned by hash. With ``shared``, from :func:`mark_shared_ngrams`, those that
+    are certain to be the only row of their n-gram are left out.
+    """
+
+    def explode(bundle: pa.RecordBatch, marks: pa.Table | None) -> pa.Table:
+        ngrams, tables = NGrams(bundle, order), []
+        for part in parts:
+            keys, uses = ngrams.entries(part)
+            wanted = np.arange(len(keys)) if marks is None else marked_places(marks, part)
+            numbers = numbered(bundle, (part << _INDEX_BITS) + wanted)
+            columns = [keys[wanted].view(np.int64), numbers, uses[wanted]]
+            tables.append(pa.table(columns, ["ngram", "entry", "uses"]))
+        return pa.concat_tables(tables)
+
+    if shared is None:
+        exploded = bundles.map(lambda bundle, _: explode(bundle, None), _ENTRIES)
+    else:
+        exploded = bundles.map_with(explode, _ENTRIES, shared.where(F.col("part").isin(*parts)))
     n_partitions = math.ceil(bundles.n_shards / _BUNDLES_PER_PARTITION)
     return exploded.repartition(max(n_partitions, shuffle_partitions(exploded)), "ngram")
 
@@ -124,7 +159,7 @@ class NGramCounts:
         bundles = Bundles.deal(documents.select(F.lit(None).alias("doc_id"), "text"))
         tables = []
         for part in PARTS:
-            uses = explode_ngrams(bundles, order, part).select("ngram", "uses")
+            uses = explode_ngrams(bundles, order, [part]).select("ngram", "uses")
             if base:
                 uses = uses.union(base.tables[part])
             counts = uses.groupBy("ngram").agg(F.sum("uses").alias("count"))

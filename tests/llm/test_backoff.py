@@ -63,5 +63,5 @@ def test_a_model_keeps_rare_ngrams_and_refuses_a_higher_order(spark, tmp_path):
 
 def test_a_hot_ngram_enters_the_join_once_per_bundle(spark):
     bundles = Bundles.deal(frame(spark, [(number, "la " * 50) for number in range(400)]))
-    uses = [row.uses for part in PARTS for row in explode_ngrams(bundles, 2, part).collect()]
+    uses = [row.uses for row in explode_ngrams(bundles, 2, PARTS).collect()]
     assert len(uses) <= 3 * bundles.n_shards and sum(uses) == 400 * (50 + 50 + 49)
