@@ -26,6 +26,7 @@ from starsift.llm import (
 )
 from starsift.llm.bundles import BUNDLE_BYTES
 from starsift.llm.queries import default_tokenizer_file
+from starsift.llm.sections import SECTION_BYTES
 from starsift.sources.scratch import scratch_path
 from tests.compare import assert_rows
 from tests.llm.corpora import frame, odd_rows, patchwork, prose
@@ -148,3 +149,11 @@ def test_attempts_fit_together_where_a_hot_group_is_spread(spark, set_limit, ope
     set_limit(BUNDLE_BYTES, 16_000)
     set_limit(conversations.PART_TURNS, 15)
     _assert_attempts_agree(frame(spark, patchwork(1) + PILE), operator)
+
+
+@pytest.mark.parametrize(
+    "operator", [substring_dedup.remove_repeated_words, suffix_dedup.remove_repeated_bytes]
+)
+def test_sections_of_different_attempts_fit_together(spark, set_limit, operator):
+    set_limit(SECTION_BYTES, 200)
+    _assert_attempts_agree(frame(spark, patchwork(1) + PILE), operator)
