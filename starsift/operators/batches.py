@@ -152,6 +152,13 @@ def cluster_in_shards(
     return placed.sortWithinPartitions(*hot.keys, _IS_ITEM)
 
 
+def each_group(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Inside a task, the runs of rows with equal keys. Each must be known to fit in memory."""
+    for batch in _regroup(_in_slices(batches), keys):
+        sizes = run_lengths(batch, keys)
+        yield from map(batch.slice, np.cumsum(sizes) - sizes, sizes)
+
+
 def schema_of(rows: DataFrame, columns: Sequence[str], *added: str) -> str:
     """The schema of some columns of a table, followed by ``added`` field definitions."""
     types = dict(rows.dtypes)

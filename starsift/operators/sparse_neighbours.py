@@ -1,36 +1,40 @@
 """Approximate most similar items, by the cosine of sparse vectors with positive values.
 
-Joining items on shared features is quadratic in a popular feature. Instead the search goes in
-passes, each of which gives an item a constant number of candidates and scores them in full:
+Joining items on shared features is quadratic in a popular feature, and so is anything that shuffles
+a row per candidate. Instead an item's whole vector is sent to each of its few heaviest features.
+There it is scored in full against the items that this feature weighs most in (impact order; Anh
+and Moffat, 2006), and only its best matches leave the task.
 
-* its neighbours' neighbours, by the best matches so far (Dong, Charikar and Li, 2011);
-* the items next to it when all are sorted by a signature of randomly drawn features, which needs
-  no special care for a popular signature or for identical items;
-* at first, the items that its main features weigh most in (impact order; Anh and Moffat, 2006).
-
-Passes go on until a sample of items has met the wanted share of its exact best matches. Whenever
-one brings little, the next reads further in impact order, which in the end reaches every match.
+How many features an item visits, and how deep it reads in each, is measured on the exact matches
+of a fixed-size sample. Neither has an upper limit, so in the end the search reaches every match.
 """
 
-from functools import reduce
-from itertools import count
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.vectors import rounded
+from starsift.functions.vectors import SCORE_DECIMALS
+from starsift.operators.batches import each_group
 from starsift.operators.ranking import number_rows, top_k_per_group
-from starsift.operators.skew import HotGroups, fits_broadcast, salted_join, shuffle_partitions
-from starsift.sources.scratch import Rolling, materialize
+from starsift.operators.skew import shuffle_partitions
+from starsift.operators.tiles import SEARCH_TILE, search_tiles
+from starsift.sources.scratch import materialize
+
+_SAMPLE_ITEMS = 512
+_MIN_VISITS = 8
+_MIN_DEPTH = 256
 
-_SAMPLE_ITEMS = 256
-_FIRST_DEPTH = 16
-_SIGNATURES_PER_PASS = 2
-_SIGNATURE_FEATURES = 3
-_ROW_BYTES = 64
+# The share of the permitted misses that either cut may cause. The rest covers the sample's error.
+_MISSES_PER_CUT = 0.25
 
-# The share of the missing matches that a pass must find to count as progress.
-_MIN_GAIN = 0.2
+# A feature that one in this many pairs of a tile shares is cheaper to multiply as a dense column.
+_DENSE_RARITY = 256
+_MAX_DENSE_FEATURES = 256
+_PRODUCTS_PER_STEP = 1 << 19
 
 
 def similar_items(
@@ -41,150 +45,179 @@ def similar_items(
     Returns ``item``, ``rank``, ``other`` and their true, rounded ``similarity``.
     """
     compared = compare_candidates(entries, k, min_similarity, recall)
-    return _best(_both_ways(compared), k, min_similarity).select(
-        F.col("item.name").alias("item"), "rank", F.col("other.name").alias("other"), "similarity"
-    )
+    return _best(compared, k).select("item", "rank", "other", "similarity")
 
 
 def compare_candidates(
     entries: DataFrame, k: int, min_similarity: float, recall: float = 0.9
 ) -> DataFrame:
-    """Every pair that the search scores: the ``short`` and ``long`` item and their ``similarity``.
-
-    An item is a struct of its ``name`` and its ``length`` in features.
-    """
-    postings = _postings(entries)
-    ideal = _best(_exact_matches(postings), k, min_similarity).groupBy("item")
-    ideal = materialize(ideal.agg(F.min("similarity").alias("bar"), F.count("*").alias("n_ideal")))
-    n_ideal = n_missing = ideal.agg(F.sum("n_ideal")).first()[0] or 0
-
-    pairs, graph, scored = Rolling(), Rolling(), []
-    depth, best = _FIRST_DEPTH, None
-    sources = [_by_impact(postings, depth)]
-    for draw in count(step=_SIGNATURES_PER_PASS):
-        fresh = _as_pairs(reduce(DataFrame.union, [*sources, _by_signature(postings, draw)]))
-        if scored:
-            fresh = fresh.join(reduce(DataFrame.union, scored), ["short", "long"], "left_anti")
-        scored.append(materialize(_score(pairs.replace(fresh), postings)))
-        known = _both_ways(scored[-1]) if best is None else best.union(_both_ways(scored[-1]))
-        best = graph.replace(_best(known, k + 1, 0).drop("rank"))
-
-        n_before, n_missing = n_missing, n_ideal - _n_met(best, ideal)
-        if n_missing <= (1 - recall) * n_ideal:
-            return reduce(DataFrame.union, scored)
-        sources = [_by_neighbours(best)]
-        if n_missing > (1 - _MIN_GAIN) * n_before:
-            depth *= 2
-            sources.append(_by_impact(postings, depth))
-
-
-def _postings(entries: DataFrame) -> DataFrame:
-    """Each unit vector's ``weight`` per feature, and its ``position`` among the feature's items."""
-    entries = materialize(entries)
-    items = entries.groupBy("item").agg(
-        F.sqrt(F.sum(F.pow("value", 2))).alias("norm"), F.count("*").alias("length")
-    )
-    weighted = salted_join(entries, items, ["item"]).select(
-        F.struct(F.col("item").alias("name"), "length").alias("item"),
-        "feature",
-        (F.col("value") / F.col("norm")).alias("weight"),
+    """Every pair that the search passes on: an ``item``, the ``other`` and their ``similarity``."""
+    vectors = materialize(_unit_vectors(entries))
+    shared = materialize(_shared_features(_sample_matches(vectors, k, min_similarity), vectors))
+    n_ideal = shared.select("item", "other").distinct().count()
+    n_spared = int(_MISSES_PER_CUT * (1 - recall) * n_ideal)
+
+    n_visits = max(_MIN_VISITS, _needed(shared, F.col("place"), n_spared))
+    main = _postings(vectors).where(F.col("place") < n_visits).drop("place")
+    lists = number_rows(main, ["feature"], [F.desc("weight"), "id"]).where(F.col("group_size") > 1)
+    lists = materialize(lists.select("id", "feature", "position"))
+    met = lists.withColumnRenamed("id", "other").join(
+        shared.where(F.col("place") < n_visits), ["other", "feature"]
     )
-    return materialize(number_rows(weighted, ["feature"], [F.desc("weight"), "item"]))
+    depth = max(_MIN_DEPTH, _needed(met, F.col("position"), n_spared))
 
+    visits = lists.select(
+        "id",
+        F.col("feature").alias("key"),
+        F.lit(True).alias("searches"),
+        (F.col("position") < depth).alias("is_filed"),
+    )
+    # A fixed partition count, because the vectors multiply after this join.
+    placed = vectors.repartition(shuffle_partitions(vectors), "id")
+    return _compare(search_tiles(visits.join(placed.hint("merge"), "id")), k, min_similarity)
 
-def _best(matches: DataFrame, k: int, min_similarity: float) -> DataFrame:
-    close = matches.where(F.col("similarity") >= min_similarity)
-    return top_k_per_group(close, ["item"], [F.desc("similarity"), "other"], k)
 
+def _unit_vectors(entries: DataFrame) -> DataFrame:
+    """One row per ``id``, with hashed ``features`` and their ``weights``, the heaviest first.
 
-def _both_ways(scored: DataFrame) -> DataFrame:
-    directions = F.array(
-        F.struct(F.col("short").alias("item"), F.col("long").alias("other")),
-        F.struct(F.col("long").alias("item"), F.col("short").alias("other")),
-    )
-    return scored.select(F.inline(directions), "similarity")
-
-
-def _exact_matches(postings: DataFrame) -> DataFrame:
-    """Every match of a sample of the items, however many features they have."""
-    names = postings.select("item").distinct()
-    sample = names.orderBy(F.xxhash64("item"), "item").limit(_SAMPLE_ITEMS)
-    weights = postings.select("item", "feature", "weight")
-    own = materialize(weights.join(F.broadcast(sample), "item"))
-    others = weights.toDF("other", "feature", "other_weight")
-    if fits_broadcast(own, _ROW_BYTES + F.octet_length(F.to_json(F.struct("*")))):
-        relevant = others.join(F.broadcast(own), "feature", "left_semi")
-        # Partitioned by item before the rows multiply, their sums need no further shuffle.
-        placed = relevant.repartition(shuffle_partitions(others), "other")
-        terms = placed.join(F.broadcast(own), "feature")
-    else:
-        terms = salted_join(others, own.hint("merge"), ["feature"])
-    similarity = rounded(F.sum(F.col("weight") * F.col("other_weight"))).alias("similarity")
-    return terms.where(F.col("item") != F.col("other")).groupBy("item", "other").agg(similarity)
-
-
-def _n_met(best: DataFrame, ideal: DataFrame) -> int:
-    """How many of the sample's ideal entries have been found, or others as similar."""
-    hits = best.join(F.broadcast(ideal), "item").where(F.col("similarity") > F.col("bar") - 1e-8)
-    per_item = hits.groupBy("item", "n_ideal").count()
-    return per_item.agg(F.sum(F.least("count", "n_ideal"))).first()[0] or 0
-
-
-def _by_impact(postings: DataFrame, depth: int) -> DataFrame:
-    """Split ``depth`` over an item's features by squared weight, and read that far in each list."""
-    reach = F.least(F.floor(depth * F.pow("weight", 2) + 1e-6), F.col("group_size"))
-    positions = F.explode(F.sequence(F.lit(0), reach - 1)).alias("position")
-    reads = postings.where(reach > 0).select("item", "feature", positions)
-    heads = postings.where(F.col("position") < depth)
-    found = heads.select(F.col("item").alias("other"), "feature", "position")
-    return salted_join(reads, found, ["feature", "position"]).select("item", "other")
-
-
-def _by_signature(postings: DataFrame, first_draw: int) -> DataFrame:
-    """Pair the items that are adjacent by signature. Sorted ranges split a popular one."""
-
-    def drawn(place: int) -> Column:
-        """A feature, with the chance of its squared weight; similar items tend to draw the same."""
-        chance = F.shiftrightunsigned(F.xxhash64("feature", "draw", F.lit(place)), 11) / 2.0**53
-        return F.min_by(F.xxhash64("feature"), -F.log1p(-chance) / F.pow("weight", 2))
-
-    draws = F.explode(F.sequence(F.lit(first_draw), F.lit(first_draw + _SIGNATURES_PER_PASS - 1)))
-    signature = F.array(*map(drawn, range(_SIGNATURE_FEATURES)), F.xxhash64("item", "draw"))
-    bucket = Window.partitionBy("slice", "draw", F.col("signature")[0]).orderBy("signature")
+    Equal weights are in the order of the hashes, so similar items tend to lead with the same ones.
+    """
+    value = F.col("value").cast("double")
+    entry = F.struct(value.alias("value"), F.xxhash64("feature").alias("feature"))
+    listed = F.collect_list(F.when(F.col("feature").isNotNull() & value.isNotNull(), entry))
     return (
-        postings.withColumn("draw", draws)
-        .groupBy("item", "draw")
-        .agg(signature.alias("signature"))
-        .repartitionByRange("draw", "signature")
-        .withColumn("slice", F.spark_partition_id())
-        .select("item", F.lag("item").over(bucket).alias("other"))
+        entries.where(F.col("item").isNotNull())
+        .groupBy(F.col("item").alias("id"))
+        .agg(F.sort_array(listed, asc=False).alias("all"), F.sqrt(F.sum(value**2)).alias("norm"))
+        .where(F.array_size("all") > 0)
+        .select(
+            "id",
+            F.col("all.feature").alias("features"),
+            F.transform("all.value", lambda x: x / F.col("norm")).alias("weights"),
+        )
     )
 
 
-def _by_neighbours(best: DataFrame) -> DataFrame:
-    links = best.select("item", "other")
-    paths = salted_join(links.toDF("item", "via"), links.toDF("via", "other"), ["via"])
-    return paths.select("item", "other")
+def _postings(vectors: DataFrame) -> DataFrame:
+    """One row per ``id`` and ``feature``, with its ``weight`` and its ``place`` in the vector."""
+    cells = vectors.select("id", F.posexplode(F.arrays_zip("features", "weights")))
+    return cells.select("id", "pos", "col.*").toDF("id", "place", "feature", "weight")
 
 
-def _as_pairs(candidates: DataFrame) -> DataFrame:
-    """Distinct pairs, as the item with fewer features, ``short``, and the other, ``long``."""
-    ends = [F.struct(f"{end}.length", F.col(end).alias("end")) for end in ("item", "other")]
-    return (
-        candidates.where(F.col("item") != F.col("other"))
-        .select(F.least(*ends)["end"].alias("short"), F.greatest(*ends)["end"].alias("long"))
-        .distinct()
-    )
+def _best(matches: DataFrame, k: int) -> DataFrame:
+    return top_k_per_group(matches, ["item"], [F.desc("similarity"), "other"], k)
+
 
+def _sample_matches(vectors: DataFrame, k: int, min_similarity: float) -> DataFrame:
+    """The best matches of a sample of the items, from a comparison with all items."""
+    sample = vectors.select("id").orderBy(F.xxhash64("id"), "id").limit(_SAMPLE_ITEMS)
+    marked = vectors.join(F.broadcast(sample.withColumn("searches", F.lit(True))), "id", "left")
+    roles = {"key": F.lit(0), "searches": F.col("searches").isNotNull(), "is_filed": F.lit(True)}
+    matches = _compare(search_tiles(marked.withColumns(roles)), k, min_similarity)
+    return materialize(_best(matches, k).select("item", "other"))
 
-def _score(pairs: DataFrame, postings: DataFrame) -> DataFrame:
-    """Look up each feature of the shorter item in the longer, so a huge item costs no more."""
+
+def _shared_features(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Each ``feature`` that one of a few pairs shares, and the later ``place`` that it has."""
 
     def side(name: str) -> DataFrame:
-        return postings.select("item", "feature", "weight").toDF(name, "feature", f"{name}_weight")
+        own = vectors.join(F.broadcast(pairs.select(F.col(name).alias("id"))), "id", "left_semi")
+        return _postings(own).drop("weight").toDF(name, f"{name}_place", "feature")
+
+    both = side("item").join(F.broadcast(pairs), "item").join(side("other"), ["other", "feature"])
+    place = F.greatest("item_place", "other_place").alias("place")
+    return both.select("item", "other", "feature", place)
+
+
+def _needed(shared: DataFrame, index: Column, n_spared: int) -> int:
+    """How many values of ``index`` give all but ``n_spared`` pairs a feature to meet under."""
+    needs = shared.groupBy("item", "other").agg((F.min(index) + 1).alias("need")).select("need")
+    rest = sorted((row.need for row in needs.collect()), reverse=True)[n_spared:]
+    return max(rest, default=0)
+
+
+def _compare(tiles: DataFrame, k: int, min_similarity: float) -> DataFrame:
+    """The distinct pairs of each searching ``item`` and its best ``other`` items of any tile."""
 
-    features = salted_join(pairs, side("short"), ["short"])
-    hubs = HotGroups.find(pairs, ["long"])
-    terms = hubs.join(features, side("long"), "left", also_on=["feature"])
-    product = F.col("short_weight") * F.coalesce("long_weight", F.lit(0.0))
-    return terms.groupBy("short", "long").agg(rounded(F.sum(product)).alias("similarity"))
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile in each_group(batches, SEARCH_TILE):
+            left, right = tile.filter(tile["searches"]), tile.filter(tile["is_filed"])
+            if len(left) and len(right):
+                yield from _closest(left, right, k + 1, min_similarity)
+
+    id_type = dict(tiles.dtypes)["id"]
+    return (
+        tiles.mapInArrow(compare, f"item {id_type}, other {id_type}, similarity double")
+        .where(F.col("item") != F.col("other"))
+        .repartition("item")
+        .groupBy("item", "other")
+        .agg(F.max("similarity").alias("similarity"))
+    )
+
+
+def _closest(
+    left: pa.RecordBatch, right: pa.RecordBatch, k: int, min_similarity: float
+) -> Iterator[pa.RecordBatch]:
+    """Each left row's ``k`` best right rows, by rounded similarity and then by their order."""
+    n, scale = len(right), 10**SCORE_DECIMALS
+    k = min(k, n)
+    for first, similarities in _dot_products(left, right):
+        # One integer per pair, which sorts in that order.
+        order = (similarities * scale + 0.5).astype(np.int64) * -n + np.arange(n)
+        order.partition(k - 1, axis=1)
+        negated, position = np.divmod(order[:, :k].ravel(), n)
+        close = np.flatnonzero(-negated / scale >= min_similarity)
+        yield pa.record_batch(
+            {
+                "item": left["id"].take(first + close // k),
+                "other": right["id"].take(position[close]),
+                "similarity": -negated[close] / scale,
+            }
+        )
+
+
+def _dot_products(left: pa.RecordBatch, right: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+    """The products of all left and right vectors, in bands, each with its first row's number."""
+    rows, features, weights = _cells(left)
+    targets, target_features, target_weights = _cells(right)
+    by_feature = np.argsort(target_features)
+    targets, target_weights = targets[by_feature], target_weights[by_feature]
+    known, starts, sizes = np.unique(
+        target_features[by_feature], return_index=True, return_counts=True
+    )
+    codes = np.searchsorted(known, features) % len(known)
+    rows, weights, codes = (cells[known[codes] == features] for cells in (rows, weights, codes))
+
+    n_pairs = np.bincount(codes, minlength=len(known)) * sizes
+    common = np.argsort(-n_pairs)[:_MAX_DENSE_FEATURES]
+    common = common[n_pairs[common] * _DENSE_RARITY > len(left) * len(right)]
+    column = np.full(len(known), -1)
+    column[common] = np.arange(len(common))
+
+    def dense(n_rows: int, at: np.ndarray, columns: np.ndarray, values: np.ndarray) -> np.ndarray:
+        matrix, kept = np.zeros((n_rows, len(common))), columns >= 0
+        matrix[at[kept], columns[kept]] = values[kept]
+        return matrix
+
+    dense_left = dense(len(left), rows, column[codes], weights)
+    dense_right = dense(len(right), targets, np.repeat(column, sizes), target_weights)
+    rows, weights, codes = (cells[column[codes] < 0] for cells in (rows, weights, codes))
+
+    height = max(1, _PRODUCTS_PER_STEP // len(right))
+    for first in range(0, len(left), height):
+        band = dense_left[first : first + height] @ dense_right.T
+        own = np.arange(*np.searchsorted(rows, [first, first + height]))
+        steps = np.cumsum(sizes[codes[own]]) // _PRODUCTS_PER_STEP
+        for step in np.split(own, np.flatnonzero(np.diff(steps)) + 1):
+            counts = sizes[codes[step]]
+            shifts = np.repeat(starts[codes[step]] - np.cumsum(counts) + counts, counts)
+            met = shifts + np.arange(len(shifts))
+            pairs = np.repeat((rows[step] - first) * len(right), counts) + targets[met]
+            np.add.at(band.ravel(), pairs, np.repeat(weights[step], counts) * target_weights[met])
+        yield first, band
+
+
+def _cells(vectors: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, feature and weight of every entry."""
+    rows = pc.list_parent_indices(vectors["features"]).to_numpy()
+    return rows, vectors["features"].flatten().to_numpy(), vectors["weights"].flatten().to_numpy()

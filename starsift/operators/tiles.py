@@ -11,10 +11,17 @@ from starsift import settings
 from starsift.operators.arrays import extend, run_lengths
 from starsift.operators.batches import VectorBatch, cluster, map_whole_groups, schema_of
 from starsift.operators.encoding import Vectors
-from starsift.operators.skew import HotGroups, shuffle_partitions
+from starsift.operators.skew import HotGroups, lookup_join, shuffle_partitions
+from starsift.sources.scratch import materialize
+
+SEARCH_TILE = ["key", "tile"]
 
 _PAIRS_PER_BATCH = 20_000
 
+# A search keeps only the best few pairs of a row, so its blocks can be this many times as long.
+_SEARCH_BLOCK_FACTOR = 8
+_GRID_ROW_BYTES = 32
+
 
 def map_tiles(
     left: DataFrame,
@@ -56,6 +63,39 @@ def map_tiles(
     return map_whole_groups(tiles, tile, vectors, ["_is_right", *keep], compare, schema)
 
 
+def search_tiles(rows: DataFrame) -> DataFrame:
+    """Let each row that ``searches`` meet each that ``is_filed`` under its ``key`` in one ``tile``.
+
+    The result is clustered by key and tile, and sorted by ``id`` within them. A row with both
+    roles is shuffled once. Only a key with too many rows for one task is cut into a grid of tiles.
+    """
+    block = _SEARCH_BLOCK_FACTOR * settings.TILE_ROWS.of(rows.sparkSession)
+    counted = rows.groupBy("key").agg(
+        F.ceil(F.count_if("searches") / block).alias("_n_down"),
+        F.ceil(F.count_if("is_filed") / block).alias("_n_across"),
+    )
+    grids = materialize(counted.where(F.greatest("_n_down", "_n_across") > 1))
+    n_down, n_across = (F.greatest(name, F.lit(1)) for name in ("_n_down", "_n_across"))
+    down, across = F.pmod(F.hash("id"), n_down), F.pmod(F.hash("id", "key"), n_across)
+    line = F.sequence(down * n_across, (down + 1) * n_across - 1)
+    column = F.sequence(across, n_down * n_across - 1, n_across)
+    searches, is_filed = F.col("searches"), F.col("is_filed")
+    own = F.when(searches & is_filed, F.array_union(line, column))
+    roles = {
+        "searches": searches & (F.floor(F.col("tile") / n_across) == down),
+        "is_filed": is_filed & (F.col("tile") % n_across == across),
+    }
+    # A fixed partition count, because a tile's bytes say little about the work that it holds.
+    return (
+        lookup_join(rows, grids, ["key"], grids.count() * _GRID_ROW_BYTES)
+        .withColumn("tile", F.explode(own.when(searches, line).when(is_filed, column)))
+        .withColumns(roles)
+        .drop("_n_down", "_n_across")
+        .repartition(shuffle_partitions(rows), *SEARCH_TILE)
+        .sortWithinPartitions(*SEARCH_TILE, "id")
+    )
+
+
 def pairwise_distances(
     items: DataFrame, keys: Sequence[str], vectors: Vectors, keep: Sequence[str]
 ) -> DataFrame:

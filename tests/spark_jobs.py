@@ -1,7 +1,9 @@
-"""Counting the Spark jobs that some work starts."""
+"""Counting the Spark jobs that some work starts, and the bytes that they move."""
 
+import json
 import uuid
 from collections.abc import Callable
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -15,3 +17,30 @@ def count_jobs(spark: SparkSession, work: Callable[[], object]) -> int:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     return len(context.statusTracker().getJobIdsForGroup(group))
+
+
+def moved_bytes(spark: SparkSession, folder: Path, work: Callable[[], object]) -> int:
+    """The bytes shuffled, spilled and written, by an event log that is kept in ``folder``."""
+    jvm, context, name = spark._jvm, spark.sparkContext._jsc.sc(), uuid.uuid4().hex
+    conf = context.getConf().set("spark.eventLog.compress", "false")
+    conf.set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        name, jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), conf
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        work()
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    events = map(json.loads, (folder / name).read_bytes().splitlines())
+    return sum(
+        task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+        + task["Disk Bytes Spilled"]
+        + task["Output Metrics"]["Bytes Written"]
+        for event in events
+        if (task := event.get("Task Metrics"))
+    )
