@@ -1,34 +1,48 @@
-"""Approximate nearest neighbours of every row, by recursive cluster pruning.
+"""Approximate nearest neighbours of every row, by cluster pruning.
 
-A random share of the rows become *leaders*. Each row is filed under its nearest leader and
-searches the rows filed under its few nearest ones (Chierichetti et al., 2007). Finding those
-leaders is the same problem on a far smaller table, so the search recurses until the leaders are
-few enough to broadcast. The work grows as n log n, and nothing that is broadcast grows.
+Each row is filed under its nearest *leader* and searches the rows filed under its few nearest ones
+(Chierichetti et al., 2007). The leaders start as random rows and are moved by k-means on a sample
+of at most 32,768 rows, after which far fewer visits are needed. They are broadcast, so a vector is
+never joined: it is shuffled once for each leader that it visits.
 
-How many leaders to visit is measured, not guessed. The exact neighbours of a fixed-size sample are
-found in one pass, and every row visits as many leaders as that sample needed for the wanted recall.
+Which leaders to visit is measured, not guessed. The exact neighbours of a fixed-size sample are
+found in one pass, and every row looks as far as that sample needed for the wanted recall.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.vectors import SCORE_DECIMALS
-from starsift.operators.arrays import to_matrix
-from starsift.operators.batches import VectorBatch, map_vectors, schema_of, unit_vectors
+from starsift.operators.arrays import segment_sums, unit_rows
+from starsift.operators.batches import (
+    VectorBatch,
+    map_vectors,
+    map_whole_groups,
+    schema_of,
+    unit_vectors,
+)
 from starsift.operators.encoding import Vectors
 from starsift.operators.ranking import top_k_per_group
-from starsift.operators.skew import spread
-from starsift.operators.tiles import map_tiles
+from starsift.operators.skew import lookup_join, spread
+from starsift.operators.tiles import SEARCH_TILE, search_tiles
 from starsift.sources.scratch import materialize
 
-_SAMPLE_ROWS = 256
-_FIRST_DEPTH = 8
-_TOP_LEADERS = 1_024
+_SAMPLE_ROWS = 512
+_MAX_LEADERS = 4_096
+_MAX_FIT_ROWS = 32_768
+_FIT_ROWS_PER_LEADER = 64
+_FIT_PASSES = 8
+_PAIRS_PER_STEP = 1 << 20
+_ROUTED_ROWS = 512
+
+# The share of the permitted misses that either cut may cause. The rest covers the sample's error.
+_MISSES_PER_CUT = 0.35
 
 
 def nearest_neighbours(
@@ -39,114 +53,181 @@ def nearest_neighbours(
     recall: float = 0.92,
     rows_per_leader: int = 128,
 ) -> DataFrame:
-    """Up to ``k`` other rows per unique id: ``rank``, ``neighbour_id`` and true ``distance``."""
-    rows = spread(items.select(F.col(id_column).alias("id"), vectors.column))
+    """Up to ``k`` other rows per unique id: ``rank``, ``neighbour_id`` and true ``distance``.
+
+    A large table has more than ``rows_per_leader``: with n rows, at most root n leaders are used,
+    so that choosing among them never costs more than the search itself.
+    """
+    named = items.select(F.col(id_column).alias("id"), vectors.column)
+    rows = spread(named.where(F.col("id").isNotNull()))
+    rows = rows.withColumn("fingerprint", F.xxhash64(vectors.column))
+    schema = schema_of(rows, ["id"], f"found {dict(rows.dtypes)['id']}", "distance double")
     usable = materialize(_fingerprints(rows, vectors))
-    sample = usable.select("id").orderBy(F.xxhash64("id"), "id").limit(_SAMPLE_ROWS)
-    sampled = unit_vectors(rows.join(F.broadcast(sample), "id"), vectors, ["id"]).toArrow()
 
     # Ties go to the smallest id, so only the first k + 1 copies of a vector can be neighbours.
-    first_copies = top_k_per_group(usable, ["fingerprint"], ["id"], k + 1).select("id")
-    search = _Search(rows, vectors, sampled, recall, rows_per_leader)
-    others = search.nearest(materialize(first_copies), k + 1).where(F.col("id") != F.col("found"))
-    return _best(others, k).select(
+    targets = materialize(top_k_per_group(usable, ["fingerprint"], ["id"], k + 1))
+    rows = _mark_targets(rows, targets.where(F.col("rank") == k + 1))
+
+    def compare(batches: Iterator[VectorBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for tile in batch.groups(SEARCH_TILE):
+                ids, left, right = tile.rows["id"], tile.column("searches"), tile.column("is_filed")
+                sides = ids.filter(left), tile.units[left], ids.filter(right), tile.units[right]
+                yield from _closest(*sides, k + 1)
+
+    if n_targets := targets.count():
+        n_leaders = ceil(min(n_targets / rows_per_leader, sqrt(n_targets), _MAX_LEADERS))
+        n_fitted = min(_FIT_ROWS_PER_LEADER * n_leaders, _MAX_FIT_ROWS)
+        leaders = _fit(_fetch(rows, _draw(targets, n_fitted, 1), vectors)[1], n_leaders, k)
+        sample = _fetch(rows, _draw(usable, _SAMPLE_ROWS, 2), vectors)
+        truth = materialize(_exact(rows.where("is_target"), vectors, sample, k, schema))
+        found = _fetch(rows, truth.select(F.col("found").alias("id")), vectors)
+        reach = _reach(leaders, sample, found, truth.toArrow(), recall)
+        tiles = search_tiles(_visits(rows, vectors, leaders, *reach))
+        roles = ["id", "searches", "is_filed"]
+        met = map_whole_groups(tiles, SEARCH_TILE, vectors, roles, compare, schema)
+    else:
+        met = items.sparkSession.createDataFrame([], schema)
+    return _best(met, k).select(
         F.col("id").alias(id_column), "rank", F.col("found").alias("neighbour_id"), "distance"
     )
 
 
-@dataclass(frozen=True)
-class _Search:
-    """Searches subsets of ``rows``, given by their ids, on behalf of all ``rows``."""
-
-    rows: DataFrame
-    vectors: Vectors
-    sample: pa.Table
-    recall: float
-    rows_per_leader: int
-
-    def nearest_leaders(self, leaders: DataFrame, n_leaders: int, k: int) -> DataFrame:
-        """Like :meth:`nearest`; the top level of leaders is compared with every row."""
-        if n_leaders > _TOP_LEADERS:
-            return self.nearest(leaders, k)
-        few = unit_vectors(self.rows.join(leaders, "id", "left_semi"), self.vectors, ["id"])
-        return self._exact(self.rows, few.toArrow(), k, few_are_searching=False)
-
-    def nearest(self, ids: DataFrame, k: int) -> DataFrame:
-        """Each row's ``k`` nearest among ``ids``: ``id``, ``found``, ``distance`` and ``rank``."""
-        n_targets, first_id = ids.agg(F.count("*"), F.min("id")).first()
-        targets = self.rows.join(ids, "id", "left_semi")
-        drawn = F.pmod(F.xxhash64("id", F.lit(n_targets)), F.lit(self.rows_per_leader)) == 0
-        leaders = ids.where(drawn | (F.col("id") == first_id))
-        visits = self._visits(leaders, self._exact(targets, self.sample, k, few_are_searching=True))
-        searching = self.rows.join(visits.drop("rank"), "id")
-        filed = targets.join(visits.where(F.col("rank") == 1).drop("rank"), "id")
-
-        def compare(left: VectorBatch, right: VectorBatch) -> Iterator[pa.RecordBatch]:
-            yield _closest(left.rows["id"], left.units, right.rows["id"], right.units, k)
-
-        tiles = map_tiles(searching, filed, ["leader"], self.vectors, ["id"], compare, self._schema)
-        return _best(tiles, k)
-
-    def _visits(self, leaders: DataFrame, truth: DataFrame) -> DataFrame:
-        """Each row's nearest leaders, as many as it takes to meet enough of ``truth``."""
-        truth = materialize(truth.select("id", "found"))
-        n_leaders, depth = leaders.count(), _FIRST_DEPTH
-        while True:
-            near = self.nearest_leaders(leaders, n_leaders, depth)
-            visits = materialize(near.select("id", F.col("found").alias("leader"), "rank"))
-            homes = visits.where(F.col("rank") == 1).select(F.col("id").alias("found"), "leader")
-            met = truth.join(homes, "found").join(visits, ["id", "leader"], "left")
-            needed = F.percentile_approx(F.coalesce("rank", F.lit(depth + 1)), self.recall)
-            n_visits = met.agg(needed).first()[0] or 1
-            if n_visits <= depth or depth >= n_leaders:
-                return visits.where(F.col("rank") <= n_visits)
-            depth *= 4
-
-    def _exact(self, many: DataFrame, few: pa.Table, k: int, few_are_searching: bool) -> DataFrame:
-        """Compare every row of a table with a bounded set of unit vectors, in either direction."""
-        units = to_matrix(few["unit"].combine_chunks(), self.vectors.dimensions)
-        shipped = many.sparkSession.sparkContext.broadcast((few["id"].combine_chunks(), units))
-
-        def compare(batches: Iterator[VectorBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                sides = [shipped.value, (batch.rows["id"], batch.units)]
-                searching, searched = sides if few_are_searching else reversed(sides)
-                yield _closest(*searching, *searched, k)
-
-        return _best(map_vectors(many, self.vectors, ["id"], compare, self._schema), k)
-
-    @property
-    def _schema(self) -> str:
-        id_type = dict(self.rows.dtypes)["id"]
-        return f"id {id_type}, found {id_type}, distance double"
-
-
 def _best(candidates: DataFrame, k: int) -> DataFrame:
-    return top_k_per_group(candidates, ["id"], ["distance", "found"], k)
+    others = candidates.where(F.col("id") != F.col("found"))
+    return top_k_per_group(others, ["id"], ["distance", "found"], k)
 
 
 def _fingerprints(rows: DataFrame, vectors: Vectors) -> DataFrame:
-    """The ``id`` of every row that has a direction, and a ``fingerprint`` that copies share."""
+    """The ``id`` of every row that has a direction, and the ``fingerprint`` that copies share."""
     keep = ["id", "fingerprint"]
-    marked = rows.withColumn("fingerprint", F.xxhash64(vectors.column))
-    schema = schema_of(marked, keep)
-    return map_vectors(marked, vectors, keep, lambda batches: (b.rows for b in batches), schema)
+    schema = schema_of(rows, keep)
+    return map_vectors(rows, vectors, keep, lambda batches: (b.rows for b in batches), schema)
+
+
+def _mark_targets(rows: DataFrame, last_copies: DataFrame) -> DataFrame:
+    """Add ``is_target``, which is false for the copies of a vector after the given last one."""
+    last = last_copies.select("fingerprint", F.col("id").alias("last_id"))
+    n_bytes = last.agg(F.sum(32 + F.octet_length(F.col("last_id").cast("string")))).first()[0]
+    is_target = F.col("last_id").isNull() | (F.col("id") <= F.col("last_id"))
+    return lookup_join(rows, last, ["fingerprint"], n_bytes or 0).withColumn("is_target", is_target)
+
+
+def _draw(rows: DataFrame, n: int, seed: int) -> DataFrame:
+    return rows.select("id").orderBy(F.xxhash64("id", F.lit(seed)), "id").limit(n)
+
+
+def _fetch(rows: DataFrame, ids: DataFrame, vectors: Vectors) -> tuple[pa.Array, np.ndarray]:
+    """A bounded set of ids, in order, and their unit vectors in single precision."""
+    few = unit_vectors(rows.join(F.broadcast(ids), "id", "left_semi"), vectors, ["id"])
+    table = few.withColumn("unit", F.col("unit").cast("array<float>")).toArrow().sort_by("id")
+    units = pc.list_flatten(table["unit"]).to_numpy().reshape(-1, vectors.dimensions)
+    return table["id"].combine_chunks(), units
+
+
+def _fit(units: np.ndarray, n_leaders: int, k: int) -> np.ndarray:
+    """Draw leaders, and move each to the middle of the rows that are nearest to it.
+
+    A leader that ends with unusually few rows, too few to fill their lists of ``k``, is dropped.
+    """
+    parts = np.array_split(units, ceil(len(units) / _ROUTED_ROWS))
+
+    def file_under(leaders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        homes = np.concatenate([(part @ leaders.T).argmax(axis=1) for part in parts])
+        return np.bincount(homes, minlength=len(leaders)), np.argsort(homes, kind="stable")
+
+    drawn = np.random.default_rng(0).permutation(len(units))[:n_leaders]
+    leaders = np.unique(units[drawn], axis=0)
+    for _ in range(_FIT_PASSES):
+        moved = unit_rows(segment_sums(units, *file_under(leaders)))
+        leaders = np.where(np.isnan(moved), leaders, moved).astype(np.float32)
+    sizes, _ = file_under(leaders)
+    return leaders[sizes > min(k, sizes.mean() / 4)]
+
+
+def _exact(
+    targets: DataFrame, vectors: Vectors, sample: tuple[pa.Array, np.ndarray], k: int, schema: str
+) -> DataFrame:
+    """The ``k`` nearest of all ``targets`` to each row of the sample."""
+    shipped = targets.sparkSession.sparkContext.broadcast(sample)
+
+    def compare(batches: Iterator[VectorBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _closest(*shipped.value, batch.rows["id"], batch.units, k + 1)
+
+    return _best(map_vectors(targets, vectors, ["id"], compare, schema), k)
+
+
+def _reach(
+    leaders: np.ndarray,
+    sample: tuple[pa.Array, np.ndarray],
+    found: tuple[pa.Array, np.ndarray],
+    truth: pa.Table,
+    recall: float,
+) -> tuple[int, float]:
+    """The most leaders that a row has to visit, and how much further than its nearest they lie."""
+    if not len(truth):
+        return 1, 0.0
+    searching = pc.index_in(truth["id"], sample[0]).to_numpy()
+    homes = (found[1] @ leaders.T).argmax(axis=1)[pc.index_in(truth["found"], found[0]).to_numpy()]
+    closeness = sample[1].astype(np.float64) @ leaders.T
+    ranks = np.argsort(np.argsort(-closeness, axis=1), axis=1)[searching, homes] + 1
+    gaps = closeness.max(axis=1)[searching] - closeness[searching, homes]
+    last_met = -1 - int(_MISSES_PER_CUT * (1 - recall) * len(truth))
+    max_visits = np.sort(ranks)[last_met]
+    return int(max_visits), float(np.sort(gaps[ranks <= max_visits])[last_met])
+
+
+def _visits(
+    rows: DataFrame, vectors: Vectors, leaders: np.ndarray, max_visits: int, max_gap: float
+) -> DataFrame:
+    """Each row under every leader that it visits, as :func:`search_tiles` takes it."""
+    shipped = rows.sparkSession.sparkContext.broadcast(leaders)
+
+    @F.arrow_udf("array<int>")
+    def nearest_leaders(prepared: pa.Array) -> pa.Array:
+        lists, columns = [pa.array([], pa.list_(pa.int32()))], shipped.value.T.astype(np.float64)
+        for first in range(0, len(prepared), _ROUTED_ROWS):
+            units = unit_rows(vectors.encoder.encode(prepared.slice(first, _ROUTED_ROWS)))
+            distances = 1 - units @ columns
+            few = np.argpartition(distances, max_visits - 1, axis=1)[:, :max_visits]
+            distances = np.take_along_axis(distances, few, axis=1)
+            few = np.take_along_axis(few, np.argsort(distances, axis=1), axis=1).astype(np.int32)
+            distances.sort(axis=1)
+            is_near = distances <= distances[:, :1] + max_gap
+            offsets = np.append(0, np.cumsum(is_near.sum(axis=1))).astype(np.int32)
+            lists.append(pa.ListArray.from_arrays(offsets, few[is_near]))
+        return pa.concat_arrays(lists)
+
+    near = nearest_leaders(vectors.encoder.prepare(F.col(vectors.column)))
+    return rows.select("*", F.posexplode(near).alias("visit", "key")).select(
+        "id",
+        vectors.column,
+        "key",
+        F.lit(True).alias("searches"),
+        (F.col("is_target") & (F.col("visit") == 0)).alias("is_filed"),
+    )
 
 
 def _closest(
     ids: pa.Array, units: np.ndarray, target_ids: pa.Array, target_units: np.ndarray, k: int
-) -> pa.RecordBatch:
+) -> Iterator[pa.RecordBatch]:
     """Each row's ``k`` nearest targets, by rounded distance and then by id."""
     by_id = np.argsort(target_ids.to_numpy(zero_copy_only=False))
-    n, scale = len(by_id), 10**SCORE_DECIMALS
-    k = min(k, n)
-    # One integer per pair, which sorts in that order.
-    order = np.rint((1 - units @ target_units[by_id].T) * scale).astype(np.int64) * n + np.arange(n)
-    distance, position = np.divmod(np.partition(order, k - 1, axis=1)[:, :k].ravel(), n)
-    return pa.record_batch(
-        {
-            "id": ids.take(np.repeat(np.arange(len(ids)), k)),
-            "found": target_ids.take(by_id[position]),
-            "distance": distance / scale,
-        }
-    )
+    n, scale, columns = len(by_id), 10**SCORE_DECIMALS, target_units[by_id].T
+    if not n:
+        return
+    k, height = min(k, n), max(1, _PAIRS_PER_STEP // n)
+    for first in range(0, len(ids), height):
+        distances = 1 - units[first : first + height] @ columns
+        # One integer per pair, which sorts in that order.
+        order = np.rint(distances * scale).astype(np.int64) * n + np.arange(n)
+        order.partition(k - 1, axis=1)
+        distance, position = np.divmod(order[:, :k].ravel(), n)
+        yield pa.record_batch(
+            {
+                "id": ids.take(first + np.arange(len(position)) // k),
+                "found": target_ids.take(by_id[position]),
+                "distance": distance / scale,
+            }
+        )
