@@ -80,6 +80,8 @@ class BroadcastWordEncoder(Encoder):
 class JoinedWordEncoder(Encoder):
     """A :func:`word_encoder` whose model stays a table. Each bag of words is joined once."""
 
+    is_costly = True
+
     def __init__(self, model: DataFrame, dimensions: int):
         self.dimensions = dimensions
         self._model = model

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.operators.arrays import extend, run_lengths, to_lists, unit_rows
+from starsift.operators.arrays import extend, run_lengths, to_lists, to_matrix, unit_rows
 from starsift.operators.encoding import StoredVectors, Vectors
 from starsift.operators.skew import SHARD, HotGroups, shuffle_partitions, spread
 from starsift.sources.scratch import materialize
@@ -55,17 +55,23 @@ Kernel = Callable[[Iterator[VectorBatch]], Iterable[pa.RecordBatch]]
 
 
 def map_vectors(
-    items: DataFrame, vectors: Vectors, keep: Sequence[str], kernel: Kernel, schema: str
+    items: DataFrame,
+    vectors: Vectors,
+    keep: Sequence[str],
+    kernel: Kernel,
+    schema: str,
+    given: str | None = None,
 ) -> DataFrame:
     """Run ``kernel`` over each partition's unit vectors and their ``keep`` columns.
 
-    Rows whose vector is missing, zero or not finite are left out.
+    Rows whose vector is missing, zero or not finite are left out. A row that has an array in the
+    column ``given`` gets that, unscaled, in place of its unit vector.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
-        return kernel(_encode(_in_slices(batches), vectors, keep))
+        return kernel(_encode(_in_slices(batches), vectors, keep, given))
 
-    return _prepare(items, vectors, keep).mapInArrow(run, schema)
+    return _prepare(items, vectors, [*keep, given] if given else keep).mapInArrow(run, schema)
 
 
 def map_whole_groups(
@@ -178,10 +184,16 @@ def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _encode(
-    batches: Iterator[pa.RecordBatch], vectors: Vectors, keep: Sequence[str]
+    batches: Iterator[pa.RecordBatch],
+    vectors: Vectors,
+    keep: Sequence[str],
+    given: str | None = None,
 ) -> Iterator[VectorBatch]:
     for batch in batches:
         units = unit_rows(vectors.encoder.encode(batch[_PREPARED]))
+        if given:
+            is_given = batch[given].is_valid().to_numpy(zero_copy_only=False)
+            units[is_given] = to_matrix(batch[given].drop_null(), vectors.dimensions)
         usable = ~np.isnan(units[:, 0])
         rows = batch.select([*keep, _WEIGHT])
         if not usable.all():

@@ -36,6 +36,7 @@ from starsift.operators.batches import (
 )
 from starsift.operators.encoding import Vectors
 from starsift.operators.skew import HotGroups
+from starsift.sources.scratch import materialize
 
 SUM_FIELDS = "total_weight bigint, vector_sum array<double>"
 
@@ -129,6 +130,72 @@ def distances_to(
     return map_with_anchors(items, anchors, hot, vectors, needed, measure, schema)
 
 
+def group_summaries(items: DataFrame, keys: Sequence[str], vectors: Vectors) -> DataFrame:
+    """Rows that determine each group's centre: one with that ``centre``, or one per member.
+
+    A centre takes the room of dozens of texts, so a group within ``spark.starsift.listedRows``
+    keeps its members' source column instead, unless they are weighted or costly to encode.
+    """
+    items = items.select(vectors.along_with(keys))
+    lists_none = settings.LISTED_ROWS.of(items.sparkSession) < 1
+    if lists_none or vectors.encoder.is_costly or vectors.weight:
+        listed, summed = items.limit(0), items
+    else:
+        large = HotGroups.find(items, keys, settings.LISTED_ROWS)
+        listed, summed = large.outside(items), large.inside(items)
+    centres = materialize(vector_sums(summed, keys, vectors).select(*keys, centre()))
+    return listed.select(*keys, vectors.column).unionByName(centres, allowMissingColumns=True)
+
+
+def distances_to_summaries(
+    items: DataFrame,
+    summaries: DataFrame,
+    hot: HotGroups,
+    vectors: Vectors,
+    keep: Sequence[str],
+    label: str,
+    targets: Mapping[str, str],
+) -> DataFrame:
+    """Each row's mean distance to the groups of :func:`group_summaries` that share its keys.
+
+    Those groups differ in the column ``label``, and ``targets`` maps each result name to one of
+    its values. A missing group gives null.
+    """
+    keys, keep, vectors = list(hot.keys), list(keep), Vectors(vectors.column, vectors.encoder)
+    items, local = vectors.localize(items)
+    if local != vectors:
+        listed, _ = vectors.localize(summaries.where(F.col("centre").isNull()))
+        summed = summaries.where(F.col("centre").isNotNull())
+        summaries = listed.unionByName(summed, allowMissingColumns=True)
+
+    def measure(batches: Iterator[VectorBatch]) -> Iterator[pa.RecordBatch]:
+        last_keys, carried = None, {}
+        for batch in batches:
+            sizes = run_lengths(batch.rows, keys)
+            runs = np.repeat(np.arange(len(sizes)), sizes)
+            is_item = batch.rows[label].is_null().to_numpy(zero_copy_only=False)
+            continues = batch.rows.select(keys)[:1].to_pylist() == last_keys
+            last_keys, distances = batch.rows.select(keys)[-1:].to_pylist(), {}
+            for name, value in targets.items():
+                members = np.flatnonzero(batch.column(label) == value)
+                counts = np.bincount(runs[members], minlength=len(sizes))
+                sums = segment_sums(batch.units, counts, members)
+                if continues:
+                    counts[0] += carried[name][0]
+                    sums[0] += carried[name][1]
+                carried[name] = counts[-1], sums[-1]
+                # Shards that share a task each bring the whole summary, which leaves its mean.
+                centres = sums / np.where(counts > 0, counts, np.nan)[:, None]
+                distances[name] = 1 - row_dots(batch.units[is_item], centres[runs[is_item]])
+            yield extend(batch.rows.select(keep).filter(is_item), **distances)
+
+    columns = list(dict.fromkeys([*keys, *keep]))
+    heads = summaries.select(*keys, label, local.column, "centre")
+    merged = cluster_in_shards(items.select(local.along_with(columns)), hot, heads)
+    schema = schema_of(items, keep, *(f"{name} double" for name in targets))
+    return map_vectors(merged, local, [*columns, label], measure, schema, given="centre")
+
+
 def _sum_in_shards(items: DataFrame, vectors: Vectors, hot: HotGroups) -> DataFrame:
     shards = cluster_in_shards(items.select(vectors.along_with(hot.keys)), hot)
     return add_sums(_sum_partitions(shards, hot.keys, vectors), hot.keys)

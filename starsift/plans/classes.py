@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from starsift.functions.ratings import POLARITIES, POSITIVE
 from starsift.functions.vectors import dot, rounded
-from starsift.operators.centrality import centre, distances_to, vector_sums
+from starsift.operators.centrality import (
+    centre,
+    distances_to,
+    distances_to_summaries,
+    group_summaries,
+    vector_sums,
+)
 from starsift.operators.encoding import StoredVectors, Vectors
 from starsift.operators.kmeans import spherical_k_means
 from starsift.operators.medoids import k_medoids
@@ -122,6 +128,11 @@ def product_centres(reviews: DataFrame, vectors: Vectors = EMBEDDING) -> DataFra
     )
 
 
+def class_summaries(reviews: DataFrame, vectors: Vectors) -> DataFrame:
+    """What scoring needs of each class, in little room: its centre, or its few members' texts."""
+    return group_summaries(class_members(reviews), CLASS_KEYS, vectors)
+
+
 def class_separation(centres: DataFrame) -> DataFrame:
     """From :func:`product_centres`: the mean distance within each class and between the two."""
     return centres.select(
@@ -137,8 +148,14 @@ def class_separation(centres: DataFrame) -> DataFrame:
 def distances_to_classes(
     reviews: DataFrame, centres: DataFrame, vectors: Vectors, keep: list[str]
 ) -> DataFrame:
-    """Each review's unrounded ``positive_distance`` and ``negative_distance`` to its product."""
+    """Each review's unrounded ``positive_distance`` and ``negative_distance`` to its product.
+
+    ``centres`` comes from :func:`product_centres` or from :func:`class_summaries`.
+    """
     hot = HotGroups.find(reviews, ["product_id"])
+    if "polarity" in centres.columns:
+        labels = {f"{polarity}_distance": polarity for polarity in POLARITIES}
+        return distances_to_summaries(reviews, centres, hot, vectors, keep, "polarity", labels)
     targets = {f"{polarity}_distance": f"{polarity}_centre" for polarity in POLARITIES}
     return distances_to(reviews, centres, hot, vectors, keep, targets)
 

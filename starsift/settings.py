@@ -28,6 +28,9 @@ IN_MEMORY_ROWS = Limit("spark.starsift.inMemoryRows", 10_000)
 # Rows on each side of one tile of a blocked distance computation.
 TILE_ROWS = Limit("spark.starsift.tileRows", 1_000)
 
+# The largest group that is stored as its texts, which take less room than a centre would.
+LISTED_ROWS = Limit("spark.starsift.listedRows", 32)
+
 # The most hot keys that are broadcast, at 12 bytes each. A longer list is joined by shuffle.
 BROADCAST_KEYS = Limit("spark.starsift.broadcastKeys", 1_000_000)
 

@@ -10,7 +10,6 @@ from starsift.operators.encoding import Encoder, Vectors
 from starsift.plans import classes
 from starsift.plans.selection import CLASS_KEYS
 from starsift.sources.commits import AppendTable, UpsertTable
-from starsift.sources.scratch import materialize
 from starsift.streaming.base import StreamJob
 
 
@@ -45,7 +44,7 @@ class ReviewScoringStream(StreamJob):
     def start(self, arrivals: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Store the classes of ``history`` first. A resumed job keeps those that it began with."""
         if not self.centres.n_live_commits():
-            self.centres.compact(materialize(classes.product_centres(self.history, self.vectors)))
+            self.centres.compact(classes.class_summaries(self.history, self.vectors))
         return super().start(arrivals, interval)
 
     def store(self, batch: DataFrame, label: str) -> None:
