@@ -33,16 +33,17 @@ class EncodedReviews:
     def build(cls, reviews: DataFrame, encoder: Encoder, path: str) -> "EncodedReviews":
         """Encode and store the positive and negative reviews that have a non-zero vector."""
         texts = spread(with_text(with_polarity(reviews)).select("polarity", *_DETAILS))
-        return cls(store(pack_units(texts, Vectors("text", encoder), texts.columns), path), encoder)
+        packed = pack_units(texts, Vectors("text", encoder), texts.columns)
+        return cls(store(packed, path, compression="zstd"), encoder)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str, encoder: Encoder) -> "EncodedReviews":
         """Open a store. An encoder that gives its first text another vector is refused."""
         opened = cls(spark.read.parquet(path), encoder)
         for probe in opened.table.select("text", "unit").take(1):
-            stored = np.frombuffer(probe.unit, "<f8")[None]
+            stored = PackedVectors(encoder.dimensions).encode(pa.array([bytes(probe.unit)]))
             _, again = opened._encode([probe.text])
-            if again.shape != stored.shape or row_dots(again, stored)[0] < _MIN_PROBE_SIMILARITY:
+            if not (len(again) and row_dots(again, stored)[0] >= _MIN_PROBE_SIMILARITY):
                 raise ValueError(f"the reviews in {path} were encoded by another model")
         return opened
 

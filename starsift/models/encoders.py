@@ -55,6 +55,9 @@ class BroadcastWordEncoder(Encoder):
     def encode(self, prepared: pa.Array) -> np.ndarray:
         return self._average(prepared)[0]
 
+    def directions(self, prepared: pa.Array) -> np.ndarray:
+        return self._sum(prepared)[0]
+
     def with_embedding(self, rows: DataFrame, column: str) -> DataFrame:
         @F.arrow_udf("n_words int, n_known int, embedding array<float>")
         def describe(prepared: pa.Array) -> pa.Array:
@@ -68,13 +71,16 @@ class BroadcastWordEncoder(Encoder):
 
     def _average(self, prepared: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's mean vector, and its number of known words."""
+        sums, counts = self._sum(prepared)
+        sums /= np.where(counts > 0, counts, np.nan)[:, None]
+        return sums, counts
+
+    def _sum(self, prepared: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         vocabulary, weights = self._model.value
         found = pc.index_in(prepared.flatten(), value_set=vocabulary)
         texts = pc.list_parent_indices(prepared).filter(found.is_valid()).to_numpy()
         counts = np.bincount(texts, minlength=len(prepared))
-        sums = segment_sums(weights, counts, found.drop_null().to_numpy())
-        sums /= np.where(counts > 0, counts, np.nan)[:, None]
-        return sums, counts
+        return segment_sums(weights, counts, found.drop_null().to_numpy()), counts
 
 
 class JoinedWordEncoder(Encoder):

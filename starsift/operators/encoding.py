@@ -28,6 +28,13 @@ class Encoder(ABC):
     def encode(self, prepared: pa.Array) -> np.ndarray:
         """One row of doubles per prepared value; a row of NaN where there is no vector."""
 
+    def directions(self, prepared: pa.Array) -> np.ndarray:
+        """Positive multiples of the vectors, with as few digits as the encoder can give exactly.
+
+        Where there is no vector, the row is NaN or zero.
+        """
+        return self.encode(prepared)
+
     def with_embedding(self, rows: DataFrame, column: str) -> DataFrame:
         """Add the ``embedding`` of a column, after any counts of what the model could use."""
         return rows.withColumn("embedding", self.embedding(F.col(column)))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starsift import settings
 from starsift.functions.vectors import SCORE_DECIMALS, rounded
-from starsift.operators.arrays import extend
+from starsift.operators.arrays import extend, unit_rows
 from starsift.operators.batches import VectorBatch, map_vectors, schema_of
 from starsift.operators.encoding import Encoder, Vectors
 from starsift.operators.ranking import top_k_per_group
@@ -24,31 +24,65 @@ from starsift.operators.ranking import top_k_per_group
 _TIE_MARGIN = 2 * 10.0**-SCORE_DECIMALS
 _MAX_BLOCK_QUERIES = 8_192
 
+# This many bytes resolve a vector more finely than a double resolves its largest number.
+_MAX_BYTES = 7
+_PACKED_ROWS = 1_024
+
 
 class PackedVectors(Encoder):
-    """Reads the column that :func:`pack_units` writes."""
+    """Reads the column that :func:`pack_units` writes. Bytes of another length count as missing.
+
+    A value with eight bytes per number, as in older stores, holds little-endian doubles.
+    """
 
     def __init__(self, dimensions: int):
         self.dimensions = dimensions
 
     def encode(self, prepared: pa.Array) -> np.ndarray:
-        return np.frombuffer(b"".join(prepared.to_pylist()), "<f8").reshape(-1, self.dimensions)
+        lengths = pc.binary_length(prepared).to_numpy(zero_copy_only=False)
+        matrix = np.full((len(lengths), self.dimensions), np.nan)
+        for n_bytes in range(1, 9):
+            rows = np.flatnonzero(lengths == n_bytes * self.dimensions)
+            data = np.frombuffer(b"".join(prepared.take(rows).to_pylist()), np.uint8)
+            if n_bytes > _MAX_BYTES:
+                matrix[rows] = data.view("<f8").reshape(-1, self.dimensions)
+            else:
+                planes = data.reshape(-1, n_bytes, self.dimensions)
+                numbers = planes[:, 0].view(np.int8).astype(np.int64)
+                for plane in range(1, n_bytes):
+                    numbers = numbers << 8 | planes[:, plane]
+                matrix[rows] = numbers
+        return unit_rows(matrix)
 
 
 def pack_units(items: DataFrame, vectors: Vectors, keep: Sequence[str]) -> DataFrame:
     """The ``keep`` columns of the rows that have a direction, and that as the bytes ``unit``.
 
-    The bytes are little-endian doubles. Parquet and Arrow copy them whole, whereas they would go
-    through an array number by number.
+    Dividing a vector by its length would fill every number with digits that say nothing new. It is
+    scaled to integers by a power of two instead, and the reader divides. The first bytes of all
+    numbers come first, then the second, and so on until only zeros remain. Parquet and Arrow copy
+    the bytes whole, whereas they would go through an array number by number.
     """
+    items, vectors = vectors.localize(items)
 
-    def pack(batches: Iterator[VectorBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            packed = [unit.tobytes() for unit in batch.units.astype("<f8", copy=False)]
-            yield extend(batch.rows, unit=pa.array(packed, pa.binary()))
-
-    items, vectors = vectors.localize(items)
-    return map_vectors(items, vectors, keep, pack, schema_of(items, keep, "unit binary"))
+            for first in range(0, len(batch), _PACKED_ROWS):
+                rows = batch.slice(first, _PACKED_ROWS)
+                directions = vectors.encoder.directions(rows["_prepared"])
+                usable = ~np.isnan(unit_rows(directions)[:, 0])
+                yield extend(rows.select(keep).filter(usable), unit=_pack(directions[usable]))
+
+    prepared = vectors.encoder.prepare(F.col(vectors.column)).alias("_prepared")
+    return items.select(*keep, prepared).mapInArrow(pack, schema_of(items, keep, "unit binary"))
+
+
+def _pack(directions: np.ndarray) -> pa.Array:
+    _, exponents = np.frexp(np.abs(directions).max(axis=1, keepdims=True))
+    numbers = np.rint(np.ldexp(directions, 8 * _MAX_BYTES - 1 - exponents)).astype(">i8", order="C")
+    planes = numbers[:, :, None].view(np.uint8)[:, :, -_MAX_BYTES:].transpose(0, 2, 1).copy()
+    n_bytes = _MAX_BYTES - planes.any(axis=2)[:, ::-1].argmax(axis=1)
+    return pa.array([row[:n].tobytes() for row, n in zip(planes, n_bytes)], pa.binary())
 
 
 def nearest_per_group(

@@ -1,13 +1,14 @@
 """Search by meaning, against a comparison of every search text with every review."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from starsift import cli, settings
 from starsift.jobs.search import EncodedReviews
 from starsift.models.encoders import HashingEncoder, KeyedEncoder
 from starsift.operators.encoding import StoredVectors, Vectors
-from starsift.operators.search import nearest_per_group, pack_units
+from starsift.operators.search import PackedVectors, nearest_per_group, pack_units
 from starsift.queries import inputs
 from starsift.sources.tables import table_path
 from tests import brute_force as brute
@@ -85,3 +86,25 @@ def test_the_last_of_very_many_tied_rows_can_win(spark):
     packed = pack_units(rows, Vectors("vector", StoredVectors(2)), ["half", "name"])
     found = nearest_per_group(packed, np.array([[1.0, 0.0]]), "half", ["name"], 1)
     assert_rows(found, [(0, -8_998, 0, 1.0, 1), (1, -8_999, 0, 1.0, 1)])
+
+
+def test_the_store_is_no_finer_than_the_model(spark, sample_dir, tmp_path):
+    reviews, encoder = inputs.reviews(spark, sample_dir), inputs.encoder(spark, sample_dir)
+    n_stored = EncodedReviews.build(reviews, encoder, f"{tmp_path}/store").table.count()
+    n_bytes = sum(file.stat().st_size for file in tmp_path.rglob("*.parquet"))
+    assert n_bytes < 2 * encoder.dimensions * n_stored
+
+
+def test_packing_keeps_double_precision_at_any_scale(spark):
+    noise = np.random.default_rng(0).standard_normal((3, 4)) * [[1e-100], [1], [1e100]]
+    edges = [[-128, 127, 0, 1], [np.nextafter(1, 0), -1e-300, 0, 0], [0.5, -0.25, 0, 0]]
+    matrix = np.vstack([noise, edges, np.zeros(4), [1, np.inf, 0, 0]])
+    rows = spark.createDataFrame(enumerate(matrix.tolist()), "id int, v array<double>")
+    packed = pack_units(rows, Vectors("v", StoredVectors(4)), ["id"]).toArrow().sort_by("id")
+    assert np.abs(PackedVectors(4).encode(packed["unit"]) - brute.units(matrix[:6])).max() < 3e-16
+    assert len(packed["unit"][5].as_py()) == 4
+
+
+def test_a_store_of_plain_doubles_is_still_read():
+    stored = pa.array([np.array([0.6, -0.8], "<f8").tobytes()])
+    assert np.abs(PackedVectors(2).encode(stored) - [0.6, -0.8]).max() < 3e-16
