@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers, processors
 
 from starsift import settings
+from starsift.jobs import models as jobs
 from starsift.models.encoders import HashingEncoder, JoinedWordEncoder, KeyedEncoder, word_encoder
 from starsift.models.neural import ModelEncoder, WindowedModel
 from starsift.plans import embeddings, representatives
@@ -39,6 +40,26 @@ def test_every_review_gets_the_mean_of_its_known_words(spark, data_dir):
         assert row[3] is None if wanted[3] is None else np.allclose(row[3], wanted[3], 1e-7, 1e-9)
 
 
+def test_stored_vectors_take_less_room_than_their_floats_and_lose_no_bit(spark, tmp_path):
+    # Made up for the test: random words, and weights that use every digit of a float.
+    rng, n_reviews, width = np.random.default_rng(0), 1_000, 512
+    vocabulary = [first + second for first in "abcdefghij" for second in "abcdefghij"]
+    weights = zip(vocabulary, rng.normal(size=(len(vocabulary), width)).tolist(), strict=True)
+    encoder = word_encoder(spark.createDataFrame(weights, "token string, weights array<float>"))
+    bodies = [(str(i), " ".join(rng.choice(vocabulary, 12))) for i in range(n_reviews)]
+    bodies += [bodies[0], (None, None)]
+    reviews = spark.createDataFrame(bodies, ["review_id", "review_body"])
+    source, output = tmp_path / "reviews.parquet", tmp_path / "vectors"
+    reviews.write.parquet(str(source))
+
+    stored = jobs.encode_reviews(spark, str(source), str(output), encoder).collect()
+
+    expected = embeddings.encode_reviews(reviews, encoder).collect()
+    assert sorted(stored, key=repr) == sorted(expected, key=repr)
+    size = sum(file.stat().st_size for file in output.glob("*.parquet"))
+    assert size < 0.97 * 4 * width * n_reviews
+
+
 def test_the_end_of_a_very_long_text_counts(spark, odd_dir):
     texts = spark.createDataFrame([("zzz " * 50_000 + "great",)], ["text"])
     vector = texts.select(inputs.encoder(spark, odd_dir).embedding(F.col("text"))).first()[0]
