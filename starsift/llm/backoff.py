@@ -53,7 +53,7 @@ def score_documents(
         training = NGramCounts.build(training, scratch_path(documents.sparkSession), order)
     if training and training.order < order:
         raise ValueError(f"the model has n-grams of up to {training.order} words, not {order}")
-    bundles = Bundles.deal(documents)
+    bundles = Bundles.deal(documents).stored()
 
     if training:
         joins = (

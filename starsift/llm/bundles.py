@@ -10,13 +10,14 @@ dealt into *bundles* of a few megabytes, and a join takes three steps:
 3. Spark groups the answers with their bundle again. They arrive in the order in which the entries
    were sent, so no document id or position has to travel with them.
 
-The number of bundles and shards grows with the corpus, and a task holds one at a time. The
-documents are read once per step and must not change in between.
+The number of bundles and shards grows with the corpus, and a task holds one at a time. Unless the
+bundles are stored, the documents are read and shuffled once per step. They must not change in
+between.
 """
 
 import math
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 import numpy as np
@@ -28,7 +29,7 @@ from starsift.llm.columns import or_empty
 from starsift.llm.texts import list_array
 from starsift.operators.skew import broadcast_if_small, shuffle_partitions
 from starsift.settings import Limit
-from starsift.sources.scratch import materialize, materialize_pass
+from starsift.sources.scratch import materialize, materialize_partitions, materialize_pass
 
 # The mean bytes of text in a bundle. A task needs about 40 times as much memory.
 BUNDLE_BYTES = Limit("spark.starsift.bundleBytes", 4 << 20)
@@ -50,6 +51,7 @@ class Bundles:
     rows: DataFrame
     n_shards: int
     longest: int
+    is_stored: bool = False
 
     @classmethod
     def deal(cls, documents: DataFrame, *extra: str) -> "Bundles":
@@ -73,6 +75,11 @@ class Bundles:
         dealt = rows.withColumn("bundle", F.pmod("draw", count).cast("int")).drop("draw")
         return cls(dealt, count, longest or 0)
 
+    def stored(self) -> "Bundles":
+        """Shuffle the texts into their bundles, now, so that no later step has to."""
+        placed = self._placed(self.rows, "bundle").sortWithinPartitions("bundle")
+        return replace(self, rows=materialize_partitions(placed), is_stored=True)
+
     def map(
         self,
         function: Callable[[pa.RecordBatch, Answers], pa.Table],
@@ -90,7 +97,7 @@ class Bundles:
             return function(bundle, arrays)
 
         if not answers:
-            return self.grouped(self.rows, "bundle").applyInArrow(alone, schema)
+            return self._texts().applyInArrow(alone, schema)
         replies = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), answers)
         return self.map_with(answered, schema, replies)
 
@@ -105,8 +112,7 @@ class Bundles:
         def paired(rows: pa.Table, others: pa.Table) -> pa.Table:
             return function(_in_order(rows), others)
 
-        bundles = self.grouped(self.rows, "bundle")
-        return bundles.cogroup(self.grouped(other, "bundle")).applyInArrow(paired, schema)
+        return self._texts().cogroup(self.grouped(other, "bundle")).applyInArrow(paired, schema)
 
     def exchange(
         self,
@@ -143,8 +149,14 @@ class Bundles:
 
     def grouped(self, rows: DataFrame, number: str) -> GroupedData:
         """Deal the bundles or shards to tasks in turn. Hashing so few keys would be uneven."""
+        return self._placed(rows, number).groupBy(number)
+
+    def _placed(self, rows: DataFrame, number: str) -> DataFrame:
         n_tasks = max(shuffle_partitions(rows), math.ceil(self.n_shards / _GROUPS_PER_TASK))
-        return rows.repartitionById(min(n_tasks, self.n_shards), number).groupBy(number)
+        return rows.repartitionById(min(n_tasks, self.n_shards), number)
+
+    def _texts(self) -> GroupedData:
+        return self.rows.groupBy("bundle") if self.is_stored else self.grouped(self.rows, "bundle")
 
 
 def totals_by_key(keys: pa.Array, *counts: pa.Array) -> list[np.ndarray]:

@@ -23,7 +23,7 @@ from starsift.llm.bundles import Bundles
 from starsift.llm.shared_keys import mark_shared, marked_places
 from starsift.llm.texts import LOWERED_ALPHANUMERIC, Units, ranges, window_hashes
 from starsift.operators.skew import shuffle_partitions
-from starsift.sources.scratch import materialize_pass
+from starsift.sources.scratch import as_source, materialize_pass
 
 # An entry's number is that of its bundle, followed by so many bits for its place in the bundle.
 PLACE_BITS = 32
@@ -128,7 +128,8 @@ def explode_ngrams(
     if shared is None:
         exploded = bundles.map(lambda bundle, _: explode(bundle, None), _ENTRIES)
     else:
-        exploded = bundles.map_with(explode, _ENTRIES, shared.where(F.col("part").isin(*parts)))
+        marks = shared.where(F.col("part").isin(*parts))
+        exploded = as_source(bundles.map_with(explode, _ENTRIES, marks))
     n_partitions = math.ceil(bundles.n_shards / _BUNDLES_PER_PARTITION)
     return exploded.repartition(max(n_partitions, shuffle_partitions(exploded)), "ngram")
 

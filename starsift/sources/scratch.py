@@ -1,5 +1,6 @@
 """Intermediate results, kept where they outlive any executor."""
 
+import posixpath
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -10,6 +11,7 @@ from starsift import settings
 from starsift.sources import files
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
 def scratch_path(spark: SparkSession) -> str:
@@ -38,6 +40,40 @@ def materialize_pass(rows: DataFrame, path: str | None = None) -> DataFrame:
         return store(rows, path or scratch_path(spark), compression="zstd")
 
 
+def materialize_partitions(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize_pass`, but later steps keep the rows' partitioning and order.
+
+    Only a checkpoint records these, and only of a plan that is not adaptive. It is written to a
+    scratch folder, because Spark leaves checkpoints behind when the application ends.
+    """
+    spark = rows.sparkSession
+    context = spark.sparkContext
+    before = context.getCheckpointDir()
+    context.setCheckpointDir(scratch_path(spark))
+    try:
+        with (
+            settings.overridden(spark, _DROP_SHUFFLE_FILES, "true"),
+            settings.overridden(spark, _ADAPTIVE, "false"),
+        ):
+            # A DataFrame keeps the settings under which it was made, so this takes a new one.
+            return rows.select("*").checkpoint()
+    finally:
+        # Spark reports a subfolder of the folder that was set.
+        context.setCheckpointDir(before and posixpath.dirname(before))
+
+
+def as_source(rows: DataFrame) -> DataFrame:
+    """The same rows, neither stored nor cached, as a single source for later plans.
+
+    Spark does not see that two reads of :func:`materialize_partitions` are the same. Without this,
+    rows derived from them are computed and shuffled once for each side of a self-join.
+    """
+    spark, frame = rows.sparkSession, rows._jdf
+    lineage = frame.queryExecution().toRdd()
+    source = spark._jsparkSession.internalCreateDataFrame(lineage, frame.schema(), False)
+    return DataFrame(source, spark)
+
+
 def store(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
     """Write ``rows`` as a new Parquet table and return a scan of it."""
     rows.write.parquet(path, compression=compression)

@@ -1,12 +1,15 @@
 import math
+import re
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from starsift.llm import cli
-from starsift.llm.backoff import score_documents
+from starsift.llm.backoff import _join_other_bundles, score_documents
 from starsift.llm.bundles import BUNDLE_BYTES, Bundles
-from starsift.llm.ngrams import PARTS, NGramCounts, explode_ngrams
+from starsift.llm.ngrams import PARTS, NGramCounts, explode_ngrams, mark_shared_ngrams
 from tests.compare import assert_rows
 from tests.llm import brute_force
 from tests.llm.corpora import frame, odd_rows, patchwork
@@ -37,6 +40,48 @@ def test_empty_table(spark):
     assert_rows(score_documents(frame(spark, [])), [])
 
 
+def test_the_texts_are_read_to_be_measured_and_dealt_and_never_again(spark):
+    rows, n_read = odd_rows() + patchwork(1), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    documents = frame(spark, rows)
+    scored = score_documents(documents.mapInArrow(counted, documents.schema)).drop("perplexity")
+    expected = [(*n, round(score, 5)) for *n, score in brute_force.backoff_scores(rows, None, 3)]
+    assert_rows(scored.withColumn("log10_score", F.round("log10_score", 5)), expected)
+    assert n_read.value == 2 * len(rows)
+
+
+def test_stored_bundles_meet_their_counts_without_a_shuffle_or_sort(spark, capsys):
+    score_documents(frame(spark, patchwork(1))).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange shufflepartitionid") == plan.count("Sort [bundle") == 1
+
+
+def test_the_count_table_and_its_join_share_one_shuffle_of_stored_bundles(spark, capsys):
+    bundles = Bundles.deal(frame(spark, patchwork(1))).stored()
+    entries = explode_ngrams(bundles, 3, PARTS, mark_shared_ngrams(bundles, 3))
+    joined = _join_other_bundles(entries)
+    assert joined.collect()
+    joined.explain()
+    assert re.search(r"ReusedExchange .*hashpartitioning\(ngram", capsys.readouterr().out)
+
+
+def test_stored_bundles_lie_in_a_scratch_folder_and_settings_are_restored(spark, tmp_path):
+    context = spark.sparkContext
+    context.setCheckpointDir(str(tmp_path))
+    try:
+        rows = Bundles.deal(frame(spark, patchwork(1))).stored().rows
+        assert Path(urlparse(context.getCheckpointDir()).path).parent == tmp_path
+    finally:
+        context.setCheckpointDir(None)
+    assert "/starsift-" in rows._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
 def test_a_saved_model_that_was_extended_scores_like_all_its_texts(spark, tmp_path):
     tables = {"may": patchwork(1, 20), "june": odd_rows(), "corpus": odd_rows() + patchwork(1)}
     for name, rows in tables.items():
