review_word_index: count words a few products at a time

Symptom: Tasks held up to 201 MB on 0.06 GB of reviews, and that grows with the split and partition size until they spill.
Evidence: Each scan task hashed every (word, product) pair of its split, which hardly combines: 700,000 reviews became 10.5 million shuffled rows, hashed again and sorted in a fixed number of tasks.
Fix: Reviews are shuffled by product before they are split, into one task per 2 MiB of input, where the counts are final; products of over 1,000 reviews are counted in shards and then added.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1254 -> 796 s, shuffle 1.76 -> 0.88 GB, spill 1.42 -> 0.00 GB, read 1.21 -> 1.30 GB, longest task 76 -> 10 s, peak JVM execution memory of a task 1087 -> 143 MB; at 6 GB of input CPU 5775 -> 3141 s, shuffle 10.25 -> 5.28 GB, spill 8.88 -> 0.00 GB, read 7.25 -> 7.80 GB, longest task 114 -> 9 s, peak JVM execution memory of a task 1913 -> 218 MB; with hot keys, at 1 GB of input CPU 886 -> 640 s, shuffle 1.69 -> 0.88 GB, spill 0.78 -> 0.00 GB, read 1.12 -> 1.26 GB, longest task 56 -> 6 s, peak JVM execution memory of a task 1007 -> 126 MB.

@@ -1,10 +1,12 @@
 """Reviews as texts, sentences and words."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift import settings
 from starsift.functions.ratings import NEGATIVE, POLARITIES, POSITIVE, rating_class
 from starsift.functions.text import (
     raw_sentences,
@@ -16,9 +18,10 @@ from starsift.functions.text import (
 from starsift.functions.vectors import rounded
 from starsift.operators import histograms
 from starsift.operators.ranking import number_rows
-from starsift.operators.skew import spread
+from starsift.operators.skew import SHARD, HotGroups, shuffle_partitions, spread
 from starsift.plans.selection import CLASS_KEYS, class_members, with_polarity
 from starsift.plans.statistics import class_counts
+from starsift.sources import files
 from starsift.sources.scratch import materialize
 
 Splitter = Callable[[str], Column]
@@ -126,26 +129,21 @@ def sentence_leanings(reviews: DataFrame, min_products: int = 2) -> DataFrame:
 
 
 def word_index(reviews: DataFrame) -> DataFrame:
-    """For each ``word`` and product: its uses, and the reviews that hold it by rating class."""
-    # In a sorted list, a word's first use in a review is the one that differs from its predecessor.
-    predecessors = F.slice(F.array_prepend("word", ""), 1, F.array_size("word")).alias("before")
-    first_use = F.col("word") != F.col("before")
-    return (
-        spread(reviews.where(F.col("product_id").isNotNull()))
-        .select(
-            "product_id",
-            rating_class("star_rating").alias("rating_class"),
-            F.sort_array(words("review_body")).alias("word"),
-        )
-        .select("product_id", "rating_class", F.inline(F.arrays_zip("word", predecessors)))
-        .withColumn("rating_class", F.when(first_use, F.col("rating_class")))
-        .groupBy("word", "product_id")
-        .agg(
-            F.count("*").alias("n_uses"),
-            F.count("rating_class").alias("n_reviews"),
-            *class_counts(POLARITIES),
-        )
-    )
+    """For each ``word`` and product: its uses, and the reviews that hold it by rating class.
+
+    Reviews are gathered by product before they are split, in tasks whose number grows with the
+    input files. A task so counts the words of a few products, and these counts are final. Only
+    products with many reviews are counted in shards, whose counts are then shuffled and added.
+    """
+    spark = reviews.sparkSession
+    n_bytes = files.total_size(spark, reviews.inputFiles())
+    n_tasks = max(math.ceil(n_bytes / settings.INDEX_BYTES.of(spark)), shuffle_partitions(reviews))
+    reviews = reviews.where(F.col("product_id").isNotNull())
+    reviews = reviews.select("product_id", "star_rating", "review_body")
+    hot = HotGroups.find(reviews, ["product_id"], settings.INDEX_ROWS, bound_shard_size=True)
+    whole = hot.outside(reviews).repartition(n_tasks, "product_id")
+    shards = hot.shard(spread(hot.inside(reviews))).repartition(n_tasks, "product_id", SHARD)
+    return _word_counts(whole).unionByName(_word_counts(shards))
 
 
 def labelled_texts(reviews: DataFrame) -> DataFrame:
@@ -175,3 +173,24 @@ def undecided_texts(reviews: DataFrame) -> DataFrame:
         .where(~F.col("rating_class").isin(*POLARITIES) & (F.col("text") != ""))
         .select("review_id", "product_id", "rating_class", "text")
     )
+
+
+def _word_counts(reviews: DataFrame) -> DataFrame:
+    # In a sorted list, a word's first use in a review is the one that differs from its predecessor.
+    predecessors = F.slice(F.array_prepend("word", ""), 1, F.array_size("word")).alias("before")
+    first_use = F.col("word") != F.col("before")
+    return (
+        reviews.select(
+            "product_id",
+            rating_class("star_rating").alias("rating_class"),
+            F.sort_array(words("review_body")).alias("word"),
+        )
+        .select("product_id", "rating_class", F.inline(F.arrays_zip("word", predecessors)))
+        .withColumn("rating_class", F.when(first_use, F.col("rating_class")))
+        .groupBy("word", "product_id")
+        .agg(
+            F.count("*").alias("n_uses"),
+            F.count("rating_class").alias("n_reviews"),
+            *class_counts(POLARITIES),
+        )
+    )

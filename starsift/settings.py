@@ -31,6 +31,12 @@ TILE_ROWS = Limit("spark.starsift.tileRows", 1_000)
 # The largest group that is stored as its texts, which take less room than a centre would.
 LISTED_ROWS = Limit("spark.starsift.listedRows", 32)
 
+# The bytes of input files whose words one task indexes. It needs some 50 times as much memory.
+INDEX_BYTES = Limit("spark.starsift.indexBytes", 2 << 20)
+
+# The most reviews of a product whose words one task indexes. More are counted in shards.
+INDEX_ROWS = Limit("spark.starsift.indexRows", 1_000)
+
 # The most hot keys that are broadcast, at 12 bytes each. A longer list is joined by shuffle.
 BROADCAST_KEYS = Limit("spark.starsift.broadcastKeys", 1_000_000)
 
