stream_review_scoring: count classes and products once

Symptom: Scoring 700,000 reviews scanned the table 12 times and read 9,922,614 rows.
Evidence: Each step of the class lookup, and the search for hot products, went back to the micro-batch for its product ids (six scans), and the history's classes were counted twice.
Fix: The batch's products are counted once and cached for that batch, the history's classes likewise, and the lookup and the hot-key searches read those counts.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1298 -> 1066 s, shuffle 3.13 -> 3.06 GB, spill 0.00 -> 0.00 GB, read 7.13 -> 4.13 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 5187 -> 4684 s, shuffle 18.86 -> 18.38 GB, spill 0.00 -> 0.00 GB, read 42.74 -> 24.76 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1078 -> 1151 s, shuffle 2.92 -> 2.86 GB, spill 0.00 -> 0.00 GB, read 6.95 -> 3.98 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -35,8 +35,8 @@ from starsift.operators.batches import (
     schema_of,
 )
 from starsift.operators.encoding import Vectors
-from starsift.operators.skew import HotGroups
-from starsift.sources.scratch import materialize
+from starsift.operators.skew import HotGroups, count_groups
+from starsift.sources.scratch import cached, materialize
 
 SUM_FIELDS = "total_weight bigint, vector_sum array<double>"
 
@@ -79,10 +79,15 @@ def mean_distances(
     return scored.unionByName(distances_to(members, centres, large, source, kept, targets))
 
 
-def vector_sums(items: DataFrame, keys: Sequence[str], vectors: Vectors) -> DataFrame:
-    """Per group, the ``total_weight`` and the weighted sum of unit vectors, ``vector_sum``."""
+def vector_sums(
+    items: DataFrame, keys: Sequence[str], vectors: Vectors, sizes: DataFrame | None = None
+) -> DataFrame:
+    """Per group, the ``total_weight`` and the weighted sum of unit vectors, ``vector_sum``.
+
+    The groups are counted first, unless the caller has their ``sizes`` from ``count_groups``.
+    """
     items, vectors = vectors.localize(items)
-    hot = HotGroups.find(items, keys)
+    hot = HotGroups.find(items, keys, sizes=sizes)
     sums = _sum_partitions(cluster(hot.outside(items), keys), keys, vectors)
     return sums.unionByName(_sum_in_shards(hot.inside(items), vectors, hot)) if hot else sums
 
@@ -137,13 +142,15 @@ def group_summaries(items: DataFrame, keys: Sequence[str], vectors: Vectors) ->
     keeps its members' source column instead, unless they are weighted or costly to encode.
     """
     items = items.select(vectors.along_with(keys))
-    lists_none = settings.LISTED_ROWS.of(items.sparkSession) < 1
-    if lists_none or vectors.encoder.is_costly or vectors.weight:
-        listed, summed = items.limit(0), items
+    max_listed = settings.LISTED_ROWS.of(items.sparkSession)
+    if max_listed < 1 or vectors.encoder.is_costly or vectors.weight:
+        listed, sums = items.limit(0), vector_sums(items, keys, vectors)
     else:
-        large = HotGroups.find(items, keys, settings.LISTED_ROWS)
-        listed, summed = large.outside(items), large.inside(items)
-    centres = materialize(vector_sums(summed, keys, vectors).select(*keys, centre()))
+        with cached(count_groups(items, keys).where(F.col("count") > max_listed)) as sizes:
+            large = HotGroups.find(items, keys, settings.LISTED_ROWS, sizes=sizes)
+            sums = vector_sums(large.inside(items), keys, vectors, sizes)
+        listed = large.outside(items)
+    centres = materialize(sums.select(*keys, centre()))
     return listed.select(*keys, vectors.column).unionByName(centres, allowMissingColumns=True)
 
 

@@ -44,11 +44,13 @@ class HotGroups:
         limit: settings.Limit = settings.HOT_KEY_ROWS,
         *,
         bound_shard_size: bool = False,
+        sizes: DataFrame | None = None,
     ) -> "HotGroups":
         """Count rows per key, now, and keep the groups above ``limit``.
 
         A group's shards grow in number with its rows, up to a few per shuffle partition. With
         ``bound_shard_size`` there is one per ``limit`` rows, for callers that hold one in memory.
+        A caller that has the ``sizes`` from :func:`count_groups` spares the scan of ``rows``.
         """
         spark = rows.sparkSession
         max_rows = limit.of(spark)
@@ -56,12 +58,9 @@ class HotGroups:
         if not bound_shard_size:
             enough = max(_FEW_SHARDS, _SHARDS_PER_PARTITION * shuffle_partitions(rows))
             n_shards = F.least(n_shards * _SHARDS_AT_LIMIT, F.lit(enough))
-        hot = (
-            rows.groupBy(F.xxhash64(*keys).alias(_KEY_HASH))
-            .count()
-            .where(F.col("count") > max_rows)
-            .select(_KEY_HASH, n_shards.cast("int").alias(_N_SHARDS))
-        )
+        sizes = count_groups(rows, keys) if sizes is None else sizes
+        oversized = sizes.where(F.col("count") > max_rows)
+        hot = oversized.select(_KEY_HASH, n_shards.cast("int").alias(_N_SHARDS))
         max_keys = settings.BROADCAST_KEYS.of(spark)
         listed = hot.limit(max_keys + 1).toArrow()
         if listed.num_rows > max_keys:
@@ -129,6 +128,12 @@ class HotGroups:
         return hashed.join(self.shard_counts, _KEY_HASH, how).drop(_KEY_HASH)
 
 
+def count_groups(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame:
+    """The ``count`` of rows, or the sum of their ``weight``, for each hash of the keys."""
+    groups = rows.groupBy(F.xxhash64(*keys).alias(_KEY_HASH))
+    return groups.agg(F.sum(weight).alias("count")) if weight else groups.count()
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -146,13 +146,18 @@ def class_separation(centres: DataFrame) -> DataFrame:
 
 
 def distances_to_classes(
-    reviews: DataFrame, centres: DataFrame, vectors: Vectors, keep: list[str]
+    reviews: DataFrame,
+    centres: DataFrame,
+    vectors: Vectors,
+    keep: list[str],
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Each review's unrounded ``positive_distance`` and ``negative_distance`` to its product.
 
-    ``centres`` comes from :func:`product_centres` or from :func:`class_summaries`.
+    ``centres`` comes from :func:`product_centres` or from :func:`class_summaries`. The reviews are
+    counted per product first, unless the caller has those ``sizes`` from ``count_groups``.
     """
-    hot = HotGroups.find(reviews, ["product_id"])
+    hot = HotGroups.find(reviews, ["product_id"], sizes=sizes)
     if "polarity" in centres.columns:
         labels = {f"{polarity}_distance": polarity for polarity in POLARITIES}
         return distances_to_summaries(reviews, centres, hot, vectors, keep, "polarity", labels)

@@ -7,9 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 from starsift.functions.vectors import rounded
 from starsift.operators.centrality import add_sums
 from starsift.operators.encoding import Encoder, Vectors
+from starsift.operators.skew import count_groups
 from starsift.plans import classes
 from starsift.plans.selection import CLASS_KEYS
 from starsift.sources.commits import AppendTable, UpsertTable
+from starsift.sources.scratch import cached
 from starsift.streaming.base import StreamJob
 
 
@@ -49,12 +51,14 @@ class ReviewScoringStream(StreamJob):
 
     def store(self, batch: DataFrame, label: str) -> None:
         reviews = batch.where(F.col("product_id").isNotNull())
-        centres = self.centres.read_matching(reviews.select("product_id").distinct())
-        scored = classes.distances_to_classes(
-            reviews, centres, self.vectors, ["review_id", "product_id", "star_rating"]
-        )
+        keep = ["review_id", "product_id", "star_rating"]
         distances = {name: rounded(name) for name in ("positive_distance", "negative_distance")}
-        self.scores.commit(scored.withColumns(distances), label)
+        # Every step of the lookup, and the search for hot products, reads these and not the batch.
+        with cached(reviews.groupBy("product_id").count()) as products:
+            centres = self.centres.read_matching(products.select("product_id"))
+            sizes = count_groups(products, ["product_id"], "count")
+            scored = classes.distances_to_classes(reviews, centres, self.vectors, keep, sizes)
+            self.scores.commit(scored.withColumns(distances), label)
 
     def result(self) -> DataFrame:
         return self.scores.read()

@@ -3,12 +3,13 @@
 import pytest
 
 from starsift import settings
-from starsift.plans.classes import product_centres
+from starsift.operators.skew import HotGroups, count_groups
+from starsift.plans.classes import class_summaries, product_centres
 from starsift.queries import inputs, streams_sql
 from starsift.sources.tables import stream_table
 from starsift.streaming.classes import ReviewScoringStream
 from tests import brute_force as brute
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_rows
 
 
 def _job(spark, data_dir: str, output) -> ReviewScoringStream:
@@ -21,6 +22,18 @@ def _assert_exact(job: ReviewScoringStream, data_dir: str) -> None:
     assert_matches_sql(scores, streams_sql.STREAM_REVIEW_SCORING, data_dir)
 
 
+def _counting_reads(rows):
+    """The same rows, and an accumulator of how many of them have been read."""
+    n_read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(counted, rows.schema), n_read
+
+
 def test_the_stored_classes_take_less_room_than_their_texts(spark, sample_dir, tmp_path):
     _assert_exact(_job(spark, sample_dir, tmp_path), sample_dir)
     stored = sum(file.stat().st_size for file in (tmp_path / "centres").rglob("*.parquet"))
@@ -40,3 +53,34 @@ def test_a_job_that_stored_a_centre_for_every_class_resumes(spark, odd_dir, tmp_
     job = _job(spark, odd_dir, tmp_path)
     job.centres.compact(product_centres(job.history, job.vectors))
     _assert_exact(job, odd_dir)
+
+
+def test_a_batch_of_odd_rows_is_read_once_for_its_products_and_once_to_be_scored(
+    spark, odd_dir, tmp_path, set_limit
+):
+    set_limit(settings.HOT_KEY_ROWS, 5)
+    job = _job(spark, odd_dir, tmp_path)
+    job.centres.compact(class_summaries(job.history, job.vectors))
+    batch, n_read = _counting_reads(job.history)
+    job.store(batch, "all")
+    assert n_read.value == 2 * job.history.count()
+    assert_matches_sql(job.result(), streams_sql.STREAM_REVIEW_SCORING, odd_dir)
+
+
+def test_the_history_is_counted_once_before_large_classes_are_summed(
+    spark, odd_dir, tmp_path, set_limit
+):
+    set_limit(settings.LISTED_ROWS, 2)
+    job = _job(spark, odd_dir, tmp_path)
+    history, n_read = _counting_reads(job.history)
+    class_summaries(history, job.vectors)
+    assert n_read.value == 2 * job.history.count()
+
+
+def test_known_sizes_give_the_same_hot_groups_with_null_keys(spark, set_limit):
+    set_limit(settings.HOT_KEY_ROWS, 2)
+    rows = spark.createDataFrame([(None,)] * 3 + [("a",)] * 5 + [("",)] * 2, "key string")
+    sizes = count_groups(rows.groupBy("key").count(), ["key"], "count")
+    known, counted = HotGroups.find(rows, ["key"], sizes=sizes), HotGroups.find(rows, ["key"])
+    assert_rows(known.shard_counts, counted.shard_counts.collect())
+    assert_rows(known.outside(rows), [("",)] * 2)
